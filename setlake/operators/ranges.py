@@ -1,0 +1,19 @@
+"""Turning one row into many without leaving a long run to a single task."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from setlake.session import shuffle_width
+
+
+def expand_range(rows: DataFrame, first: Column, last: Column, name: str, chunk: int = 10_000) -> DataFrame:
+    """Repeat each row once per whole number from ``first`` through ``last``, held in ``name``.
+
+    A range is cut into chunks, which are spread over the cluster before they are opened.
+    """
+    chunks = rows.where(first <= last).withColumn("_from", F.explode(F.sequence(first, last, F.lit(chunk))))
+    numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (chunk - 1), last))
+    spread = chunks.repartition(shuffle_width(rows.sparkSession))
+    return spread.withColumn(name, F.explode(numbers)).drop("_from")

@@ -1,0 +1,80 @@
+"""Parquet tables that take exactly one write per micro-batch."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Collection, Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from setlake.sources.storage import StoragePath
+
+
+class _BatchTable:
+    """Files at ``<folder>/batch=<id>/part=<value>/``, where ``partition`` gives each row's value.
+
+    A batch's folder appears by a rename, whole or not at all, and is never written twice. So when
+    Spark runs a batch again after a stop, the writes that went through are simply passed over.
+    ``partition`` must be a non-null date or number with few values: days, buckets or batches.
+    """
+
+    def __init__(self, folder: StoragePath, schema: str, partition: Column):
+        self.folder = folder
+        self.schema = schema
+        self._partition = partition.cast("string")
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._partition).distinct().collect()}
+
+    def commit(self, rows: DataFrame, batch_id: int) -> None:
+        target = self.folder / f"batch={batch_id}"
+        if not target.exists():
+            staged = self.folder / f"_staged-{uuid.uuid4().hex}"
+            rows.withColumn("part", self._partition).write.partitionBy("part").parquet(str(staged))
+            staged.move_to(target)
+
+    def batch_ids(self) -> list[int]:
+        return sorted(int(name.removeprefix("batch=")) for name in self.folder.folders())
+
+    def _written(self, batch_ids: Iterable[int], partitions: Collection[str] | None) -> list[tuple[str, str]]:
+        """Value and folder of each wanted partition in each batch, oldest batch first."""
+        return [
+            (name.removeprefix("part="), str(batch / name))
+            for batch in (self.folder / f"batch={batch_id}" for batch_id in batch_ids)
+            for name in batch.folders()
+            if partitions is None or name.removeprefix("part=") in partitions
+        ]
+
+    def _read(self, folders: Iterable[str]) -> DataFrame:
+        spark, folders = self.folder.spark, list(folders)
+        if not folders:
+            return spark.createDataFrame([], self.schema).limit(0)
+        return spark.read.schema(self.schema).parquet(*folders)
+
+
+class AppendTable(_BatchTable):
+    """A table to which each batch adds rows."""
+
+    def read(self, partitions: Collection[str] | None = None, before: int | None = None) -> DataFrame:
+        batch_ids = [each for each in self.batch_ids() if before is None or each < before]
+        return self._read(folder for _, folder in self._written(batch_ids, partitions))
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        return self._read(folder for _, folder in self._written([batch_id], None))
+
+    def append_unseen(self, rows: DataFrame, key: str, batch_id: int) -> None:
+        """Add one row for each ``key`` that the table lacks. Rows with equal keys must be copies."""
+        seen = self.read(self.partitions_of(rows)).select(key)
+        self.commit(rows.dropDuplicates([key]).join(seen, key, "left_anti"), batch_id)
+
+
+class UpsertTable(_BatchTable):
+    """A table in which each batch replaces the partitions that it writes and leaves the others."""
+
+    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
+        return self._read(dict(self._written(self.batch_ids(), partitions)).values())
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int) -> None:
+        """Rewrite the partitions that ``rows`` fall in. ``combine`` reduces old and new rows to one per key."""
+        self.commit(combine(self.read(self.partitions_of(rows)).unionByName(rows)), batch_id)
