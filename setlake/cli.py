@@ -1,0 +1,165 @@
+"""The command line: ``python -m setlake <command> ...``."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import json
+import logging
+import sys
+from collections.abc import Sequence
+from datetime import date, datetime, timezone
+from pathlib import Path
+
+from pyspark.sql import SparkSession
+
+from setlake.errors import SetlakeError
+from setlake.plans import all_zones, publish
+from setlake.plans.backfill import run_backfill
+from setlake.plans.curate import curate
+from setlake.plans.daily import run_daily_load, run_daily_load_by_owner
+from setlake.plans.full import run_full_load
+from setlake.query_index import all_queries
+from setlake.session import build_session
+from setlake.sources import datasets
+from setlake.sources.lake import Lake
+from setlake.sources.landing_zone import LandingZone, list_files
+from setlake.sources.warehouse import Warehouse
+from setlake.streaming import feeds, star
+
+REPORT_ROWS = 1000
+
+# The datasets that each streaming job takes from a landing zone. Readiness watches the files themselves.
+STREAM_INPUTS = {
+    feeds.CuratedPages: [datasets.OWNED_PAGES],
+    feeds.HourlyFetches: [datasets.OWNED_PAGES],
+    feeds.PagesWithProfiles: [datasets.OWNED_PAGES, datasets.ACCOUNT_PROFILES],
+    feeds.LandingReadiness: [],
+    star.SetsDimension: [datasets.SETS],
+    star.CurrentProfiles: [datasets.ACCOUNT_PROFILES],
+    star.FactMerge: [datasets.OWNED_PAGES],
+}
+STREAM_JOBS = {job.name: job for job in STREAM_INPUTS}
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. A refusal is printed without a traceback and gives exit status 1."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("setlake").setLevel(logging.INFO)
+    try:
+        args.command(build_session(), args)
+    except SetlakeError as error:
+        print(f"setlake: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def build_parser() -> argparse.ArgumentParser:
+    landing, lake, day, warehouse = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    landing.add_argument("--landing", required=True, help="folder of the landing files")
+    lake.add_argument("--lake", required=True, help="folder of the stored tables")
+    lake.add_argument("--database", default="setlake", help="catalog database of the lake (default: setlake)")
+    today = datetime.now(timezone.utc).date()
+    day.add_argument("--date", type=date.fromisoformat, default=today, help="yyyy-mm-dd (default: today in UTC)")
+    warehouse.add_argument("--warehouse", required=True, help="JDBC address of the SQL warehouse")
+    warehouse.add_argument("--properties", type=Path, help="JSON file of JDBC properties, such as credentials")
+    warehouse.add_argument("--schema", default="dbo", help="schema of the published tables (default: dbo)")
+
+    parser = argparse.ArgumentParser(prog="setlake")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(name: str, command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=parents, help=command.__doc__, description=command.__doc__)
+        added.set_defaults(command=command)
+        return added
+
+    add("curate", _curate, landing, lake, day).add_argument("--many-owners", action="store_true")
+    add("full-load", _full_load, landing, lake, day).add_argument("--many-owners", action="store_true")
+    add("daily-load", _daily_load, landing, lake, day).add_argument("--many-owners", action="store_true")
+    backfill = add("backfill", _backfill, landing, lake)
+    backfill.add_argument("--first", type=date.fromisoformat, required=True, help="day of the full load")
+    backfill.add_argument("--last", type=date.fromisoformat, default=today, help="default: today in UTC")
+    add("load-all", _load_all, landing, lake)
+    add("publish", _publish, lake, warehouse)
+    add("nightly", _nightly, landing, lake, day, warehouse)
+    stream = add("stream", _stream, landing, lake)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("--every", help="keep running with a batch per interval, such as '5 minutes'")
+    query = add("query", _query)
+    query.add_argument("name", choices=all_queries(), metavar="name", help="one of the queries below")
+    query.add_argument("--archive", required=True, help="folder of the archive's Parquet tables")
+    query.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(
+        f"{name:28}{inspect.getdoc(function).splitlines()[0]}" for name, function in all_queries().items()
+    )
+    return parser
+
+
+def _curate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a day's landing files to new curated tables."""
+    curate(_zone(spark, args), _lake(spark, args), args.date).show(REPORT_ROWS, truncate=False)
+
+
+def _full_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build the curated tables and the star from one day."""
+    run_full_load(_zone(spark, args), _lake(spark, args), args.date).show(REPORT_ROWS, truncate=False)
+
+
+def _daily_load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a loaded lake up to a later day."""
+    load = run_daily_load_by_owner if args.many_owners else run_daily_load
+    load(_zone(spark, args), _lake(spark, args), args.date)
+
+
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a range of days, skipping those with missing inputs."""
+    report = run_backfill(_zone(spark, args), _lake(spark, args), args.first, args.last)
+    print(f"loaded {len(report.loaded)} days, skipped {len(report.skipped)}")
+
+
+def _load_all(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load the facts of every landing zone below a folder."""
+    all_zones.load_all_zones(list_files(spark, args.landing), _lake(spark, args))
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the star's tables in a SQL warehouse."""
+    publish.publish_star(_lake(spark, args), _warehouse(spark, args))
+
+
+def _nightly(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run the daily load, publish, and check that warehouse and lake agree."""
+    publish.run_nightly(_zone(spark, args), _lake(spark, args), _warehouse(spark, args), args.date).show()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Let a streaming job take the files that it has not seen yet."""
+    job = STREAM_JOBS[args.job]
+    streams = [_zone(spark, args).stream(dataset) for dataset in STREAM_INPUTS[job]]
+    streams = streams or [list_files(spark, args.landing, as_stream=True)]
+    job(_lake(spark, args)).start(*streams, every=args.every).awaitTermination()
+
+
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a ready-made query on an archive."""
+    result = all_queries()[args.name](spark, args.archive)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _zone(spark: SparkSession, args: argparse.Namespace) -> LandingZone:
+    many = getattr(args, "many_owners", False)
+    return LandingZone(spark, args.landing, datasets.MANY_OWNER_DATASETS if many else datasets.ONE_OWNER_DATASETS)
+
+
+def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
+    return Lake(spark, args.lake, args.database)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    properties = json.loads(args.properties.read_text(encoding="utf-8")) if args.properties else {}
+    return Warehouse(spark, args.warehouse, properties, args.schema)

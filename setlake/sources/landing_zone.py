@@ -6,8 +6,9 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
 
 from setlake.errors import InvalidInput, MissingInput
@@ -26,6 +27,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+Reader = DataFrameReader | DataStreamReader
+
 
 class LandingZone:
     """Finds, reads and writes the files of one zone.
@@ -62,12 +67,11 @@ class LandingZone:
 
     def read(self, dataset: Dataset, day: date) -> DataFrame:
         """The day's rows. A malformed record fails the job rather than turning into nulls."""
-        path = str(self.file(dataset, day))
-        if dataset.file_format == "json":
-            return self.spark.read.json(path, schema=dataset.schema, mode="FAILFAST")
-        if dataset.schema is None:
-            return self.spark.read.csv(path, inferSchema=True, mode="FAILFAST", **CSV_DIALECT)
-        return self._read_csv_by_header(dataset, path)
+        return self._load(self.spark.read, dataset, str(self.file(dataset, day)))
+
+    def stream(self, dataset: Dataset) -> DataFrame:
+        """The rows of all days, as their files land. The files of a CSV dataset must share one header."""
+        return self._load(self.spark.readStream, dataset, f"{self.folder}/{dataset}/*/*/*/{dataset.file_name}")
 
     def land(self, dataset: Dataset, day: date, rows: DataFrame) -> None:
         """Deliver ``rows`` as the day's file, which appears whole. No rows make no file."""
@@ -80,15 +84,21 @@ class LandingZone:
         rows.write.save(str(staged), dataset.file_format, **dialect, **MICROSECOND_TIMESTAMPS)
         staged.move_to(self.file(dataset, day))
 
-    def _read_csv_by_header(self, dataset: Dataset, path: str) -> DataFrame:
+    def _load(self, reader: Reader, dataset: Dataset, path: str) -> DataFrame:
+        reader = reader.option("mode", "FAILFAST")
+        if dataset.file_format == "json":
+            return reader.json(path, dataset.schema)
+        if dataset.schema is None:
+            return reader.csv(path, inferSchema=True, **CSV_DIALECT)
+        return self._load_csv_by_header(reader, dataset, path)
+
+    def _load_csv_by_header(self, reader: Reader, dataset: Dataset, path: str) -> DataFrame:
         """Spark applies a CSV schema by position, so read text in header order and type it by name."""
         header = self.spark.read.csv(path, **CSV_DIALECT).schema
         if absent := [name for name in dataset.required if name not in header.names]:
             raise InvalidInput(f"{path} lacks the columns {', '.join(absent)}")
         # With a null marker that no field can equal, an empty field is null and "" is empty text.
-        text = self.spark.read.csv(
-            path, header, nullValue=uuid.uuid4().hex, enforceSchema=False, mode="FAILFAST", **CSV_DIALECT
-        )
+        text = reader.csv(path, header, nullValue=uuid.uuid4().hex, enforceSchema=False, **CSV_DIALECT)
         typed = {
             field.name: strict_cast(field.name, field.dataType)
             for field in StructType.fromDDL(dataset.schema)
@@ -97,14 +107,15 @@ class LandingZone:
         return text.withColumns(typed)
 
 
-def list_files(spark: SparkSession, folder: StoragePath | str) -> DataFrame:
+def list_files(spark: SparkSession, folder: StoragePath | str, as_stream: bool = False) -> DataFrame:
     """All files below ``folder`` as ``path`` (relative), ``size_bytes``, ``modified_at`` and ``content``.
 
-    Executors list large trees in parallel, and a file is opened only if ``content`` is used.
-    Spark leaves out names that begin with an underscore or a dot.
+    Executors list large trees in parallel, and a file is opened only if ``content`` is used, which
+    is null unless it is UTF-8. Spark leaves out names that begin with an underscore or a dot.
     """
     root = StoragePath(spark, folder).qualified()
-    files = spark.read.load(str(root), "binaryFile", recursiveFileLookup=True)
+    reader = spark.readStream if as_stream else spark.read
+    files = reader.load(str(root), "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
     return files.select(
         F.substr("path", F.lit(len(f"{root}/") + 1)).alias("path"),
         F.col("length").alias("size_bytes"),

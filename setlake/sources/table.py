@@ -27,7 +27,7 @@ class Table:
         self.spark = spark
         self.name = name
         self.location = StoragePath(spark, location).qualified()
-        self._registered_version: str | None = None
+        self._registered_revision: str | None = None
 
     def versions(self) -> list[str]:
         """Folders of all whole versions, oldest first. Only the last one is read."""
@@ -43,13 +43,13 @@ class Table:
 
     def revision(self) -> str:
         """A label that changes with every write."""
-        return f"{self._latest_version()}.{len(self.write_ids())}"
+        version = self._latest_version()
+        return f"{version}.{len((self.location / version).folders())}"
 
     def read(self) -> DataFrame:
         """The table by its catalog name. A catalog that lacks it or lags behind is brought up to date."""
-        version = self._latest_version()
-        if version != self._registered_version:
-            self._register(version)
+        if self.revision() != self._registered_revision:
+            self._register()
         return self.spark.table(self.name)
 
     def create(self, rows: DataFrame) -> None:
@@ -73,7 +73,7 @@ class Table:
         """
         versions = self.versions()
         if not versions:
-            self._is_in_catalog()
+            self._check_name_is_ours()
         elif not new_schema:
             rows = self._in_table_order(rows)
         staged = self._staging_folder()
@@ -82,7 +82,7 @@ class Table:
             before_switch()
         version = f"v{int(versions[-1][1:]) + 1 if versions else 1:08d}"
         staged.move_to(self.location / version)
-        self._register(version, rows.schema)
+        self._register(rows.schema)
 
     def append(self, rows: DataFrame, write_id: str) -> None:
         """Add ``rows`` by column name, creating the table if needed. Repeating a ``write_id`` adds nothing."""
@@ -92,7 +92,7 @@ class Table:
             staged = self._staging_folder()
             self._in_table_order(rows).write.parquet(str(staged))
             staged.move_to(self.location / self._latest_version() / write_id)
-            self.spark.catalog.refreshTable(self.name)
+            self._register()
 
     def add_columns(self, columns: str) -> None:
         """Add those of ``columns`` (DDL) that the table lacks. Stored rows stay and read them as null."""
@@ -119,20 +119,17 @@ class Table:
             raise InvalidInput(f"table {self.name} has columns {schema.names}, not {rows.columns}")
         return rows.to(schema)
 
-    def _is_in_catalog(self) -> bool:
-        """Whether the catalog knows the table. Raises if it gave the name to a table stored elsewhere."""
-        if self._registered_version:
-            return True
-        if not self.spark.catalog.tableExists(self.name):
-            return False
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        if not details.get("Location", "").startswith(f"{self.location}/"):
-            raise AlreadyExists(f"the catalog has another table named {self.name}")
-        return True
-
-    def _register(self, version: str, schema: StructType | None = None) -> None:
-        path = str(self.location / version)
-        in_catalog = self._is_in_catalog()
+    def _check_name_is_ours(self) -> None:
+        if self._registered_revision is None and self.spark.catalog.tableExists(self.name):
+            details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+            if not details.get("Location", "").startswith(f"{self.location}/"):
+                raise AlreadyExists(f"the catalog has another table named {self.name}")
+
+    def _register(self, schema: StructType | None = None) -> None:
+        """Point the catalog at the latest version. Without ``schema``, a new entry takes that of the files."""
+        self._check_name_is_ours()
+        revision, path = self.revision(), str(self.location / self._latest_version())
+        in_catalog = self.spark.catalog.tableExists(self.name)
         if in_catalog and (schema is None or schema.toNullable() == self.spark.table(self.name).schema):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
         else:
@@ -141,4 +138,4 @@ class Table:
             self.spark.catalog.createTable(
                 self.name, path, "parquet", schema, recursiveFileLookup="true", mergeSchema="true"
             )
-        self._registered_version = version
+        self._registered_revision = revision

@@ -19,6 +19,7 @@ class StreamJob(ABC):
     name: str
 
     def __init__(self, lake: Lake):
+        self.lake = lake
         self.folder = lake.folder / "streams" / self.name
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from setlake.plans.restore import restore_fact
 from setlake.sources.archive import Archive
 from setlake.sources.lake import Lake
-from setlake.star.facts import from_archived
 from setlake.streaming.feeds import CuratedPages, HourlyFetches, LandingReadiness, PagesWithProfiles
 from setlake.streaming.replay import Feed, replay
 from setlake.streaming.star import CurrentProfiles, FactMerge, SetsDimension
@@ -51,6 +51,6 @@ def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived facts after all owned-set pages streamed in."""
-    archive = Archive(spark, data_dir)
-    job = FactMerge(Lake.scratch(spark), from_archived(archive.table("owned_facts")))
-    return replay(job, Feed(archive.table("owned_pages")))
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    restore_fact(archive, lake)
+    return replay(FactMerge(lake), Feed(archive.table("owned_pages")))

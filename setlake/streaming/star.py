@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlake.operators.joins import without_keys
+from setlake.session import no_rows
+from setlake.sources import datasets
 from setlake.sources.lake import Lake
 from setlake.star import dimensions, facts, model, pages
 from setlake.streaming.job import StreamJob
@@ -13,11 +15,14 @@ from setlake.streaming.tables import UpsertTable
 
 
 class SetsDimension(StreamJob):
-    """Keeps the lake's Sets table at the newest catalog drop, which may come in several batches."""
+    """Keeps the lake's Sets table at the newest catalog drop, which may come in several batches.
+
+    Theme names come from ``themes``, or else from the lake's curated table as each batch finds it.
+    """
 
     name = "sets_dimension"
 
-    def __init__(self, lake: Lake, themes: DataFrame):
+    def __init__(self, lake: Lake, themes: DataFrame | None = None):
         super().__init__(lake)
         self._sets = lake.cleansed(model.SETS)
         self._themes = themes
@@ -30,13 +35,18 @@ class SetsDimension(StreamJob):
         drop = f"drop-{newest}"
         held = max((each[: len(drop)] for each in self._sets.write_ids() if each.startswith("drop-")), default="")
         if drop >= held:
-            rows = dimensions.sets_dimension(batch.where(F.col("drop_date") == newest), self._themes)
             write = self._sets.append if drop == held else self._sets.replace
-            write(rows, f"{drop}-batch-{batch_id}")
+            write(self._dimension(batch.where(F.col("drop_date") == newest)), f"{drop}-batch-{batch_id}")
 
     def result(self) -> DataFrame:
+        if not self._sets.exists():
+            return self._dimension(no_rows(self.lake.spark, datasets.SETS.schema))
         return self._sets.read()
 
+    def _dimension(self, sets: DataFrame) -> DataFrame:
+        themes = self.lake.curated(datasets.THEMES).read() if self._themes is None else self._themes
+        return dimensions.sets_dimension(sets, themes)
+
 
 class CurrentProfiles(StreamJob):
     """Keeps one row per account with its most recent profile. ``buckets`` must stay the same for a lake."""
@@ -71,7 +81,7 @@ class CurrentProfiles(StreamJob):
 
 
 class FactMerge(StreamJob):
-    """Inserts each owner's newly listed sets into a fact that begins as ``starting_rows``.
+    """Inserts each owner's newly listed sets into a fact that begins as the lake's OwnedSets.
 
     A new row is dated by the earliest page that shows it, even one that arrives last. Rows are
     partitioned by the batch that inserted them, so such a page rewrites only the partitions that
@@ -81,14 +91,14 @@ class FactMerge(StreamJob):
     name = "fact_merge"
     _START = -1
 
-    def __init__(self, lake: Lake, starting_rows: DataFrame):
+    def __init__(self, lake: Lake):
         super().__init__(lake)
         self._fact = UpsertTable(
             self.folder / model.OWNED_SETS,
             f"set_num string, {facts.DETAIL_COLUMNS}, inserted_by bigint",
             F.col("inserted_by"),
         )
-        self._fact.commit(_inserted_by(starting_rows, self._START), self._START)
+        self._fact.commit(_inserted_by(lake.cleansed(model.OWNED_SETS).read(), self._START), self._START)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         pairs = pages.owned_pairs(stream, "drop_date")

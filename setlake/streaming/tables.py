@@ -8,6 +8,7 @@ from collections.abc import Callable, Collection, Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setlake.session import no_rows
 from setlake.sources.storage import StoragePath
 
 
@@ -49,7 +50,7 @@ class _BatchTable:
     def _read(self, folders: Iterable[str]) -> DataFrame:
         spark, folders = self.folder.spark, list(folders)
         if not folders:
-            return spark.createDataFrame([], self.schema).limit(0)
+            return no_rows(spark, self.schema)
         return spark.read.schema(self.schema).parquet(*folders)
 
 

@@ -5,6 +5,8 @@ import pytest
 
 from setlake.session import build_session
 from setlake.sources.lake import Lake
+from setlake.sources.landing_zone import LandingZone
+from tests.messy_archive import messy_tables, write_archive
 
 
 @pytest.fixture(scope="session")
@@ -30,3 +32,18 @@ def data_root() -> Path:
 @pytest.fixture
 def lake(spark) -> Lake:
     return Lake.scratch(spark)
+
+
+@pytest.fixture
+def zone(spark, tmp_path) -> LandingZone:
+    return LandingZone(spark, tmp_path / "landing")
+
+
+@pytest.fixture(scope="session")
+def messy_dir(spark, tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("messy"), messy_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_archive(tmp_path_factory.mktemp("empty"), {})

@@ -1,8 +1,10 @@
 """Building small frames and comparing results, shared by all tests."""
 
+import json
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from setlake.sources import datasets
 from setlake.sources.archive import SCHEMAS
 
 
@@ -32,6 +35,40 @@ def frame(spark, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def local(path) -> Path:
+    return Path(str(path).removeprefix("file:"))
+
+
+def put_file(zone, dataset, day: date, text: str) -> None:
+    """Land a file as a feed would: one plain file with exactly this text."""
+    path = local(zone.file(dataset, day))
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def put_day(zone, day: date, owned=("a",), owners=(7,), set_name="Tram") -> None:
+    """Land the four inputs of a one-owner load."""
+    put_file(zone, datasets.SETS, day, f"set_num,name,year,theme_id,num_parts,img_url\na,{set_name},1999,1,5,u\n")
+    put_file(zone, datasets.THEMES, day, "id,name,parent_id\n1,Town,\n")
+    put_file(zone, datasets.OWNER_PROFILE, day, "\n".join(json.dumps({"user_id": owner}) for owner in owners))
+    put_file(zone, datasets.OWNED_PAGES, day, json.dumps({"results": listing(*owned)}))
+
+
+def listing(*set_numbers) -> list[dict]:
+    return [{"set": {"set_num": number}} for number in set_numbers]
+
+
+def files_below(path) -> dict[Path, int]:
+    """Every file with the time of its last change."""
+    return {file: file.stat().st_mtime_ns for file in local(path).rglob("*") if file.is_file()}
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan as adaptive execution ran it."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def bag(rows) -> Counter:
     """Rows as a multiset of tuples, with timestamps in plain UTC."""
     if isinstance(rows, DataFrame):
