@@ -21,6 +21,10 @@ class OutOfOrder(SetlakeError):
     """A load would take the lake back to an earlier day."""
 
 
+class UnfinishedWrite(SetlakeError):
+    """A table is partway through a rewrite, so reading it could miss rows."""
+
+
 class PublishFailed(SetlakeError):
     """The SQL warehouse does not hold what was sent to it."""
 

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 # A quote is special only where a field starts, so a stray one cannot swallow the records after it.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_QUOTED = r'"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,]*+"
+_RECORD = rf'(?:[^"\r\n]++|(?<![^,\n]){_QUOTED}|"|\r(?!\n))++'
 _FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 
 def records(content: Column) -> Column:
     """The records of a file as written, header first, without line ends and empty lines."""
-    return F.array_remove(F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 1), "")
+    return F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0)
 
 
 def fields(record: Column) -> Column:
@@ -30,6 +31,12 @@ def fields(record: Column) -> Column:
     return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
 
 
+def as_record(*values: Column) -> Column:
+    """One record with every value quoted, so that only a null leaves its field empty."""
+    doubled = (F.replace(value.cast("string"), F.lit('"'), F.lit('""')) for value in values)
+    return F.concat_ws(",", *(F.coalesce(F.concat(F.lit('"'), text, F.lit('"')), F.lit("")) for text in doubled))
+
+
 def first_line(content: Column) -> Column:
     """The first line that is not empty, or empty text if there is none."""
     return F.regexp_extract(_without_mark(content), _FIRST_LINE, 1)

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def lines(content: Column) -> Column:
-    """The lines of a file that are not blank."""
-    return F.filter(F.split(content, "\n"), lambda line: line.rlike(r"\S"))
+def is_blank(line: Column) -> Column:
+    return ~(line.startswith("{") | line.rlike(r"\S"))
 
 
 def is_document(line: Column) -> Column:
@@ -23,4 +22,4 @@ def is_document(line: Column) -> Column:
     mark = F.xxhash64(line).cast("string")
     wrapped = F.concat(F.lit("["), line, F.lit(',{"_end":"'), mark, F.lit('"}]'))
     second = F.get(F.from_json(wrapped, "array<struct<_end: string>>", _STRICT), 1)
-    return line.rlike(r"\A[ \t\r]*\{") & second["_end"].eqNullSafe(mark)
+    return (line.startswith("{") | line.rlike(r"\A[ \t\r]+\{")) & second["_end"].eqNullSafe(mark)

@@ -7,8 +7,10 @@ combined with a bitwise AND, so every value counts, in any order, and tasks comb
 from __future__ import annotations
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -79,13 +81,18 @@ def _text_mask(text: Column) -> Column:
         .when(text.try_cast("bigint").isNotNull(), _mask(["bigint", "double"]))
         .otherwise(_mask(["double"]))
     )
-    return (
+    number_or_date = (
         F.when(text.rlike(r"\A-?[0-9]+\z"), whole)
         .when(text.rlike(r"\A-?[0-9]+\.[0-9]+\z"), _mask(["double"]))
-        .when(text.rlike(r"\A(?i:true|false)\z"), _mask(["boolean"]))
         .when(iso_date(text).isNotNull(), _mask(["date"]))
         .otherwise(0)
     )
+    # Two cheap tests spare ordinary text the patterns: numbers and dates begin with a minus or a digit.
+    return (
+        F.when(text.between("-", ":"), number_or_date)
+        .when((F.octet_length(text) <= len("false")) & text.rlike(r"\A(?i:true|false)\z"), _mask(["boolean"]))
+        .otherwise(0)
+    )
 
 
 def _json_value_kinds(documents: DataFrame) -> DataFrame:
@@ -94,29 +101,44 @@ def _json_value_kinds(documents: DataFrame) -> DataFrame:
     No built-in function descends to an unknown depth, so Python walks the documents, one Arrow
     batch at a time. The walker is self-contained: executors need not have this package.
     """
-
-    def kind_of(value: object) -> str | None:
-        if type(value) is int:
-            return "whole" if -(2**63) <= value < 2**63 else "number"
-        return {dict: "object", list: "list", bool: "boolean", float: "number", str: "text"}.get(type(value))
+    kinds = {dict: "object", list: "list", bool: "boolean", int: "whole", float: "number", str: "text"}
+
+    def integer(digits: str) -> int | float:
+        """Only the type matters: a whole number beyond 64 bits counts as a fraction would."""
+        fits = len(digits) < 19 or (len(digits) <= 20 and -(2**63) <= int(digits) < 2**63)
+        return 0 if fits else 0.0
+
+    def walk(objects: list[dict]) -> Iterator[tuple[str, str | None, int]]:
+        """Takes all values of a field path together, which is far faster than one value at a time."""
+        pending = [(None, objects)]
+        while pending:
+            field_path, values = pending.pop()
+            types = Counter(map(type, values))
+            if field_path is not None:
+                yield from ((field_path, kinds.get(kind), n) for kind, n in types.items())
+            if dict in types:
+                members = defaultdict(list)
+                for name, member in chain.from_iterable(value.items() for value in values if type(value) is dict):
+                    members[name].append(member)
+                prefix = "" if field_path is None else f"{field_path}."
+                pending.extend((prefix + name, found) for name, found in members.items())
+            if list in types:
+                elements = list(chain.from_iterable(value for value in values if type(value) is list))
+                pending.append((f"{field_path}[]", elements or [None]))
 
     def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parse = json.JSONDecoder(parse_int=integer).decode
         for batch in batches:
-            counts = Counter()
-            for path, line in zip(batch["path"].to_pylist(), batch["line"].to_pylist()):
-                pending = list(json.loads(line).items())
-                while pending:
-                    field_path, value = pending.pop()
-                    counts[path, field_path, kind_of(value)] += 1
-                    if isinstance(value, dict):
-                        pending.extend((f"{field_path}.{name}", member) for name, member in value.items())
-                    elif isinstance(value, list):
-                        pending.extend((f"{field_path}[]", element) for element in value or [None])
-            if counts:
-                file_paths, field_paths, kinds = zip(*counts)
+            lines = zip(batch["path"].to_pylist(), batch["line"].to_pylist())
+            counts = [
                 # A JSON escape can name half of a surrogate pair, which UTF-8 cannot hold.
-                field_paths = [text.encode(errors="replace") for text in field_paths]
-                texts = [pa.array(column, pa.string()) for column in (file_paths, field_paths, kinds)]
-                yield pa.record_batch([*texts, pa.array(counts.values())], ["path", "field_path", "kind", "n"])
+                (path, field_path.encode(errors="replace"), kind, n)
+                for path, of_file in groupby(lines, itemgetter(0))
+                for field_path, kind, n in walk([parse(line) for _, line in of_file])
+            ]
+            if counts:
+                *texts, numbers = zip(*counts)
+                columns = [*(pa.array(column, pa.string()) for column in texts), pa.array(numbers)]
+                yield pa.record_batch(columns, ["path", "field_path", "kind", "n"])
 
     return documents.mapInArrow(count_kinds, "path string, field_path string, kind string, n bigint")

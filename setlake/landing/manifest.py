@@ -80,6 +80,13 @@ def expected_files(files: DataFrame, first_day: date, last_day: date) -> DataFra
     )
 
 
+def files_to_load(files: DataFrame, day: date) -> DataFrame:
+    """The expected files of one day. ``size_bytes`` and ``modified_at`` are null for those not there yet."""
+    of_the_day = files.where(F.col("path").contains(f"/{day:%Y/%m/%d}/"))
+    landed = of_the_day.select(F.col("path").alias("expected_path"), "size_bytes", "modified_at")
+    return expected_files(files, day, day).select("expected_path", *DATASET).join(landed, "expected_path", "left")
+
+
 def missing_files(files: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The expected files of a period that have not landed."""
     landed = files.select(F.col("path").alias("expected_path"))

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from setlake.landing import drift, inference, ingest, manifest, records
-from setlake.sources.archive import Archive
+from setlake.sources.archive import FIRST_DAY, Archive
 from setlake.sources.lake import Lake
 from setlake.star.pages import listed_elements
 
@@ -22,9 +22,16 @@ def dataset_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.discovered_datasets(_files(spark, data_dir))
 
 
-def landing_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files expected from 2 through 9 January 2025 that are absent."""
-    return manifest.missing_files(_files(spark, data_dir), date(2025, 1, 2), date(2025, 1, 9))
+def landing_for_date(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY) -> DataFrame:
+    """The file that a load of one day reads for each dataset, with its size and arrival if it is there."""
+    return manifest.files_to_load(_files(spark, data_dir), load_date)
+
+
+def landing_missing(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = date(2025, 1, 9)
+) -> DataFrame:
+    """The files expected in a period that are absent, and whether each blocks a daily load."""
+    return manifest.missing_files(_files(spark, data_dir), first_day, last_day)
 
 
 def landing_unchanged_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +49,14 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.audit(_files(spark, data_dir))
 
 
-def ingest_sets_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_sets_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The set catalogs of all zones and days as one stored, typed table."""
-    return ingest.ingest_set_catalogs(_files(spark, data_dir), Lake.scratch(spark)).read()
+    return ingest.ingest_set_catalogs(_files(spark, data_dir), lake or Lake.scratch(spark)).read()
 
 
-def ingest_owned_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_owned_json(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """The owned-set documents of all zones and days, stored nested and returned flat."""
-    curated = ingest.ingest_owned_documents(_files(spark, data_dir), Lake.scratch(spark))
+    curated = ingest.ingest_owned_documents(_files(spark, data_dir), lake or Lake.scratch(spark))
     return listed_elements(
         curated.read(), "path", set_num="set.set_num", set_name="set.name", quantity="quantity"
     )

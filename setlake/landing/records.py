@@ -1,4 +1,4 @@
-"""From files to their records, each marked as good or not. None of this shuffles file content."""
+"""From files to their records, each marked as good or not."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlake.functions import csv_text, json_text
+from setlake.operators.columns import with_column_once
+from setlake.operators.spreading import spread
 
 
 def files_ending_in(files: DataFrame, *endings: str) -> DataFrame:
@@ -21,24 +23,23 @@ def csv_records(files: DataFrame) -> DataFrame:
     ``is_good`` says whether a record has as many fields as the header. It is null for the header
     and its repeats, and for the one row that stands in for a file without records.
     """
-    split = files.select("path", csv_text.records(F.col("content")).alias("records"))
+    split = spread(files, "path").select("path", csv_text.records(F.col("content")).alias("records"))
     headed = split.withColumn("header", csv_text.fields(F.get("records", 0)))
     records = headed.select("path", "header", F.explode_outer("records").alias("record"))
-    return records.withColumn("fields", csv_text.fields(F.col("record"))).withColumn(
+    return with_column_once(records, "fields", csv_text.fields(F.col("record"))).withColumn(
         "is_good", F.when(F.col("fields") != F.col("header"), F.size("fields") == F.size("header"))
     )
 
 
 def json_lines(files: DataFrame, *carried: str) -> DataFrame:
-    """One row per ``line`` that is not blank, with ``path`` and the ``carried`` columns.
+    """One row per ``line``, with ``path`` and the ``carried`` columns.
 
-    ``is_good`` says whether the line is one JSON object. It is null for the one row that stands
-    in for a file without lines.
+    ``is_good`` says whether the line is one JSON object. It is null for a blank line, and for the
+    one row that stands in for an unreadable file.
     """
-    lines = files.select("path", *carried, F.explode_outer(json_text.lines(F.col("content"))).alias("line"))
-    return lines.withColumn(
-        "is_good", F.when(F.col("line").isNotNull(), json_text.is_document(F.col("line")))
-    )
+    lines = spread(files, "path").select("path", *carried, F.explode_outer(F.split("content", "\n")).alias("line"))
+    line = F.col("line")
+    return with_column_once(lines, "is_good", F.when(~json_text.is_blank(line), json_text.is_document(line)))
 
 
 def audit(files: DataFrame) -> DataFrame:

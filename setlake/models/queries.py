@@ -23,30 +23,36 @@ def print_figures(figures: dict[str, object]) -> None:
     print(", ".join(f"{name}={value}" for name, value in figures.items()), file=sys.stderr)
 
 
-def price_estimates(spark: SparkSession, data_dir: str, report: Report = print_figures) -> DataFrame:
-    """A price for every catalog set, learned from purchases before December 2024 and tested on later ones."""
+def price_estimates(
+    spark: SparkSession, data_dir: str, report: Report = print_figures, held_out_from: date = date(2024, 12, 1)
+) -> DataFrame:
+    """A price for every catalog set, learned from earlier purchases and tested on later ones."""
     archive = Archive(spark, data_dir)
     examples = prices.price_examples(archive.table("owned_facts"))
-    is_training = F.col("owned_date") < date(2024, 12, 1)
+    is_training = F.col("owned_date") < held_out_from
     training, held_out = examples.where(is_training), examples.where(~is_training)
     estimates = materialize(prices.estimate_prices(training, current_sets(archive)))
     report(prices.price_errors(estimates, training, held_out).first().asDict())
     return estimates
 
 
-def theme_suggestions(spark: SparkSession, data_dir: str, report: Report = print_figures) -> DataFrame:
-    """A theme for every set that lacks a known one, and for the held-out sets of 2023 and later."""
+def theme_suggestions(
+    spark: SparkSession, data_dir: str, report: Report = print_figures, held_out_from: int = 2023
+) -> DataFrame:
+    """A theme for every set that lacks a known one, and for the held-out sets of the latest years."""
     archive = Archive(spark, data_dir)
-    sets = materialize(themes.with_roles(current_sets(archive), current_themes(archive), held_out_from=2023))
+    sets = materialize(themes.with_roles(current_sets(archive), current_themes(archive), held_out_from))
     is_training = F.col("role") == themes.TRAINING
     suggestions = materialize(themes.suggest_themes(sets.where(is_training), sets.where(~is_training)))
     report(themes.theme_accuracy(suggestions, sets.where(is_training)).first().asDict())
     return suggestions.select("set_num", "role", "suggested_theme_id")
 
 
-def set_recommendations(spark: SparkSession, data_dir: str, report: Report = print_figures) -> DataFrame:
-    """Ten sets for each owner, learned from the facts and tested on what owners listed afterwards."""
-    archive, count = Archive(spark, data_dir), 10
+def set_recommendations(
+    spark: SparkSession, data_dir: str, report: Report = print_figures, count: int = 10
+) -> DataFrame:
+    """Sets for each owner, learned from the facts and tested on what owners listed afterwards."""
+    archive = Archive(spark, data_dir)
     recommender = Recommender(archive.table("owned_facts"))
     recommended = materialize(recommender.recommend(count))
     listed = owned_pairs(archive.table("owned_pages")).withColumnRenamed("user_id", "profile_id")
@@ -54,8 +60,8 @@ def set_recommendations(spark: SparkSession, data_dir: str, report: Report = pri
     return recommended
 
 
-def collector_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every owner in one of five segments."""
+def collector_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
+    """Every owner in a segment of owners with similar collections."""
     archive = Archive(spark, data_dir)
     profiles = segments.collector_profiles(archive.table("owned_facts"), current_sets(archive))
-    return segments.segment_collectors(profiles, n_segments=5)
+    return segments.segment_collectors(profiles, n_segments)

@@ -25,6 +25,11 @@ def without_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataF
     return skew_join(rows, others.select(*on).distinct(), on, "left_anti").select(*rows.columns)
 
 
+def new_keys(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
+    """``without_keys`` for ``rows`` that have each key once. No key can be hot, so shuffles are shared."""
+    return rows.join(others.select(*on).distinct(), list(on), "left_anti").select(*rows.columns)
+
+
 def as_of_join(
     rows: DataFrame, versions: DataFrame, key: str, rows_date: str, version_date: str, tiebreak: str
 ) -> DataFrame:

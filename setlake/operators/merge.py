@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlake.operators.joins import skew_join, without_keys
+from setlake.operators.joins import new_keys, skew_join
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,7 +25,7 @@ def upsert(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame
     values = [name for name in target.columns if name not in on]
     matched = skew_join(target, source.select(*on, F.struct(*values).alias("_new")), on, "left")
     updated = matched.withColumns({name: F.coalesce(F.col("_new")[name], F.col(name)) for name in values})
-    return updated.select(*target.columns).unionByName(without_keys(source, target, on))
+    return updated.select(*target.columns).unionByName(new_keys(source, target, on))
 
 
 def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:

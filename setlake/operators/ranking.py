@@ -12,13 +12,13 @@ from setlake.operators.materialize import materialize
 
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per key: the one with the greatest ``order`` columns, null being lowest.
+    """One row per key: the one with the greatest ``order`` columns, null being lowest. Ties must be copies."""
+    return top_k(rows, keys, [F.desc(name) for name in order], 1).drop("rank")
 
-    Rows that tie must be copies. Each column has its own aggregate, so unused ones are never read.
-    """
-    rank = F.struct(*order)
-    values = (F.max_by(name, rank).alias(name) for name in rows.columns if name not in keys)
-    return rows.groupBy(*keys).agg(*values).select(*rows.columns)
+
+def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Any one row per key, for rows that are copies if their keys are equal."""
+    return latest_per_key(rows, keys, keys)
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:

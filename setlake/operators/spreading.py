@@ -1,4 +1,4 @@
-"""Turning one row into many without leaving a long run to a single task."""
+"""Spreading rows that are about to multiply, so that the work is not left to a few tasks."""
 
 from __future__ import annotations
 
@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from setlake.session import shuffle_width
 
 
+def spread(rows: DataFrame, key: str) -> DataFrame:
+    """Shuffle a scan by a unique ``key`` if it has too few tasks for the cluster. A large one is left alone.
+
+    Spark cuts a scan by its compressed size, which says little about the cost of parsing its text.
+    """
+    width = shuffle_width(rows.sparkSession)
+    return rows.repartition(width, key) if rows.rdd.getNumPartitions() * 2 <= width else rows
+
+
 def expand_range(rows: DataFrame, first: Column, last: Column, name: str, chunk: int = 10_000) -> DataFrame:
     """Repeat each row once per whole number from ``first`` through ``last``, held in ``name``.
 

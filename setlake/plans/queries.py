@@ -1,8 +1,8 @@
 """The load and publish jobs, run end to end on an archive folder.
 
-Each restores the landing files and tables that its job starts from into scratch space, runs the
-job and returns what it stored. Those that publish take a ``warehouse``; without one they use an
-in-process database, which only a single-process session can reach.
+Each restores the landing files and tables that its job starts from, runs the job and returns what
+it stored. A ``lake`` must be empty; without one, the tables go to scratch space. Without a
+``warehouse``, publishing goes to an in-process database, which only a single-process session can reach.
 """
 
 from __future__ import annotations
@@ -24,42 +24,39 @@ from setlake.plans.curate import curate
 from setlake.plans.daily import run_daily_load, run_daily_load_by_owner
 from setlake.plans.drills import run_with_stops
 from setlake.plans.full import run_full_load
+from setlake.plans.preview import preview_daily_load
 from setlake.plans.restore import land_drops, restore_star, sets_on
 from setlake.session import run_together
 from setlake.sources import datasets
-from setlake.sources.archive import Archive
+from setlake.sources.archive import FIRST_DAY, Archive
 from setlake.sources.lake import Lake
 from setlake.sources.landing_zone import LandingZone
 from setlake.sources.storage import scratch_folder
 from setlake.sources.warehouse import Warehouse, in_process_warehouse
 from setlake.star import model
 
-# The day of the archive's first drops, which is also the only day on which inventories landed.
-FIRST_DAY = date(2025, 1, 2)
 
-
-def raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The audits of copying 2 and 5 January 2025 to curated, each into an empty lake."""
-    days = [FIRST_DAY, date(2025, 1, 5)]
-    zone = _restored_zone(Archive(spark, data_dir), datasets.MANY_OWNER_DATASETS, days)
-    return stack(run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in days]))
+def raw_to_curated(
+    spark: SparkSession, data_dir: str, load_dates: Sequence[date] = (FIRST_DAY, date(2025, 1, 5))
+) -> DataFrame:
+    """Copy each day's datasets to curated, each day into an empty lake, and return the audits."""
+    zone = _restored_zone(Archive(spark, data_dir), datasets.MANY_OWNER_DATASETS, load_dates)
+    return stack(run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in load_dates]))
 
 
-def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four star tables, stacked, after the full load of 2 January 2025."""
-    zone = _restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [FIRST_DAY])
-    lake = Lake.scratch(spark)
-    run_full_load(zone, lake, FIRST_DAY)
+def full_load(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, lake: Lake | None = None) -> DataFrame:
+    """Run the full load and return the four star tables, stacked."""
+    zone = _restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date])
+    lake = lake or Lake.scratch(spark)
+    run_full_load(zone, lake, load_date)
     return model.stacked(model.stored_tables(lake))
 
 
-def full_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size of every stored table after a full load that was stopped twice."""
-    zone = _restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [FIRST_DAY])
+def full_load_restart(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY) -> DataFrame:
+    """Recovery drill: stop the full load twice, finish it, and return the size of every stored table."""
+    zone = _restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date])
     lake = Lake.scratch(spark)
-    run_with_stops(
-        partial(run_full_load, zone, lake, FIRST_DAY), ["curated/Users/Sets done", "cleansed/Sets done"]
-    )
+    run_with_stops(partial(run_full_load, zone, lake, load_date), ["curated/Users/Sets done", "cleansed/Sets done"])
     layers = {
         "curated": {str(dataset): lake.curated(dataset) for dataset in zone.datasets()},
         "cleansed": {name: lake.cleansed(name) for name in model.TABLE_KEYS},
@@ -72,74 +69,92 @@ def full_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four star tables, stacked, after the one-owner daily load of 3 January 2025."""
-    day = date(2025, 1, 3)
-    zone, lake = _before_daily_load(Archive(spark, data_dir), day)
-    run_daily_load(zone, lake, day)
+def incremental_load(
+    spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3), lake: Lake | None = None
+) -> DataFrame:
+    """Run the one-owner daily load on the archived facts and return the four star tables, stacked."""
+    lake = lake or Lake.scratch(spark)
+    zone = _restored_eve(Archive(spark, data_dir), lake, load_date)
+    run_daily_load(zone, lake, load_date)
     return model.stacked(model.stored_tables(lake))
 
 
-def incremental_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact after the daily load of 4 January 2025 was stopped twice, finished and started once more."""
-    day = date(2025, 1, 4)
-    zone, lake = _before_daily_load(Archive(spark, data_dir), day)
-    load = partial(run_daily_load, zone, lake, day)
+def incremental_load_restart(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 4)) -> DataFrame:
+    """Recovery drill: stop the daily load twice, finish it, start it once more, and return the fact."""
+    lake = Lake.scratch(spark)
+    zone = _restored_eve(Archive(spark, data_dir), lake, load_date)
+    load = partial(run_daily_load, zone, lake, load_date)
     run_with_stops(load, ["cleansed/Sets written", "insert facts done"])
     load()
     return lake.cleansed(model.OWNED_SETS).read()
 
 
-def incremental_load_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact after the many-owner daily load of 3 January 2025."""
-    day = date(2025, 1, 3)
-    zone, lake = _before_daily_load(Archive(spark, data_dir), day, datasets.ACCOUNT_PROFILES)
-    run_daily_load_by_owner(zone, lake, day)
+def incremental_load_by_owner(
+    spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3), lake: Lake | None = None
+) -> DataFrame:
+    """Run the many-owner daily load on the archived facts and return the fact."""
+    lake = lake or Lake.scratch(spark)
+    zone = _restored_eve(Archive(spark, data_dir), lake, load_date, datasets.ACCOUNT_PROFILES)
+    run_daily_load_by_owner(zone, lake, load_date)
     return lake.cleansed(model.OWNED_SETS).read()
 
 
-def load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact after loading every archived day from 2 January 2025 on into an empty lake."""
-    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    last_day = archive.table("owner_profile").select(F.max("drop_date")).first()[0] or FIRST_DAY
-    zone = _restored_zone(archive, datasets.DAILY_INPUTS, days_of(FIRST_DAY, last_day))
-    run_backfill(zone, lake, FIRST_DAY, last_day)
+def daily_load_preview(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3)) -> DataFrame:
+    """What the one-owner daily load would insert, update and delete in each star table, without running it."""
+    lake = Lake.scratch(spark)
+    return preview_daily_load(_restored_eve(Archive(spark, data_dir), lake, load_date), lake, load_date)
+
+
+def load_backfill(
+    spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, lake: Lake | None = None
+) -> DataFrame:
+    """Load every archived day from the first on into an empty lake, and return the fact."""
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    last_day = archive.table("owner_profile").select(F.max("drop_date")).first()[0] or first_day
+    zone = _restored_zone(archive, datasets.DAILY_INPUTS, days_of(first_day, last_day))
+    run_backfill(zone, lake, first_day, last_day)
     return lake.cleansed(model.OWNED_SETS).read()
 
 
-def load_all_roots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts of every landing zone, loaded straight from the text of its files."""
-    return load_all_zones(Archive(spark, data_dir).table("landing_files"), Lake.scratch(spark)).read()
+def load_all_roots(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Load the facts of every landing zone straight from the text of its files."""
+    return load_all_zones(Archive(spark, data_dir).table("landing_files"), lake or Lake.scratch(spark)).read()
 
 
-def warehouse_publish(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """The star of 2 January 2025, stacked, as read back from the warehouse after publishing it."""
+def warehouse_publish(
+    spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Publish the archived facts with one day's dimensions, and return the warehouse's tables, stacked."""
     lake = Lake.scratch(spark)
-    restore_star(Archive(spark, data_dir), lake, FIRST_DAY)
+    restore_star(Archive(spark, data_dir), lake, load_date)
     with _named_or_in_process(spark, warehouse) as target:
         publish.publish_star(lake, target)
         return materialize(model.stacked(publish.published_tables(lake, target)))
 
 
 def warehouse_publish_changes(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    older_date: date = FIRST_DAY,
+    newer_date: date = date(2025, 1, 9),
+    warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """The changes sent to take the warehouse's Sets from 2 to 9 January 2025."""
+    """Publish one day's Sets whole, bring it up to a later day, and return the changes sent."""
     archive = Archive(spark, data_dir)
     with _named_or_in_process(spark, warehouse) as target:
-        publish.publish_with_row_keys(target, model.SETS, sets_on(archive, FIRST_DAY))
-        newer = sets_on(archive, date(2025, 1, 9))
+        publish.publish_with_row_keys(target, model.SETS, sets_on(archive, older_date))
+        newer = sets_on(archive, newer_date)
         return publish.publish_changes(target, model.SETS, newer, split_on=model.TABLE_KEYS[model.SETS])
 
 
 def daily_load_and_publish(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 9), warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Lake against warehouse after the nightly run of 9 January 2025, stopped once after two tables."""
-    day = date(2025, 1, 9)
-    zone, lake = _before_daily_load(Archive(spark, data_dir), day)
+    """Run the nightly job, stopping it once after two published tables, and compare warehouse and lake."""
+    lake = Lake.scratch(spark)
+    zone = _restored_eve(Archive(spark, data_dir), lake, load_date)
     with _named_or_in_process(spark, warehouse) as target:
-        return run_with_stops(partial(publish.run_nightly, zone, lake, target, day), ["publish/Profile/* done"])
+        return run_with_stops(partial(publish.run_nightly, zone, lake, target, load_date), ["publish/Profile/* done"])
 
 
 def _restored_zone(archive: Archive, feeds: Sequence[datasets.Dataset], days: Sequence[date]) -> LandingZone:
@@ -148,11 +163,11 @@ def _restored_zone(archive: Archive, feeds: Sequence[datasets.Dataset], days: Se
     return zone
 
 
-def _before_daily_load(
-    archive: Archive, day: date, profiles: datasets.Dataset = datasets.OWNER_PROFILE
-) -> tuple[LandingZone, Lake]:
-    """The day's landing files, and a lake as the day before left it."""
-    lake, eve = Lake.scratch(archive.spark), day - timedelta(days=1)
+def _restored_eve(
+    archive: Archive, lake: Lake, day: date, profiles: datasets.Dataset = datasets.OWNER_PROFILE
+) -> LandingZone:
+    """Put the lake as the day before left it, and return a zone with the day's landing files."""
+    eve = day - timedelta(days=1)
     feeds = (datasets.SETS, datasets.THEMES, profiles, datasets.OWNED_PAGES)
     zone, _ = run_together(
         archive.spark,
@@ -161,7 +176,7 @@ def _before_daily_load(
             partial(restore_star, archive, lake, eve, profiles, calendar_end=eve),
         ],
     )
-    return zone, lake
+    return zone
 
 
 def _named_or_in_process(spark: SparkSession, warehouse: Warehouse | None) -> AbstractContextManager[Warehouse]:

@@ -7,6 +7,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from setlake.session import run_together
 from setlake.sources.archive import FEED_TABLES, Archive
@@ -29,16 +30,11 @@ def land_drops(
     The inventory tables carry no date: they were delivered once, on ``inventory_day``.
     """
 
-    def land(dataset: Dataset, day: date) -> None:
-        zone.land(dataset, day, drop(dataset, day))
+    def land(dataset: Dataset) -> None:
+        day = F.lit(inventory_day).cast("date") if dataset in INVENTORY_DATASETS else F.col("drop_date")
+        zone.land(dataset, day, archive.table(FEED_TABLES[dataset]).where(day.isin(*days)))
 
-    def drop(dataset: Dataset, day: date) -> DataFrame:
-        if dataset not in INVENTORY_DATASETS:
-            return archive.drop(FEED_TABLES[dataset], day)
-        rows = archive.table(FEED_TABLES[dataset])
-        return rows if day == inventory_day else rows.limit(0)
-
-    run_together(archive.spark, [partial(land, dataset, day) for day in days for dataset in datasets])
+    run_together(archive.spark, [partial(land, dataset) for dataset in datasets])
 
 
 def sets_on(archive: Archive, day: date) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setlake.quality import checks
+from setlake.quality import checks, repairs
 from setlake.sources.archive import Archive
 from setlake.star import dimensions, facts, model, pages
 from setlake.star.current import current_inventories, current_sets
@@ -41,3 +41,14 @@ def set_piece_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.piece_reconciliation(
         current_sets(archive), current_inventories(archive), archive.table("inventory_parts")
     )
+
+
+def set_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The facts' set numbers that the catalog lacks, each with the number that was probably meant."""
+    archive = Archive(spark, data_dir)
+    return repairs.set_number_suggestions(archive.table("owned_facts"), current_sets(archive))
+
+
+def price_outliers(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
+    """The facts whose price is many times above or below what others paid for the set."""
+    return repairs.implausible_prices(Archive(spark, data_dir).table("owned_facts"), factor)

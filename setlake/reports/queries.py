@@ -10,11 +10,11 @@ from setlake.sources.lake import Lake
 from setlake.star.current import current_inventories, current_profiles, current_sets, current_themes
 
 
-def owned_sets_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def owned_sets_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store the star as one flat reporting table."""
-    archive = Archive(spark, data_dir)
-    wide = Lake.scratch(spark).cleansed("OwnedSetsWide")
-    wide.create(
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    wide = lake.cleansed("OwnedSetsWide")
+    wide.replace(
         sales.wide_facts(
             archive.table("owned_facts"),
             current_sets(archive),
@@ -31,15 +31,15 @@ def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.spending_rollup(archive.table("owned_facts"), current_sets(archive), current_themes(archive))
 
 
-def top_sets_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most widely owned sets of each theme."""
+def top_sets_per_theme(spark: SparkSession, data_dir: str, per_theme: int = 5) -> DataFrame:
+    """The most widely owned sets of each theme."""
     archive = Archive(spark, data_dir)
-    return sales.most_owned_sets(archive.table("owned_facts"), current_sets(archive), per_theme=5)
+    return sales.most_owned_sets(archive.table("owned_facts"), current_sets(archive), per_theme)
 
 
-def sets_owned_together(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of sets that at least three owners have in common."""
-    return sales.co_owned_sets(Archive(spark, data_dir).table("owned_facts"), min_owners=3)
+def sets_owned_together(spark: SparkSession, data_dir: str, min_owners: int = 3) -> DataFrame:
+    """Pairs of sets that several owners have in common, with their lift."""
+    return sales.co_owned_sets(Archive(spark, data_dir).table("owned_facts"), min_owners)
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,10 +90,11 @@ def approx_owners_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.owners_per_theme(archive.table("owned_pages"), current_sets(archive))
 
 
-def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_daily_reach(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store a sketch per day, and estimate the fact's growth from the stored sketches alone."""
-    stored = Lake.scratch(spark).cleansed("DailyPairSketches")
-    stored.create(sketches.daily_pair_sketches(Archive(spark, data_dir).table("owned_pages")))
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    stored = lake.cleansed("DailyPairSketches")
+    stored.replace(sketches.daily_pair_sketches(archive.table("owned_pages")))
     return sketches.reach(stored.read())
 
 

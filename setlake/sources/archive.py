@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from setlake.sources import datasets
 
+# The day on which the feeds began, which is also the only day on which inventories landed.
+FIRST_DAY = date(2025, 1, 2)
+
 FEED_TABLES = {
     datasets.SETS: "set_drops",
     datasets.THEMES: "theme_drops",

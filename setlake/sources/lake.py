@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -11,12 +12,15 @@ from setlake.sources.datasets import Dataset
 from setlake.sources.storage import StoragePath, scratch_folder
 from setlake.sources.table import Table
 
+LAYERS = ("curated", "history", "cleansed", "quarantine", "state")
+
 
 class Lake:
     """Names and places the tables of each layer. Opening a lake creates its database if absent.
 
     ``curated`` tables copy a feed unchanged, ``cleansed`` tables are the star and what is derived
-    from it, and ``quarantine`` tables keep the input rows that a job set aside.
+    from it, ``quarantine`` tables keep the input rows that a job set aside, and ``state`` tables
+    are what streaming jobs remember.
     """
 
     def __init__(self, spark: SparkSession, folder: StoragePath | str, database: str = "setlake"):
@@ -34,16 +38,44 @@ class Lake:
         return cls(spark, scratch_folder(spark), f"setlake_{uuid.uuid4().hex}")
 
     def curated(self, dataset: Dataset) -> Table:
-        return self._table(f"curated_{dataset.source}_{dataset.name}", f"curated/{dataset}")
+        return self._table(f"curated/{dataset}")
+
+    def curated_history(self, dataset: Dataset) -> Table:
+        """All days of a feed, where ``curated`` holds only the day that was loaded last."""
+        return self._table(f"history/{dataset}")
 
     def cleansed(self, name: str) -> Table:
-        return self._table(name, f"cleansed/{name}")
+        return self._table(f"cleansed/{name}")
 
     def quarantine(self, name: str) -> Table:
-        return self._table(f"quarantine_{name}", f"quarantine/{name}")
+        return self._table(f"quarantine/{name}")
+
+    def state(self, name: str) -> Table:
+        return self._table(f"state/{name}")
+
+    def tables(self) -> list[Table]:
+        """Every table that has files in the lake's folder, whichever application stored it."""
+        return [table for layer in LAYERS for table in self._tables_below(layer) if table.segments()]
+
+    def sql(self, query: str) -> DataFrame:
+        """Run a query in which the lake's tables need no database name, even if the catalog lacked them."""
+        for table in self.tables():
+            table.read()
+        previous = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(query)
+        finally:
+            self.spark.catalog.setCurrentDatabase(previous)
+
+    def _tables_below(self, path: str) -> Iterator[Table]:
+        for name in (self.folder / path).folders():
+            table = self._table(f"{path}/{name}")
+            yield from [table] if table.exists() else self._tables_below(f"{path}/{name}")
 
-    def _table(self, name: str, path: str) -> Table:
+    def _table(self, path: str) -> Table:
+        """The catalog name follows the path: ``curated_Catalog_Sets``, but plain ``Sets`` in the star."""
         if path not in self._tables:
-            identifier = re.sub(r"\W", "_", name, flags=re.ASCII)
+            identifier = re.sub(r"\W", "_", path.removeprefix("cleansed/"), flags=re.ASCII)
             self._tables[path] = Table(self.spark, f"{self.database}.{identifier}", self.folder / path)
         return self._tables[path]

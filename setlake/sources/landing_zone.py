@@ -6,7 +6,7 @@ import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructType
@@ -27,6 +27,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+ROWS_PER_PART = 500_000
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 Reader = DataFrameReader | DataStreamReader
@@ -73,16 +75,18 @@ class LandingZone:
         """The rows of all days, as their files land. The files of a CSV dataset must share one header."""
         return self._load(self.spark.readStream, dataset, f"{self.folder}/{dataset}/*/*/*/{dataset.file_name}")
 
-    def land(self, dataset: Dataset, day: date, rows: DataFrame) -> None:
-        """Deliver ``rows`` as the day's file, which appears whole. No rows make no file."""
-        dataset_folder = self.folder / str(dataset)
-        dataset_folder.make_folder()
-        if rows.isEmpty():
-            return
-        staged = dataset_folder / f"_staged-{uuid.uuid4().hex}"
+    def land(self, dataset: Dataset, day: date | Column, rows: DataFrame) -> None:
+        """Deliver ``rows`` as the day's file, which appears whole. No rows make no file.
+
+        If ``day`` is a column, one pass over the rows delivers the files of all their days.
+        """
+        staged = self.folder / str(dataset) / f"_staged-{uuid.uuid4().hex}"
         dialect = CSV_DIALECT if dataset.file_format == "csv" else {}
-        rows.write.save(str(staged), dataset.file_format, **dialect, **MICROSECOND_TIMESTAMPS)
-        staged.move_to(self.file(dataset, day))
+        rows.withColumn("landing_day", F.lit(day)).write.partitionBy("landing_day").save(
+            str(staged), dataset.file_format, maxRecordsPerFile=ROWS_PER_PART, **dialect, **MICROSECOND_TIMESTAMPS
+        )
+        for name in staged.folders():
+            (staged / name).move_to(self.file(dataset, date.fromisoformat(name.removeprefix("landing_day="))))
 
     def _load(self, reader: Reader, dataset: Dataset, path: str) -> DataFrame:
         reader = reader.option("mode", "FAILFAST")

@@ -18,64 +18,83 @@ class StoragePath:
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
         self._text = str(path).rstrip("/")
+        self._relative = path if isinstance(path, StoragePath) else None
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return StoragePath(self.spark, f"{self}/{name}")
+        return self._on_same_file_system(f"{self}/{name}")
 
     @cached_property
     def _path(self):
         return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self._text)
 
     @cached_property
-    def _files(self):
+    def _file_system(self):
+        # Finding the file system copies all Hadoop settings, so related paths share the answer.
+        if self._relative:
+            return self._relative._file_system
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
+    def _on_same_file_system(self, path: str) -> StoragePath:
+        other = StoragePath(self.spark, path)
+        other._relative = self
+        return other
+
     def qualified(self) -> StoragePath:
         """The same path made absolute, with its scheme."""
-        return StoragePath(self.spark, self._files.makeQualified(self._path).toString())
+        return self._on_same_file_system(self._file_system.makeQualified(self._path).toString())
 
     def exists(self) -> bool:
-        return self._files.exists(self._path)
+        return self._file_system.exists(self._path)
+
+    def modified_at(self) -> int:
+        """Milliseconds since the epoch, or 0 if nothing is there."""
+        return self._file_system.getFileStatus(self._path).getModificationTime() if self.exists() else 0
 
     def folders(self) -> list[str]:
         """Sorted names of the folders directly inside, without those that Spark treats as hidden."""
+        return self._names(of_folders=True)
+
+    def files(self) -> list[str]:
+        return self._names(of_folders=False)
+
+    def _names(self, of_folders: bool) -> list[str]:
         if not self.exists():
             return []
-        entries = self._files.listStatus(self._path)
-        names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
+        entries = self._file_system.listStatus(self._path)
+        names = (entry.getPath().getName() for entry in entries if entry.isDirectory() == of_folders)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def make_folder(self) -> None:
-        self._files.mkdirs(self._path)
+        self._file_system.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Create an empty file, and the folders above it, unless it exists."""
-        self._files.createNewFile(self._path)
+        """Write an empty marker file, and the folders above it."""
+        self._file_system.create(self._path).close()
 
     def move_to(self, target: StoragePath) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
             raise AlreadyExists(f"{target} exists already")
-        self._files.mkdirs(target._path.getParent())
-        if not self._files.rename(self._path, target._path):
+        self._file_system.mkdirs(target._path.getParent())
+        if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self} to {target}")
 
 
-def scratch_folder(spark: SparkSession) -> StoragePath:
+def scratch_folder(spark: SparkSession, below: str | None = None) -> StoragePath:
     """A new folder that every executor can reach and that lasts until the application ends.
 
-    It lies below ``spark.checkpoint.dir``, so what is written there outlives any executor.
-    Only a single-process session may go without that setting.
+    By default it lies below ``spark.checkpoint.dir``, so what is written there outlives any
+    executor. Only a single-process session may go without that setting.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    shared = below or spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_single_process(spark):
             raise NotConfigured("set spark.checkpoint.dir to a folder that all executors share")
         shared = tempfile.gettempdir()
     folder = StoragePath(spark, shared) / f"setlake-{uuid.uuid4().hex}"
     folder.make_folder()
-    folder._files.deleteOnExit(folder._path)
+    folder._file_system.deleteOnExit(folder._path)
     return folder

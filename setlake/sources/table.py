@@ -1,32 +1,35 @@
-"""Parquet catalog tables that can be replaced and appended to safely."""
+"""Parquet catalog tables that can be replaced, appended to and partly rewritten safely."""
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from setlake.errors import AlreadyExists, InvalidInput, MissingInput
+from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite
+from setlake.session import no_rows
 from setlake.sources.storage import StoragePath
 
 
 class Table:
-    """An external table ``database.table`` whose files lie at ``<location>/<version>/<write id>/``.
+    """An external table ``database.table`` whose files lie at ``<location>/<version>/<segment>/``.
 
     Stock Spark cannot update a Parquet table, truncate an external one or overwrite one that the
     query reads. So each write goes to a hidden folder, which is renamed once it is whole, and a
-    replacement then repoints the catalog with ``ALTER TABLE ... SET LOCATION``. Readers see the
-    old or the new rows and never a part of a write. Nothing is deleted, so queries that are under
-    way keep their files. A table takes one writer at a time.
+    replacement then repoints the catalog with ``ALTER TABLE ... SET LOCATION``. A *segment* is a
+    named part of the contents, such as the rows that one load added. Nothing is ever deleted.
+    A table takes one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: StoragePath | str):
         self.spark = spark
         self.name = name
         self.location = StoragePath(spark, location).qualified()
+        self._pending = self.location / "_pending"
+        self._segments_changed = self.location / "_segments_changed"
         self._registered_revision: str | None = None
 
     def versions(self) -> list[str]:
@@ -36,22 +39,44 @@ class Table:
     def exists(self) -> bool:
         return bool(self.versions())
 
-    def write_ids(self) -> list[str]:
-        """The writes that make up the present contents."""
+    def segments(self) -> list[str]:
+        """The parts that make up the present contents."""
         versions = self.versions()
         return (self.location / versions[-1]).folders() if versions else []
 
+    def leftovers(self) -> list[StoragePath]:
+        """Folders that the present contents do not need. They may be expired while no job uses the table."""
+        folders = (self.location / name for name in [*self.versions()[:-1], "_retired", "_staged"])
+        return [folder for folder in folders if folder.exists()]
+
     def revision(self) -> str:
         """A label that changes with every write."""
         version = self._latest_version()
-        return f"{version}.{len((self.location / version).folders())}"
+        return f"{version}.{len((self.location / version).folders())}.{self._segments_changed.modified_at()}"
 
     def read(self) -> DataFrame:
         """The table by its catalog name. A catalog that lacks it or lags behind is brought up to date."""
+        if self._pending.exists():
+            raise UnfinishedWrite(f"table {self.name} is being rewritten, or the job that did so must be restarted")
         if self.revision() != self._registered_revision:
             self._register()
         return self.spark.table(self.name)
 
+    def read_segments(self, segments: Iterable[str], schema: str) -> DataFrame:
+        """The rows of those of ``segments`` that exist. No other files are even listed."""
+        contents = self._contents()
+        folders = [str(folder) for folder in (contents / name for name in segments) if folder.exists()]
+        if not folders:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def declare(self, schema: str) -> None:
+        """``CREATE TABLE IF NOT EXISTS``, without rows."""
+        self._check_name_is_ours()
+        if not self.exists():
+            (self.location / _next_version([])).make_folder()
+        self._register(StructType.fromDDL(schema))
+
     def create(self, rows: DataFrame) -> None:
         """``CREATE TABLE ... AS SELECT``: refuses to touch a table that exists."""
         if self.exists():
@@ -61,13 +86,14 @@ class Table:
     def replace(
         self,
         rows: DataFrame,
-        write_id: str = "snapshot",
+        segment: str = "snapshot",
         *,
         new_schema: bool = False,
         before_switch: Callable[[], None] | None = None,
     ) -> None:
         """Make ``rows`` the whole contents, creating the table if needed. They may derive from it.
 
+        Readers see the old or the new rows, and queries that are under way keep their files.
         Columns are matched by name, unless ``new_schema`` lets the rows redefine them.
         ``before_switch`` runs when the files are written; if it raises, the table stays as it was.
         """
@@ -77,21 +103,20 @@ class Table:
         elif not new_schema:
             rows = self._in_table_order(rows)
         staged = self._staging_folder()
-        rows.write.parquet(str(staged / write_id))
+        rows.write.parquet(str(staged / segment))
         if before_switch:
             before_switch()
-        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:08d}"
-        staged.move_to(self.location / version)
+        staged.move_to(self.location / _next_version(versions))
         self._register(rows.schema)
 
-    def append(self, rows: DataFrame, write_id: str) -> None:
-        """Add ``rows`` by column name, creating the table if needed. Repeating a ``write_id`` adds nothing."""
+    def append(self, rows: DataFrame, segment: str) -> None:
+        """Add ``rows`` by column name, creating the table if needed. Repeating a ``segment`` adds nothing."""
         if not self.exists():
-            self.replace(rows, write_id)
-        elif write_id not in self.write_ids():
+            self.replace(rows, segment)
+        elif not (target := self._contents() / segment).exists():
             staged = self._staging_folder()
             self._in_table_order(rows).write.parquet(str(staged))
-            staged.move_to(self.location / self._latest_version() / write_id)
+            staged.move_to(target)
             self._register()
 
     def add_columns(self, columns: str) -> None:
@@ -104,14 +129,59 @@ class Table:
         widened = self.read().limit(0)
         self.append(widened, f"columns-{len(widened.columns)}")
 
+    def extend_segments(self, rows: DataFrame, write_id: str) -> None:
+        """Add each row to the segment that its extra column ``segment`` names.
+
+        A segment takes each ``write_id`` once, so repeating a write only completes it.
+        """
+        staged, contents = self._stage_segments(rows), self._contents()
+        for name, files in _staged_segments(staged).items():
+            if not (target := contents / name / write_id).exists():
+                files.move_to(target)
+        self._announce_segments()
+
+    def overwrite_segments(self, rows: DataFrame) -> None:
+        """Replace the segments that the extra column ``segment`` names. The rows may derive from them.
+
+        This is Spark's dynamic partition overwrite, except that a stop midway loses nothing:
+        ``recover`` completes the write. A query that is reading those segments must be run again.
+        """
+        self._stage_segments(rows).move_to(self._pending)
+        self.recover()
+
+    def recover(self) -> None:
+        """Complete an ``overwrite_segments`` whose files are written. Only the table's writer may call this."""
+        if not self._pending.exists():
+            return
+        contents, retired = self._contents(), self.location / "_retired" / uuid.uuid4().hex
+        for name, files in _staged_segments(self._pending).items():
+            if (contents / name).exists():
+                (contents / name).move_to(retired / name)
+            files.move_to(contents / name)
+        self._announce_segments()
+        self._pending.move_to(retired / "_pending")
+
     def _latest_version(self) -> str:
         versions = self.versions()
         if not versions:
             raise MissingInput(f"table {self.name} has not been stored at {self.location}")
         return versions[-1]
 
+    def _contents(self) -> StoragePath:
+        return self.location / self._latest_version()
+
     def _staging_folder(self) -> StoragePath:
-        return self.location / f"_staged-{uuid.uuid4().hex}"
+        return self.location / "_staged" / uuid.uuid4().hex
+
+    def _stage_segments(self, rows: DataFrame) -> StoragePath:
+        staged = self._staging_folder()
+        # Rebalancing gives a small segment one file and spreads a large one over many tasks.
+        rows.hint("rebalance", "segment").write.partitionBy("segment").parquet(str(staged))
+        return staged
+
+    def _announce_segments(self) -> None:
+        self._segments_changed.touch()
+        self._register()
 
     def _in_table_order(self, rows: DataFrame) -> DataFrame:
         schema = self.read().schema
@@ -128,7 +198,7 @@ class Table:
     def _register(self, schema: StructType | None = None) -> None:
         """Point the catalog at the latest version. Without ``schema``, a new entry takes that of the files."""
         self._check_name_is_ours()
-        revision, path = self.revision(), str(self.location / self._latest_version())
+        revision, path = self.revision(), str(self._contents())
         in_catalog = self.spark.catalog.tableExists(self.name)
         if in_catalog and (schema is None or schema.toNullable() == self.spark.table(self.name).schema):
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
@@ -139,3 +209,11 @@ class Table:
                 self.name, path, "parquet", schema, recursiveFileLookup="true", mergeSchema="true"
             )
         self._registered_revision = revision
+
+
+def _next_version(versions: list[str]) -> str:
+    return f"v{int(versions[-1][1:]) + 1 if versions else 1:08d}"
+
+
+def _staged_segments(staged: StoragePath) -> dict[str, StoragePath]:
+    return {name.removeprefix("segment="): staged / name for name in staged.folders()}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from setlake.errors import InvalidInput
 from setlake.functions.values import PRICE
-from setlake.operators.joins import skew_join, without_keys
+from setlake.operators.joins import new_keys, skew_join, without_keys
 from setlake.operators.materialize import materialize
 from setlake.operators.merge import upsert
 from setlake.operators.ranking import latest_per_key
@@ -19,6 +19,7 @@ from setlake.star.pages import holdings
 
 # The columns that follow ``set_num`` in the fact.
 DETAIL_COLUMNS = f"Profile_ID bigint, Date date, Price {PRICE}"
+COLUMNS = f"set_num string, {DETAIL_COLUMNS}"
 
 OWNER_AND_SET = ["Profile_ID", "set_num"]
 
@@ -43,8 +44,13 @@ def from_archived(owned_facts: DataFrame) -> DataFrame:
     return owned_facts.select(fact_columns(F.col("profile_id"), F.col("owned_date"), F.col("price")))
 
 
+def as_archived(fact: DataFrame) -> DataFrame:
+    """The fact under the archive's column names, which reports and models expect."""
+    return fact.withColumnsRenamed({"Profile_ID": "profile_id", "Date": "owned_date", "Price": "price"})
+
+
 def insert_new_sets(
-    fact: Table, listed: DataFrame, day: Column | date, write_id: str, owner: int | None = None
+    fact: Table, listed: DataFrame, day: Column | date, segment: str, owner: int | None = None
 ) -> None:
     """Insert-only merge on ``set_num``: append every ``listed`` row whose number the fact lacks.
 
@@ -52,7 +58,7 @@ def insert_new_sets(
     fact is read, and no stored row is rewritten.
     """
     unmatched = without_keys(listed, fact.read(), ["set_num"])
-    fact.append(unmatched.select(fact_columns(owner, day)), write_id)
+    fact.append(unmatched.select(fact_columns(owner, day)), segment)
 
 
 def first_arrivals(listed: DataFrame, day: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -66,10 +72,10 @@ def first_arrivals(listed: DataFrame, day: str, scope: Sequence[str] = ()) -> Da
     return dated.where(F.col("_first_day").isNull() | (F.col(day) == F.col("_first_day"))).drop("_first_day")
 
 
-def insert_new_pairs(fact: Table, pairs: DataFrame, day: date, write_id: str) -> None:
+def insert_new_pairs(fact: Table, pairs: DataFrame, day: date, segment: str) -> None:
     """Append, once, each non-null ``user_id`` and ``set_num`` that the fact lacks."""
     candidates = pairs.select("user_id", "set_num").distinct().select(fact_columns(F.col("user_id"), day))
-    fact.append(without_keys(candidates, fact.read(), OWNER_AND_SET), write_id)
+    fact.append(new_keys(candidates, fact.read(), OWNER_AND_SET), segment)
 
 
 def sole_owner(profile: DataFrame) -> int | None:
@@ -113,5 +119,5 @@ def sync_with_lists(fact: Table, pages: DataFrame) -> None:
     )
     rows = fact.read()
     kept = skew_join(rows, listed.where(~F.col("is_held")), OWNER_AND_SET, "left_anti")
-    added = without_keys(listed.where("is_held").drop("is_held"), rows, OWNER_AND_SET)
+    added = new_keys(listed.where("is_held").drop("is_held"), rows, OWNER_AND_SET)
     fact.replace(kept.unionByName(added))

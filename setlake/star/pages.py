@@ -48,6 +48,12 @@ def n_elements() -> Column:
     return F.array_size("results").alias("n_elements")
 
 
+def slimmed(pages: DataFrame) -> DataFrame:
+    """The pages with only ``set.set_num`` and ``quantity`` in each element, for jobs that move them whole."""
+    sets = F.arrays_zip(F.col("results.set.set_num").alias("set_num"))
+    return pages.withColumn("results", F.arrays_zip(sets.alias("set"), F.col("results.quantity").alias("quantity")))
+
+
 def pull_completeness(pages: DataFrame) -> DataFrame:
     """For each pull, its calls and pages, and whether they hold as many elements as the list announced."""
     calls = pages.select(*PULL, "page_no", "page_id", "total_count", n_elements()).distinct()
@@ -72,15 +78,9 @@ def complete_pull_pages(pages: DataFrame) -> DataFrame:
     """The last answer for each page of every complete pull.
 
     ``previous_date`` and ``next_date`` are the days of the list's neighboring complete pulls.
-    Elements keep only ``set.set_num`` and ``quantity``.
     """
-    slim_results = F.arrays_zip(
-        F.arrays_zip(F.col("results.set.set_num").alias("set_num")).alias("set"),
-        F.col("results.quantity").alias("quantity"),
-    )
-    answered = pages.select(
-        *PULL, "page_no", "page_id", "user_id", "total_count", slim_results.alias("results")
-    ).where(F.col("results").isNotNull())
+    answered = slimmed(pages).where(F.col("results").isNotNull())
+    answered = answered.select(*PULL, "page_no", "page_id", "user_id", "total_count", "results")
     kept = materialize(latest_per_key(answered, [*PULL, "page_no"], ["page_id"]).select("*", n_elements()))
 
     in_order = Window.partitionBy("list_id").orderBy("drop_date")

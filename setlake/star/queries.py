@@ -1,45 +1,56 @@
-"""The star's operations, run on an archive folder. Stored tables go to a scratch lake."""
+"""The star's operations, run on an archive folder.
+
+Those that store a table create it in ``lake``, or without one in scratch space.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from setlake.plans.restore import restore_fact, sets_on
-from setlake.sources.archive import Archive
+from setlake.sources.archive import FIRST_DAY, Archive
 from setlake.sources.lake import Lake
 from setlake.star import dimensions, facts, history, model, pages
 
 
-def dim_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_sets(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Create the Sets dimension from the latest set and theme drops."""
-    archive = Archive(spark, data_dir)
-    sets = Lake.scratch(spark).cleansed(model.SETS)
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    sets = lake.cleansed(model.SETS)
     sets.create(dimensions.sets_dimension(archive.latest_drop("set_drops"), archive.latest_drop("theme_drops")))
     return sets.read()
 
 
-def dim_sets_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store Sets as of 2 January 2025, then replace it with that of 6 January."""
-    archive = Archive(spark, data_dir)
-    sets = Lake.scratch(spark).cleansed(model.SETS)
-    sets.create(sets_on(archive, date(2025, 1, 2)))
-    sets.replace(sets_on(archive, date(2025, 1, 6)))
+def dim_sets_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    older_date: date = FIRST_DAY,
+    newer_date: date = date(2025, 1, 6),
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Store Sets from one day's drops, then replace its contents with those of a later day."""
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    sets = lake.cleansed(model.SETS)
+    sets.create(sets_on(archive, older_date))
+    sets.replace(sets_on(archive, newer_date))
     return sets.read()
 
 
-def dim_sets_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_sets_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store every version of every catalog set with its period of validity."""
-    versions = Lake.scratch(spark).cleansed("SetsHistory")
-    versions.create(history.catalog_versions(Archive(spark, data_dir).table("set_drops")))
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    versions = lake.cleansed("SetsHistory")
+    versions.replace(history.catalog_versions(archive.table("set_drops")))
     return versions.read()
 
 
-def dim_profile_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_profile_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Store Profile from the earliest profile drop, then replace it with the latest."""
-    archive = Archive(spark, data_dir)
-    profile = Lake.scratch(spark).cleansed(model.PROFILE)
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    profile = lake.cleansed(model.PROFILE)
     profile.create(dimensions.profile_dimension(archive.earliest_drop("profile_drops")))
     profile.replace(dimensions.profile_dimension(archive.latest_drop("profile_drops")))
     return profile.read()
@@ -62,45 +73,52 @@ def flatten_owned_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fact_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Widen a fact that holds only the set numbers of 2 January 2025, then append the archived facts."""
-    archive = Archive(spark, data_dir)
-    fact = Lake.scratch(spark).cleansed(model.OWNED_SETS)
-    fact.create(pages.listed_sets(archive.drop("owned_pages", date(2025, 1, 2))))
+def fact_add_columns(
+    spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, lake: Lake | None = None
+) -> DataFrame:
+    """Widen a fact that holds only one day's set numbers, then append the archived facts."""
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    fact = lake.cleansed(model.OWNED_SETS)
+    fact.create(pages.listed_sets(archive.drop("owned_pages", load_date)))
     fact.add_columns(facts.DETAIL_COLUMNS)
     fact.append(facts.from_archived(archive.table("owned_facts")), "archived")
     return fact.read()
 
 
-def fact_merge_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the sets listed on 2 and then 3 January 2025 into the archived facts by set number."""
+def fact_merge_insert_only(
+    spark: SparkSession,
+    data_dir: str,
+    load_dates: Sequence[date] = (FIRST_DAY, date(2025, 1, 3)),
+    lake: Lake | None = None,
+) -> DataFrame:
+    """Merge the sets listed on each day, in turn, into the archived facts by set number."""
     archive = Archive(spark, data_dir)
-    fact = restore_fact(archive, Lake.scratch(spark))
-    for day in (date(2025, 1, 2), date(2025, 1, 3)):
+    fact = restore_fact(archive, lake or Lake.scratch(spark))
+    for day in load_dates:
         facts.insert_new_sets(fact, pages.listed_sets(archive.drop("owned_pages", day)), day, f"load-{day}")
     return fact.read()
 
 
-def fact_fill_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_fill_profile(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Credit all archived facts to the owner named by the latest profile."""
     archive = Archive(spark, data_dir)
-    fact = restore_fact(archive, Lake.scratch(spark))
+    fact = restore_fact(archive, lake or Lake.scratch(spark))
     facts.credit_to(fact, facts.sole_owner(archive.latest_drop("owner_profile")))
     return fact.read()
 
 
-def fact_price_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_price_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Apply the dates and prices that owners typed in to the archived facts."""
-    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     fact = restore_fact(archive, lake)
     facts.apply_price_entries(fact, archive.table("price_entries"), lake.quarantine("PriceEntries"))
     return fact.read()
 
 
-def fact_sync_disposals(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_sync_disposals(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
     """Bring the archived facts in line with what owners list now."""
     archive = Archive(spark, data_dir)
-    fact = restore_fact(archive, Lake.scratch(spark))
+    fact = restore_fact(archive, lake or Lake.scratch(spark))
     facts.sync_with_lists(fact, archive.table("owned_pages"))
     return fact.read()
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlake.functions.values import all_present, total, utc_date, utc_hour
+from setlake.functions.values import SECONDS_PER_HOUR, all_present, total, utc_date, utc_hour
 from setlake.landing.manifest import daily_inputs
 from setlake.operators.joins import skew_join
 from setlake.operators.merge import stack
@@ -14,7 +14,7 @@ from setlake.sources.datasets import DAILY_INPUTS, OWNED_PAGES
 from setlake.sources.lake import Lake
 from setlake.star.pages import n_elements
 from setlake.streaming.job import StreamJob
-from setlake.streaming.tables import AppendTable, UpsertTable
+from setlake.streaming.partitioned import PartitionedTable
 
 
 class CuratedPages(StreamJob):
@@ -24,13 +24,13 @@ class CuratedPages(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self._pages = AppendTable(self.folder / "pages", OWNED_PAGES.schema, F.col("drop_date"))
+        self._pages = PartitionedTable(lake.curated_history(OWNED_PAGES), OWNED_PAGES.schema, F.col("drop_date"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._pages.append_unseen(batch, "page_id", batch_id)
+        self._pages.append_unseen(batch, "page_id", batch_id, self._pages.partitions_of(batch))
 
     def result(self) -> DataFrame:
-        return self._pages.read()
+        return self._pages.table.read()
 
     def daily_volume(self) -> DataFrame:
         """The stored pages, failed calls, elements and owners of each day."""
@@ -42,38 +42,34 @@ class HourlyFetches(StreamJob):
     """Counts pages, failures, elements and late arrivals by the UTC hour in which they were fetched."""
 
     name = "hourly_fetches"
-    _FIGURES = ("n_pages", "n_failed", "n_elements", "n_late")
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self._calls = AppendTable(
-            self.folder / "calls",
-            "page_id bigint, hour_start timestamp, n_elements int, is_late boolean",
-            utc_date("hour_start"),
+        day = utc_date("hour_start")
+        self._calls = PartitionedTable(
+            lake.state("FetchedPages"), "page_id bigint, hour_start timestamp, n_elements int, is_late boolean", day
         )
-        self._hours = UpsertTable(
-            self.folder / "hours",
-            "hour_start timestamp, " + ", ".join(f"{name} bigint" for name in self._FIGURES),
-            utc_date("hour_start"),
+        self._hours = PartitionedTable(
+            lake.cleansed("HourlyFetches"),
+            "hour_start timestamp, n_pages bigint, n_failed bigint, n_elements bigint, n_late bigint",
+            day,
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
-        is_late = F.unix_micros("landed_at") - F.unix_micros("fetched_at") > 3600 * 10**6
+        is_late = F.unix_micros("landed_at") - F.unix_micros("fetched_at") > SECONDS_PER_HOUR * 10**6
         return pages.select(
             "page_id", utc_hour("fetched_at").alias("hour_start"), n_elements(), is_late.alias("is_late")
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._calls.append_unseen(batch, "page_id", batch_id)
-        new_calls = self._calls.added_by(batch_id)
-        added = new_calls.groupBy("hour_start").agg(*_volume(), F.count_if("is_late").alias("n_late"))
-        self._hours.merge(added, self._add_up, batch_id)
+        days = self._calls.partitions_of(batch)
+        self._calls.append_unseen(batch, "page_id", batch_id, days)
+        # Counting the touched days anew, rather than adding to them, makes a repeated batch harmless.
+        by_hour = self._calls.read(days).groupBy("hour_start")
+        self._hours.overwrite(by_hour.agg(*_volume(), F.count_if("is_late").alias("n_late")))
 
     def result(self) -> DataFrame:
-        return self._hours.read()
-
-    def _add_up(self, figures: DataFrame) -> DataFrame:
-        return figures.groupBy("hour_start").agg(*(F.sum(name).alias(name) for name in self._FIGURES))
+        return self._hours.table.read()
 
 
 class PagesWithProfiles(StreamJob):
@@ -89,10 +85,12 @@ class PagesWithProfiles(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         shared, day = "user_id bigint, drop_date date", F.col("drop_date")
-        self._pages = AppendTable(self.folder / "pages", f"page_id bigint, {shared}, n_elements int", day)
-        self._profiles = AppendTable(self.folder / "profiles", f"fetch_id bigint, {shared}, username string", day)
-        self._pairs = AppendTable(
-            self.folder / "pairs",
+        self._pages = PartitionedTable(lake.state("SeenPages"), f"page_id bigint, {shared}, n_elements int", day)
+        self._profiles = PartitionedTable(
+            lake.state("SeenProfiles"), f"fetch_id bigint, {shared}, username string, batch_id bigint", day
+        )
+        self._pairs = PartitionedTable(
+            lake.cleansed("PagesWithProfiles"),
             f"page_id bigint, fetch_id bigint, {shared}, username string, n_elements int",
             day,
         )
@@ -106,23 +104,24 @@ class PagesWithProfiles(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         pages = batch.where(F.col("page_id").isNotNull()).drop("fetch_id", "username")
-        profiles = batch.where(F.col("fetch_id").isNotNull()).drop("page_id", "n_elements")
-        days, *_ = run_together(
-            self.folder.spark,
+        profiles = batch.where(F.col("fetch_id").isNotNull()).withColumn("batch_id", F.lit(batch_id))
+        days = self._pairs.partitions_of(batch)
+        run_together(
+            self.lake.spark,
             [
-                lambda: self._pairs.partitions_of(batch),
-                lambda: self._pages.append_unseen(pages, "page_id", batch_id),
-                lambda: self._profiles.append_unseen(profiles, "fetch_id", batch_id),
+                lambda: self._pages.append_unseen(pages, "page_id", batch_id, days),
+                lambda: self._profiles.append_unseen(profiles, "fetch_id", batch_id, days),
             ],
         )
+        earlier_profiles = self._profiles.read(days).where(F.col("batch_id") < batch_id)
         meetings = [
-            (self._pages.added_by(batch_id), self._profiles.read(days)),
-            (self._pages.read(days, before=batch_id), self._profiles.added_by(batch_id)),
+            (self._pages.read(days), self._profiles.added_by(batch_id, days)),
+            (self._pages.added_by(batch_id, days), earlier_profiles),
         ]
-        self._pairs.commit(stack(skew_join(*sides, self._OWNER_DAY) for sides in meetings), batch_id)
+        self._pairs.append(stack(skew_join(*sides, self._OWNER_DAY) for sides in meetings), batch_id)
 
     def result(self) -> DataFrame:
-        return self._pairs.read()
+        return self._pairs.table.read()
 
 
 class LandingReadiness(StreamJob):
@@ -136,8 +135,8 @@ class LandingReadiness(StreamJob):
     def __init__(self, lake: Lake):
         super().__init__(lake)
         arrivals = ", ".join(f"{column} timestamp" for column in self._ARRIVALS.values())
-        self._days = UpsertTable(
-            self.folder / "days", f"root string, drop_date date, {arrivals}", F.col("drop_date")
+        self._days = PartitionedTable(
+            lake.cleansed("LandingArrivals"), f"root string, drop_date date, {arrivals}", F.col("drop_date")
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -148,12 +147,12 @@ class LandingReadiness(StreamJob):
         return daily_inputs(files).select("root", "drop_date", *arrivals)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.merge(batch, self._latest_arrivals, batch_id)
+        self._days.merge(batch, self._latest_arrivals)
 
     def result(self) -> DataFrame:
         columns = list(self._ARRIVALS.values())
         missing = (F.when(F.col(column).isNull(), name) for name, column in self._ARRIVALS.items())
-        return self._days.read().select(
+        return self._days.table.read().select(
             "root",
             "drop_date",
             F.size(F.array_compact(F.array(*columns))).alias("n_inputs"),
@@ -166,7 +165,7 @@ class LandingReadiness(StreamJob):
         return arrivals.groupBy("root", "drop_date").agg(*latest)
 
 
-def _volume() -> list:
+def _volume() -> list[Column]:
     """Aggregates over pages that have ``n_elements``."""
     return [
         F.count("*").alias("n_pages"),

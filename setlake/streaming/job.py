@@ -11,22 +11,22 @@ from setlake.sources.lake import Lake
 
 
 class StreamJob(ABC):
-    """A job whose checkpoint and tables lie together in ``<lake>/streams/<name>``.
+    """A job that keeps lake tables current, with its checkpoint in ``<lake>/checkpoints/<name>``.
 
-    Starting it again with the same lake resumes where it stopped.
+    Starting it again with the same lake resumes where it stopped. Stored folders are named after
+    the checkpoint's batch numbers, so the checkpoint must be kept as long as the tables are.
     """
 
     name: str
 
     def __init__(self, lake: Lake):
         self.lake = lake
-        self.folder = lake.folder / "streams" / self.name
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take what has arrived and stop, or go on with a batch ``every`` interval, such as ``"5 minutes"``."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self.apply)
+        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply_parsed_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=str(self.folder / "checkpoint"))
+        return writer.start(checkpointLocation=str(self.lake.folder / "checkpoints" / self.name))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """Cut the stream down to what ``apply`` needs. Columns are pruned here, not inside a batch."""
@@ -39,3 +39,11 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The stored table that the job keeps current."""
+
+    def _apply_parsed_once(self, batch: DataFrame, batch_id: int) -> None:
+        """Jobs look at a batch several times. A cached block that is lost is read from its file again."""
+        batch.persist()
+        try:
+            self.apply(batch, batch_id)
+        finally:
+            batch.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from setlake.plans.restore import restore_fact
 from setlake.sources.archive import Archive
 from setlake.sources.lake import Lake
+from setlake.star.pages import slimmed
 from setlake.streaming.feeds import CuratedPages, HourlyFetches, LandingReadiness, PagesWithProfiles
 from setlake.streaming.replay import Feed, replay
 from setlake.streaming.star import CurrentProfiles, FactMerge, SetsDimension
@@ -21,13 +22,14 @@ def stream_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, failed calls and late arrivals of the owned-set feed by hour."""
-    return replay(HourlyFetches(Lake.scratch(spark)), Feed(Archive(spark, data_dir).table("owned_pages")))
+    pages = Feed(slimmed(Archive(spark, data_dir).table("owned_pages")))
+    return replay(HourlyFetches(Lake.scratch(spark)), pages)
 
 
 def stream_pages_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page beside its owner's profiles of the same day."""
     archive = Archive(spark, data_dir)
-    pages, profiles = Feed(archive.table("owned_pages")), Feed(archive.table("profile_drops"))
+    pages, profiles = Feed(slimmed(archive.table("owned_pages"))), Feed(archive.table("profile_drops"))
     return replay(PagesWithProfiles(Lake.scratch(spark)), pages, profiles)
 
 
@@ -53,4 +55,4 @@ def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived facts after all owned-set pages streamed in."""
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     restore_fact(archive, lake)
-    return replay(FactMerge(lake), Feed(archive.table("owned_pages")))
+    return replay(FactMerge(lake), Feed(slimmed(archive.table("owned_pages"))))

@@ -20,7 +20,7 @@ class Feed:
         self._folder = scratch_folder(spark)
         shares = [wave / WAVES for wave in range(1, WAVES)]
         cuts = rows.select(F.percentile_approx(arrived_at, shares, 100)).scalar()
-        wave = F.size(F.filter("_cuts", lambda cut: cut < F.col(arrived_at)))
+        wave = sum((F.col("_cuts")[place] < F.col(arrived_at)).cast("int") for place in range(WAVES - 1))
         rows.withColumn("_cuts", cuts).withColumn("wave", wave).drop("_cuts").write.save(
             str(self._folder / "waiting"), file_format, partitionBy="wave", **MICROSECOND_TIMESTAMPS
         )

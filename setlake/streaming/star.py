@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlake.operators.joins import without_keys
+from setlake.operators.joins import new_keys
 from setlake.session import no_rows
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
 from setlake.star import dimensions, facts, model, pages
 from setlake.streaming.job import StreamJob
-from setlake.streaming.tables import UpsertTable
+from setlake.streaming.partitioned import PartitionedTable
 
 
 class SetsDimension(StreamJob):
@@ -27,13 +29,16 @@ class SetsDimension(StreamJob):
         self._sets = lake.cleansed(model.SETS)
         self._themes = themes
 
+    def prepare(self, sets: DataFrame) -> DataFrame:
+        return sets.select("drop_date", *datasets.SETS.required)
+
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         newest = batch.select(F.max("drop_date")).first()[0]
         if newest is None:
             return
-        # Each write id begins with its drop's date, so the table itself says which drop it holds.
+        # Each segment's name begins with its drop's date, so the table itself says which drop it holds.
         drop = f"drop-{newest}"
-        held = max((each[: len(drop)] for each in self._sets.write_ids() if each.startswith("drop-")), default="")
+        held = max((each[: len(drop)] for each in self._sets.segments() if each.startswith("drop-")), default="")
         if drop >= held:
             write = self._sets.append if drop == held else self._sets.replace
             write(self._dimension(batch.where(F.col("drop_date") == newest)), f"{drop}-batch-{batch_id}")
@@ -55,8 +60,8 @@ class CurrentProfiles(StreamJob):
 
     def __init__(self, lake: Lake, buckets: int = 8):
         super().__init__(lake)
-        self._accounts = UpsertTable(
-            self.folder / "accounts",
+        self._accounts = PartitionedTable(
+            lake.cleansed("CurrentProfiles"),
             "user_id bigint, username string, home_region string, fetched_at timestamp,"
             " first_seen date, last_seen date, fetch_id bigint",
             F.pmod(F.hash("user_id"), F.lit(buckets)),
@@ -68,10 +73,10 @@ class CurrentProfiles(StreamJob):
         self._quarantine.append(batch.where(~has_owner), f"batch-{batch_id}")
         seen = {"first_seen": F.col("drop_date"), "last_seen": F.col("drop_date")}
         fetches = batch.where(has_owner).withColumns(seen).drop("drop_date", "landed_at")
-        self._accounts.merge(fetches, self._most_recent, batch_id)
+        self._accounts.merge(fetches, self._most_recent)
 
     def result(self) -> DataFrame:
-        return self._accounts.read().drop("fetch_id")
+        return self._accounts.table.read().drop("fetch_id")
 
     @staticmethod
     def _most_recent(fetches: DataFrame) -> DataFrame:
@@ -81,44 +86,43 @@ class CurrentProfiles(StreamJob):
 
 
 class FactMerge(StreamJob):
-    """Inserts each owner's newly listed sets into a fact that begins as the lake's OwnedSets.
+    """Inserts each owner's newly listed sets into the lake's OwnedSets.
 
-    A new row is dated by the earliest page that shows it, even one that arrives last. Rows are
-    partitioned by the batch that inserted them, so such a page rewrites only the partitions that
-    it corrects, and never the starting rows.
+    A new row is dated by the earliest page that shows it, even one that arrives last. Each batch
+    inserts a segment of its own, so such a page rewrites only the segments that it corrects, and
+    never rows that another job wrote.
     """
 
     name = "fact_merge"
-    _START = -1
+    _SEGMENT_PREFIX = "stream-"
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self._fact = UpsertTable(
-            self.folder / model.OWNED_SETS,
-            f"set_num string, {facts.DETAIL_COLUMNS}, inserted_by bigint",
-            F.col("inserted_by"),
-        )
-        self._fact.commit(_inserted_by(lake.cleansed(model.OWNED_SETS).read(), self._START), self._START)
+        self._fact = lake.cleansed(model.OWNED_SETS)
+        self._fact.recover()
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        pairs = pages.owned_pairs(stream, "drop_date")
-        return pairs.select(facts.fact_columns(F.col("user_id"), F.col("drop_date")))
+        return pages.owned_pairs(stream, "drop_date").withColumnRenamed("user_id", "Profile_ID")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        keys = facts.OWNER_AND_SET
-        listed = batch.groupBy(*keys, "Price").agg(F.min("Date").alias("Date"))
-        new_rows = _inserted_by(without_keys(listed, self._fact.read(), keys), batch_id)
-
-        listed_on = listed.select(*keys, F.col("Date").alias("listed_on"))
-        streamed = self._fact.read({str(each) for each in self._fact.batch_ids() if each != self._START})
-        too_late = self._fact.partitions_of(streamed.join(listed_on, keys).where("listed_on < Date"))
-        corrected = self._fact.read(too_late).join(listed_on, keys, "left")
-        corrected = corrected.withColumn("Date", F.least("Date", "listed_on")).drop("listed_on")
-        self._fact.commit(new_rows.unionByName(corrected), batch_id)
+        listed = batch.groupBy(*facts.OWNER_AND_SET).agg(F.min("drop_date").alias("listed_on"))
+        inserted = new_keys(listed, self._fact.read(), facts.OWNER_AND_SET).select(
+            *facts.fact_columns(F.col("Profile_ID"), F.col("listed_on")),
+            F.lit(f"{self._SEGMENT_PREFIX}{uuid.uuid4().hex}").alias("segment"),
+        )
+        self._fact.overwrite_segments(inserted.unionByName(self._corrected(listed)))
 
     def result(self) -> DataFrame:
-        return self._fact.read().drop("inserted_by")
-
-
-def _inserted_by(rows: DataFrame, batch_id: int) -> DataFrame:
-    return rows.withColumn("inserted_by", F.lit(batch_id).cast("bigint"))
+        return self._fact.read()
+
+    def _corrected(self, listed: DataFrame) -> DataFrame:
+        """All rows, with their right dates, of the streamed segments in which some row is dated too late."""
+        streamed = [name for name in self._fact.segments() if name.startswith(self._SEGMENT_PREFIX)]
+        too_late = self._rows_of(streamed).join(listed, facts.OWNER_AND_SET).where("listed_on < Date")
+        segments = [row.segment for row in too_late.select("segment").distinct().collect()]
+        rows = self._rows_of(segments).join(listed, facts.OWNER_AND_SET, "left")
+        return rows.withColumn("Date", F.least("Date", "listed_on")).drop("listed_on")
+
+    def _rows_of(self, segments: list[str]) -> DataFrame:
+        folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
+        return self._fact.read_segments(segments, facts.COLUMNS).withColumn("segment", folder)

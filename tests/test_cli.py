@@ -3,6 +3,7 @@ import json
 import pytest
 
 from setlake import cli
+from setlake.cli.commands import STREAM_JOBS
 from setlake.sources import datasets
 from setlake.sources.warehouse import in_process_warehouse
 from tests.helpers import assert_rows, jan, listing, put_day, put_file
@@ -44,7 +45,7 @@ def test_every_streaming_job_takes_its_files_from_a_landing_zone(zone, lake, run
     assert run("full-load", "--date", "2025-01-02", "--many-owners") == 0
     put_file(zone, datasets.OWNED_PAGES, jan(2), json.dumps({"page_id": 1, "results": listing("b"), **call}))
     put_file(zone, datasets.ACCOUNT_PROFILES, jan(2), json.dumps({"fetch_id": 1, **call}))
-    for name, job in cli.STREAM_JOBS.items():
+    for name, job in STREAM_JOBS.items():
         assert run("stream", name, landing=tmp_path if name == "landing_readiness" else zone.folder) == 0
         assert job(lake).result().count() == (2 if name == "fact_merge" else 1), name
 

@@ -11,8 +11,8 @@ from setlake.operators.graph import path_totals, reachable
 from setlake.operators.joins import as_of_join
 from setlake.operators.merge import count_copies
 from setlake.operators.overlap import overlapping_items
-from setlake.operators.ranges import expand_range
 from setlake.operators.ranking import latest_per_key, rank_all
+from setlake.operators.spreading import expand_range
 from tests.helpers import assert_rows, frame, jan, settings
 
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -4,14 +4,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from setlake.errors import InvalidInput
 from setlake.plans.restore import restore_fact
 from setlake.query_index import equivalent_sql
 from setlake.sources import datasets
 from setlake.sources.archive import SCHEMAS, Archive
 from setlake.star import facts, model
 from setlake.streaming import feeds, queries, star
-from setlake.streaming.tables import UpsertTable
-from tests.helpers import assert_matches_sql, assert_rows, files_below, frame, jan, listing, put_file
+from setlake.streaming.partitioned import PartitionedTable
+from tests.helpers import assert_matches_sql, assert_rows, files_below, final_plan, frame, jan, listing, put_file
 
 JOBS = {
     queries.stream_raw_to_curated: (feeds.CuratedPages, ["owned_pages"]),
@@ -58,7 +59,7 @@ def test_a_crash_between_two_writes_of_a_batch_loses_and_doubles_nothing(zone, l
     assert_rows(run(), [(2, 1)])
     put_file(zone, datasets.OWNED_PAGES, jan(9), page_line(1, 2) + page_line(2, 2) + page_line(3, 9))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(UpsertTable, "merge", crash)
+        patch.setattr(PartitionedTable, "overwrite", crash)
         run()
     for _ in range(2):
         assert_rows(run(), [(2, 2), (9, 1)])
@@ -93,12 +94,33 @@ def test_profiles_without_an_account_are_quarantined_once(spark, lake):
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake):
-    table = UpsertTable(lake.folder / "counts", "day date, n bigint", F.col("day"))
+    peaks = PartitionedTable(lake.cleansed("Peaks"), "day date, n bigint", F.col("day"))
 
-    def add_up(rows):
-        return rows.groupBy("day").agg(F.sum("n").alias("n"))
+    def highest(rows):
+        return rows.groupBy("day").agg(F.max("n").alias("n"))
 
-    table.merge(frame(spark, table.schema, [(jan(1), 1), (jan(2), 1)]), add_up, 9)
-    table.merge(frame(spark, table.schema, [(jan(2), 5)]), add_up, 10)
-    assert_rows(table.read(), [(jan(1), 1), (jan(2), 6)])
-    assert not any("2025-01-01" in str(file) for file in files_below(table.folder / "batch=10"))
+    def files_of_first_day():
+        return {file: time for file, time in files_below(lake.folder).items() if "2025-01-01" in str(file)}
+
+    peaks.merge(frame(spark, peaks.schema, [(jan(1), 1), (jan(2), 1), (jan(3), 9)]), highest)
+    untouched = files_of_first_day()
+    peaks.merge(frame(spark, peaks.schema, [(jan(2), 5), (jan(3), 5)]), highest)
+    assert_rows(lake.sql("SELECT * FROM Peaks"), [(jan(1), 1), (jan(2), 5), (jan(3), 9)])
+    assert files_of_first_day() == untouched != {}
+
+
+def test_a_page_without_its_day_is_refused(spark, lake):
+    with pytest.raises(InvalidInput):
+        feeds.CuratedPages(lake).apply(frame(spark, SCHEMAS["owned_pages"], [{"page_id": 1}]), 0)
+
+
+def test_batches_run_with_adaptive_execution_which_splits_hot_keys(zone, lake, monkeypatch):
+    plans = []
+
+    def note_plan(job, batch, batch_id):
+        plans.append(final_plan(batch.groupBy("page_id").count()))
+
+    monkeypatch.setattr(feeds.CuratedPages, "apply", note_plan)
+    put_file(zone, datasets.OWNED_PAGES, jan(2), page_line(1, 2))
+    feeds.CuratedPages(lake).start(zone.stream(datasets.OWNED_PAGES)).awaitTermination()
+    assert "AQEShuffleRead" in plans[0]
