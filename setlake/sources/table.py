@@ -47,7 +47,7 @@ class Table:
     def leftovers(self) -> list[StoragePath]:
         """Folders that the present contents do not need. They may be expired while no job uses the table."""
         folders = (self.location / name for name in [*self.versions()[:-1], "_retired", "_staged"])
-        return [folder for folder in folders if folder.exists()]
+        return [folder for folder in folders if folder.folders()]
 
     def revision(self) -> str:
         """A label that changes with every write."""

@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from setlake.sources import datasets
 from setlake.sources.archive import SCHEMAS
 
+AWKWARD_TEXTS = [None, "", " ", " a ", "a\rb", "a\r\nb", "\n", '"', '""', "\\", '\\"', "#a", "\0", "null", "\\N", "007"]
+
 
 def jan(day: int) -> date:
     return date(2025, 1, day)
@@ -66,7 +68,7 @@ def files_below(path) -> dict[Path, int]:
 def final_plan(rows: DataFrame) -> str:
     """The physical plan as adaptive execution ran it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString()
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def bag(rows) -> Counter:

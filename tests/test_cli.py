@@ -1,12 +1,14 @@
 import json
+from decimal import Decimal
 
 import pytest
 
 from setlake import cli
 from setlake.cli.commands import STREAM_JOBS
 from setlake.sources import datasets
-from setlake.sources.warehouse import in_process_warehouse
-from tests.helpers import assert_rows, jan, listing, put_day, put_file
+from setlake.sources.archive import SCHEMAS
+from setlake.sources.warehouse import DERBY_IMPORT, in_process_warehouse
+from tests.helpers import assert_rows, at, files_below, frame, jan, listing, put_day, put_file
 
 
 @pytest.fixture
@@ -33,6 +35,37 @@ def test_from_the_full_load_to_the_warehouse(spark, zone, lake, run, capsys):
     assert "differing_rows" in capsys.readouterr().out
 
 
+def test_streamed_facts_take_prices_and_disposals_and_reach_the_warehouse(spark, zone, lake, run, tmp_path):
+    put_day(zone, jan(2), owned=[])
+    assert run("full-load", "--date", "2025-01-02") == 0
+    for day, numbers in {2: "ab", 3: "bc"}.items():
+        page = {"page_id": day, "drop_date": str(jan(day)), "user_id": 7, "list_id": 1, "page_no": 1, "total_count": 2}
+        put_file(zone, datasets.OWNED_PAGES, jan(day), json.dumps({**page, "results": listing(*numbers)}))
+    entries, bulk_load = str(tmp_path / "entries"), tmp_path / "bulk_load.json"
+    frame(spark, SCHEMAS["price_entries"], [(1, 7, "b", None, Decimal("9.99"), at(3), at(3))]).write.parquet(entries)
+    bulk_load.write_text(json.dumps({"statement": DERBY_IMPORT, "file_format": "csv"}))
+
+    assert run("stream", "curated_pages") == run("stream", "fact_merge") == 0
+    assert run("apply-prices", entries, landing=None) == run("sync-disposals", landing=None) == 0
+    with in_process_warehouse(spark) as warehouse:
+        assert run("publish", "--warehouse", warehouse.url, "--bulk-load", str(bulk_load), landing=None) == 0
+        published = spark.read.jdbc(warehouse.url, "dbo.OwnedSets")
+        assert_rows(published, [("b", 7, jan(2), Decimal("9.99")), ("c", 7, jan(3), Decimal("0.00"))])
+
+
+def test_looking_at_a_lake_changes_nothing(zone, lake, run, capsys):
+    for day in (2, 3):
+        put_day(zone, jan(day))
+    assert run("full-load", "--date", "2025-01-02") == 0
+    before = files_below(lake.folder)
+    assert run("preview", "--date", "2025-01-03") == 0
+    assert run("tables", landing=None) == 0
+    assert run("sql", "SELECT upper(Theme) FROM OwnedSets JOIN Sets ON set_num = SetNumber", landing=None) == 0
+    shown = capsys.readouterr().out
+    assert "n_inserted" in shown and "curated_Catalog_Themes" in shown and "TOWN" in shown
+    assert files_below(lake.folder) == before
+
+
 def test_a_refusal_is_a_message_and_an_exit_status(run, capsys):
     assert run("full-load", "--date", "2025-01-02") == 1
     assert "Catalog/Sets/2025/01/02/sets.csv" in capsys.readouterr().err
@@ -54,3 +87,9 @@ def test_a_query_writes_its_result(spark, messy_dir, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "star_integrity", "--archive", messy_dir, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 3
+
+
+def test_a_query_takes_its_parameters_as_options(messy_dir, lake, run):
+    days = ["--load-dates", "2025-01-06", "2025-01-08"]
+    assert run("query", "fact_merge_insert_only", "--archive", messy_dir, *days, landing=None) == 0
+    assert lake.cleansed("OwnedSets").segments() == ["load-2025-01-06", "load-2025-01-08", "snapshot"]

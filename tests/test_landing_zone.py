@@ -8,9 +8,7 @@ from setlake.sources import datasets
 from setlake.sources.archive import FEED_TABLES, Archive
 from setlake.sources.datasets import Dataset
 from setlake.sources.landing_zone import list_files
-from tests.helpers import assert_rows, frame, jan, put_day, put_file, settings
-
-AWKWARD_TEXTS = [None, "", " ", " a ", "a\rb", "a\r\nb", "\n", '"', '""', "\\", '\\"', "#a", "\0", "null", "\\N", "007"]
+from tests.helpers import AWKWARD_TEXTS, assert_rows, frame, jan, put_day, put_file, settings
 
 FILE_NAMES = [
     ("Catalog", "Sets", "sets.csv"),
@@ -52,6 +50,14 @@ def test_no_rows_make_no_file_but_the_dataset_is_discovered(spark, zone):
         zone.require(zone.datasets(), jan(2))
 
 
+def test_one_pass_lands_each_day_in_its_own_folder(spark, zone):
+    rows = [(n, jan(day), n, "Town", None) for n, day in enumerate([2, 4, 4])]
+    zone.land(datasets.THEMES, F.col("drop_date"), frame(spark, datasets.THEMES.schema, rows))
+    assert_rows(zone.read(datasets.THEMES, jan(2)), rows[:1])
+    assert zone.missing([datasets.THEMES], jan(3)) == [datasets.THEMES]
+    assert_rows(zone.read(datasets.THEMES, jan(4)), rows[1:])
+
+
 def test_a_landed_file_is_never_replaced(spark, zone):
     put_day(zone, jan(2))
     with pytest.raises(AlreadyExists):

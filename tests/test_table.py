@@ -3,11 +3,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from setlake.errors import AlreadyExists, InvalidInput, MissingInput
+from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite
 from setlake.sources.lake import Lake
-from setlake.sources.storage import scratch_folder
+from setlake.sources.storage import StoragePath, scratch_folder
 from setlake.sources.table import Table
-from tests.helpers import assert_rows, files_below, frame, settings
+from tests.helpers import assert_rows, files_below, frame, local, settings
 
 
 @pytest.fixture
@@ -22,6 +22,17 @@ def reopened(spark, lake) -> Table:
     return Lake(spark, lake.folder, f"{lake.database}_later").cleansed("Things")
 
 
+def fail_after_renames(patch, n_renames: int) -> None:
+    rename, allowed = StoragePath.move_to, iter(range(n_renames))
+
+    def rename_or_fail(source, target):
+        if next(allowed, None) is None:
+            raise OSError("power cut")
+        rename(source, target)
+
+    patch.setattr(StoragePath, "move_to", rename_or_fail)
+
+
 def test_create_registers_an_external_table_at_the_location(spark, table):
     assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
     assert_rows(spark.sql(f"SELECT * FROM {table.name}"), [(1, "old")])
@@ -80,9 +91,9 @@ def test_other_columns_are_refused_unless_a_new_schema_is_allowed(spark, table):
     assert spark.table(table.name).dtypes == [("id", "bigint")]
 
 
-def test_append_happens_once_per_write_id(spark, table):
-    for write_id in ("monday", "monday", "tuesday"):
-        table.append(frame(spark, "name string, id int", [(None, None)]), write_id)
+def test_append_happens_once_per_segment(spark, table):
+    for segment in ("monday", "monday", "tuesday"):
+        table.append(frame(spark, "name string, id int", [(None, None)]), segment)
     assert_rows(spark.table(table.name), [(1, "old"), (None, None), (None, None)])
 
 
@@ -105,6 +116,47 @@ def test_writes_of_another_application_become_visible(spark, lake, table):
     assert_rows(table.read(), [(2, "new"), (3, "newer")])
 
 
+@pytest.mark.parametrize("n_renames", [1, 2, 3, 4])
+def test_overwriting_segments_is_completed_after_a_stop_at_any_rename(spark, lake, table, monkeypatch, n_renames):
+    table.append(frame(spark, "id int, name string", [(2, "kept")]), "other")
+    rows = frame(spark, "id int, name string, segment string", [(1, "new", "snapshot"), (3, "added", "third")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        fail_after_renames(patch, n_renames)
+        table.overwrite_segments(rows)
+    with pytest.raises(UnfinishedWrite):
+        table.read()
+    reopened(spark, lake).recover()
+    assert_rows(table.read(), [(1, "new"), (2, "kept"), (3, "added")])
+
+
+def test_extending_segments_again_adds_only_what_a_stop_left_out(spark, table, monkeypatch):
+    rows = frame(spark, "id int, name string, segment string", [(2, "b", "even"), (3, "c", "odd")])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        fail_after_renames(patch, 1)
+        table.extend_segments(rows, "monday")
+    table.extend_segments(rows, "monday")
+    assert_rows(table.read(), [(1, "old"), (2, "b"), (3, "c")])
+    assert_rows(table.read_segments(["odd", "absent"], "id int, name string"), [(3, "c")])
+
+
+def test_leftovers_are_all_folders_that_the_contents_do_not_need(spark, table):
+    assert table.leftovers() == []
+    table.replace(table.read())
+    table.overwrite_segments(table.read().withColumn("segment", F.lit("snapshot")))
+    unneeded = {file for folder in table.leftovers() for file in files_below(folder)}
+    kept = {file for file in files_below(table.location).keys() - unneeded if file.suffix == ".parquet"}
+    assert kept == {local(file) for file in table.read().inputFiles()}
+
+
+def test_sql_finds_the_tables_of_an_earlier_application_and_temporary_views(spark, lake, table):
+    lake.quarantine("Some/Things").create(spark.range(3))
+    spark.range(2).createOrReplaceTempView("wanted")
+    later = Lake(spark, lake.folder, f"{lake.database}_later")
+    joined = later.sql("SELECT * FROM quarantine_Some_Things JOIN wanted USING (id) LEFT JOIN Things USING (id)")
+    assert_rows(joined, [(0, None), (1, "old")])
+    assert spark.catalog.currentDatabase() == "default"
+
+
 def test_a_location_may_hold_spaces_and_quotes(spark, tmp_path):
     for size in (1, 2):
         Lake(spark, tmp_path / "it's a lake", "odd_place").cleansed("Things").replace(spark.range(size))
