@@ -10,6 +10,7 @@ from pathlib import Path
 
 from setlake.cli import commands
 from setlake.query_index import Query, all_queries
+from setlake.star.model import TABLE_KEYS
 
 
 def build_parser() -> ArgumentParser:
@@ -32,6 +33,7 @@ def build_parser() -> ArgumentParser:
     add("apply-prices", commands.apply_prices, _lake).add_argument("entries", help="Parquet table of price entries")
     add("sync-disposals", commands.sync_disposals, _lake)
     add("publish", commands.publish_lake, _lake, _warehouse)
+    add("publish-changes", commands.publish_changes, _lake, _warehouse).add_argument("table", choices=TABLE_KEYS)
     add("nightly", commands.nightly, _landing, _lake, _day, _warehouse)
     add("stream", commands.stream, _landing, _lake, _stream_job)
     add("tables", commands.tables, _lake)

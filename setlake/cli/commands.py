@@ -45,7 +45,8 @@ def curate_day(spark: SparkSession, args: Namespace) -> None:
 
 def full_load(spark: SparkSession, args: Namespace) -> None:
     """Build the curated tables and the star from one day."""
-    run_full_load(_zone(spark, args), _lake(spark, args), args.date).show(REPORT_ROWS, truncate=False)
+    audit = run_full_load(_zone(spark, args), _lake(spark, args), args.date, by_owner=args.many_owners)
+    audit.show(REPORT_ROWS, truncate=False)
 
 
 def daily_load(spark: SparkSession, args: Namespace) -> None:
@@ -87,6 +88,16 @@ def publish_lake(spark: SparkSession, args: Namespace) -> None:
     publish.publish_star(_lake(spark, args), _warehouse(spark, args))
 
 
+def publish_changes(spark: SparkSession, args: Namespace) -> None:
+    """Send a SQL warehouse only the changed rows of one star table. The first run sends it whole."""
+    warehouse, rows = _warehouse(spark, args), _lake(spark, args).cleansed(args.table).read()
+    if publish.has_row_keys(warehouse, args.table):
+        sent = publish.publish_changes(warehouse, args.table, rows, split_on=model.TABLE_KEYS[args.table])
+        sent.groupBy("action").sum("n_rows").show()
+    else:
+        publish.publish_with_row_keys(warehouse, args.table, rows)
+
+
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the daily load, publish, and check that warehouse and lake agree."""
     publish.run_nightly(_zone(spark, args), _lake(spark, args), _warehouse(spark, args), args.date).show()

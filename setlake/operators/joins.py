@@ -37,6 +37,7 @@ def as_of_join(
 
     Of versions with equal dates, the greatest ``tiebreak`` wins. Both sides are first reduced to
     one entry per key and day, so the window that carries versions forward is bounded by the calendar.
+    ``rows`` is read twice.
     """
     values = [name for name in versions.columns if name not in (key, tiebreak)]
     known = versions.select(

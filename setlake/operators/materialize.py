@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
-from setlake.sources.storage import scratch_folder
+from setlake.sources.storage import StoragePath, scratch_folder, temporary_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -12,6 +15,17 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, the Parquet copy tells the optimizer its true size and can be pruned.
     """
-    path = str(scratch_folder(rows.sparkSession) / "rows")
+    return _copy(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize`` for rows that only one block needs: their copy is removed at its end."""
+    with temporary_folder(rows.sparkSession) as folder:
+        yield _copy(rows, folder)
+
+
+def _copy(rows: DataFrame, folder: StoragePath) -> DataFrame:
+    path = str(folder / "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

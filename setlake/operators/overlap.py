@@ -14,15 +14,14 @@ from setlake.session import shuffle_width
 def overlapping_items(holdings: DataFrame, min_shared: int, block_size: int = 256) -> DataFrame:
     """All pairs ``item_a < item_b`` with at least ``min_shared`` holders in common.
 
-    ``holdings`` has non-null ``holder`` and ``item``; repeats do not matter. The result counts the
-    shared holders in ``n_both`` and each item's own in ``n_a`` and ``n_b``.
+    ``holdings`` has distinct, non-null pairs of ``holder`` and ``item``, and is read several times.
+    The result counts the shared holders in ``n_both`` and each item's own in ``n_a`` and ``n_b``.
 
     This is the prefix filter of set similarity joins (Chaudhuri, Ganti and Kaushik, ICDE 2006).
     Each item sets aside its ``min_shared - 1`` largest holders. A qualifying pair must still have
     a holder that neither item set aside, so candidates come from the remaining holdings alone,
     and a holder of half the catalog makes none. The holders set aside are then looked up.
     """
-    holdings = materialize(holdings.select("holder", "item").distinct())
     pairs = _candidate_pairs(_remaining_holdings(holdings, min_shared), block_size)
 
     # Shared holders below the lower of the two cuts are counted. Any other is among those set
@@ -61,7 +60,7 @@ def _remaining_holdings(holdings: DataFrame, min_shared: int) -> DataFrame:
         F.min("weight").alias("cut"), F.sort_array(F.collect_list("holder")).alias("set_aside")
     )
     items = cuts.join(holdings.groupBy("item").agg(F.count("*").alias("n_holders")), "item")
-    remaining = skew_join(weighed, items, ["item"]).where(F.col("weight") < F.col("cut"))
+    remaining = skew_join(holdings, items, ["item"]).where(~F.array_contains("set_aside", F.col("holder")))
     return materialize(
         remaining.select("holder", F.struct("item", "n_holders", "cut", "set_aside").alias("about"))
     )

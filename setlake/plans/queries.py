@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,13 +25,11 @@ from setlake.plans.daily import run_daily_load, run_daily_load_by_owner
 from setlake.plans.drills import run_with_stops
 from setlake.plans.full import run_full_load
 from setlake.plans.preview import preview_daily_load
-from setlake.plans.restore import land_drops, restore_star, sets_on
+from setlake.plans.restore import restore_star, restored_eve, restored_zone, sets_on
 from setlake.session import run_together
 from setlake.sources import datasets
 from setlake.sources.archive import FIRST_DAY, Archive
 from setlake.sources.lake import Lake
-from setlake.sources.landing_zone import LandingZone
-from setlake.sources.storage import scratch_folder
 from setlake.sources.warehouse import Warehouse, in_process_warehouse
 from setlake.star import model
 
@@ -40,25 +38,26 @@ def raw_to_curated(
     spark: SparkSession, data_dir: str, load_dates: Sequence[date] = (FIRST_DAY, date(2025, 1, 5))
 ) -> DataFrame:
     """Copy each day's datasets to curated, each day into an empty lake, and return the audits."""
-    zone = _restored_zone(Archive(spark, data_dir), datasets.MANY_OWNER_DATASETS, load_dates)
-    return stack(run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in load_dates]))
+    with restored_zone(Archive(spark, data_dir), datasets.MANY_OWNER_DATASETS, load_dates) as zone:
+        return stack(run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in load_dates]))
 
 
 def full_load(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, lake: Lake | None = None) -> DataFrame:
     """Run the full load and return the four star tables, stacked."""
-    zone = _restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date])
     lake = lake or Lake.scratch(spark)
-    run_full_load(zone, lake, load_date)
+    with restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date]) as zone:
+        run_full_load(zone, lake, load_date)
     return model.stacked(model.stored_tables(lake))
 
 
 def full_load_restart(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY) -> DataFrame:
     """Recovery drill: stop the full load twice, finish it, and return the size of every stored table."""
-    zone = _restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date])
     lake = Lake.scratch(spark)
-    run_with_stops(partial(run_full_load, zone, lake, load_date), ["curated/Users/Sets done", "cleansed/Sets done"])
+    with restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date]) as zone:
+        load = partial(run_full_load, zone, lake, load_date)
+        run_with_stops(load, ["curated/Users/Sets done", "cleansed/Sets done"])
     layers = {
-        "curated": {str(dataset): lake.curated(dataset) for dataset in zone.datasets()},
+        "curated": {str(dataset): lake.curated(dataset) for dataset in datasets.ONE_OWNER_DATASETS},
         "cleansed": {name: lake.cleansed(name) for name in model.TABLE_KEYS},
     }
     return stack(
@@ -74,18 +73,18 @@ def incremental_load(
 ) -> DataFrame:
     """Run the one-owner daily load on the archived facts and return the four star tables, stacked."""
     lake = lake or Lake.scratch(spark)
-    zone = _restored_eve(Archive(spark, data_dir), lake, load_date)
-    run_daily_load(zone, lake, load_date)
+    with restored_eve(Archive(spark, data_dir), lake, load_date) as zone:
+        run_daily_load(zone, lake, load_date)
     return model.stacked(model.stored_tables(lake))
 
 
 def incremental_load_restart(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 4)) -> DataFrame:
     """Recovery drill: stop the daily load twice, finish it, start it once more, and return the fact."""
     lake = Lake.scratch(spark)
-    zone = _restored_eve(Archive(spark, data_dir), lake, load_date)
-    load = partial(run_daily_load, zone, lake, load_date)
-    run_with_stops(load, ["cleansed/Sets written", "insert facts done"])
-    load()
+    with restored_eve(Archive(spark, data_dir), lake, load_date) as zone:
+        load = partial(run_daily_load, zone, lake, load_date)
+        run_with_stops(load, ["cleansed/Sets written", "insert facts done"])
+        load()
     return lake.cleansed(model.OWNED_SETS).read()
 
 
@@ -94,15 +93,16 @@ def incremental_load_by_owner(
 ) -> DataFrame:
     """Run the many-owner daily load on the archived facts and return the fact."""
     lake = lake or Lake.scratch(spark)
-    zone = _restored_eve(Archive(spark, data_dir), lake, load_date, datasets.ACCOUNT_PROFILES)
-    run_daily_load_by_owner(zone, lake, load_date)
+    with restored_eve(Archive(spark, data_dir), lake, load_date, datasets.ACCOUNT_PROFILES) as zone:
+        run_daily_load_by_owner(zone, lake, load_date)
     return lake.cleansed(model.OWNED_SETS).read()
 
 
 def daily_load_preview(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3)) -> DataFrame:
     """What the one-owner daily load would insert, update and delete in each star table, without running it."""
     lake = Lake.scratch(spark)
-    return preview_daily_load(_restored_eve(Archive(spark, data_dir), lake, load_date), lake, load_date)
+    with restored_eve(Archive(spark, data_dir), lake, load_date) as zone:
+        return materialize(preview_daily_load(zone, lake, load_date))
 
 
 def load_backfill(
@@ -111,8 +111,8 @@ def load_backfill(
     """Load every archived day from the first on into an empty lake, and return the fact."""
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     last_day = archive.table("owner_profile").select(F.max("drop_date")).first()[0] or first_day
-    zone = _restored_zone(archive, datasets.DAILY_INPUTS, days_of(first_day, last_day))
-    run_backfill(zone, lake, first_day, last_day)
+    with restored_zone(archive, datasets.DAILY_INPUTS, days_of(first_day, last_day)) as zone:
+        run_backfill(zone, lake, first_day, last_day)
     return lake.cleansed(model.OWNED_SETS).read()
 
 
@@ -151,33 +151,10 @@ def daily_load_and_publish(
     spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 9), warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Run the nightly job, stopping it once after two published tables, and compare warehouse and lake."""
-    lake = Lake.scratch(spark)
-    zone = _restored_eve(Archive(spark, data_dir), lake, load_date)
-    with _named_or_in_process(spark, warehouse) as target:
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    with _named_or_in_process(spark, warehouse) as target, restored_eve(archive, lake, load_date) as zone:
         return run_with_stops(partial(publish.run_nightly, zone, lake, target, load_date), ["publish/Profile/* done"])
 
 
-def _restored_zone(archive: Archive, feeds: Sequence[datasets.Dataset], days: Sequence[date]) -> LandingZone:
-    zone = LandingZone(archive.spark, scratch_folder(archive.spark), feeds)
-    land_drops(archive, zone, feeds, days, inventory_day=FIRST_DAY)
-    return zone
-
-
-def _restored_eve(
-    archive: Archive, lake: Lake, day: date, profiles: datasets.Dataset = datasets.OWNER_PROFILE
-) -> LandingZone:
-    """Put the lake as the day before left it, and return a zone with the day's landing files."""
-    eve = day - timedelta(days=1)
-    feeds = (datasets.SETS, datasets.THEMES, profiles, datasets.OWNED_PAGES)
-    zone, _ = run_together(
-        archive.spark,
-        [
-            partial(_restored_zone, archive, feeds, [day]),
-            partial(restore_star, archive, lake, eve, profiles, calendar_end=eve),
-        ],
-    )
-    return zone
-
-
 def _named_or_in_process(spark: SparkSession, warehouse: Warehouse | None) -> AbstractContextManager[Warehouse]:
     return nullcontext(warehouse) if warehouse else in_process_warehouse(spark)

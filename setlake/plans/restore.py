@@ -2,39 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import date
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlake.session import run_together
-from setlake.sources.archive import FEED_TABLES, Archive
-from setlake.sources.datasets import INVENTORY_DATASETS, OWNER_PROFILE, Dataset
+from setlake.sources import datasets
+from setlake.sources.archive import FEED_TABLES, FIRST_DAY, Archive
 from setlake.sources.lake import Lake
 from setlake.sources.landing_zone import LandingZone
+from setlake.sources.storage import temporary_folder
 from setlake.sources.table import Table
 from setlake.star import dimensions, facts, model
 
 
-def land_drops(
-    archive: Archive,
-    zone: LandingZone,
-    datasets: Sequence[Dataset],
-    days: Sequence[date],
-    inventory_day: date | None = None,
-) -> None:
-    """Write the archived drops of ``days`` as landing files.
+@contextmanager
+def restored_zone(
+    archive: Archive, feeds: Sequence[datasets.Dataset], days: Sequence[date], *alongside: Callable[[], object]
+) -> Iterator[LandingZone]:
+    """A temporary zone that holds the archived drops of ``days`` as landing files.
 
-    The inventory tables carry no date: they were delivered once, on ``inventory_day``.
+    The jobs ``alongside`` run while the files are written.
     """
+    with temporary_folder(archive.spark) as folder:
+        zone = LandingZone(archive.spark, folder, feeds, only_declared=True)
+        run_together(archive.spark, [*(partial(land_drops, archive, zone, each, days) for each in feeds), *alongside])
+        yield zone
+
+
+def restored_eve(
+    archive: Archive, lake: Lake, day: date, profiles: datasets.Dataset = datasets.OWNER_PROFILE
+) -> AbstractContextManager[LandingZone]:
+    """What a daily load finds: a temporary zone with the day's files, and ``lake`` as the day before left it."""
+    eve = day - timedelta(days=1)
+    feeds = (datasets.SETS, datasets.THEMES, profiles, datasets.OWNED_PAGES)
+    return restored_zone(archive, feeds, [day], partial(restore_star, archive, lake, eve, profiles, calendar_end=eve))
 
-    def land(dataset: Dataset) -> None:
-        day = F.lit(inventory_day).cast("date") if dataset in INVENTORY_DATASETS else F.col("drop_date")
-        zone.land(dataset, day, archive.table(FEED_TABLES[dataset]).where(day.isin(*days)))
 
-    run_together(archive.spark, [partial(land, dataset) for dataset in datasets])
+def land_drops(archive: Archive, zone: LandingZone, dataset: datasets.Dataset, days: Sequence[date]) -> None:
+    """Write one dataset's drops of ``days``. Inventories carry no date: they came once, on the first day."""
+    day = F.lit(FIRST_DAY) if dataset in datasets.INVENTORY_DATASETS else F.col("drop_date")
+    zone.land(dataset, day, archive.table(FEED_TABLES[dataset]).where(day.isin(*days)))
 
 
 def sets_on(archive: Archive, day: date) -> DataFrame:
@@ -53,7 +65,7 @@ def restore_star(
     archive: Archive,
     lake: Lake,
     day: date,
-    profiles: Dataset = OWNER_PROFILE,
+    profiles: datasets.Dataset = datasets.OWNER_PROFILE,
     calendar_end: date = dimensions.CALENDAR_END,
 ) -> None:
     """Create the lake's star from the archived fact and the drops of one day."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from setlake.functions.values import all_present, money_total, positive, total
 from setlake.operators.joins import skew_join
+from setlake.operators.materialize import materialize
 from setlake.operators.merge import stack
 from setlake.operators.overlap import overlapping_items
 from setlake.operators.ranking import top_k
@@ -82,7 +83,7 @@ def most_owned_sets(facts: DataFrame, sets: DataFrame, per_theme: int) -> DataFr
 def co_owned_sets(facts: DataFrame, min_owners: int) -> DataFrame:
     """Pairs of sets with at least ``min_owners`` owners in common, and their lift over chance."""
     holdings = facts.select(F.col("profile_id").alias("holder"), F.col("set_num").alias("item"))
-    holdings = holdings.where(all_present("holder", "item"))
+    holdings = materialize(holdings.where(all_present("holder", "item")).distinct())
     n_owners = holdings.select(F.count_distinct("holder")).scalar()
     lift = F.col("n_both").cast("double") * n_owners / (F.col("n_a").cast("double") * F.col("n_b"))
     pairs = overlapping_items(holdings, min_owners)

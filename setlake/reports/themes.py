@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from setlake.functions.values import money_total, positive, total
 from setlake.operators.graph import reachable
 from setlake.operators.joins import skew_join
+from setlake.operators.materialize import materialize
 from setlake.operators.merge import stack
 
 PATH_SEPARATOR = " > "
@@ -23,6 +24,7 @@ def lineage(themes: DataFrame) -> DataFrame:
 
 def hierarchy(themes: DataFrame) -> DataFrame:
     """Each theme's top theme, depth and path; or that its chain is an ``orphan`` or a ``loop``."""
+    themes = materialize(themes)
     ancestors = themes.select(
         F.col("theme_id").alias("ancestor_id"),
         F.coalesce("name", F.lit(UNNAMED)).alias("name"),
@@ -46,6 +48,7 @@ def hierarchy(themes: DataFrame) -> DataFrame:
 
 def subtree_totals(themes: DataFrame, sets: DataFrame, facts: DataFrame) -> DataFrame:
     """Themes, sets, fact rows, owners and spending of each theme together with all themes below it."""
+    themes = materialize(themes)
     owned = (
         skew_join(facts, sets.select("set_num", "theme_id"), ["set_num"])
         .groupBy("theme_id", "profile_id")

@@ -5,8 +5,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
+# The folders of the two sources.
+CATALOG = "Catalog"
+USERS = "Users"
+
 # The file format that each source delivers, in the order in which a full load takes them.
-SOURCE_FORMATS = {"Users": "json", "Catalog": "csv"}
+SOURCE_FORMATS = {USERS: "json", CATALOG: "csv"}
 
 # Files of datasets with this word in their name get an underscore after as many characters.
 INVENTORY_WORD = "Inventory"
@@ -46,38 +50,36 @@ class Dataset:
 
 
 SETS = Dataset(
-    "Catalog",
+    CATALOG,
     "Sets",
     "row_id bigint, drop_date date, set_num string, name string, year int, theme_id bigint,"
     " num_parts int, img_url string, landed_at timestamp",
     required=("set_num", "name", "year", "theme_id", "num_parts", "img_url"),
 )
 THEMES = Dataset(
-    "Catalog",
+    CATALOG,
     "Themes",
     "row_id bigint, drop_date date, id bigint, name string, parent_id bigint",
     required=("id", "name"),
 )
-INVENTORIES = Dataset("Catalog", "Inventories", "id bigint, version_no int, set_num string")
+INVENTORIES = Dataset(CATALOG, "Inventories", "id bigint, version_no int, set_num string")
 INVENTORY_PARTS = Dataset(
-    "Catalog",
+    CATALOG,
     "InventoryParts",
     "inventory_id bigint, part_num string, color_id bigint, quantity int, is_spare boolean",
 )
-INVENTORY_SETS = Dataset("Catalog", "InventorySets", "inventory_id bigint, set_num string, quantity int")
+INVENTORY_SETS = Dataset(CATALOG, "InventorySets", "inventory_id bigint, set_num string, quantity int")
 OWNED_PAGES = Dataset(
-    "Users",
+    USERS,
     "Sets",
     "page_id bigint, drop_date date, user_id bigint, list_id bigint, page_no int, total_count int,"
     f" results {OWNED_RESULTS}, fetched_at timestamp, landed_at timestamp",
 )
 
 # The profile feed has one shape in a zone for one owner and another in a zone for many accounts.
-OWNER_PROFILE = Dataset(
-    "Users", "Profile", "drop_date date, user_id bigint, username string, fetched_at timestamp"
-)
+OWNER_PROFILE = Dataset(USERS, "Profile", "drop_date date, user_id bigint, username string, fetched_at timestamp")
 ACCOUNT_PROFILES = Dataset(
-    "Users",
+    USERS,
     "Profile",
     "fetch_id bigint, drop_date date, user_id bigint, username string, home_region string,"
     " fetched_at timestamp, landed_at timestamp",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import re
 import uuid
 from collections.abc import Iterator
@@ -35,7 +36,10 @@ class Lake:
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lake:
         """An empty lake of its own that lasts until the application ends."""
-        return cls(spark, scratch_folder(spark), f"setlake_{uuid.uuid4().hex}")
+        database = f"setlake_{uuid.uuid4().hex}"
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_database, database)
+        return cls(spark, scratch_folder(spark), database)
 
     def curated(self, dataset: Dataset) -> Table:
         return self._table(f"curated/{dataset}")
@@ -79,3 +83,9 @@ class Lake:
             identifier = re.sub(r"\W", "_", path.removeprefix("cleansed/"), flags=re.ASCII)
             self._tables[path] = Table(self.spark, f"{self.database}.{identifier}", self.folder / path)
         return self._tables[path]
+
+
+def _drop_scratch_database(database: str) -> None:
+    """A lasting catalog would otherwise keep entries for files that are gone."""
+    if spark := SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 from setlake.errors import InvalidInput, MissingInput
 from setlake.functions.values import strict_cast
@@ -39,14 +39,22 @@ class LandingZone:
 
     A day's file may also be a folder of part files under the file's name. Large CSV drops should
     be: a field can hold a line break, so Spark reads a single CSV file in a single task.
+
+    Reading keeps the columns and fields that a dataset does not declare. For JSON that takes a
+    pass over the file, which ``only_declared`` saves where the feeds are known to add none.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: StoragePath | str, known: Sequence[Dataset] = ONE_OWNER_DATASETS
+        self,
+        spark: SparkSession,
+        folder: StoragePath | str,
+        known: Sequence[Dataset] = ONE_OWNER_DATASETS,
+        only_declared: bool = False,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
         self._known = {str(dataset): dataset for dataset in known}
+        self._only_declared = only_declared
 
     def datasets(self) -> list[Dataset]:
         """Every dataset that has a folder. Those that the zone does not know come without a schema."""
@@ -69,11 +77,22 @@ class LandingZone:
 
     def read(self, dataset: Dataset, day: date) -> DataFrame:
         """The day's rows. A malformed record fails the job rather than turning into nulls."""
-        return self._load(self.spark.read, dataset, str(self.file(dataset, day)))
+        path = str(self.file(dataset, day))
+        if dataset.file_format == "json" and dataset.schema and not self._only_declared:
+            found = self.spark.read.json(path, mode="DROPMALFORMED").schema
+            return self.spark.read.json(path, _widened(StructType.fromDDL(dataset.schema), found), mode="FAILFAST")
+        return self._load(self.spark.read, dataset, path)
 
     def stream(self, dataset: Dataset) -> DataFrame:
-        """The rows of all days, as their files land. The files of a CSV dataset must share one header."""
-        return self._load(self.spark.readStream, dataset, f"{self.folder}/{dataset}/*/*/*/{dataset.file_name}")
+        """The rows of all days, as their files land. The files of a CSV dataset must share one header.
+
+        JSON rows have only the declared fields. A row that does not say which drop it belongs to
+        gets its folder's day as ``drop_date``.
+        """
+        rows = self._load(self.spark.readStream, dataset, f"{self.folder}/{dataset}/*/*/*/{dataset.file_name}")
+        folder = F.regexp_extract("_metadata.file_path", r".*/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+        day = F.translate(folder, "/", "-").try_cast("date")
+        return rows.withColumn("drop_date", F.coalesce("drop_date", day) if "drop_date" in rows.columns else day)
 
     def land(self, dataset: Dataset, day: date | Column, rows: DataFrame) -> None:
         """Deliver ``rows`` as the day's file, which appears whole. No rows make no file.
@@ -126,3 +145,14 @@ def list_files(spark: SparkSession, folder: StoragePath | str, as_stream: bool =
         F.col("modificationTime").alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
+
+
+def _widened(declared: DataType, found: DataType | None) -> DataType:
+    """The declared type with the fields, at any depth, that only the found one has."""
+    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
+        return ArrayType(_widened(declared.elementType, found.elementType))
+    if isinstance(declared, StructType) and isinstance(found, StructType):
+        types = {field.name: field.dataType for field in found}
+        known = [StructField(field.name, _widened(field.dataType, types.get(field.name))) for field in declared]
+        return StructType(known + [field for field in found if field.name not in declared.names])
+    return declared

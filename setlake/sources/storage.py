@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -98,3 +100,14 @@ def scratch_folder(spark: SparkSession, below: str | None = None) -> StoragePath
     folder.make_folder()
     folder._file_system.deleteOnExit(folder._path)
     return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, below: str | None = None) -> Iterator[StoragePath]:
+    """A ``scratch_folder`` that is made for one block and removed at its end."""
+    folder = scratch_folder(spark, below)
+    try:
+        yield folder
+    finally:
+        folder._file_system.delete(folder._path, True)
+        folder._file_system.cancelDeleteOnExit(folder._path)

@@ -31,6 +31,7 @@ class Table:
         self._pending = self.location / "_pending"
         self._segments_changed = self.location / "_segments_changed"
         self._registered_revision: str | None = None
+        self._registered_path: str | None = None
 
     def versions(self) -> list[str]:
         """Folders of all whole versions, oldest first. Only the last one is read."""
@@ -190,25 +191,27 @@ class Table:
         return rows.to(schema)
 
     def _check_name_is_ours(self) -> None:
-        if self._registered_revision is None and self.spark.catalog.tableExists(self.name):
+        if self._registered_path is None and self.spark.catalog.tableExists(self.name):
             details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
             if not details.get("Location", "").startswith(f"{self.location}/"):
                 raise AlreadyExists(f"the catalog has another table named {self.name}")
+            self._registered_path = details["Location"]
 
     def _register(self, schema: StructType | None = None) -> None:
         """Point the catalog at the latest version. Without ``schema``, a new entry takes that of the files."""
         self._check_name_is_ours()
-        revision, path = self.revision(), str(self._contents())
-        in_catalog = self.spark.catalog.tableExists(self.name)
-        if in_catalog and (schema is None or schema.toNullable() == self.spark.table(self.name).schema):
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
-        else:
-            if in_catalog:
+        revision, path, old_path = self.revision(), str(self._contents()), self._registered_path
+        if old_path is None or (schema is not None and schema.toNullable() != self.spark.table(self.name).schema):
+            if old_path:
                 self.spark.sql(f"DROP TABLE {self.name}")
             self.spark.catalog.createTable(
                 self.name, path, "parquet", schema, recursiveFileLookup="true", mergeSchema="true"
             )
-        self._registered_revision = revision
+        elif old_path != path:
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
+        else:
+            self.spark.catalog.refreshTable(self.name)
+        self._registered_revision, self._registered_path = revision, path
 
 
 def _next_version(versions: list[str]) -> str:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from setlake.errors import InvalidInput
 from setlake.functions.values import PRICE
 from setlake.operators.joins import new_keys, skew_join, without_keys
-from setlake.operators.materialize import materialize
+from setlake.operators.materialize import materialized
 from setlake.operators.merge import upsert
 from setlake.operators.ranking import latest_per_key
 from setlake.sources.table import Table
@@ -106,7 +106,8 @@ def apply_price_entries(fact: Table, entries: DataFrame, quarantine: Table) -> N
     valid = checked.where(F.col("reason").isNull())
     winners = latest_per_key(valid, ["user_id", "set_num"], ["entered_at", "entry_id"])
     changes = winners.select(fact_columns(F.col("user_id"), F.col("purchase_date"), F.col("price")))
-    fact.replace(upsert(fact.read(), changes, OWNER_AND_SET))
+    with materialized(changes) as source:
+        fact.replace(upsert(fact.read(), source, OWNER_AND_SET))
 
 
 def sync_with_lists(fact: Table, pages: DataFrame) -> None:
@@ -114,10 +115,9 @@ def sync_with_lists(fact: Table, pages: DataFrame) -> None:
 
     Only complete pulls count: a lost page must not look like a disposal.
     """
-    listed = materialize(
-        holdings(pages).select(*fact_columns(F.col("user_id"), F.col("first_seen")), "is_held")
-    )
     rows = fact.read()
-    kept = skew_join(rows, listed.where(~F.col("is_held")), OWNER_AND_SET, "left_anti")
-    added = new_keys(listed.where("is_held").drop("is_held"), rows, OWNER_AND_SET)
-    fact.replace(kept.unionByName(added))
+    pairs = holdings(pages).select(*fact_columns(F.col("user_id"), F.col("first_seen")), "is_held")
+    with materialized(pairs) as listed:
+        kept = skew_join(rows, listed.where(~F.col("is_held")), OWNER_AND_SET, "left_anti")
+        added = new_keys(listed.where("is_held").drop("is_held"), rows, OWNER_AND_SET)
+        fact.replace(kept.unionByName(added))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from setlake.operators.joins import as_of_join
+from setlake.operators.materialize import materialize
 from setlake.operators.ranking import latest_per_key
 from setlake.star.pages import first_listings, listed_elements
 
@@ -62,7 +63,8 @@ def sets_as_first_listed(pages: DataFrame, set_drops: DataFrame) -> DataFrame:
     """Each owner's sets as the catalog last described them by the day the owner first listed them."""
     described = ["name", "theme_id", "num_parts"]
     versions = set_drops.select("set_num", F.col("drop_date").alias("catalog_date"), "row_id", *described)
-    joined = as_of_join(first_listings(pages), versions, "set_num", "first_seen", "catalog_date", "row_id")
+    listings = materialize(first_listings(pages))
+    joined = as_of_join(listings, versions, "set_num", "first_seen", "catalog_date", "row_id")
     return joined.select("user_id", "set_num", "first_seen", "catalog_date", *described)
 
 

@@ -37,6 +37,12 @@ def owned_pairs(pages: DataFrame, *carried: str) -> DataFrame:
     return listed_sets(pages, "user_id", *carried).where(all_present("user_id", "set_num"))
 
 
+def unusable_elements(pages: DataFrame) -> DataFrame:
+    """The elements that lack an owner or a set number, with the page and position at which they stand."""
+    elements = listed_elements(pages, "page_id", "user_id", set_num="set.set_num")
+    return elements.where(~all_present("user_id", "set_num"))
+
+
 def first_listings(pages: DataFrame) -> DataFrame:
     """Each distinct owner and set, with the first day on which a page showed them as ``first_seen``."""
     pairs = owned_pairs(pages, "drop_date")

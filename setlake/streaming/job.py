@@ -19,12 +19,16 @@ class StreamJob(ABC):
 
     name: str
 
+    # Most jobs look at a batch several times, which must not parse its files each time.
+    caches_batch = True
+
     def __init__(self, lake: Lake):
         self.lake = lake
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take what has arrived and stop, or go on with a batch ``every`` interval, such as ``"5 minutes"``."""
-        writer = self.prepare(*streams).writeStream.foreachBatch(self._apply_parsed_once)
+        apply = self._apply_cached if self.caches_batch else self.apply
+        writer = self.prepare(*streams).writeStream.foreachBatch(apply)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         return writer.start(checkpointLocation=str(self.lake.folder / "checkpoints" / self.name))
 
@@ -40,8 +44,8 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored table that the job keeps current."""
 
-    def _apply_parsed_once(self, batch: DataFrame, batch_id: int) -> None:
-        """Jobs look at a batch several times. A cached block that is lost is read from its file again."""
+    def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
+        """The cache cuts no lineage: a block that is lost with its executor is read from its file again."""
         batch.persist()
         try:
             self.apply(batch, batch_id)

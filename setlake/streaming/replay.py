@@ -2,44 +2,58 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from setlake.session import run_together
 from setlake.sources.landing_zone import MICROSECOND_TIMESTAMPS
-from setlake.sources.storage import scratch_folder
+from setlake.sources.storage import StoragePath, temporary_folder
 from setlake.streaming.job import StreamJob
 
 WAVES = 3
 
 
+@dataclass(frozen=True)
 class Feed:
-    """A table cut into ``WAVES`` of about equal size by arrival time, delivered as files one wave at a time."""
-
-    def __init__(self, rows: DataFrame, arrived_at: str = "landed_at", file_format: str = "parquet"):
-        spark = rows.sparkSession
-        self._folder = scratch_folder(spark)
-        shares = [wave / WAVES for wave in range(1, WAVES)]
-        cuts = rows.select(F.percentile_approx(arrived_at, shares, 100)).scalar()
-        wave = sum((F.col("_cuts")[place] < F.col(arrived_at)).cast("int") for place in range(WAVES - 1))
-        rows.withColumn("_cuts", cuts).withColumn("wave", wave).drop("_cuts").write.save(
-            str(self._folder / "waiting"), file_format, partitionBy="wave", **MICROSECOND_TIMESTAMPS
-        )
-        inbox = self._folder / "inbox"
-        inbox.make_folder()
-        self.stream = spark.readStream.load(
-            str(inbox), file_format, rows.schema, recursiveFileLookup=True, mode="FAILFAST"
-        )
-
-    def deliver(self, wave: int) -> None:
-        files = self._folder / "waiting" / f"wave={wave}"
-        if files.exists():
-            files.move_to(self._folder / "inbox" / f"wave-{wave}")
+    """A table to replay, the column that says when each row arrived, and the format of its files."""
+
+    rows: DataFrame
+    arrived_at: str = "landed_at"
+    file_format: str = "parquet"
 
 
 def replay(job: StreamJob, *feeds: Feed) -> DataFrame:
-    """Deliver each wave, let the job take it and stop; return what the job has stored in the end."""
-    for wave in range(WAVES):
-        for feed in feeds:
-            feed.deliver(wave)
-        job.start(*(feed.stream for feed in feeds)).awaitTermination()
+    """Deliver the feeds as files in waves, restarting the job for each; return what it has stored in the end."""
+    spark = job.lake.spark
+    with temporary_folder(spark) as root:
+        folders = [root / f"feed-{number}" for number in range(len(feeds))]
+        streams = run_together(spark, [partial(_prepare_waves, *each) for each in zip(feeds, folders)])
+        for wave in range(WAVES):
+            for folder in folders:
+                _deliver(folder, wave)
+            job.start(*streams).awaitTermination()
     return job.result()
+
+
+def _prepare_waves(feed: Feed, folder: StoragePath) -> DataFrame:
+    """Cut a feed by arrival time into waves of about equal size, and return the stream that will see them."""
+    rows, shares = feed.rows, [wave / WAVES for wave in range(1, WAVES)]
+    cuts = rows.select(F.percentile_approx(feed.arrived_at, shares, 100)).scalar()
+    wave = sum((F.col("_cuts")[place] < F.col(feed.arrived_at)).cast("int") for place in range(len(shares)))
+    rows.withColumn("_cuts", cuts).withColumn("wave", wave).drop("_cuts").write.save(
+        str(folder / "waiting"), feed.file_format, partitionBy="wave", **MICROSECOND_TIMESTAMPS
+    )
+    inbox = folder / "inbox"
+    inbox.make_folder()
+    return rows.sparkSession.readStream.load(
+        str(inbox), feed.file_format, rows.schema, recursiveFileLookup=True, mode="FAILFAST"
+    )
+
+
+def _deliver(folder: StoragePath, wave: int) -> None:
+    files = folder / "waiting" / f"wave={wave}"
+    if files.exists():
+        files.move_to(folder / "inbox" / f"wave-{wave}")

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlake.operators.joins import new_keys
+from setlake.operators.joins import new_keys, skew_join
+from setlake.operators.materialize import materialized
 from setlake.session import no_rows
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
@@ -23,6 +24,7 @@ class SetsDimension(StreamJob):
     """
 
     name = "sets_dimension"
+    caches_batch = False
 
     def __init__(self, lake: Lake, themes: DataFrame | None = None):
         super().__init__(lake)
@@ -94,6 +96,7 @@ class FactMerge(StreamJob):
     """
 
     name = "fact_merge"
+    caches_batch = False
     _SEGMENT_PREFIX = "stream-"
 
     def __init__(self, lake: Lake):
@@ -105,12 +108,15 @@ class FactMerge(StreamJob):
         return pages.owned_pairs(stream, "drop_date").withColumnRenamed("user_id", "Profile_ID")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        listed = batch.groupBy(*facts.OWNER_AND_SET).agg(F.min("drop_date").alias("listed_on"))
-        inserted = new_keys(listed, self._fact.read(), facts.OWNER_AND_SET).select(
-            *facts.fact_columns(F.col("Profile_ID"), F.col("listed_on")),
-            F.lit(f"{self._SEGMENT_PREFIX}{uuid.uuid4().hex}").alias("segment"),
-        )
-        self._fact.overwrite_segments(inserted.unionByName(self._corrected(listed)))
+        keys = facts.OWNER_AND_SET
+        with materialized(batch.groupBy(*keys).agg(F.min("drop_date").alias("listed_on"))) as listed:
+            # Spark now knows the batch's size, so the fact is only scanned, not shuffled, for a small one.
+            known = skew_join(self._fact.read(), listed, keys, "left_semi")
+            inserted = new_keys(listed, known, keys).select(
+                *facts.fact_columns(F.col("Profile_ID"), F.col("listed_on")),
+                F.lit(f"{self._SEGMENT_PREFIX}{uuid.uuid4().hex}").alias("segment"),
+            )
+            self._fact.overwrite_segments(inserted.unionByName(self._corrected(listed)))
 
     def result(self) -> DataFrame:
         return self._fact.read()

@@ -53,6 +53,15 @@ def test_streamed_facts_take_prices_and_disposals_and_reach_the_warehouse(spark,
         assert_rows(published, [("b", 7, jan(2), Decimal("9.99")), ("c", 7, jan(3), Decimal("0.00"))])
 
 
+def test_changes_are_sent_after_a_first_whole_copy(spark, lake, run, capsys):
+    with in_process_warehouse(spark) as warehouse:
+        for owners in ([1, 2], [2, 3]):
+            lake.cleansed("Profile").replace(frame(spark, "user_id bigint", zip(owners)))
+            assert run("publish-changes", "Profile", "--warehouse", warehouse.url, landing=None) == 0
+            assert_rows(spark.read.jdbc(warehouse.url, "dbo.Profile").select("user_id"), zip(owners))
+    assert capsys.readouterr().out.count("insert") == 1
+
+
 def test_looking_at_a_lake_changes_nothing(zone, lake, run, capsys):
     for day in (2, 3):
         put_day(zone, jan(day))
@@ -75,6 +84,7 @@ def test_every_streaming_job_takes_its_files_from_a_landing_zone(zone, lake, run
     call = {"drop_date": "2025-01-02", "user_id": 7, "fetched_at": "2025-01-02T10:00:00Z"}
     put_day(zone, jan(2))
     put_file(zone, datasets.SETS, jan(2), "drop_date,set_num,name,year,theme_id,num_parts,img_url\n2025-01-02,a,,,,,")
+    put_file(zone, datasets.OWNED_PAGES, jan(2), json.dumps({"results": listing("a"), **call}))
     assert run("full-load", "--date", "2025-01-02", "--many-owners") == 0
     put_file(zone, datasets.OWNED_PAGES, jan(2), json.dumps({"page_id": 1, "results": listing("b"), **call}))
     put_file(zone, datasets.ACCOUNT_PROFILES, jan(2), json.dumps({"fetch_id": 1, **call}))

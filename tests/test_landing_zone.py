@@ -97,6 +97,14 @@ def test_an_empty_list_keeps_its_nested_type(zone):
     assert_rows(zone.read(datasets.OWNED_PAGES, jan(2)).select(F.explode("results.set.set_num")), [])
 
 
+def test_json_fields_that_are_not_declared_are_kept_at_any_depth(zone):
+    text = '{"next": "page 2", "results": [{"quantity": 1, "set": {"set_num": "a", "sizes": [2, 4]}}]}'
+    put_file(zone, datasets.OWNED_PAGES, jan(2), text)
+    rows = zone.read(datasets.OWNED_PAGES, jan(2)).select("next", "results.quantity", "results.set.sizes")
+    assert dict(rows.dtypes)["quantity"] == "array<int>"
+    assert_rows(rows, [("page 2", [1], [[2, 4]])])
+
+
 def test_unknown_datasets_are_discovered_and_their_types_inferred(zone):
     colors, badges = Dataset("Catalog", "Colors"), Dataset("Users", "Badges")
     put_file(zone, colors, jan(2), "id,name\n1,Red\n")

@@ -156,6 +156,27 @@ def test_the_many_owner_load_inserts_pairs_once_and_quarantines_the_rest(zone, l
     assert_rows(quarantined, [(1, 3, None), (None, 1, "a"), (None, 2, "a"), (None, 3, None)])
 
 
+def test_a_many_owner_lake_does_not_take_its_first_sets_a_second_time(zone, lake):
+    listed = '"results": [{"set": {"set_num": "a"}}, {"set": {"set_num": "a"}}, null]'
+    for day, owners in {2: [1, 1], 3: [1, 2]}.items():
+        put_day(zone, jan(day), owners=owners)
+        put_file(zone, datasets.OWNED_PAGES, jan(day), "\n".join(f'{{"user_id": {n}, {listed}}}' for n in owners))
+    run_full_load(zone, lake, jan(2), by_owner=True)
+    assert_rows(lake.cleansed(model.PROFILE).read(), [(1,)])
+    run_daily_load_by_owner(zone, lake, jan(3))
+    assert_rows(fact(lake), [("a", 1, None, None), ("a", 2, jan(3), ZERO)])
+    assert_rows(lake.quarantine(model.OWNED_SETS).read().select("load_date"), [(jan(2),), (jan(3),)] * 2)
+
+
+def test_passing_over_an_unfinished_day_gives_a_warning(zone, loaded, caplog):
+    for day in (3, 4):
+        put_day(zone, jan(day))
+    with pytest.raises(Stopped):
+        run_daily_load(zone, loaded, jan(3), stop_at("curated/* done"))
+    run_daily_load(zone, loaded, jan(4))
+    assert "2025-01-03 never finished" in caplog.text
+
+
 def test_a_backfill_equals_loading_day_by_day(history, lake):
     report = run_backfill(history, lake, jan(2), jan(6))
     assert report.loaded == [jan(day) for day in HISTORY]

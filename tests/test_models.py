@@ -112,6 +112,12 @@ def test_recommendations_are_the_best_of_all_candidates(spark, archive):
         assert [scores[row.set_num] for row in rows] == pytest.approx(best)
     if figures["n_tested"] >= 100:
         assert figures["model_hits"] >= 0.9 * figures["baseline_hits"] > 0
+        by_popularity = sorted(popularity, key=lambda number: (-popularity[number], number))
+        is_personal = [
+            {row.set_num for row in offered[owner]} != set([n for n in by_popularity if n not in numbers][:10])
+            for owner, numbers in owned.items()
+        ]
+        assert np.mean(is_personal) >= 0.5
 
 
 def test_collector_segments(spark, archive):

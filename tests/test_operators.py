@@ -20,8 +20,8 @@ MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 def test_the_latest_row_wins_with_its_nulls_and_a_null_order_is_lowest(spark):
     rows = [(1, None, 9, "x"), (1, -5, 1, "y"), (1, -5, 2, None), (2, None, 1, "z")]
-    latest = latest_per_key(frame(spark, "key int, version int, id int, value string", rows), ["key"], ["version", "id"])
-    assert_rows(latest, rows[2:])
+    versions = frame(spark, "key int, version int, id int, value string", rows)
+    assert_rows(latest_per_key(versions, ["key"], ["version", "id"]), rows[2:])
 
 
 @pytest.mark.parametrize("group", [["team"], []])
@@ -107,7 +107,8 @@ def test_overlapping_items_equal_counting_all_pairs(spark, min_shared):
         if len(holders[a] & holders[b]) >= min_shared
     ]
     assert expected
-    assert_rows(overlapping_items(frame(spark, "holder int, item int", holdings), min_shared, block_size=4), expected)
+    distinct = frame(spark, "holder int, item int", set(holdings))
+    assert_rows(overlapping_items(distinct, min_shared, block_size=4), expected)
 
 
 def test_two_holders_of_everything_make_no_pairs_of_their_own(spark):

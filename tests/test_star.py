@@ -8,14 +8,14 @@ from setlake.sources.archive import SCHEMAS
 from setlake.star import dimensions, facts, history, model
 from tests.helpers import assert_rows, at, files_below, frame, jan, listing
 
-FACT = f"set_num string, {facts.DETAIL_COLUMNS}"
 ZERO, PAID = Decimal("0.00"), Decimal("19.99")
 
 
 @pytest.fixture
 def fact(spark, lake):
     table = lake.cleansed(model.OWNED_SETS)
-    table.create(frame(spark, FACT, [("a", 1, jan(1), PAID), ("a", 1, None, None), (None, None, None, None)]))
+    rows = [("a", 1, jan(1), PAID), ("a", 1, None, None), (None, None, None, None)]
+    table.create(frame(spark, facts.COLUMNS, rows))
     return table
 
 
@@ -58,6 +58,12 @@ def test_all_facts_are_credited_to_the_sole_owner(spark, fact, profile, owner):
     assert len(fact.versions()) == 2
 
 
+def test_the_stored_fact_can_stand_in_for_the_archived_one(spark, fact):
+    archived = facts.as_archived(fact.read())
+    assert archived.dtypes == frame(spark, SCHEMAS["owned_facts"], []).dtypes
+    assert_rows(facts.from_archived(archived), fact.read())
+
+
 def test_several_profiles_are_refused_even_if_equal(spark):
     with pytest.raises(InvalidInput):
         facts.sole_owner(frame(spark, "user_id bigint", [(5,), (5,)]))

@@ -12,7 +12,17 @@ from setlake.sources.archive import SCHEMAS, Archive
 from setlake.star import facts, model
 from setlake.streaming import feeds, queries, star
 from setlake.streaming.partitioned import PartitionedTable
-from tests.helpers import assert_matches_sql, assert_rows, files_below, final_plan, frame, jan, listing, put_file
+from tests.helpers import (
+    assert_matches_sql,
+    assert_rows,
+    files_below,
+    final_plan,
+    frame,
+    jan,
+    listing,
+    put_day,
+    put_file,
+)
 
 JOBS = {
     queries.stream_raw_to_curated: (feeds.CuratedPages, ["owned_pages"]),
@@ -74,6 +84,14 @@ def test_a_late_older_drop_never_replaces_the_dimension(spark, lake):
     assert held == ["a", "b", "b", "bd"]
 
 
+def test_a_drop_without_a_date_column_is_dated_by_its_folder(spark, zone, lake):
+    for day in (4, 3):
+        put_day(zone, jan(day), set_name=f"Tram {day}")
+        job = star.SetsDimension(lake, frame(spark, "id bigint, name string", []))
+        job.start(zone.stream(datasets.SETS)).awaitTermination()
+        assert_rows(job.result().select("SetName"), [("Tram 4",)])
+
+
 def test_a_late_page_corrects_only_rows_that_the_stream_inserted(spark, lake):
     starting = frame(spark, "set_num string", [("old",)]).select(facts.fact_columns(1, jan(8)))
     lake.cleansed(model.OWNED_SETS).create(starting)
