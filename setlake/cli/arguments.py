@@ -37,7 +37,7 @@ def build_parser() -> ArgumentParser:
     add("nightly", commands.nightly, _landing, _lake, _day, _warehouse)
     add("stream", commands.stream, _landing, _lake, _stream_job)
     add("tables", commands.tables, _lake)
-    add("sql", commands.sql, _lake, _output).add_argument("text", help="a query in Spark SQL")
+    add("sql", commands.sql, _lake, _sql_text, _output)
 
     queries = add("query", commands.query).add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():
@@ -83,6 +83,11 @@ def _stream_job(parser: ArgumentParser) -> None:
     parser.add_argument("--every", help="keep running with a batch per interval, such as '5 minutes'")
 
 
+def _sql_text(parser: ArgumentParser) -> None:
+    parser.add_argument("text", help="a query in Spark SQL")
+    parser.add_argument("--into", metavar="TABLE", help="create this cleansed table from the result, or refill it")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--output", help="new folder for the result as Parquet (default: show the first rows)")
 

@@ -121,7 +121,11 @@ def tables(spark: SparkSession, args: Namespace) -> None:
 
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL on the lake's tables."""
-    _deliver(_lake(spark, args).sql(args.text), args)
+    lake = _lake(spark, args)
+    if args.into:
+        lake.cleansed(args.into).replace(lake.sql(args.text))
+    else:
+        _deliver(lake.sql(args.text), args)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:

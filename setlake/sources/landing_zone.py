@@ -27,7 +27,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-ROWS_PER_PART = 500_000
+# A CSV part is read by a single task, so parts are kept small.
+ROWS_PER_PART = 100_000
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 

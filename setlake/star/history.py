@@ -5,12 +5,15 @@ Every window here runs over one row per set and drop, so its size is bounded by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from setlake.operators.joins import as_of_join
 from setlake.operators.materialize import materialize
 from setlake.operators.ranking import latest_per_key
+from setlake.sources.table import Table
 from setlake.star.pages import first_listings, listed_elements
 
 TRACKED_COLUMNS = ["name", "year", "theme_id", "num_parts", "img_url"]
@@ -46,17 +49,44 @@ def catalog_versions(set_drops: DataFrame) -> DataFrame:
     ends = ~F.col("values").eqNullSafe(F.col("next_values"))
     edges = _timeline(set_drops).withColumns({"starts": starts, "ends": ends}).where("starts OR ends")
     valid_to = F.when(F.col("ends"), F.col("next_drop")).otherwise(F.lead("next_drop").over(_by_set()))
-    return (
-        edges.withColumn("valid_to", valid_to)
-        .where("starts")
-        .select(
-            "set_num",
-            F.col("drop_date").alias("valid_from"),
-            "valid_to",
-            F.col("valid_to").isNull().alias("is_current"),
-            "values.*",
-        )
-    )
+    return _as_versions(edges.withColumns({"valid_from": F.col("drop_date"), "valid_to": valid_to}).where("starts"))
+
+
+def extended_versions(versions: DataFrame, drop: DataFrame, day: date) -> DataFrame:
+    """``catalog_versions`` after one more drop, that of ``day``, without reading the earlier drops again.
+
+    ``day`` must not be before the last drop that ``versions`` covers. Repeating that drop changes nothing.
+    """
+    current = versions.where("is_current").select("set_num", "valid_from", F.struct(*TRACKED_COLUMNS).alias("old"))
+    old, new, no_end = F.col("old"), F.col("values"), F.lit(None).cast("date")
+    differs = ~old.eqNullSafe(new)
+
+    def version(valid_from: Column, valid_to: Column, values: Column) -> Column:
+        return F.struct(valid_from.alias("valid_from"), valid_to.alias("valid_to"), values.alias("values"))
+
+    so_far = version(F.col("valid_from"), F.when(differs, F.lit(day)), old)
+    from_now = version(F.lit(day), no_end, F.when(differs, new))
+    compared = current.join(_catalog_lines(drop), "set_num", "full")
+    recent = compared.select("set_num", F.inline(F.array(so_far, from_now))).where(F.col("values").isNotNull())
+    return versions.where(~F.col("is_current")).unionByName(_as_versions(recent))
+
+
+def store_versions(table: Table, set_drops: DataFrame) -> None:
+    """Make ``table`` the type 2 history of ``set_drops``, whose rows are only ever added to.
+
+    If all that is new since the last call is one later drop, the stored history is extended by it.
+    Anything else, such as a drop that arrived out of order, has the history built anew.
+    """
+    sizes = sorted(set_drops.groupBy("drop_date").count().collect())
+    stored = table.segments()
+    if stored == [_coverage(sizes)]:
+        return
+    if stored == [_coverage(sizes[:-1])]:
+        newest = sizes[-1].drop_date
+        versions = extended_versions(table.read(), set_drops.where(F.col("drop_date") == newest), newest)
+    else:
+        versions = catalog_versions(set_drops)
+    table.replace(versions, _coverage(sizes))
 
 
 def sets_as_first_listed(pages: DataFrame, set_drops: DataFrame) -> DataFrame:
@@ -95,12 +125,24 @@ def _by_set() -> WindowSpec:
     return Window.partitionBy("set_num").orderBy("drop_date")
 
 
+def _coverage(drop_sizes: list[Row]) -> str:
+    """Names a stored history's segment after the last day and the number of rows that it covers."""
+    last_day = drop_sizes[-1].drop_date if drop_sizes else "none"
+    return f"through-{last_day}-rows-{sum(n_rows for _, n_rows in drop_sizes)}"
+
+
+def _as_versions(runs: DataFrame) -> DataFrame:
+    return runs.select("set_num", "valid_from", "valid_to", F.isnull("valid_to").alias("is_current"), "values.*")
+
+
+def _catalog_lines(set_drops: DataFrame) -> DataFrame:
+    """The ``values`` of each set in each drop. Of several lines for a set, the last to land wins."""
+    lines = latest_per_key(set_drops.where(F.col("set_num").isNotNull()), ["set_num", "drop_date"], ["row_id"])
+    return lines.select("set_num", "drop_date", F.struct(*TRACKED_COLUMNS).alias("values"))
+
+
 def _timeline(set_drops: DataFrame) -> DataFrame:
     """Each set's ``values`` in each drop, beside those in the adjacent drops: null where it is absent."""
-    numbered = set_drops.where(F.col("set_num").isNotNull())
-    lines = latest_per_key(numbered, ["set_num", "drop_date"], ["row_id"]).select(
-        "set_num", "drop_date", F.struct(*TRACKED_COLUMNS).alias("values")
-    )
     adjacent = {
         f"{side}_values": F.when(
             shift("drop_date").over(_by_set()) == F.col(f"{side}_drop"), shift("values").over(_by_set())
@@ -108,7 +150,7 @@ def _timeline(set_drops: DataFrame) -> DataFrame:
         for side, shift in (("previous", F.lag), ("next", F.lead))
     }
     # One row per day: the calendar bounds this broadcast, whatever the size of the catalog.
-    return lines.join(F.broadcast(_drop_days(set_drops)), "drop_date").withColumns(adjacent)
+    return _catalog_lines(set_drops).join(F.broadcast(_drop_days(set_drops)), "drop_date").withColumns(adjacent)
 
 
 def _drop_days(drops: DataFrame) -> DataFrame:

@@ -43,7 +43,7 @@ def dim_sets_history(spark: SparkSession, data_dir: str, lake: Lake | None = Non
     """Store every version of every catalog set with its period of validity."""
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     versions = lake.cleansed("SetsHistory")
-    versions.replace(history.catalog_versions(archive.table("set_drops")))
+    history.store_versions(versions, archive.table("set_drops"))
     return versions.read()
 
 

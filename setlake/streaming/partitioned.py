@@ -24,7 +24,6 @@ class PartitionedTable:
         self.schema = schema
         self._partition = partition.cast("string")
         table.declare(schema)
-        table.recover()
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         values = {row[0] for row in rows.select(self._partition).distinct().collect()}
@@ -48,10 +47,12 @@ class PartitionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in."""
+        self.table.recover()
         self.table.overwrite_segments(self._with_segment(rows))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows``. ``combine`` reduces old and new rows to one per key, and must ignore copies."""
+        self.table.recover()
         self.overwrite(combine(self.read(self.partitions_of(rows)).unionByName(rows)))
 
     def _with_segment(self, rows: DataFrame) -> DataFrame:

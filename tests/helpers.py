@@ -5,6 +5,7 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from setlake.sources import datasets
 from setlake.sources.archive import SCHEMAS
+from setlake.sources.storage import StoragePath
 
 AWKWARD_TEXTS = [None, "", " ", " a ", "a\rb", "a\r\nb", "\n", '"', '""', "\\", '\\"', "#a", "\0", "null", "\\N", "007"]
 
@@ -111,6 +113,22 @@ def settings(spark, values: dict[str, str]):
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+class PowerCut(Exception):
+    """Stands for the death of the job."""
+
+
+def power_cut_after(n_renames: int):
+    """A context in which only so many renames, by which writes become visible, go through."""
+    rename, allowed = StoragePath.move_to, iter(range(n_renames))
+
+    def rename_or_fail(source, target):
+        if next(allowed, None) is None:
+            raise PowerCut
+        rename(source, target)
+
+    return mock.patch.object(StoragePath, "move_to", rename_or_fail)
+
+
 def _column_types(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, "timestamp" if pa.types.is_timestamp(field.type) else str(field.type))

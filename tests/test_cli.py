@@ -62,6 +62,12 @@ def test_changes_are_sent_after_a_first_whole_copy(spark, lake, run, capsys):
     assert capsys.readouterr().out.count("insert") == 1
 
 
+def test_sql_creates_a_table_and_refills_it_from_itself_by_column_name(lake, run):
+    for text in ("SELECT 1 AS id, 'a' AS name", "SELECT upper(name) AS name, id FROM Things"):
+        assert run("sql", text, "--into", "Things", landing=None) == 0
+    assert_rows(lake.cleansed("Things").read(), [(1, "A")])
+
+
 def test_looking_at_a_lake_changes_nothing(zone, lake, run, capsys):
     for day in (2, 3):
         put_day(zone, jan(day))

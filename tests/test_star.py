@@ -1,10 +1,11 @@
 from datetime import date
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
 from setlake.errors import InvalidInput
-from setlake.sources.archive import SCHEMAS
+from setlake.sources.archive import SCHEMAS, Archive
 from setlake.star import dimensions, facts, history, model
 from tests.helpers import assert_rows, at, files_below, frame, jan, listing
 
@@ -115,3 +116,25 @@ def test_a_set_that_returns_unchanged_starts_a_new_version(spark):
         history.catalog_changes(drops),
         [(jan(6), "a", "removed", None), (jan(7), "a", "added", None), (jan(9), "a", "changed", "name")],
     )
+
+
+def test_the_stored_history_is_extended_by_each_later_drop_and_rebuilt_for_a_late_one(spark, lake, messy_dir):
+    drops, table = Archive(spark, messy_dir).table("set_drops"), lake.cleansed("SetsHistory")
+    landed, rebuilt_on = [], []
+    for day in (2, 3, 3, 6, 9, 8):
+        landed.append(jan(day))
+        so_far = drops.where(drops.drop_date.isin(landed))
+        with mock.patch.object(history, "catalog_versions", wraps=history.catalog_versions) as rebuild:
+            history.store_versions(table, so_far)
+        rebuilt_on += [day] * rebuild.call_count
+        assert_rows(table.read(), history.catalog_versions(so_far))
+    assert rebuilt_on == [2, 8]
+    assert len(table.versions()) == 5
+
+
+def test_a_late_drop_as_large_as_the_newest_is_not_taken_for_it(spark, lake):
+    table = lake.cleansed("SetsHistory")
+    for days in ([2, 4], [2, 3, 4]):
+        lines = [{"row_id": day, "drop_date": jan(day), "set_num": "a", "year": day} for day in days]
+        history.store_versions(table, frame(spark, SCHEMAS["set_drops"], lines))
+    assert_rows(table.read().select("year", "valid_to"), [(2, jan(3)), (3, jan(4)), (4, None)])

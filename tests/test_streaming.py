@@ -1,4 +1,6 @@
-"""Each streaming job reaches the same result when rows come in any order and every batch is run twice."""
+"""Each streaming job reaches the same result when rows come in any order and batches are cut off or repeated."""
+
+from contextlib import nullcontext, suppress
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,6 +15,7 @@ from setlake.star import facts, model
 from setlake.streaming import feeds, queries, star
 from setlake.streaming.partitioned import PartitionedTable
 from tests.helpers import (
+    PowerCut,
     assert_matches_sql,
     assert_rows,
     files_below,
@@ -20,6 +23,7 @@ from tests.helpers import (
     frame,
     jan,
     listing,
+    power_cut_after,
     put_day,
     put_file,
 )
@@ -41,7 +45,7 @@ def page_line(page_id: int, day: int) -> str:
 
 
 @pytest.mark.parametrize("query", JOBS, ids=lambda query: query.__name__)
-def test_any_batching_and_any_repeat_give_the_same_result(spark, lake, messy_dir, query):
+def test_any_batching_stop_and_repeat_give_the_same_result(spark, lake, messy_dir, query):
     job_class, tables = JOBS[query]
     archive = Archive(spark, messy_dir)
     restore_fact(archive, lake)
@@ -49,9 +53,10 @@ def test_any_batching_and_any_repeat_give_the_same_result(spark, lake, messy_dir
 
     batches = zip(*(archive.table(name).randomSplit([1.0] * 3, seed=5) for name in tables))
     for batch_id, inputs in enumerate(batches):
-        for _ in range(2):
+        for mishap in (power_cut_after(n_renames=batch_id + 1), nullcontext(), nullcontext()):
             job = job_class(lake)
-            job.apply(job.prepare(*inputs), batch_id)
+            with mishap, suppress(PowerCut):
+                job.apply(job.prepare(*inputs), batch_id)
     result = job.daily_volume() if job_class is feeds.CuratedPages else job.result()
     assert_matches_sql(result, messy_dir, equivalent_sql(query))
 

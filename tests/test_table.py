@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite
 from setlake.sources.lake import Lake
-from setlake.sources.storage import StoragePath, scratch_folder
+from setlake.sources.storage import scratch_folder
 from setlake.sources.table import Table
-from tests.helpers import assert_rows, files_below, frame, local, settings
+from tests.helpers import PowerCut, assert_rows, files_below, frame, local, power_cut_after, settings
 
 
 @pytest.fixture
@@ -22,17 +22,6 @@ def reopened(spark, lake) -> Table:
     return Lake(spark, lake.folder, f"{lake.database}_later").cleansed("Things")
 
 
-def fail_after_renames(patch, n_renames: int) -> None:
-    rename, allowed = StoragePath.move_to, iter(range(n_renames))
-
-    def rename_or_fail(source, target):
-        if next(allowed, None) is None:
-            raise OSError("power cut")
-        rename(source, target)
-
-    patch.setattr(StoragePath, "move_to", rename_or_fail)
-
-
 def test_create_registers_an_external_table_at_the_location(spark, table):
     assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
     assert_rows(spark.sql(f"SELECT * FROM {table.name}"), [(1, "old")])
@@ -117,11 +106,10 @@ def test_writes_of_another_application_become_visible(spark, lake, table):
 
 
 @pytest.mark.parametrize("n_renames", [1, 2, 3, 4])
-def test_overwriting_segments_is_completed_after_a_stop_at_any_rename(spark, lake, table, monkeypatch, n_renames):
+def test_overwriting_segments_is_completed_after_a_stop_at_any_rename(spark, lake, table, n_renames):
     table.append(frame(spark, "id int, name string", [(2, "kept")]), "other")
     rows = frame(spark, "id int, name string, segment string", [(1, "new", "snapshot"), (3, "added", "third")])
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        fail_after_renames(patch, n_renames)
+    with power_cut_after(n_renames), pytest.raises(PowerCut):
         table.overwrite_segments(rows)
     with pytest.raises(UnfinishedWrite):
         table.read()
@@ -129,10 +117,9 @@ def test_overwriting_segments_is_completed_after_a_stop_at_any_rename(spark, lak
     assert_rows(table.read(), [(1, "new"), (2, "kept"), (3, "added")])
 
 
-def test_extending_segments_again_adds_only_what_a_stop_left_out(spark, table, monkeypatch):
+def test_extending_segments_again_adds_only_what_a_stop_left_out(spark, table):
     rows = frame(spark, "id int, name string, segment string", [(2, "b", "even"), (3, "c", "odd")])
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
-        fail_after_renames(patch, 1)
+    with power_cut_after(n_renames=1), pytest.raises(PowerCut):
         table.extend_segments(rows, "monday")
     table.extend_segments(rows, "monday")
     assert_rows(table.read(), [(1, "old"), (2, "b"), (3, "c")])
