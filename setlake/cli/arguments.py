@@ -34,7 +34,7 @@ def build_parser() -> ArgumentParser:
     add("sync-disposals", commands.sync_disposals, _lake)
     add("publish", commands.publish_lake, _lake, _warehouse)
     add("publish-changes", commands.publish_changes, _lake, _warehouse).add_argument("table", choices=TABLE_KEYS)
-    add("nightly", commands.nightly, _landing, _lake, _day, _warehouse)
+    add("nightly", commands.nightly, _landing, _lake, _day, _owners, _warehouse)
     add("stream", commands.stream, _landing, _lake, _stream_job)
     add("tables", commands.tables, _lake)
     add("sql", commands.sql, _lake, _sql_text, _output)

@@ -100,7 +100,8 @@ def publish_changes(spark: SparkSession, args: Namespace) -> None:
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the daily load, publish, and check that warehouse and lake agree."""
-    publish.run_nightly(_zone(spark, args), _lake(spark, args), _warehouse(spark, args), args.date).show()
+    zone, lake, warehouse = _zone(spark, args), _lake(spark, args), _warehouse(spark, args)
+    publish.run_nightly(zone, lake, warehouse, args.date, by_owner=args.many_owners).show()
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:

@@ -21,6 +21,10 @@ class OutOfOrder(SetlakeError):
     """A load would take the lake back to an earlier day."""
 
 
+class WriteConflict(SetlakeError):
+    """Another job changed a table while this one was writing to it. Nothing of this write was stored."""
+
+
 class UnfinishedWrite(SetlakeError):
     """A table is partway through a rewrite, so reading it could miss rows."""
 

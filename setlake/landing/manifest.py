@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from setlake.functions import paths
 from setlake.functions.values import utc_date
+from setlake.operators.columns import with_column_once
 from setlake.sources.datasets import DAILY_INPUTS, SOURCE_FORMATS
 
 DATASET = ["root", "source", "dataset"]
@@ -20,7 +21,7 @@ def with_path_parts(files: DataFrame) -> DataFrame:
     """Add ``drop_date``, ``root``, ``source``, ``dataset`` and ``file_name``: all null for a stray path."""
     path = F.col("path")
     is_valid = F.col("drop_date").isNotNull()
-    return files.withColumn("drop_date", paths.drop_date(path)).withColumns(
+    return with_column_once(files, "drop_date", paths.drop_date(path)).withColumns(
         {name: F.when(is_valid, paths.segment(path, place)) for name, place in _SEGMENTS.items()}
     )
 

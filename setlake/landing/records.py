@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from setlake.functions import csv_text, json_text
 from setlake.operators.columns import with_column_once
+from setlake.operators.merge import stack
 from setlake.operators.spreading import spread
 
 
@@ -17,15 +18,15 @@ def files_ending_in(files: DataFrame, *endings: str) -> DataFrame:
     return files.where(reduce(operator.or_, (F.col("path").endswith(ending) for ending in endings)))
 
 
-def csv_records(files: DataFrame) -> DataFrame:
-    """One row per record: ``path``, the file's ``header``, the ``record`` as written and its ``fields``.
+def csv_records(files: DataFrame, *carried: str) -> DataFrame:
+    """One row per ``record`` as written, with its ``fields`` and the file's ``path``, ``header`` and ``carried``.
 
     ``is_good`` says whether a record has as many fields as the header. It is null for the header
     and its repeats, and for the one row that stands in for a file without records.
     """
-    split = spread(files, "path").select("path", csv_text.records(F.col("content")).alias("records"))
+    split = spread(files, "path").withColumn("records", csv_text.records(F.col("content")))
     headed = split.withColumn("header", csv_text.fields(F.get("records", 0)))
-    records = headed.select("path", "header", F.explode_outer("records").alias("record"))
+    records = headed.select("path", *carried, "header", F.explode_outer("records").alias("record"))
     return with_column_once(records, "fields", csv_text.fields(F.col("record"))).withColumn(
         "is_good", F.when(F.col("fields") != F.col("header"), F.size("fields") == F.size("header"))
     )
@@ -44,20 +45,20 @@ def json_lines(files: DataFrame, *carried: str) -> DataFrame:
 
 def audit(files: DataFrame) -> DataFrame:
     """Count the good and rejected records of every CSV and JSON file, and grade the file."""
-    readable = files.where(F.col("content").isNotNull())
-    verdicts = csv_records(files_ending_in(readable, ".csv")).select("path", "is_good")
-    verdicts = verdicts.union(json_lines(files_ending_in(readable, ".json")).select("path", "is_good"))
-    counts = verdicts.groupBy("path").agg(
-        F.count_if("is_good").alias("n_good"), F.count_if(~F.col("is_good")).alias("n_rejected")
+    marked = files.withColumn("is_unreadable", F.col("content").isNull())
+    verdicts = stack(
+        parse(files_ending_in(marked, ending), "is_unreadable").select("path", "is_unreadable", "is_good")
+        for ending, parse in ((".csv", csv_records), (".json", json_lines))
     )
-    none_good, none_rejected = F.col("n_good") == 0, F.col("n_rejected") == 0
+    n_good, n_rejected = F.count_if("is_good"), F.count_if(~F.col("is_good"))
     status = (
-        F.when(none_good & none_rejected, "empty")
-        .when(none_rejected, "ok")
-        .when(none_good, "rejected")
+        F.when(F.col("is_unreadable"), "unreadable")
+        .when(n_good + n_rejected == 0, "empty")
+        .when(n_rejected == 0, "ok")
+        .when(n_good == 0, "rejected")
         .otherwise("partial")
     )
-    unreadable = files_ending_in(files, ".csv", ".json").where(F.col("content").isNull())
-    return counts.withColumn("status", status).union(
-        unreadable.select("path", F.lit(0), F.lit(0), F.lit("unreadable"))
+    graded = verdicts.groupBy("path", "is_unreadable").agg(
+        n_good.alias("n_good"), n_rejected.alias("n_rejected"), status.alias("status")
     )
+    return graded.drop("is_unreadable")

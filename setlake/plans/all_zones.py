@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from setlake.landing import ingest
 from setlake.landing.manifest import daily_inputs
-from setlake.landing.records import json_lines
+from setlake.landing.records import files_ending_in, json_lines
 from setlake.operators.joins import skew_join
 from setlake.operators.merge import stack
 from setlake.session import run_together
@@ -29,8 +29,9 @@ def load_all_zones(files: DataFrame, lake: Lake) -> Table:
     JSON lines that are not documents. The number of Spark jobs does not depend on roots or days.
     """
     inputs = daily_inputs(files)
+    lines = json_lines(files_ending_in(inputs, ".json"), "input", *ZONE_DAY)
     owned, profiles = (
-        json_lines(inputs.where(F.col("input") == str(dataset)), *ZONE_DAY)
+        lines.where(F.col("input") == str(dataset)).drop("input")
         for dataset in (datasets.OWNED_PAGES, datasets.OWNER_PROFILE)
     )
     report, curated = lake.cleansed(REPORT_TABLE), lake.curated(datasets.OWNED_PAGES)
@@ -39,7 +40,7 @@ def load_all_zones(files: DataFrame, lake: Lake) -> Table:
         [
             lambda: report.replace(day_report(inputs, ingest.documents(profiles, ingest.PROFILE_DOCUMENT))),
             lambda: curated.replace(ingest.documents(owned, ingest.OWNED_DOCUMENT)),
-            lambda: lake.quarantine(QUARANTINE_TABLE).replace(ingest.corrupt_lines(owned.union(profiles))),
+            lambda: lake.quarantine(QUARANTINE_TABLE).replace(ingest.corrupt_lines(lines)),
         ],
     )
     fact = lake.cleansed(FACT_TABLE)

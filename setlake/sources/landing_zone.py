@@ -76,6 +76,10 @@ class LandingZone:
         if missing := self.missing(datasets, day):
             raise MissingInput(f"{self.folder} lacks {', '.join(each.path_on(day) for each in missing)}")
 
+    def landed_at(self, datasets: Iterable[Dataset], day: date) -> int:
+        """When the last of the day's files arrived, in milliseconds since the epoch."""
+        return max((self.file(dataset, day).modified_at() for dataset in datasets), default=0)
+
     def read(self, dataset: Dataset, day: date) -> DataFrame:
         """The day's rows. A malformed record fails the job rather than turning into nulls."""
         path = str(self.file(dataset, day))

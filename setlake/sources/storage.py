@@ -17,16 +17,17 @@ from setlake.session import is_single_process
 class StoragePath:
     """A file or folder, accessed with the session's Hadoop settings and credentials."""
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: object, beside: StoragePath | None = None):
+        """Finding a file system copies all Hadoop settings, so that of ``beside`` is used if given."""
         self.spark = spark
         self._text = str(path).rstrip("/")
-        self._relative = path if isinstance(path, StoragePath) else None
+        self._beside = path if isinstance(path, StoragePath) else beside
 
     def __str__(self) -> str:
         return self._text
 
     def __truediv__(self, name: str) -> StoragePath:
-        return self._on_same_file_system(f"{self}/{name}")
+        return StoragePath(self.spark, f"{self}/{name}", beside=self)
 
     @cached_property
     def _path(self):
@@ -34,19 +35,13 @@ class StoragePath:
 
     @cached_property
     def _file_system(self):
-        # Finding the file system copies all Hadoop settings, so related paths share the answer.
-        if self._relative:
-            return self._relative._file_system
+        if self._beside:
+            return self._beside._file_system
         return self._path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _on_same_file_system(self, path: str) -> StoragePath:
-        other = StoragePath(self.spark, path)
-        other._relative = self
-        return other
-
     def qualified(self) -> StoragePath:
         """The same path made absolute, with its scheme."""
-        return self._on_same_file_system(self._file_system.makeQualified(self._path).toString())
+        return StoragePath(self.spark, self._file_system.makeQualified(self._path).toString(), beside=self)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._path)

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite
+from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite, WriteConflict
 from setlake.session import no_rows
 from setlake.sources.storage import StoragePath
 
@@ -21,7 +22,7 @@ class Table:
     query reads. So each write goes to a hidden folder, which is renamed once it is whole, and a
     replacement then repoints the catalog with ``ALTER TABLE ... SET LOCATION``. A *segment* is a
     named part of the contents, such as the rows that one load added. Nothing is ever deleted.
-    A table takes one writer at a time.
+    A table takes one writer at a time: a write fails if another finished while it was under way.
     """
 
     def __init__(self, spark: SparkSession, name: str, location: StoragePath | str):
@@ -52,8 +53,10 @@ class Table:
 
     def revision(self) -> str:
         """A label that changes with every write."""
-        version = self._latest_version()
-        return f"{version}.{len((self.location / version).folders())}.{self._segments_changed.modified_at()}"
+        if not (versions := self.versions()):
+            return "absent"
+        n_segments = len((self.location / versions[-1]).folders())
+        return f"{versions[-1]}.{n_segments}.{self._segments_changed.modified_at()}"
 
     def read(self) -> DataFrame:
         """The table by its catalog name. A catalog that lacks it or lags behind is brought up to date."""
@@ -104,9 +107,10 @@ class Table:
         elif not new_schema:
             rows = self._in_table_order(rows)
         staged = self._staging_folder()
-        rows.write.parquet(str(staged / segment))
-        if before_switch:
-            before_switch()
+        with self._sole_writer():
+            rows.write.parquet(str(staged / segment))
+            if before_switch:
+                before_switch()
         staged.move_to(self.location / _next_version(versions))
         self._register(rows.schema)
 
@@ -116,7 +120,8 @@ class Table:
             self.replace(rows, segment)
         elif not (target := self._contents() / segment).exists():
             staged = self._staging_folder()
-            self._in_table_order(rows).write.parquet(str(staged))
+            with self._sole_writer():
+                self._in_table_order(rows).write.parquet(str(staged))
             staged.move_to(target)
             self._register()
 
@@ -162,22 +167,28 @@ class Table:
         self._announce_segments()
         self._pending.move_to(retired / "_pending")
 
-    def _latest_version(self) -> str:
+    def _contents(self) -> StoragePath:
         versions = self.versions()
         if not versions:
             raise MissingInput(f"table {self.name} has not been stored at {self.location}")
-        return versions[-1]
+        return self.location / versions[-1]
 
-    def _contents(self) -> StoragePath:
-        return self.location / self._latest_version()
+    @contextmanager
+    def _sole_writer(self) -> Iterator[None]:
+        """Rows that were derived from contents which have changed since must not be stored."""
+        revision = self.revision()
+        yield
+        if self.revision() != revision:
+            raise WriteConflict(f"another job wrote to {self.name} meanwhile: run this one again")
 
     def _staging_folder(self) -> StoragePath:
         return self.location / "_staged" / uuid.uuid4().hex
 
     def _stage_segments(self, rows: DataFrame) -> StoragePath:
         staged = self._staging_folder()
-        # Rebalancing gives a small segment one file and spreads a large one over many tasks.
-        rows.hint("rebalance", "segment").write.partitionBy("segment").parquet(str(staged))
+        with self._sole_writer():
+            # Rebalancing gives a small segment one file and spreads a large one over many tasks.
+            rows.hint("rebalance", "segment").write.partitionBy("segment").parquet(str(staged))
         return staged
 
     def _announce_segments(self) -> None:

@@ -115,9 +115,9 @@ def sync_with_lists(fact: Table, pages: DataFrame) -> None:
 
     Only complete pulls count: a lost page must not look like a disposal.
     """
-    rows = fact.read()
     pairs = holdings(pages).select(*fact_columns(F.col("user_id"), F.col("first_seen")), "is_held")
     with materialized(pairs) as listed:
+        rows = fact.read()
         kept = skew_join(rows, listed.where(~F.col("is_held")), OWNER_AND_SET, "left_anti")
         added = new_keys(listed.where("is_held").drop("is_held"), rows, OWNER_AND_SET)
         fact.replace(kept.unionByName(added))

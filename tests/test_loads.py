@@ -138,12 +138,22 @@ def test_a_stopped_daily_load_keeps_old_dimensions_and_inserts_once(zone, loaded
     with pytest.raises(Stopped):
         run_daily_load(zone, loaded, jan(3), stop_at("insert facts done"))
     # As if the job had died after the insert but before it could record it.
-    local(loaded.folder / "journal/daily_load/2025-01-03/insert facts.done").unlink()
+    (marker,) = local(loaded.folder / "journal/daily_load/2025-01-03").rglob("insert facts.done")
+    marker.unlink()
     run_daily_load(zone, loaded, jan(3))
     assert loaded.cleansed(model.SETS).read().first().SetName == "Renamed"
     assert_rows(fact(loaded), [("a", 7, None, None), (None, 7, jan(3), ZERO)])
 
 
+def test_a_restarted_load_takes_a_file_that_was_delivered_anew(zone, loaded):
+    put_day(zone, jan(3), set_name="Wrong")
+    with pytest.raises(Stopped):
+        run_daily_load(zone, loaded, jan(3), stop_at("cleansed/Sets done"))
+    put_day(zone, jan(3), set_name="Mended")
+    run_daily_load(zone, loaded, jan(3))
+    assert loaded.cleansed(model.SETS).read().first().SetName == "Mended"
+
+
 def test_the_many_owner_load_inserts_pairs_once_and_quarantines_the_rest(zone, loaded):
     put_day(zone, jan(3), owners=[1, 1, 2, None])
     listed = '"results": [{"set": {"set_num": "a"}}, {"set": {"set_num": "a"}}, null]'

@@ -3,7 +3,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite
+from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite, WriteConflict
 from setlake.sources.lake import Lake
 from setlake.sources.storage import scratch_folder
 from setlake.sources.table import Table
@@ -105,6 +105,15 @@ def test_writes_of_another_application_become_visible(spark, lake, table):
     assert_rows(table.read(), [(2, "new"), (3, "newer")])
 
 
+def test_a_rewrite_does_not_undo_what_another_job_added_meanwhile(spark, lake, table):
+    def other_job():
+        reopened(spark, lake).append(frame(spark, "id int, name string", [(2, "new")]), "more")
+
+    with pytest.raises(WriteConflict):
+        table.replace(table.read().withColumn("name", F.lit("lost")), before_switch=other_job)
+    assert_rows(table.read(), [(1, "old"), (2, "new")])
+
+
 @pytest.mark.parametrize("n_renames", [1, 2, 3, 4])
 def test_overwriting_segments_is_completed_after_a_stop_at_any_rename(spark, lake, table, n_renames):
     table.append(frame(spark, "id int, name string", [(2, "kept")]), "other")
