@@ -41,7 +41,8 @@ def build_parser() -> ArgumentParser:
 
     queries = add("query", commands.query).add_subparsers(required=True, metavar="name")
     for name, query in all_queries().items():
-        _query(queries.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__), query)
+        summary = query.__doc__.splitlines()[0].replace("%", "%%")
+        _query(queries.add_parser(name, help=summary, description=query.__doc__), query)
     return parser
 
 

@@ -13,49 +13,84 @@ from setlake.star.pages import listed_elements
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed file by zone, dataset and day, with stray and late ones flagged."""
+    """Every landed file by zone, dataset and day, with stray and late ones flagged.
+
+    A path that does not follow the layout is never loaded, so ``is_valid`` shows deliveries that went
+    astray. No file is opened.
+    """
     return manifest.file_manifest(_files(spark, data_dir))
 
 
 def dataset_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The datasets of every zone and the file name that a load expects for each."""
+    """The datasets of every zone and the file name that a load expects for each.
+
+    Loads derive a file's name from its folder. Where ``n_named`` is far below ``n_files``, the feed
+    uses another name and its files are being passed over.
+    """
     return manifest.discovered_datasets(_files(spark, data_dir))
 
 
 def landing_for_date(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY) -> DataFrame:
-    """The file that a load of one day reads for each dataset, with its size and arrival if it is there."""
+    """The file that a load of one day reads for each dataset, with its size and arrival if it is there.
+
+    This tells how much a load will read, and which files it would still have to wait for.
+    """
     return manifest.files_to_load(_files(spark, data_dir), load_date)
 
 
 def landing_missing(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, last_day: date = date(2025, 1, 9)
 ) -> DataFrame:
-    """The files expected in a period that are absent, and whether each blocks a daily load."""
+    """The files expected in a period that are absent, and whether each blocks a daily load.
+
+    Every dataset is expected daily. A file under a slightly different path does not count, because a
+    load would not find it either.
+    """
     return manifest.missing_files(_files(spark, data_dir), first_day, last_day)
 
 
 def landing_unchanged_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which files merely repeat the one before."""
+    """Which files merely repeat the one before.
+
+    An unchanged file need not be loaded again, and an old ``same_since`` points to a feed that has
+    stopped updating.
+    """
     return drift.unchanged_drops(_files(spark, data_dir))
 
 
 def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns added, removed or reordered between successive CSV files."""
+    """Columns added, removed or reordered between successive CSV files.
+
+    This warns of a changed feed before a load fails on it. A renamed column appears as one removed and
+    one added.
+    """
     return drift.header_drift(_files(spark, data_dir))
 
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Good and rejected records of every CSV and JSON file."""
+    """Good and rejected records of every CSV and JSON file.
+
+    Each file is graded ``ok``, ``partial``, ``rejected``, ``empty`` or ``unreadable``, so that it can
+    be mended before a strict load fails on it.
+    """
     return records.audit(_files(spark, data_dir))
 
 
 def ingest_sets_csv(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """The set catalogs of all zones and days as one stored, typed table."""
+    """The set catalogs of all zones and days as one stored, typed table.
+
+    Each file's own header decides which field is which. Records with too few or too many fields go to
+    quarantine instead of failing the job.
+    """
     return ingest.ingest_set_catalogs(_files(spark, data_dir), lake or Lake.scratch(spark)).read()
 
 
 def ingest_owned_json(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """The owned-set documents of all zones and days, stored nested and returned flat."""
+    """The owned-set documents of all zones and days, stored nested and returned flat.
+
+    There is one row per listed element. Lines that are not exactly one JSON object, such as error pages
+    and cut-off answers, go to quarantine.
+    """
     curated = ingest.ingest_owned_documents(_files(spark, data_dir), lake or Lake.scratch(spark))
     return listed_elements(
         curated.read(), "path", set_num="set.set_num", set_name="set.name", quantity="quantity"
@@ -63,12 +98,20 @@ def ingest_owned_json(spark: SparkSession, data_dir: str, lake: Lake | None = No
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column types of every CSV file."""
+    """The column types of every CSV file.
+
+    This is a starting point for declaring a new dataset, and shows the days on which stray text turns a
+    number column into a string.
+    """
     return inference.csv_column_types(_files(spark, data_dir))
 
 
 def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nested schema of every JSON file."""
+    """The nested schema of every JSON file.
+
+    A day with only empty lists or error documents has another shape than usual, which would break any
+    job that infers its schema.
+    """
     return inference.json_field_types(_files(spark, data_dir))
 
 

@@ -26,7 +26,10 @@ def print_figures(figures: dict[str, object]) -> None:
 def price_estimates(
     spark: SparkSession, data_dir: str, report: Report = print_figures, held_out_from: date = date(2024, 12, 1)
 ) -> DataFrame:
-    """A price for every catalog set, learned from earlier purchases and tested on later ones."""
+    """A price for every catalog set, learned from earlier purchases and tested on later ones.
+
+    Facts from daily loads hold only a placeholder price; this gives them a value.
+    """
     archive = Archive(spark, data_dir)
     examples = prices.price_examples(archive.table("owned_facts"))
     is_training = F.col("owned_date") < held_out_from
@@ -39,7 +42,11 @@ def price_estimates(
 def theme_suggestions(
     spark: SparkSession, data_dir: str, report: Report = print_figures, held_out_from: int = 2023
 ) -> DataFrame:
-    """A theme for every set that lacks a known one, and for the held-out sets of the latest years."""
+    """A theme for every set that lacks a known one, and for the held-out sets of the latest years.
+
+    Sets without a theme are missing from every report by theme. The suggestion rests on the words of a
+    set's name alone.
+    """
     archive = Archive(spark, data_dir)
     sets = materialize(themes.with_roles(current_sets(archive), current_themes(archive), held_out_from))
     is_training = F.col("role") == themes.TRAINING
@@ -51,7 +58,11 @@ def theme_suggestions(
 def set_recommendations(
     spark: SparkSession, data_dir: str, report: Report = print_figures, count: int = 10
 ) -> DataFrame:
-    """Sets for each owner, learned from the facts and tested on what owners listed afterwards."""
+    """Sets for each owner, learned from the facts and tested on what owners listed afterwards.
+
+    Only sets that the owner lacks are offered. ``score`` estimates how likely an owner of similar sets
+    is to have one.
+    """
     archive = Archive(spark, data_dir)
     recommender = Recommender(archive.table("owned_facts"))
     recommended = materialize(recommender.recommend(count))
@@ -61,7 +72,11 @@ def set_recommendations(
 
 
 def collector_segments(spark: SparkSession, data_dir: str, n_segments: int = 5) -> DataFrame:
-    """Every owner in a segment of owners with similar collections."""
+    """Every owner in a segment of owners with similar collections.
+
+    Owners are compared by how many sets they have, how large and how old. Segment numbers carry no
+    order.
+    """
     archive = Archive(spark, data_dir)
     profiles = segments.collector_profiles(archive.table("owned_facts"), current_sets(archive))
     return segments.segment_collectors(profiles, n_segments)

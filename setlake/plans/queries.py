@@ -37,13 +37,21 @@ from setlake.star import model
 def raw_to_curated(
     spark: SparkSession, data_dir: str, load_dates: Sequence[date] = (FIRST_DAY, date(2025, 1, 5))
 ) -> DataFrame:
-    """Copy each day's datasets to curated, each day into an empty lake, and return the audits."""
+    """Copy each day's datasets to curated, each day into an empty lake, and return the audits.
+
+    Everything downstream reads curated Parquet instead of parsing raw text again. The audit has a row
+    per day and dataset, ``loaded`` with its size or ``missing``.
+    """
     with restored_zone(Archive(spark, data_dir), datasets.MANY_OWNER_DATASETS, load_dates) as zone:
         return stack(run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in load_dates]))
 
 
 def full_load(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, lake: Lake | None = None) -> DataFrame:
-    """Run the full load and return the four star tables, stacked."""
+    """Run the full load and return the four star tables, stacked.
+
+    This is how a lake begins. ``table_name`` tells the tables apart. The first facts hold only a set
+    number, because the feed says nothing of when a set was bought or for how much.
+    """
     lake = lake or Lake.scratch(spark)
     with restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date]) as zone:
         run_full_load(zone, lake, load_date)
@@ -51,7 +59,11 @@ def full_load(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, l
 
 
 def full_load_restart(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY) -> DataFrame:
-    """Recovery drill: stop the full load twice, finish it, and return the size of every stored table."""
+    """Recovery drill: stop the full load twice, finish it, and return the size of every stored table.
+
+    The stops come after the Users datasets are curated and after Sets is stored. The sizes must equal
+    those of a load that was never stopped.
+    """
     lake = Lake.scratch(spark)
     with restored_zone(Archive(spark, data_dir), datasets.ONE_OWNER_DATASETS, [load_date]) as zone:
         load = partial(run_full_load, zone, lake, load_date)
@@ -71,7 +83,11 @@ def full_load_restart(spark: SparkSession, data_dir: str, load_date: date = FIRS
 def incremental_load(
     spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3), lake: Lake | None = None
 ) -> DataFrame:
-    """Run the one-owner daily load on the archived facts and return the four star tables, stacked."""
+    """Run the one-owner daily load on the archived facts and return the four star tables, stacked.
+
+    The dimensions are replaced by the day's drops. The fact gains every listed element whose set number
+    it lacked, and then all of it is credited to the day's profile.
+    """
     lake = lake or Lake.scratch(spark)
     with restored_eve(Archive(spark, data_dir), lake, load_date) as zone:
         run_daily_load(zone, lake, load_date)
@@ -79,7 +95,11 @@ def incremental_load(
 
 
 def incremental_load_restart(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 4)) -> DataFrame:
-    """Recovery drill: stop the daily load twice, finish it, start it once more, and return the fact."""
+    """Recovery drill: stop the daily load twice, finish it, start it once more, and return the fact.
+
+    The stops come while Sets is being replaced and between the fact's insert and update. Elements
+    without a set number match nothing, so they would show a repeated insert.
+    """
     lake = Lake.scratch(spark)
     with restored_eve(Archive(spark, data_dir), lake, load_date) as zone:
         load = partial(run_daily_load, zone, lake, load_date)
@@ -91,7 +111,11 @@ def incremental_load_restart(spark: SparkSession, data_dir: str, load_date: date
 def incremental_load_by_owner(
     spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3), lake: Lake | None = None
 ) -> DataFrame:
-    """Run the many-owner daily load on the archived facts and return the fact."""
+    """Run the many-owner daily load on the archived facts and return the fact.
+
+    Sets are matched per account, so a set that someone else has is still new to its next owner.
+    Existing rows are left as they are.
+    """
     lake = lake or Lake.scratch(spark)
     with restored_eve(Archive(spark, data_dir), lake, load_date, datasets.ACCOUNT_PROFILES) as zone:
         run_daily_load_by_owner(zone, lake, load_date)
@@ -99,7 +123,10 @@ def incremental_load_by_owner(
 
 
 def daily_load_preview(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3)) -> DataFrame:
-    """What the one-owner daily load would insert, update and delete in each star table, without running it."""
+    """What the one-owner daily load would insert, update and delete in each star table, without running it.
+
+    A truncated catalog file shows up here as a mass of deletions, while the old dimension still stands.
+    """
     lake = Lake.scratch(spark)
     with restored_eve(Archive(spark, data_dir), lake, load_date) as zone:
         return materialize(preview_daily_load(zone, lake, load_date))
@@ -108,7 +135,11 @@ def daily_load_preview(spark: SparkSession, data_dir: str, load_date: date = dat
 def load_backfill(
     spark: SparkSession, data_dir: str, first_day: date = FIRST_DAY, lake: Lake | None = None
 ) -> DataFrame:
-    """Load every archived day from the first on into an empty lake, and return the fact."""
+    """Load every archived day from the first on into an empty lake, and return the fact.
+
+    This rebuilds a lost lake. Days are taken by date, not by arrival, and one that lacks an input is
+    logged and skipped.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     last_day = archive.table("owner_profile").select(F.max("drop_date")).first()[0] or first_day
     with restored_zone(archive, datasets.DAILY_INPUTS, days_of(first_day, last_day)) as zone:
@@ -117,14 +148,22 @@ def load_backfill(
 
 
 def load_all_roots(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Load the facts of every landing zone straight from the text of its files."""
+    """Load the facts of every landing zone straight from the text of its files.
+
+    Thousands of small one-owner zones would take thousands of jobs one by one. Each ``root`` gets the
+    rows that its own full load and daily loads would have left.
+    """
     return load_all_zones(Archive(spark, data_dir).table("landing_files"), lake or Lake.scratch(spark)).read()
 
 
 def warehouse_publish(
     spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Publish the archived facts with one day's dimensions, and return the warehouse's tables, stacked."""
+    """Publish the archived facts with one day's dimensions, and return the warehouse's tables, stacked.
+
+    Dashboards query the warehouse, not the lake. The rows returned are read back from it, so they show
+    what arrived.
+    """
     lake = Lake.scratch(spark)
     restore_star(Archive(spark, data_dir), lake, load_date)
     with _named_or_in_process(spark, warehouse) as target:
@@ -139,7 +178,11 @@ def warehouse_publish_changes(
     newer_date: date = date(2025, 1, 9),
     warehouse: Warehouse | None = None,
 ) -> DataFrame:
-    """Publish one day's Sets whole, bring it up to a later day, and return the changes sent."""
+    """Publish one day's Sets whole, bring it up to a later day, and return the changes sent.
+
+    Little of the catalog changes from day to day, so this moves far less than a whole copy. Each
+    distinct row comes with its ``action`` and the number of copies concerned.
+    """
     archive = Archive(spark, data_dir)
     with _named_or_in_process(spark, warehouse) as target:
         publish.publish_with_row_keys(target, model.SETS, sets_on(archive, older_date))
@@ -150,7 +193,11 @@ def warehouse_publish_changes(
 def daily_load_and_publish(
     spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 9), warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Run the nightly job, stopping it once after two published tables, and compare warehouse and lake."""
+    """Run the nightly job, stopping it once after two published tables, and compare warehouse and lake.
+
+    The result has a row per table with its size on both sides. The job fails unless ``differing_rows``
+    is zero everywhere.
+    """
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     with _named_or_in_process(spark, warehouse) as target, restored_eve(archive, lake, load_date) as zone:
         return run_with_stops(partial(publish.run_nightly, zone, lake, target, load_date), ["publish/Profile/* done"])

@@ -11,18 +11,30 @@ from setlake.star.current import current_inventories, current_sets
 
 
 def sets_drop_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The faults of each day's catalog drop."""
+    """The faults of each day's catalog drop.
+
+    Loads copy the catalog as it is, so repeated keys and repeated themes would multiply rows in every
+    report. A row can count under several faults.
+    """
     archive = Archive(spark, data_dir)
     return checks.catalog_quality(archive.table("set_drops"), archive.table("theme_drops"))
 
 
 def owned_pull_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether every paged fetch of an owner's list arrived whole."""
+    """Whether every paged fetch of an owner's list arrived whole.
+
+    A fetch is complete if its pages, each taken once, hold as many elements as the list announced.
+    Others should be fetched again.
+    """
     return pages.pull_completeness(Archive(spark, data_dir).table("owned_pages"))
 
 
 def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well the archived facts resolve against dimensions built from the latest drops."""
+    """How well the archived facts resolve against dimensions built from the latest drops.
+
+    Nothing enforces the star's keys. A join would lose the null and orphan facts and multiply the
+    ambiguous ones.
+    """
     archive = Archive(spark, data_dir)
     latest = archive.latest_drop
     return checks.foreign_key_report(
@@ -36,7 +48,10 @@ def star_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def set_piece_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each catalog set's declared piece count against its inventory."""
+    """Each catalog set's declared piece count against its inventory.
+
+    The two come from different files. Spare pieces and sets packed inside are not counted.
+    """
     archive = Archive(spark, data_dir)
     return checks.piece_reconciliation(
         current_sets(archive), current_inventories(archive), archive.table("inventory_parts")
@@ -44,11 +59,17 @@ def set_piece_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def set_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The facts' set numbers that the catalog lacks, each with the number that was probably meant."""
+    """The facts' set numbers that the catalog lacks, each with the number that was probably meant.
+
+    Many such numbers are a catalog number in another case, with a stray space or without its version.
+    """
     archive = Archive(spark, data_dir)
     return repairs.set_number_suggestions(archive.table("owned_facts"), current_sets(archive))
 
 
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 20) -> DataFrame:
-    """The facts whose price is many times above or below what others paid for the set."""
+    """The facts whose price is many times above or below what others paid for the set.
+
+    A few prices typed without their decimal point are enough to distort every spending total.
+    """
     return repairs.implausible_prices(Archive(spark, data_dir).table("owned_facts"), factor)

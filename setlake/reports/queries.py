@@ -11,7 +11,11 @@ from setlake.star.current import current_inventories, current_profiles, current_
 
 
 def owned_sets_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store the star as one flat reporting table."""
+    """Store the star as one flat reporting table.
+
+    It is for tools that cannot join. Each dimension is first reduced to one row per key, so there is
+    exactly one row per fact.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     wide = lake.cleansed("OwnedSetsWide")
     wide.replace(
@@ -26,41 +30,68 @@ def owned_sets_wide(spark: SparkSession, data_dir: str, lake: Lake | None = None
 
 
 def spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Purchases, buyers and spending by theme, year and month, with subtotals."""
+    """Purchases, buyers and spending by theme, year and month, with subtotals.
+
+    ``level`` tells a subtotal from a group whose theme or date is unknown. Only positive prices are
+    spending, and buyers do not add up across levels.
+    """
     archive = Archive(spark, data_dir)
     return sales.spending_rollup(archive.table("owned_facts"), current_sets(archive), current_themes(archive))
 
 
 def top_sets_per_theme(spark: SparkSession, data_dir: str, per_theme: int = 5) -> DataFrame:
-    """The most widely owned sets of each theme."""
+    """The most widely owned sets of each theme.
+
+    Owners are counted, not copies, so a dealer's stock does not decide the ranking.
+    """
     archive = Archive(spark, data_dir)
     return sales.most_owned_sets(archive.table("owned_facts"), current_sets(archive), per_theme)
 
 
 def sets_owned_together(spark: SparkSession, data_dir: str, min_owners: int = 3) -> DataFrame:
-    """Pairs of sets that several owners have in common, with their lift."""
+    """Pairs of sets that several owners have in common, with their lift.
+
+    A lift above 1 means that the two are owned together more often than their popularity alone would
+    explain.
+    """
     return sales.co_owned_sets(Archive(spark, data_dir).table("owned_facts"), min_owners)
 
 
 def collection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Size, pieces, spending and favorite theme of each owner's collection."""
+    """Size, pieces, spending and favorite theme of each owner's collection.
+
+    Every copy counts. A set that the catalog lacks adds to size and spending, but has no pieces or
+    theme.
+    """
     archive = Archive(spark, data_dir)
     return owners.collection_summaries(archive.table("owned_facts"), current_sets(archive))
 
 
 def collection_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owner's collection month by month."""
+    """Each owner's collection month by month.
+
+    Months without purchases are included, so that running totals can be charted or summed over owners
+    for any month.
+    """
     return owners.monthly_growth(Archive(spark, data_dir).table("owned_facts"))
 
 
 def theme_completion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each theme each owner has, and what to get next."""
+    """How much of each theme each owner has, and what to get next.
+
+    ``next_set_num`` is the newest set of the theme that the owner lacks, and null once the theme is
+    complete.
+    """
     archive = Archive(spark, data_dir)
     return owners.theme_completions(archive.table("owned_facts"), current_sets(archive))
 
 
 def owner_piece_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loose pieces that each owner's sets hold."""
+    """The loose pieces that each owner's sets hold.
+
+    This is what an owner could build with. A kind is a piece in one color, and each copy of a set adds
+    its current inventory.
+    """
     archive = Archive(spark, data_dir)
     return inventory.piece_stock(
         archive.table("owned_facts"), current_inventories(archive), archive.table("inventory_parts")
@@ -68,30 +99,49 @@ def owner_piece_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bundle_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every set inside every bundle."""
+    """Every set inside every bundle.
+
+    Bundles can hold other bundles, so ``copies`` multiplies quantities down every path. It is null for
+    a bundle whose contents run in a loop.
+    """
     archive = Archive(spark, data_dir)
     return inventory.bundle_contents(current_inventories(archive), archive.table("inventory_sets"))
 
 
 def theme_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each theme's place in the tree."""
+    """Each theme's place in the tree.
+
+    A sound theme gets its top theme, depth and path of names. One whose parents end nowhere is an
+    ``orphan``, and one whose parents never end a ``loop``.
+    """
     return themes.hierarchy(current_themes(Archive(spark, data_dir)))
 
 
 def theme_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets, owners and spending rolled up the theme tree."""
+    """Sets, owners and spending rolled up the theme tree.
+
+    Each theme's figures take in all themes below it, and an owner counts once however many of them they
+    collect.
+    """
     archive = Archive(spark, data_dir)
     return themes.subtree_totals(current_themes(archive), current_sets(archive), archive.table("owned_facts"))
 
 
 def approx_owners_per_theme(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many accounts list sets of each theme."""
+    """About how many accounts list sets of each theme.
+
+    A sketch of a fixed size replaces each theme's set of accounts, at an error of about 1%.
+    """
     archive = Archive(spark, data_dir)
     return sketches.owners_per_theme(archive.table("owned_pages"), current_sets(archive))
 
 
 def approx_daily_reach(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store a sketch per day, and estimate the fact's growth from the stored sketches alone."""
+    """Store a sketch per day, and estimate the fact's growth from the stored sketches alone.
+
+    The fact has about one row per owner and set, so ``approx_to_date`` foretells its size without
+    reading old pages again.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     stored = lake.cleansed("DailyPairSketches")
     stored.replace(sketches.daily_pair_sketches(archive.table("owned_pages")))
@@ -99,11 +149,17 @@ def approx_daily_reach(spark: SparkSession, data_dir: str, lake: Lake | None = N
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and high prices paid in each theme."""
+    """Typical and high prices paid in each theme.
+
+    Unlike means, quantiles are not moved by a few mistyped prices. Each is a price that somebody paid.
+    """
     archive = Archive(spark, data_dir)
     return sketches.price_quantiles(archive.table("owned_facts"), current_sets(archive))
 
 
 def approx_frequent_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets that each make up at least 0.5% of everything listed."""
+    """The sets that each make up at least 0.5% of everything listed.
+
+    These best sellers are also the keys that skew joins. One pass finds them, without a shuffle by set.
+    """
     return sketches.frequent_sets(Archive(spark, data_dir).table("owned_pages"), min_share=0.005, slack=0.001)

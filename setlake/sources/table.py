@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite, WriteConflict
 from setlake.session import no_rows
+from setlake.sources.catalog import CatalogEntry
 from setlake.sources.storage import StoragePath
 
 
@@ -31,8 +32,8 @@ class Table:
         self.location = StoragePath(spark, location).qualified()
         self._pending = self.location / "_pending"
         self._segments_changed = self.location / "_segments_changed"
+        self._entry = CatalogEntry(spark, name, str(self.location))
         self._registered_revision: str | None = None
-        self._registered_path: str | None = None
 
     def versions(self) -> list[str]:
         """Folders of all whole versions, oldest first. Only the last one is read."""
@@ -76,7 +77,7 @@ class Table:
 
     def declare(self, schema: str) -> None:
         """``CREATE TABLE IF NOT EXISTS``, without rows."""
-        self._check_name_is_ours()
+        self._entry.check_is_ours()
         if not self.exists():
             (self.location / _next_version([])).make_folder()
         self._register(StructType.fromDDL(schema))
@@ -103,7 +104,7 @@ class Table:
         """
         versions = self.versions()
         if not versions:
-            self._check_name_is_ours()
+            self._entry.check_is_ours()
         elif not new_schema:
             rows = self._in_table_order(rows)
         staged = self._staging_folder()
@@ -201,28 +202,10 @@ class Table:
             raise InvalidInput(f"table {self.name} has columns {schema.names}, not {rows.columns}")
         return rows.to(schema)
 
-    def _check_name_is_ours(self) -> None:
-        if self._registered_path is None and self.spark.catalog.tableExists(self.name):
-            details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-            if not details.get("Location", "").startswith(f"{self.location}/"):
-                raise AlreadyExists(f"the catalog has another table named {self.name}")
-            self._registered_path = details["Location"]
-
     def _register(self, schema: StructType | None = None) -> None:
-        """Point the catalog at the latest version. Without ``schema``, a new entry takes that of the files."""
-        self._check_name_is_ours()
-        revision, path, old_path = self.revision(), str(self._contents()), self._registered_path
-        if old_path is None or (schema is not None and schema.toNullable() != self.spark.table(self.name).schema):
-            if old_path:
-                self.spark.sql(f"DROP TABLE {self.name}")
-            self.spark.catalog.createTable(
-                self.name, path, "parquet", schema, recursiveFileLookup="true", mergeSchema="true"
-            )
-        elif old_path != path:
-            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :path", {"path": path})
-        else:
-            self.spark.catalog.refreshTable(self.name)
-        self._registered_revision, self._registered_path = revision, path
+        revision = self.revision()
+        self._entry.point_at(str(self._contents()), schema)
+        self._registered_revision = revision
 
 
 def _next_version(versions: list[str]) -> str:

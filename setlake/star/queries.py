@@ -17,7 +17,11 @@ from setlake.star import dimensions, facts, history, model, pages
 
 
 def dim_sets(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Create the Sets dimension from the latest set and theme drops."""
+    """Create the Sets dimension from the latest set and theme drops.
+
+    Each catalog row gets its theme's name, so that reports need no join to themes. A table that exists
+    already is not replaced.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     sets = lake.cleansed(model.SETS)
     sets.create(dimensions.sets_dimension(archive.latest_drop("set_drops"), archive.latest_drop("theme_drops")))
@@ -31,7 +35,11 @@ def dim_sets_refresh(
     newer_date: date = date(2025, 1, 6),
     lake: Lake | None = None,
 ) -> DataFrame:
-    """Store Sets from one day's drops, then replace its contents with those of a later day."""
+    """Store Sets from one day's drops, then replace its contents with those of a later day.
+
+    This is a type 1 refresh: nothing of the older day remains. Readers never find the table empty in
+    between.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     sets = lake.cleansed(model.SETS)
     sets.create(sets_on(archive, older_date))
@@ -40,7 +48,11 @@ def dim_sets_refresh(
 
 
 def dim_sets_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store every version of every catalog set with its period of validity."""
+    """Store every version of every catalog set with its period of validity.
+
+    The Sets dimension only knows today. This type 2 table answers what a set looked like on any day;
+    ``valid_to`` is exclusive, and null for a current version.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     versions = lake.cleansed("SetsHistory")
     history.store_versions(versions, archive.table("set_drops"))
@@ -48,7 +60,10 @@ def dim_sets_history(spark: SparkSession, data_dir: str, lake: Lake | None = Non
 
 
 def dim_profile_refresh(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Store Profile from the earliest profile drop, then replace it with the latest."""
+    """Store Profile from the earliest profile drop, then replace it with the latest.
+
+    Accounts that have left disappear. Null and repeated ids are copied as the feed gave them.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     profile = lake.cleansed(model.PROFILE)
     profile.create(dimensions.profile_dimension(archive.earliest_drop("profile_drops")))
@@ -57,12 +72,20 @@ def dim_profile_refresh(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The calendar, wide enough for every fact date."""
+    """The calendar, wide enough for every fact date.
+
+    Every day is present, so that reports can show days without purchases and no fact falls outside the
+    dimension.
+    """
     return dimensions.date_dimension_covering(Archive(spark, data_dir).table("owned_facts"), "owned_date")
 
 
 def flatten_owned_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per set listed on any page of any day."""
+    """One row per set listed on any page of any day.
+
+    The feed nests sets inside pages, where they cannot be joined. Null and repeated elements stay, each
+    with its ``position`` on the page.
+    """
     return pages.listed_elements(
         Archive(spark, data_dir).table("owned_pages"),
         "page_id",
@@ -76,7 +99,10 @@ def flatten_owned_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_add_columns(
     spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, lake: Lake | None = None
 ) -> DataFrame:
-    """Widen a fact that holds only one day's set numbers, then append the archived facts."""
+    """Widen a fact that holds only one day's set numbers, then append the archived facts.
+
+    No stored file is rewritten: the older rows read null for owner, date and price.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     fact = lake.cleansed(model.OWNED_SETS)
     fact.create(pages.listed_sets(archive.drop("owned_pages", load_date)))
@@ -91,7 +117,11 @@ def fact_merge_insert_only(
     load_dates: Sequence[date] = (FIRST_DAY, date(2025, 1, 3)),
     lake: Lake | None = None,
 ) -> DataFrame:
-    """Merge the sets listed on each day, in turn, into the archived facts by set number."""
+    """Merge the sets listed on each day, in turn, into the archived facts by set number.
+
+    Stored rows may hold prices entered by hand, so they are never touched. New rows get their load
+    date, the placeholder price and no owner yet.
+    """
     archive = Archive(spark, data_dir)
     fact = restore_fact(archive, lake or Lake.scratch(spark))
     for day in load_dates:
@@ -100,7 +130,11 @@ def fact_merge_insert_only(
 
 
 def fact_fill_profile(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Credit all archived facts to the owner named by the latest profile."""
+    """Credit all archived facts to the owner named by the latest profile.
+
+    The one-owner feed does not say whose sets it lists. Without a profile the owner becomes null;
+    several profiles fail the job.
+    """
     archive = Archive(spark, data_dir)
     fact = restore_fact(archive, lake or Lake.scratch(spark))
     facts.credit_to(fact, facts.sole_owner(archive.latest_drop("owner_profile")))
@@ -108,7 +142,11 @@ def fact_fill_profile(spark: SparkSession, data_dir: str, lake: Lake | None = No
 
 
 def fact_price_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Apply the dates and prices that owners typed in to the archived facts."""
+    """Apply the dates and prices that owners typed in to the archived facts.
+
+    The entry typed last wins for each owner and set, and a field left blank keeps the stored value.
+    Entries without a key or with a negative price go to quarantine.
+    """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     fact = restore_fact(archive, lake)
     facts.apply_price_entries(fact, archive.table("price_entries"), lake.quarantine("PriceEntries"))
@@ -116,7 +154,11 @@ def fact_price_upsert(spark: SparkSession, data_dir: str, lake: Lake | None = No
 
 
 def fact_sync_disposals(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
-    """Bring the archived facts in line with what owners list now."""
+    """Bring the archived facts in line with what owners list now.
+
+    Daily loads only insert, so sets that were given away would stay forever. A set is deleted only if a
+    complete fetch once showed it and no list's latest one does.
+    """
     archive = Archive(spark, data_dir)
     fact = restore_fact(archive, lake or Lake.scratch(spark))
     facts.sync_with_lists(fact, archive.table("owned_pages"))
@@ -124,22 +166,38 @@ def fact_sync_disposals(spark: SparkSession, data_dir: str, lake: Lake | None =
 
 
 def owned_set_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What changed on each owner's lists from one complete fetch to the next."""
+    """What changed on each owner's lists from one complete fetch to the next.
+
+    The feed delivers whole lists; this turns them into events: ``added``, ``removed`` or ``quantity``.
+    Incomplete fetches are passed over, as they would look like removals.
+    """
     return pages.list_changes(Archive(spark, data_dir).table("owned_pages"))
 
 
 def sets_drop_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each catalog drop adds, removes and changes."""
+    """What each catalog drop adds, removes and changes.
+
+    A refresh of Sets overwrites these changes without a trace. ``changed_columns`` names what differs
+    from the drop before.
+    """
     return history.catalog_changes(Archive(spark, data_dir).table("set_drops"))
 
 
 def owned_sets_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each owned set as the catalog knew it when its owner first listed it."""
+    """Each owned set as the catalog knew it when its owner first listed it.
+
+    Later corrections to the catalog do not leak into the past. The catalog columns are null if it did
+    not have the set yet.
+    """
     archive = Archive(spark, data_dir)
     return history.sets_as_first_listed(archive.table("owned_pages"), archive.table("set_drops"))
 
 
 def late_catalog_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sets that owners list before the catalog has them."""
+    """Sets that owners list before the catalog has them.
+
+    Their facts find no row in Sets. ``status`` says whether the catalog has caught up since, and the
+    name from the owners' pages can stand in until it does.
+    """
     archive = Archive(spark, data_dir)
     return history.late_sets(archive.table("owned_pages"), archive.table("set_drops"))

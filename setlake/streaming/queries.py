@@ -14,45 +14,69 @@ from setlake.streaming.star import CurrentProfiles, FactMerge, SetsDimension
 
 
 def stream_raw_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily volume of the curated pages after they arrived as JSON-lines files."""
+    """The daily volume of the curated pages after they arrived as JSON-lines files.
+
+    A daily load reads only its own day's folder and misses what lands there later. The stream takes
+    every page, once.
+    """
     job = CuratedPages(Lake.scratch(spark))
     replay(job, Feed(Archive(spark, data_dir).table("owned_pages"), file_format="json"))
     return job.daily_volume()
 
 
 def stream_hourly_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, failed calls and late arrivals of the owned-set feed by hour."""
+    """Volume, failed calls and late arrivals of the owned-set feed by hour.
+
+    This is for monitoring the feed. A page counts in the hour in which it was fetched, and is late if
+    it landed over an hour after that.
+    """
     pages = Feed(slimmed(Archive(spark, data_dir).table("owned_pages")))
     return replay(HourlyFetches(Lake.scratch(spark)), pages)
 
 
 def stream_pages_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page beside its owner's profiles of the same day."""
+    """Each page beside its owner's profiles of the same day.
+
+    The two feeds land independently. A pair appears as soon as its second half has, however late.
+    """
     archive = Archive(spark, data_dir)
     pages, profiles = Feed(slimmed(archive.table("owned_pages"))), Feed(archive.table("profile_drops"))
     return replay(PagesWithProfiles(Lake.scratch(spark)), pages, profiles)
 
 
 def stream_landing_ready(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each root and day, whether and when the daily load's four inputs were there."""
+    """For each root and day, whether and when the daily load's four inputs were there.
+
+    A scheduler can start a zone's load as soon as ``ready_at`` is set, instead of at a fixed hour.
+    """
     arrivals = Archive(spark, data_dir).table("landing_files").select("path", "modified_at")
     return replay(LandingReadiness(Lake.scratch(spark)), Feed(arrivals, arrived_at="modified_at"))
 
 
 def stream_dim_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Sets dimension after all catalog drops streamed in."""
+    """The Sets dimension after all catalog drops streamed in.
+
+    It holds the drop with the newest date, even if an older one arrived after it.
+    """
     archive = Archive(spark, data_dir)
     job = SetsDimension(Lake.scratch(spark), archive.latest_drop("theme_drops"))
     return replay(job, Feed(archive.table("set_drops")))
 
 
 def stream_profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's current profile after all profile documents streamed in."""
+    """Each account's current profile after all profile documents streamed in.
+
+    The most recent fetch wins, whatever the order of arrival. Documents without an account go to
+    quarantine.
+    """
     return replay(CurrentProfiles(Lake.scratch(spark)), Feed(Archive(spark, data_dir).table("profile_drops")))
 
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived facts after all owned-set pages streamed in."""
+    """The archived facts after all owned-set pages streamed in.
+
+    Each owner's new sets enter once, dated by the earliest page that shows them.
+    """
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     restore_fact(archive, lake)
     return replay(FactMerge(lake), Feed(slimmed(archive.table("owned_pages"))))

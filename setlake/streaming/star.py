@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from setlake.operators.joins import new_keys, skew_join
 from setlake.operators.materialize import materialized
-from setlake.session import no_rows
+from setlake.session import no_rows, run_together
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
 from setlake.star import dimensions, facts, model, pages
@@ -68,14 +68,21 @@ class CurrentProfiles(StreamJob):
             " first_seen date, last_seen date, fetch_id bigint",
             F.pmod(F.hash("user_id"), F.lit(buckets)),
         )
-        self._quarantine = lake.quarantine("Profiles")
+        self._quarantine = PartitionedTable(
+            lake.quarantine("Profiles"), datasets.ACCOUNT_PROFILES.schema, F.col("drop_date")
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_owner = F.col("user_id").isNotNull()
-        self._quarantine.append(batch.where(~has_owner), f"batch-{batch_id}")
         seen = {"first_seen": F.col("drop_date"), "last_seen": F.col("drop_date")}
         fetches = batch.where(has_owner).withColumns(seen).drop("drop_date", "landed_at")
-        self._accounts.merge(fetches, self._most_recent)
+        run_together(
+            self.lake.spark,
+            [
+                lambda: self._accounts.merge(fetches, self._most_recent),
+                lambda: self._quarantine.append(batch.where(~has_owner), batch_id),
+            ],
+        )
 
     def result(self) -> DataFrame:
         return self._accounts.table.read().drop("fetch_id")

@@ -50,6 +50,12 @@ def test_replace_matches_columns_by_name(spark, table):
     assert_rows(spark.table(table.name), [(2, "new")])
 
 
+def test_replace_keeps_the_catalog_entry_with_all_that_was_set_on_it(spark, table):
+    spark.sql(f"COMMENT ON TABLE {table.name} IS 'kept'")
+    table.replace(frame(spark, "name string, id int", [("new", 2)]))
+    assert spark.catalog.getTable(table.name).description == "kept"
+
+
 def test_replace_may_read_the_table_itself_and_spares_running_queries(table):
     under_way = table.read()
     table.replace(table.read().withColumn("id", F.col("id") + 1))
