@@ -9,6 +9,7 @@ from setlake.functions.values import all_present
 from setlake.operators.graph import path_totals, reachable
 from setlake.operators.joins import skew_join
 from setlake.operators.materialize import materialize
+from setlake.session import shuffle_width
 
 
 def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
@@ -23,8 +24,12 @@ def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> D
         .groupBy("inventory_id", "part_num", "color_id")
         .agg(F.sum("quantity").alias("quantity"))
     )
+    # Each of these rows is about to become one per kind of piece, which their size does not show.
+    owned = skew_join(copies, inventories, ["set_num"]).repartition(
+        shuffle_width(facts.sparkSession), "profile_id", "inventory_id"
+    )
     per_kind = (
-        skew_join(skew_join(copies, inventories, ["set_num"]), contents, ["inventory_id"])
+        skew_join(owned, contents, ["inventory_id"])
         .groupBy("profile_id", "part_num", "color_id")
         .agg(F.sum(F.col("copies") * F.col("quantity")).alias("quantity"))
     )
