@@ -6,12 +6,14 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlake.llm import bpe
+from setlake.llm import bpe, mixing, pii, quality
+from setlake.llm.embedding_dedup import near_duplicate_vectors
 from setlake.llm.exact_dedup import copy_groups
 from setlake.llm.frames import text_or_empty
+from setlake.llm.line_dedup import dedup_lines
 from setlake.llm.simhash_dedup import near_copy_groups
 from setlake.llm.token_counts import fit_to_budget
 from setlake.llm.vocabulary import load_vocabulary
@@ -22,6 +24,13 @@ ENCODING_TOKENIZER = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 2048
 SIMHASH_SHINGLE_WORDS = 3
 SIMHASH_MAX_DISTANCE = 2
+MIN_COSINE = 0.9
+MIX_BUDGET = 1.5
+MIX_MAX_EPOCHS = 2
+
+# Pairs of training position and weight, dealt to the sources in turn. Their integrals are 3, 1 and 2:
+# the first fades, the second grows, and the third peaks in the middle of training.
+MIX_CURRICULUM = (((0, 4), (1, 2)), ((0, 0.5), (1, 1.5)), ((0, 1), (0.5, 3), (1, 1)))
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -70,3 +79,60 @@ def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and its group of documents linked by at most two differing bits."""
     groups = near_copy_groups(read_table(spark, data_dir, "documents"), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, how many others have a cosine of 0.9 or more to it, its group, and whether it is the one kept."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that an earlier line of the corpus equals or resembles."""
+    return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight against the documents labelled good, and whether resampling keeps it."""
+    return resampled_like_labels(read_table(spark, data_dir, "documents"), data_dir).drop("text_hash")
+
+
+def resampled_like_labels(docs: DataFrame, data_dir: str) -> DataFrame:
+    good = read_table(docs.sparkSession, data_dir, "labels").where(F.col("quality") == 1)
+    return quality.resample(docs, quality.fit_log_ratios(docs, good))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of the four base kinds, and all spans with their scores."""
+    found = read_table(spark, data_dir, "documents").select("doc_id", pii.find_spans("text").alias("found"))
+    base_kinds = [recognizer.kind for recognizer in pii.BASE_RECOGNIZERS]
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("found", lambda span: span.kind.isin(*kinds))
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
+        F.sha2(pii.describe_spans(of_kinds(*base_kinds)), 256).alias("base_sha256"),
+        pii.describe_spans(F.col("found")).alias("spans"),
+        F.array_join(F.col("found.score").cast("array<string>"), ",").alias("scores"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the curriculum takes and when, in the order of first use; unused ones come last."""
+    plan = curriculum_plan(read_table(spark, data_dir, "documents"))
+    return plan.select(
+        "doc_id",
+        "size",
+        "source_size",
+        "target",
+        (F.col("size") * F.size("positions")).alias("taken"),
+        "source",
+        F.array_min("positions").alias("first_position"),
+        F.array_max("positions").alias("last_position"),
+    ).orderBy(F.asc_nulls_last("first_position"), "doc_id")
+
+
+def curriculum_plan(docs: DataFrame) -> DataFrame:
+    schedules = mixing.in_turn(*(mixing.schedule(*knots) for knots in MIX_CURRICULUM))
+    return mixing.plan_mix(docs, schedules, MIX_BUDGET, MIX_MAX_EPOCHS)
