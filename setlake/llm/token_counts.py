@@ -30,7 +30,7 @@ from setlake.llm.frames import let, text_or_empty
 from setlake.llm.vocabulary import FILLER, FIRST_MERGE, WORD_END, Vocabulary
 
 # Marks and Hangul vowels and finals: the characters that normalization may join to the one before.
-_JOINING = regex.compile(r"[\p{M}ᅠ-ᇿ]")
+_JOINING = regex.compile(r"[\p{M}\p{Hangul_Syllable_Type=V}\p{Hangul_Syllable_Type=T}]")
 _JOINS, _EXPANDS = 0x110000, 0x110001
 _NEVER = np.iinfo(np.int32).max
 _FEWEST_WORDS_IN_STEP = 64
