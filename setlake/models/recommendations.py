@@ -1,8 +1,11 @@
 """Which sets an owner may want next, learned from who owns what.
 
-A rule says how likely an owner of one set, the *cue*, is to have another. A candidate's score is
-that of the strongest rule that the owner's sets trigger. Plain popularity takes part as the rules
-of a cue that everyone has, so owners of rare sets are served too.
+Each owner belongs to a few groups of peers, one for each of their most telling sets, the *cues*. A set
+tells most if its owners number about the square root of all: a best seller says nothing of taste, and a
+rare set gives no peers. A rule says how popular a set is within a group, and a candidate's score is that
+of the strongest rule of the owner's groups. Plain popularity takes part as the group of everyone.
+
+Every holding counts, once for each group of its owner, so the model is linear in the facts.
 """
 
 from __future__ import annotations
@@ -13,15 +16,16 @@ from pyspark.sql import functions as F
 from setlake.operators.joins import skew_join, without_keys
 from setlake.operators.materialize import materialize
 from setlake.operators.merge import stack
-from setlake.operators.overlap import overlapping_items
 from setlake.operators.ranking import rank_all, top_k
 
 PAIR = ["profile_id", "set_num"]
 
-# A rule needs this many owners of both sets.
-MIN_SHARED_OWNERS = 3
+GROUPS_PER_OWNER = 4
+
+# A rule needs this many members who have the set.
+MIN_SHARED_OWNERS = 2
 
-# A rule's rate is blended with the candidate's popularity, as if this many average owners had the cue.
+# A rule's rate is blended with the candidate's popularity, as if this many average owners were in the group.
 PRIOR_OWNERS = 20
 
 
@@ -31,14 +35,14 @@ class Recommender:
     def __init__(self, facts: DataFrame):
         self._owned = materialize(facts.select(*PAIR).dropna().distinct())
         self._sizes = self._owned.groupBy("profile_id").agg(F.count("*").alias("n_owned"))
-        self._rules = materialize(rank_all(self._learn(), ["cue"], [F.desc("score"), "set_num"]))
+        self._n_owners = max(self._sizes.count(), 1)
+        self._sets = materialize(self._owned.groupBy("set_num").agg(F.count("*").alias("n_holders")))
+        self._members = materialize(self._join_groups())
+        self.rules = materialize(rank_all(self._learn(), ["cue"], [F.desc("score"), "set_num"]))
 
     def recommend(self, count: int) -> DataFrame:
         """The ``count`` best sets that each owner lacks, with ``rank`` and ``score``."""
-        cues = skew_join(self._owned, self._sizes, ["profile_id"]).select(
-            "profile_id", "n_owned", _cue(F.col("set_num"))
-        )
-        return self._best(cues.unionByName(self._everyone()), count)
+        return self._best(self._members.join(self._sizes, "profile_id").unionByName(self._everyone()), count)
 
     def most_popular(self, count: int) -> DataFrame:
         """The baseline: the ``count`` most widely owned sets that each owner lacks."""
@@ -66,29 +70,29 @@ class Recommender:
     def _everyone(self) -> DataFrame:
         return self._sizes.select("*", _cue(None))
 
-    def _learn(self) -> DataFrame:
-        n_owners = max(self._sizes.count(), 1)
-
-        def rule(cue: str, candidate: str) -> Column:
-            expected = PRIOR_OWNERS * F.col(f"n_{candidate}") / n_owners
-            score = (F.col("n_both") + expected) / (F.col(f"n_{cue}") + PRIOR_OWNERS)
-            return F.struct(
-                _cue(F.col(f"item_{cue}")), F.col(f"item_{candidate}").alias("set_num"), score.alias("score")
-            )
+    def _join_groups(self) -> DataFrame:
+        shared = skew_join(self._owned, self._sets.where(F.col("n_holders") > MIN_SHARED_OWNERS), ["set_num"])
+        ratio = F.col("n_holders").cast("double") ** 2 / self._n_owners
+        cues = top_k(shared, ["profile_id"], [F.greatest(ratio, 1 / ratio), "set_num"], GROUPS_PER_OWNER)
+        return cues.select("profile_id", _cue(F.col("set_num")))
 
-        pairs = overlapping_items(self._owned.toDF("holder", "item"), MIN_SHARED_OWNERS)
-        popularity = self._owned.groupBy("set_num").agg((F.count("*") / n_owners).alias("score"), _cue(None))
-        return pairs.select(F.inline(F.array(rule("a", "b"), rule("b", "a")))).unionByName(popularity)
+    def _learn(self) -> DataFrame:
+        held = skew_join(self._owned, self._members, ["profile_id"]).groupBy("cue", "set_num").count()
+        groups = self._members.groupBy("cue").agg(F.count("*").alias("n_members"))
+        rules = skew_join(skew_join(held.where(F.col("count") >= MIN_SHARED_OWNERS), groups, ["cue"]), self._sets, ["set_num"])
+        popularity = F.col("n_holders") / self._n_owners
+        score = (F.col("count") + PRIOR_OWNERS * popularity) / (F.col("n_members") + PRIOR_OWNERS)
+        return rules.select("cue", "set_num", score.alias("score")).union(self._sets.select(_cue(None), "set_num", popularity))
 
     def _best(self, cues: DataFrame, count: int) -> DataFrame:
-        """The exact top ``count`` without pairing a best seller's many owners with all of its many rules.
+        """The exact top ``count`` without pairing a large group's many members with all of its many rules.
 
         An owner of ``n`` sets can rule out at most ``n`` candidates, so no rule ranked below
         ``n + count`` for its cue can matter. Tiers of doubling size make that part of the join key.
         """
         needed = F.col("n_owned") + count
         asked = cues.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier(needed))))
-        triggered = skew_join(asked, self._rules.withColumn("tier", _tier(F.col("rank"))), ["cue", "tier"])
+        triggered = skew_join(asked, self.rules.withColumn("tier", _tier(F.col("rank"))), ["cue", "tier"])
         scores = triggered.where(F.col("rank") <= needed).groupBy(*PAIR).agg(F.max("score").alias("score"))
         candidates = scores.join(self._owned, PAIR, "left_anti")
         best = top_k(candidates, ["profile_id"], [F.desc("score"), "set_num"], count)

@@ -25,6 +25,16 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _copy(rows, folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let the jobs of one block share the work of computing ``rows``. A part lost with its executor is computed again."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _copy(rows: DataFrame, folder: StoragePath) -> DataFrame:
     path = str(folder / "rows")
     rows.write.parquet(path)

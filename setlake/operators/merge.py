@@ -1,33 +1,19 @@
-"""``MERGE`` and table comparison, as functions from DataFrames to a DataFrame."""
+"""Stacking and comparing tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlake.operators.joins import new_keys, skew_join
-
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def upsert(target: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:
-    """``target`` after a merge that updates matching rows and inserts the other source rows.
-
-    ``source`` has the target's columns and one row per key. Where it holds null, a matched row
-    keeps its own value. Null keys never match.
-    """
-    values = [name for name in target.columns if name not in on]
-    matched = skew_join(target, source.select(*on, F.struct(*values).alias("_new")), on, "left")
-    updated = matched.withColumns({name: F.coalesce(F.col("_new")[name], F.col(name)) for name in values})
-    return updated.select(*target.columns).unionByName(new_keys(source, target, on))
-
-
 def count_copies(old: DataFrame, new: DataFrame) -> DataFrame:
     """Each distinct row of either table with its number of copies in both: ``n_old`` and ``n_new``.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from setlake.operators.joins import skew_join
 from setlake.operators.materialize import materialize
 from setlake.operators.ranking import top_k
-from setlake.session import shuffle_width
+from setlake.operators.spreading import multiplying_join
 
 
 def overlapping_items(holdings: DataFrame, min_shared: int, block_size: int = 256) -> DataFrame:
@@ -22,7 +22,7 @@ def overlapping_items(holdings: DataFrame, min_shared: int, block_size: int = 25
     a holder that neither item set aside, so candidates come from the remaining holdings alone,
     and a holder of half the catalog makes none. The holders set aside are then looked up.
     """
-    pairs = _candidate_pairs(_remaining_holdings(holdings, min_shared), block_size)
+    pairs = _candidate_pairs(*_remaining_holdings(holdings, min_shared), block_size)
 
     # Shared holders below the lower of the two cuts are counted. Any other is among those set
     # aside by the item with that cut, and counts if it holds the other item as well.
@@ -49,8 +49,8 @@ def overlapping_items(holdings: DataFrame, min_shared: int, block_size: int = 25
     return pairs.select("item_a", "item_b", "n_both", "n_a", "n_b")
 
 
-def _remaining_holdings(holdings: DataFrame, min_shared: int) -> DataFrame:
-    """``holder`` and ``about`` (the item and what it set aside) for holdings below the item's cut."""
+def _remaining_holdings(holdings: DataFrame, min_shared: int) -> tuple[DataFrame, DataFrame]:
+    """The holdings below their item's cut, and each item with its ``cut`` and the holders that it ``set_aside``."""
     if min_shared < 2:
         raise ValueError("min_shared must be at least 2")
     sizes = holdings.groupBy("holder").agg(F.count("*").alias("size"))
@@ -59,28 +59,20 @@ def _remaining_holdings(holdings: DataFrame, min_shared: int) -> DataFrame:
     cuts = largest.groupBy("item").agg(
         F.min("weight").alias("cut"), F.sort_array(F.collect_list("holder")).alias("set_aside")
     )
-    items = cuts.join(holdings.groupBy("item").agg(F.count("*").alias("n_holders")), "item")
+    items = materialize(cuts.join(holdings.groupBy("item").agg(F.count("*").alias("n_holders")), "item"))
     remaining = skew_join(holdings, items, ["item"]).where(~F.array_contains("set_aside", F.col("holder")))
-    return materialize(
-        remaining.select("holder", F.struct("item", "n_holders", "cut", "set_aside").alias("about"))
-    )
+    return materialize(remaining.select("holder", "item")), items
 
 
-def _candidate_pairs(remaining: DataFrame, block_size: int) -> DataFrame:
+def _candidate_pairs(remaining: DataFrame, items: DataFrame, block_size: int) -> DataFrame:
     """Items ``a`` and ``b`` with ``n_both`` holders in common among the remaining holdings.
 
-    A holder's items are dealt into blocks, and each block meets its partners in a task of its own.
+    Pairs are made and counted as two ids. What the items set aside joins them afterwards.
     """
-    blocks = remaining.groupBy("holder").agg(F.ceil(F.count("*") / block_size).alias("n_blocks"))
-    dealt = skew_join(remaining, blocks, ["holder"])
-    own_block = F.pmod(F.xxhash64("about.item"), F.col("n_blocks"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
-    width = shuffle_width(remaining.sparkSession)
-    first, second = (
-        dealt.select("holder", block.alias("block"), F.col("about").alias(side)).repartition(
-            width, "holder", "block"
-        )
-        for side, block in (("a", own_block), ("b", every_block))
-    )
-    met = first.join(second, ["holder", "block"]).where(F.col("a.item") < F.col("b.item"))
-    return met.groupBy("a", "b").agg(F.count("*").alias("n_both"))
+    first, second = (remaining.withColumnRenamed("item", name) for name in ("item_a", "item_b"))
+    met = multiplying_join(first, second, "holder", block_size).where("item_a < item_b")
+    pairs = met.groupBy("item_a", "item_b").agg(F.count("*").alias("n_both"))
+    for side in ("a", "b"):
+        about = items.select(F.col("item").alias(f"item_{side}"), F.struct("*").alias(side))
+        pairs = skew_join(pairs, about, [f"item_{side}"])
+    return pairs

@@ -46,3 +46,12 @@ def rank_all(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str
     return skew_join(numbered, offsets, [*group, "_slice"]).select(
         *rows.columns, (F.col("_place") + F.col("_offset")).alias("rank")
     )
+
+
+def with_neighbor(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str, step: int = -1
+) -> DataFrame:
+    """``lag`` (or, with a positive ``step``, ``lead``) of ``value`` as ``name``, for groups too large for a window."""
+    ranked = rank_all(rows, group, order)
+    neighbors = ranked.select(*group, (F.col("rank") - step).alias("rank"), value.alias(name))
+    return ranked.join(neighbors, [*group, "rank"], "left").select(*rows.columns, name)

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from setlake.operators.joins import skew_join
+from setlake.operators.materialize import materialize
 from setlake.session import shuffle_width
 
 
@@ -26,3 +30,33 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str, chunk:
     numbers = F.sequence(F.col("_from"), F.least(F.col("_from") + (chunk - 1), last))
     spread = chunks.repartition(shuffle_width(rows.sparkSession))
     return spread.withColumn(name, F.explode(numbers)).drop("_from")
+
+
+def multiplying_join(
+    left: DataFrame, right: DataFrame, key: str, block_size: int = 256, pairs_per_task: int = 5_000_000
+) -> DataFrame:
+    """An inner join whose output is spread evenly, even if one key has many rows on both sides.
+
+    Adaptive execution splits a join by the bytes that go in, and cannot see the fan-out. Here each side of
+    a key is dealt into blocks, so that two blocks make about ``block_size`` squared pairs, and every two
+    blocks meet on their own. The number of tasks follows the number of pairs. Both sides are read twice.
+    """
+    n_left, n_right = F.col("_n_left"), F.col("_n_right")
+    counts = (rows.groupBy(key).agg(F.count("*").alias(name)) for rows, name in ((left, "_n_left"), (right, "_n_right")))
+    sizes = materialize(next(counts).join(next(counts), key))
+    n_pairs = sizes.select(F.sum(n_left.cast("double") * n_right)).first()[0] or 0
+    width = max(shuffle_width(left.sparkSession), math.ceil(n_pairs / pairs_per_task))
+
+    def n_blocks(own: Column, other: Column) -> Column:
+        return F.ceil(own * F.least(other, F.lit(block_size)) / block_size**2)
+
+    blocks = sizes.select(key, n_blocks(n_left, n_right).alias("_left"), n_blocks(n_right, n_left).alias("_right"))
+    crowded = materialize(blocks.where("_left > 1 OR _right > 1"))
+
+    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
+        sized = skew_join(rows, crowded, [key], "left").fillna({"_left": 1, "_right": 1})
+        placed = sized.withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1))).repartition(width, *meeting)
+
+    meeting = [key, "_left", "_right"]
+    return dealt(left, "_left", "_right").join(dealt(right, "_right", "_left"), meeting).drop("_left", "_right")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlake.operators.joins import skew_join
+from setlake.operators.materialize import materialize
 from setlake.operators.ranking import top_k
 
 # A set number ends in its version, such as the "-1" of "007-1".
@@ -14,6 +15,9 @@ VERSION_SUFFIX = r"-[0-9]+\z"
 # With fewer prices than this, a set has no usual price: of two, either could be the wrong one.
 MIN_PRICES = 3
 
+# Each band of prices ends about this share above its start, so all possible prices make some 2,300 bands.
+PRICE_BAND_WIDTH = 0.01
+
 
 def set_number_suggestions(facts: DataFrame, sets: DataFrame) -> DataFrame:
     """Each set number of the facts that the catalog lacks, with its ``fault`` and the number probably meant.
@@ -47,17 +51,25 @@ def implausible_prices(facts: DataFrame, factor: int) -> DataFrame:
     """The facts whose positive price is at least ``factor`` times above or below their set's median.
 
     Such a price is usually one typed without its decimal point. The median is exact, the lower of
-    two, and is found among a set's distinct prices, so a best seller's rows never meet in one task.
+    two. Counts by price band tell in which band it lies, and only that band's prices are sorted, so neither
+    a best seller's rows nor its distinct prices meet in one task.
     """
     paid = facts.where(F.col("set_num").isNotNull() & (F.col("price") > 0))
-    of_set = Window.partitionBy("set_num")
-    n, n_so_far, n_prices = F.col("n"), F.col("n_so_far"), F.col("n_prices")
-    medians = (
+    counts = materialize(
         paid.groupBy("set_num", "price")
         .agg(F.count("*").alias("n"))
-        .withColumns({"n_so_far": F.sum(n).over(of_set.orderBy("price")), "n_prices": F.sum(n).over(of_set)})
-        .where((n_prices >= MIN_PRICES) & (2 * n_so_far >= n_prices) & (2 * (n_so_far - n) < n_prices))
-        .select("set_num", F.col("price").alias("median_price"), "n_prices")
+        .withColumn("band", F.floor(F.log("price") / PRICE_BAND_WIDTH))
     )
+    bands = counts.groupBy("set_num", "band").agg(F.sum("n").alias("n"))
+    sized = bands.withColumn("n_prices", F.sum("n").over(Window.partitionBy("set_num")))
+    middle = sized.where(F.col("n_prices") >= MIN_PRICES).withColumn("place", F.expr("(n_prices + 1) DIV 2"))
+    in_band = skew_join(counts, _at_place(middle, "band"), ["set_num", "band"])
+    medians = _at_place(in_band, "price").select("set_num", F.col("price").alias("median_price"), "n_prices")
     price, median = F.col("price"), F.col("median_price")
     return skew_join(paid, medians, ["set_num"]).where((price >= median * factor) | (price * factor <= median))
+
+
+def _at_place(counted: DataFrame, order: str) -> DataFrame:
+    """Of a set's rows, which stand for ``n`` prices each, that with the price number ``place``, and its place within."""
+    earlier = F.sum("n").over(Window.partitionBy("set_num").orderBy(order)) - F.col("n")
+    return counted.withColumn("place", F.col("place") - earlier).where(F.col("place").between(1, F.col("n"))).drop("n")

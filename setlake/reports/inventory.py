@@ -2,37 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from setlake.functions.values import all_present
+from setlake.functions.values import all_present, total
 from setlake.operators.graph import path_totals, reachable
 from setlake.operators.joins import skew_join
 from setlake.operators.materialize import materialize
-from setlake.session import shuffle_width
+from setlake.operators.merge import stack
+from setlake.operators.ranking import top_k, with_neighbor
+from setlake.operators.spreading import multiplying_join
+
+# The length, in 64-bit words, of the bit pattern that stands for the pieces of a stock or a set.
+SIGNATURE_WORDS = 8
 
 
 def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
     """The pieces, kinds of piece and commonest piece that each owner's sets hold, spares included."""
-    copies = (
-        facts.where(all_present("profile_id", "set_num"))
-        .groupBy("profile_id", "set_num")
-        .agg(F.count("*").alias("copies"))
-    )
-    contents = (
-        parts.where(F.col("part_num").isNotNull() & (F.col("quantity") > 0))
-        .groupBy("inventory_id", "part_num", "color_id")
-        .agg(F.sum("quantity").alias("quantity"))
-    )
-    # Each of these rows is about to become one per kind of piece, which their size does not show.
-    owned = skew_join(copies, inventories, ["set_num"]).repartition(
-        shuffle_width(facts.sparkSession), "profile_id", "inventory_id"
-    )
-    per_kind = (
-        skew_join(owned, contents, ["inventory_id"])
-        .groupBy("profile_id", "part_num", "color_id")
-        .agg(F.sum(F.col("copies") * F.col("quantity")).alias("quantity"))
-    )
+    contents = _counted(parts).groupBy("inventory_id", "part_num", "color_id").agg(F.sum("quantity").alias("quantity"))
+    per_kind = _stock(_owned_inventories(facts, inventories), contents, "part_num", "color_id")
     per_part = per_kind.groupBy("profile_id", "part_num").agg(
         F.sum("quantity").alias("quantity"), F.count("*").alias("n_colors")
     )
@@ -44,6 +32,72 @@ def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> D
     )
 
 
+def buildable(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
+    """For each owner who can build sets that they do not own from their pieces, in any colors: how many, and the largest.
+
+    This is a containment join, made without pairing all owners with all sets. A set is offered only to those
+    who have enough of its rarest piece. A bit pattern of the pieces on both sides rules out most of these on
+    the spot, and the pairs that are left are checked piece by piece.
+    """
+
+    def by_piece(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("inventory_id", "part_num").agg(F.sum("quantity").alias(name))
+
+    owned = _owned_inventories(facts, inventories)
+    stock = materialize(_stock(owned, by_piece(_counted(parts), "quantity"), "part_num"))
+    essential = by_piece(_counted(parts).where(~F.col("is_spare").eqNullSafe(True)), "needed")
+    needs = materialize(skew_join(essential, inventories, ["inventory_id"]))
+    sets = materialize(
+        needs.groupBy("inventory_id", "set_num").agg(
+            F.count("*").alias("n_needs"), F.sum("needed").alias("n_pieces"), _signature().alias("wants")
+        )
+    )
+
+    holders = stock.groupBy("part_num").agg(F.count("*").alias("n_holders"))
+    rarest = top_k(skew_join(needs, holders, ["part_num"], "left"), ["inventory_id"], ["n_holders", "part_num"], 1)
+    offers = rarest.select("inventory_id", "part_num", "needed").join(sets.select("inventory_id", "wants"), "inventory_id")
+    signed = skew_join(stock, stock.groupBy("profile_id").agg(_signature().alias("has")), ["profile_id"])
+    met = multiplying_join(materialize(signed), materialize(offers), "part_num").where("quantity >= needed")
+    for word in range(SIGNATURE_WORDS):
+        met = met.where(F.col("wants")[word].bitwiseAND(F.bitwise_not(F.col("has")[word])) == 0)
+    candidates = met.select("profile_id", "inventory_id").join(owned, ["profile_id", "inventory_id"], "left_anti")
+
+    asked = multiplying_join(materialize(candidates), needs.drop("set_num"), "inventory_id")
+    covered = skew_join(asked, stock, ["profile_id", "part_num"]).where("quantity >= needed")
+    counts = covered.groupBy("profile_id", "inventory_id").agg(F.count("*").alias("n_covered"))
+    whole = skew_join(counts, sets.drop("wants"), ["inventory_id"]).where("n_covered = n_needs")
+    return whole.groupBy("profile_id").agg(
+        F.count("*").alias("n_buildable"),
+        F.min_by("set_num", F.struct(-F.col("n_pieces"), "set_num")).alias("best_set_num"),
+        F.max("n_pieces").alias("best_pieces"),
+    )
+
+
+def version_changes(versions: DataFrame, parts: DataFrame, packed_sets: DataFrame) -> DataFrame:
+    """The pieces, spares and packed sets whose quantity differs between an inventory and its set's version before.
+
+    ``versions`` has all inventories. A null color is a color; a null quantity is none of a piece but one of a set.
+    """
+    succession = with_neighbor(versions.dropna(subset="set_num"), ["set_num"], ["version_no", "id"], F.col("id"), "previous_id")
+    sides = succession.dropna(subset="previous_id").select(
+        "set_num", "id", "previous_id", F.explode(F.array("id", "previous_id")).alias("inventory_id")
+    )
+    pieces = parts.withColumn("kind", F.when(F.col("is_spare"), "spare").otherwise("part"))
+    whole_sets = packed_sets.withColumn("kind", F.lit("set")).fillna({"quantity": 1})
+    items = stack([pieces.withColumnRenamed("part_num", "item_num"), whole_sets.withColumnRenamed("set_num", "item_num")])
+    is_new = F.col("inventory_id") == F.col("id")
+    return (
+        skew_join(items.dropna(subset="item_num"), sides, ["inventory_id"])
+        .groupBy("set_num", "id", "previous_id", "kind", "item_num", "color_id")
+        .agg(
+            total(F.when(~is_new, F.col("quantity"))).alias("old_quantity"),
+            total(F.when(is_new, F.col("quantity"))).alias("new_quantity"),
+        )
+        .where("old_quantity != new_quantity")
+        .withColumnRenamed("id", "inventory_id")
+    )
+
+
 def bundle_contents(inventories: DataFrame, packed_sets: DataFrame) -> DataFrame:
     """Every set inside every bundle, at any depth, with its number of copies.
 
@@ -67,3 +121,25 @@ def bundle_contents(inventories: DataFrame, packed_sets: DataFrame) -> DataFrame
         F.col("total").alias("copies"),
         F.col("total").isNull().alias("has_loop"),
     )
+
+
+def _counted(parts: DataFrame) -> DataFrame:
+    return parts.where(F.col("part_num").isNotNull() & (F.col("quantity") > 0))
+
+
+def _owned_inventories(facts: DataFrame, inventories: DataFrame) -> DataFrame:
+    copies = facts.where(all_present("profile_id", "set_num")).groupBy("profile_id", "set_num").agg(F.count("*").alias("copies"))
+    return materialize(skew_join(copies, inventories, ["set_num"]).drop("set_num"))
+
+
+def _stock(owned: DataFrame, contents: DataFrame, *kind: str) -> DataFrame:
+    """Each owner's ``quantity`` of each kind of piece. A best seller's owners and pieces meet in many tasks."""
+    pieces = multiplying_join(owned, materialize(contents), "inventory_id")
+    return pieces.groupBy("profile_id", *kind).agg(F.sum(F.col("copies") * F.col("quantity")).alias("quantity"))
+
+
+def _signature() -> Column:
+    """An aggregate in which each ``part_num`` sets one bit. A stock that covers a set has all of the set's bits."""
+    bit = F.pmod(F.hash("part_num"), F.lit(64 * SIGNATURE_WORDS))
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    return F.array(*(F.bit_or(F.when(F.shiftright(bit, 6) == word, mask).otherwise(0)) for word in range(SIGNATURE_WORDS)))

@@ -98,6 +98,27 @@ def owner_piece_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def buildable_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other sets each owner could build from the pieces of their own, and the largest of these.
+
+    Colors do not matter, spares count as stock but not as need, and each set is judged alone. Owners who can
+    build none have no row.
+    """
+    archive = Archive(spark, data_dir)
+    return inventory.buildable(
+        archive.table("owned_facts"), current_inventories(archive), archive.table("inventory_parts")
+    )
+
+
+def inventory_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each new version of a set's inventory adds, removes or changes in quantity.
+
+    Owners of an early copy learn which pieces it lacks. A quantity of 0 means that the version has no such item.
+    """
+    archive = Archive(spark, data_dir)
+    return inventory.version_changes(*map(archive.table, ("inventories", "inventory_parts", "inventory_sets")))
+
+
 def bundle_expansion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every set inside every bundle.
 

@@ -90,13 +90,19 @@ def test_recommendations_are_the_best_of_all_candidates(spark, archive):
             owners_of[number].add(owner)
     popularity = {number: len(owners) / len(owned) for number, owners in owners_of.items()}
     prior = recommendations.PRIOR_OWNERS
+    peers = defaultdict(set)
+    ratios = {number: len(owners) ** 2 / len(owned) for number, owners in owners_of.items()}
+    for owner, numbers in owned.items():
+        cues = (number for number in numbers if len(owners_of[number]) > recommendations.MIN_SHARED_OWNERS)
+        for cue in sorted(cues, key=lambda n: (max(ratios[n], 1 / ratios[n]), n))[: recommendations.GROUPS_PER_OWNER]:
+            peers[cue].add(owner)
     rules = {
         cue: {
             number: (shared + prior * popularity[number]) / (len(owners) + prior)
             for number, shared in Counter(number for owner in owners for number in owned[owner]).items()
             if shared >= recommendations.MIN_SHARED_OWNERS
         }
-        for cue, owners in owners_of.items()
+        for cue, owners in peers.items()
     }
 
     offered = defaultdict(list)
@@ -104,7 +110,7 @@ def test_recommendations_are_the_best_of_all_candidates(spark, archive):
         offered[row.profile_id].append(row)
     for owner, numbers in owned.items():
         scores = {number: score for number, score in popularity.items() if number not in numbers}
-        for cue in numbers:
+        for cue in (number for number in numbers if owner in peers.get(number, ())):
             scores |= {number: max(score, scores[number]) for number, score in rules[cue].items() if number in scores}
         best, rows = sorted(scores.values(), reverse=True)[:10], offered[owner]
         assert [row.rank for row in rows] == list(range(1, len({row.set_num for row in rows}) + 1))
@@ -120,6 +126,11 @@ def test_recommendations_are_the_best_of_all_candidates(spark, archive):
         assert np.mean(is_personal) >= 0.5
 
 
+def test_owners_who_share_huge_collections_make_no_table_of_pairs(spark):
+    shared = spark.range(60_000).selectExpr("id % 3 AS profile_id", "string(id DIV 3) AS set_num")
+    assert recommendations.Recommender(shared).rules.count() == (recommendations.GROUPS_PER_OWNER + 1) * 20_000
+
+
 def test_collector_segments(spark, archive):
     usable = {n: row for n, row in catalog(archive).items() if row.num_parts is not None and row.num_parts >= 0}
     usable = {n: row for n, row in usable.items() if (row.year or 0) > 0}

@@ -2,13 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from setlake.landing import queries as landing
 from setlake.landing.records import csv_records
 from setlake.operators.joins import new_keys, skew_join, without_keys
 from setlake.operators.ranking import latest_per_key
-from setlake.operators.spreading import spread
+from setlake.operators.spreading import multiplying_join, spread
 from setlake.sources.archive import Archive
 from setlake.star import queries as star
 from tests.helpers import final_plan, jan, settings
@@ -81,3 +82,15 @@ def test_only_a_scan_with_too_few_tasks_is_spread(spark):
     width = spark.sparkContext.defaultParallelism
     assert spread(spark.range(99, numPartitions=1), "id").rdd.getNumPartitions() == width
     assert "Exchange" not in final_plan(spread(spark.range(99, numPartitions=width), "id"))
+
+
+@pytest.mark.parametrize("n_hot_partners", [20, 3000])
+def test_a_best_sellers_pairs_are_spread_without_broadcasts_or_skew_thresholds(spark, n_hot_partners):
+    n = F.col("id")
+    owners = spark.range(30_000).select(F.when(n % 3 == 0, 0).otherwise(n).alias("key"), n.alias("owner"))
+    pieces = spark.range(30_000).select(F.when(n < n_hot_partners, 0).otherwise(n).alias("key"), n.alias("piece"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = multiplying_join(owners, pieces, "key", block_size=32, pairs_per_task=n_hot_partners * 500)
+        sizes = [size for _, size in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == owners.join(pieces, "key").count()
+    assert max(sizes) < 0.1 * sum(sizes)
