@@ -33,5 +33,9 @@ class PublishFailed(SetlakeError):
     """The SQL warehouse does not hold what was sent to it."""
 
 
+class ErasureIncomplete(SetlakeError):
+    """Erased rows are gone from the tables, but folders that the job may not remove could still hold them."""
+
+
 class NotConfigured(SetlakeError):
     """The session lacks a setting that a cluster run needs."""

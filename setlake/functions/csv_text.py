@@ -22,13 +22,21 @@ _FIRST_LINE = r"\A(?:\r?\n)*+((?:[^\r\n]++|\r(?!\n))*+)"
 
 def records(content: Column) -> Column:
     """The records of a file as written, header first, without line ends and empty lines."""
-    return F.regexp_extract_all(_without_mark(content), F.lit(_RECORD), 0)
+    return F.regexp_extract_all(without_mark(content), F.lit(_RECORD), 0)
 
 
 def fields(record: Column) -> Column:
     """The values of one record, with their quoting undone."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquoted)).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(_around_quotes(record), _unquoted)).otherwise(F.split(record, ","))
+
+
+def fields_as_written(record: Column) -> Column:
+    return F.when(record.contains('"'), _around_quotes(record)).otherwise(F.split(record, ","))
+
+
+def value_or_null(field: Column) -> Column:
+    """The value of a field as written: null if it is empty, but empty text if it is two quotes."""
+    return F.when(field != "", _unquoted(field))
 
 
 def as_record(*values: Column) -> Column:
@@ -39,13 +47,17 @@ def as_record(*values: Column) -> Column:
 
 def first_line(content: Column) -> Column:
     """The first line that is not empty, or empty text if there is none."""
-    return F.regexp_extract(_without_mark(content), _FIRST_LINE, 1)
+    return F.regexp_extract(without_mark(content), _FIRST_LINE, 1)
 
 
-def _without_mark(content: Column) -> Column:
+def without_mark(content: Column) -> Column:
     return F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
 
 
+def _around_quotes(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+
+
 def _unquoted(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (F.length(field) > 1)
     inside = F.substr(field, F.lit(2), F.length(field) - 2)

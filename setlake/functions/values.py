@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 PRICE = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -35,13 +34,6 @@ def all_present(*names: str) -> Column:
     return condition
 
 
-def strict_cast(name: str, data_type: DataType) -> Column:
-    """Text as ``data_type``. Empty text is null; other text that does not fit fails the job."""
-    text = F.col(name)
-    message = F.concat(F.lit(f"column {name} expects {data_type.simpleString()} but holds: "), text)
-    return F.when(text != "", F.coalesce(text.try_cast(data_type), F.raise_error(message)))
-
-
 def whole_number(text: Column, data_type: str) -> Column:
     """Text of ASCII digits with an optional minus as a number; null if it is not or does not fit."""
     return F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast(data_type))

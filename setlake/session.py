@@ -7,8 +7,11 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
 
@@ -45,6 +48,13 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def few_rows(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A frame of rows that the submitting process knows, such as a report on days, in one partition."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)).coalesce(1)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Run independent Spark jobs concurrently, so that a small table never leaves the cluster idle.
 

@@ -6,6 +6,7 @@ A *drop* is what a feed delivered for one day: the rows of its table with one ``
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,6 +58,11 @@ class Archive:
         """The drop with the greatest ``drop_date``, whenever it arrived."""
         return self._drop_picked_by(F.max, name)
 
+    def last_day(self, *names: str) -> date | None:
+        """The greatest ``drop_date`` in any of the tables."""
+        days = reduce(DataFrame.union, (self.table(name).select("drop_date") for name in names))
+        return days.select(F.max("drop_date")).first()[0]
+
     def _drop_picked_by(self, pick, name: str) -> DataFrame:
         rows = self.table(name)
         return rows.where(F.col("drop_date") == rows.select(pick("drop_date")).scalar())

@@ -1,7 +1,9 @@
-"""Making a folder of Parquet files readable under a name in the session's catalog."""
+"""Making a folder of files readable under a name in the session's catalog."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
@@ -11,10 +13,11 @@ from setlake.errors import AlreadyExists
 class CatalogEntry:
     """The external table ``name``, which always points to some folder below ``location``."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, location: str, file_format: str):
         self.spark = spark
         self.name = name
         self._location = location
+        self._file_format = file_format
         self._folder: str | None = None
 
     def check_is_ours(self) -> None:
@@ -25,8 +28,11 @@ class CatalogEntry:
                 raise AlreadyExists(f"the catalog has another table named {self.name}")
             self._folder = details["Location"]
 
-    def point_at(self, folder: str, schema: StructType | None = None) -> None:
-        """Have the name read what is now in ``folder``. Without ``schema``, a new entry takes that of the files."""
+    def point_at(self, folder: str, schema: StructType | None = None, partitioned_by: Sequence[str] = ()) -> None:
+        """Have the name read what is now in ``folder``. Without ``schema``, a new entry takes that of the files.
+
+        The columns ``partitioned_by`` come last in the schema, and name the folders, as in ``day=2025-01-02``.
+        """
         self.check_is_ours()
         if self._folder and schema and schema.simpleString() != self.spark.table(self.name).schema.simpleString():
             # Only the entry goes: dropping an external table leaves its files.
@@ -34,11 +40,23 @@ class CatalogEntry:
             self._folder = None
 
         if self._folder is None:
-            self.spark.catalog.createTable(
-                self.name, folder, "parquet", schema, recursiveFileLookup="true", mergeSchema="true"
-            )
+            self._create(folder, schema, partitioned_by)
         elif self._folder != folder:
             self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION :folder", {"folder": folder})
         else:
             self.spark.catalog.refreshTable(self.name)
+        if partitioned_by:
+            self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
         self._folder = folder
+
+    def _create(self, folder: str, schema: StructType | None, partitioned_by: Sequence[str]) -> None:
+        if not partitioned_by:
+            options = {"recursiveFileLookup": "true", "mergeSchema": "true"}
+            self.spark.catalog.createTable(self.name, folder, self._file_format, schema, **options)
+            return
+        columns = (schema or self.spark.read.load(folder, self._file_format).schema).toDDL()
+        self.spark.sql(
+            f"CREATE TABLE {self.name} ({columns}) USING {self._file_format}"
+            f" PARTITIONED BY ({', '.join(partitioned_by)}) LOCATION :folder",
+            {"folder": folder},
+        )

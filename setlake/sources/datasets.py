@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 # The folders of the two sources.
@@ -23,31 +24,67 @@ OWNED_RESULTS = (
 
 @dataclass(frozen=True)
 class Dataset:
-    """One feed. Without a ``schema`` its types are inferred; a CSV header must name ``required``."""
+    """One feed. Without a ``schema`` its types are inferred; a CSV header must name ``required``.
+
+    ``delivered_by`` says how its files look. It is not needed for the two standard sources.
+    """
 
     source: str
     name: str
     schema: str | None = None
     required: tuple[str, ...] = ()
+    delivered_by: Source | None = field(default=None, compare=False, repr=False)
 
     def __str__(self) -> str:
         return f"{self.source}/{self.name}"
 
     @property
     def file_format(self) -> str:
-        return SOURCE_FORMATS[self.source]
+        return self._source.file_format
+
+    @property
+    def multi_line(self) -> bool:
+        return self._source.multi_line
 
     @property
     def file_name(self) -> str:
         """The file that a day's folder is expected to hold, such as ``inventory_parts.csv``."""
         cut = len(INVENTORY_WORD)
         stem = f"{self.name[:cut]}_{self.name[cut:]}" if INVENTORY_WORD in self.name else self.name
-        return f"{stem.lower()}.{self.file_format}"
+        return self._source.file_names.get(self.name, f"{stem.lower()}.{self.file_format}")
 
     def path_on(self, day: date) -> str:
         """Path of the day's file below the root of a zone."""
         return f"{self}/{day:%Y/%m/%d}/{self.file_name}"
 
+    @property
+    def _source(self) -> Source:
+        return self.delivered_by or Source(self.source, SOURCE_FORMATS[self.source])
+
+
+@dataclass(frozen=True)
+class Source:
+    """A folder of datasets that all land as ``csv`` or all as ``json``.
+
+    With ``multi_line``, a JSON document may be spread over lines. By dataset name, ``file_names`` overrides
+    the naming rule and ``schemas`` declares column types.
+    """
+
+    name: str
+    file_format: str
+    multi_line: bool = False
+    file_names: Mapping[str, str] = field(default_factory=dict)
+    schemas: Mapping[str, str] = field(default_factory=dict)
+
+    def __post_init__(self) -> None:
+        if self.file_format not in ("csv", "json"):
+            raise ValueError(f"source {self.name} must deliver csv or json, not {self.file_format}")
+
+    def delivering(self, dataset: Dataset) -> Dataset:
+        return replace(dataset, schema=self.schemas.get(dataset.name, dataset.schema), delivered_by=self)
+
+
+SOURCES = tuple(Source(name, file_format) for name, file_format in SOURCE_FORMATS.items())
 
 SETS = Dataset(
     CATALOG,

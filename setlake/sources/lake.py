@@ -6,40 +6,50 @@ import atexit
 import re
 import uuid
 from collections.abc import Iterator
+from contextlib import suppress
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
+from setlake.errors import InvalidInput
 from setlake.sources.datasets import Dataset
 from setlake.sources.storage import StoragePath, scratch_folder
 from setlake.sources.table import Table
 
-LAYERS = ("curated", "history", "cleansed", "quarantine", "state")
+LAYERS = ("curated", "history", "cleansed", "quarantine", "audit", "state")
 
 
 class Lake:
     """Names and places the tables of each layer. Opening a lake creates its database if absent.
 
     ``curated`` tables copy a feed unchanged, ``cleansed`` tables are the star and what is derived
-    from it, ``quarantine`` tables keep the input rows that a job set aside, and ``state`` tables
-    are what streaming jobs remember.
+    from it, ``quarantine`` tables keep the input rows that a job set aside, ``audit`` tables say
+    what jobs did, and ``state`` tables are what jobs remember from one run to the next.
+
+    ``table_format`` is ``parquet`` unless a new lake is given another of Spark's file formats that
+    stores its schema, such as ``orc``. The lake remembers it.
     """
 
-    def __init__(self, spark: SparkSession, folder: StoragePath | str, database: str = "setlake"):
-        if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"{database!r} is not a database name")
+    def __init__(
+        self, spark: SparkSession, folder: StoragePath | str, database: str = "setlake", table_format: str | None = None
+    ):
+        for name in filter(None, (database, table_format)):
+            if not re.fullmatch(r"\w+", name, re.ASCII):
+                raise ValueError(f"{name!r} is not a plain name")
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
         self.database = database
+        self.table_format = self._settled_format(table_format)
         self._tables: dict[str, Table] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION :path", {"path": str(self.folder)})
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, table_format: str | None = None) -> Lake:
         """An empty lake of its own that lasts until the application ends."""
         database = f"setlake_{uuid.uuid4().hex}"
         if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
             atexit.register(_drop_scratch_database, database)
-        return cls(spark, scratch_folder(spark), database)
+        return cls(spark, scratch_folder(spark), database, table_format)
 
     def curated(self, dataset: Dataset) -> Table:
         return self._table(f"curated/{dataset}")
@@ -54,6 +64,9 @@ class Lake:
     def quarantine(self, name: str) -> Table:
         return self._table(f"quarantine/{name}")
 
+    def audit(self, name: str) -> Table:
+        return self._table(f"audit/{name}")
+
     def state(self, name: str) -> Table:
         return self._table(f"state/{name}")
 
@@ -61,10 +74,31 @@ class Lake:
         """Every table that has files in the lake's folder, whichever application stored it."""
         return [table for layer in LAYERS for table in self._tables_below(layer) if table.segments()]
 
+    def define_view(self, name: str, query: str) -> None:
+        """Create a view of the lake's tables, and keep its text for catalogs that lack it."""
+        (self.folder / "views" / f"{name}.sql").write_text(query)
+        self._in_database(f"CREATE OR REPLACE VIEW {name} AS {query}")
+
     def sql(self, query: str) -> DataFrame:
-        """Run a query in which the lake's tables need no database name, even if the catalog lacked them."""
+        """Run a query in which the lake's tables and views need no database name, even if the catalog lacked them."""
         for table in self.tables():
             table.read()
+        for file in (views := self.folder / "views").files():
+            # A view of a table that has no files yet cannot be made, and must not stop other queries.
+            with suppress(AnalysisException):
+                self._in_database(f"CREATE VIEW IF NOT EXISTS {file.removesuffix('.sql')} AS {(views / file).read_text()}")
+        return self._in_database(query)
+
+    def _settled_format(self, wanted: str | None) -> str:
+        note = self.folder / "table_format"
+        settled = note.read_text() if note.exists() else "parquet"
+        if wanted and wanted != settled:
+            if any((self.folder / layer).exists() for layer in LAYERS):
+                raise InvalidInput(f"{self.folder} holds {settled} tables, not {wanted}")
+            note.write_text(wanted)
+        return wanted or settled
+
+    def _in_database(self, query: str) -> DataFrame:
         previous = self.spark.catalog.currentDatabase()
         self.spark.catalog.setCurrentDatabase(self.database)
         try:
@@ -81,7 +115,7 @@ class Lake:
         """The catalog name follows the path: ``curated_Catalog_Sets``, but plain ``Sets`` in the star."""
         if path not in self._tables:
             identifier = re.sub(r"\W", "_", path.removeprefix("cleansed/"), flags=re.ASCII)
-            self._tables[path] = Table(self.spark, f"{self.database}.{identifier}", self.folder / path)
+            self._tables[path] = Table(self.spark, f"{self.database}.{identifier}", self.folder / path, self.table_format)
         return self._tables[path]
 
 

@@ -1,46 +1,35 @@
-"""A landing zone: raw CSV and JSON-lines files under ``source/dataset/yyyy/mm/dd``."""
+"""A landing zone: raw CSV and JSON files under ``source/dataset/yyyy/mm/dd``."""
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from setlake.errors import InvalidInput, MissingInput
-from setlake.functions.values import strict_cast
-from setlake.sources.datasets import ONE_OWNER_DATASETS, SOURCE_FORMATS, Dataset
+from setlake.errors import MissingInput
+from setlake.sources import raw_files
+from setlake.sources.datasets import ONE_OWNER_DATASETS, SOURCES, Dataset, Source
 from setlake.sources.storage import StoragePath
 
 MICROSECOND_TIMESTAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 # RFC 4180: a quote inside a field is doubled, a backslash is ordinary and spaces belong to the value.
-CSV_DIALECT = {
-    "header": True,
-    "escape": '"',
-    "multiLine": True,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# A CSV part is read by a single task, so parts are kept small.
+CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Streams and ``list_files`` hold a whole file in one task, so the parts that ``land`` writes are kept small.
 ROWS_PER_PART = 100_000
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-Reader = DataFrameReader | DataStreamReader
-
 
 class LandingZone:
-    """Finds, reads and writes the files of one zone.
-
-    A day's file may also be a folder of part files under the file's name. Large CSV drops should
-    be: a field can hold a line break, so Spark reads a single CSV file in a single task.
+    """Finds, reads and writes the files of one zone. A day's file may also be a folder of parts under its name.
 
+    The datasets of ``sources`` are discovered from their folders; those in ``known`` bring their types.
     Reading keeps the columns and fields that a dataset does not declare. For JSON that takes a
     pass over the file, which ``only_declared`` saves where the feeds are known to add none.
     """
@@ -51,113 +40,106 @@ class LandingZone:
         folder: StoragePath | str,
         known: Sequence[Dataset] = ONE_OWNER_DATASETS,
         only_declared: bool = False,
+        sources: Sequence[Source] = SOURCES,
     ):
         self.spark = spark
         self.folder = StoragePath(spark, folder).qualified()
         self._known = {str(dataset): dataset for dataset in known}
         self._only_declared = only_declared
+        self._sources = {source.name: source for source in sources}
 
     def datasets(self) -> list[Dataset]:
-        """Every dataset that has a folder. Those that the zone does not know come without a schema."""
+        """Every dataset that has a folder. One that neither the zone nor its source knows comes without a schema."""
         return [
-            self._known.get(f"{source}/{name}", Dataset(source, name))
-            for source in SOURCE_FORMATS
-            for name in (self.folder / source).folders()
+            source.delivering(self._known.get(f"{source.name}/{name}", Dataset(source.name, name)))
+            for source in self._sources.values()
+            for name in (self.folder / source.name).folders()
         ]
 
     def file(self, dataset: Dataset, day: date) -> StoragePath:
-        return self.folder / dataset.path_on(day)
+        return self.folder / self._as_delivered(dataset).path_on(day)
 
     def missing(self, datasets: Iterable[Dataset], day: date) -> list[Dataset]:
         return [dataset for dataset in datasets if not self.file(dataset, day).exists()]
 
     def require(self, datasets: Iterable[Dataset], day: date) -> None:
         """Raise, naming every absent file, unless all of ``datasets`` landed for the day."""
-        if missing := self.missing(datasets, day):
-            raise MissingInput(f"{self.folder} lacks {', '.join(each.path_on(day) for each in missing)}")
+        if missing := [self._as_delivered(each).path_on(day) for each in self.missing(datasets, day)]:
+            raise MissingInput(f"{self.folder} lacks {', '.join(missing)}")
 
-    def landed_at(self, datasets: Iterable[Dataset], day: date) -> int:
-        """When the last of the day's files arrived, in milliseconds since the epoch."""
-        return max((self.file(dataset, day).modified_at() for dataset in datasets), default=0)
+    def delivery(self, datasets: Iterable[Dataset], *days: date) -> str:
+        """A label that changes whenever one of the days' files is delivered anew."""
+        stamps = [self.file(dataset, day).stamp() for dataset in datasets for day in days]
+        return hashlib.sha256(repr(stamps).encode()).hexdigest()[:16]
 
-    def read(self, dataset: Dataset, day: date) -> DataFrame:
-        """The day's rows. A malformed record fails the job rather than turning into nulls."""
-        path = str(self.file(dataset, day))
-        if dataset.file_format == "json" and dataset.schema and not self._only_declared:
-            found = self.spark.read.json(path, mode="DROPMALFORMED").schema
-            return self.spark.read.json(path, _widened(StructType.fromDDL(dataset.schema), found), mode="FAILFAST")
-        return self._load(self.spark.read, dataset, path)
+    def read(self, dataset: Dataset, day: date, checked: bool = False) -> DataFrame:
+        """The day's rows, read by many tasks however the file is laid out.
+
+        A malformed record fails the job rather than turning into nulls. If the rows are ``checked``, it is
+        described in the column ``raw_files.MALFORMED`` instead.
+        """
+        dataset, path = self._as_delivered(dataset), str(self.file(dataset, day))
+        if dataset.file_format == "json":
+            return raw_files.read_json(self.spark, dataset, path, self._only_declared, checked)
+        return raw_files.read_csv(self.spark, dataset, path, checked)
 
-    def stream(self, dataset: Dataset) -> DataFrame:
-        """The rows of all days, as their files land. The files of a CSV dataset must share one header.
+    def stream(self, dataset: Dataset, files_per_batch: int | None = None) -> DataFrame:
+        """The rows of all days, as their files land. ``files_per_batch`` cuts a backlog into several batches.
 
         JSON rows have only the declared fields. A row that does not say which drop it belongs to
         gets its folder's day as ``drop_date``.
         """
-        rows = self._load(self.spark.readStream, dataset, f"{self.folder}/{dataset}/*/*/*/{dataset.file_name}")
-        folder = F.regexp_extract("_metadata.file_path", r".*/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
+        dataset = self._as_delivered(dataset)
+        path = f"{self.folder}/{dataset}/*/*/*/{dataset.file_name}"
+        rows = raw_files.stream(self.spark, dataset, path, _batch_limit(files_per_batch))
+        folder = F.regexp_extract(raw_files.PATH, r".*/([0-9]{4}/[0-9]{2}/[0-9]{2})/", 1)
         day = F.translate(folder, "/", "-").try_cast("date")
-        return rows.withColumn("drop_date", F.coalesce("drop_date", day) if "drop_date" in rows.columns else day)
+        day = F.coalesce("drop_date", day) if "drop_date" in rows.columns else day
+        return rows.withColumn("drop_date", day).drop(raw_files.PATH)
 
-    def land(self, dataset: Dataset, day: date | Column, rows: DataFrame) -> None:
+    def land(self, dataset: Dataset, day: date | Column, rows: DataFrame, correcting: bool = False) -> None:
         """Deliver ``rows`` as the day's file, which appears whole. No rows make no file.
 
-        If ``day`` is a column, one pass over the rows delivers the files of all their days.
+        If ``day`` is a column, one pass over the rows delivers the files of all their days. Only a
+        ``correcting`` delivery may take the place of an earlier one, which is kept in a hidden folder.
         """
+        dataset = self._as_delivered(dataset)
         staged = self.folder / str(dataset) / f"_staged-{uuid.uuid4().hex}"
-        dialect = CSV_DIALECT if dataset.file_format == "csv" else {}
+        dialect = CSV_DIALECT if dataset.file_format == "csv" else {"pretty": dataset.multi_line}
         rows.withColumn("landing_day", F.lit(day)).write.partitionBy("landing_day").save(
             str(staged), dataset.file_format, maxRecordsPerFile=ROWS_PER_PART, **dialect, **MICROSECOND_TIMESTAMPS
         )
         for name in staged.folders():
-            (staged / name).move_to(self.file(dataset, date.fromisoformat(name.removeprefix("landing_day="))))
+            file = self.file(dataset, date.fromisoformat(name.removeprefix("landing_day=")))
+            if correcting and file.exists():
+                file.move_to(staged / "corrected" / name)
+            (staged / name).move_to(file)
 
-    def _load(self, reader: Reader, dataset: Dataset, path: str) -> DataFrame:
-        reader = reader.option("mode", "FAILFAST")
-        if dataset.file_format == "json":
-            return reader.json(path, dataset.schema)
-        if dataset.schema is None:
-            return reader.csv(path, inferSchema=True, **CSV_DIALECT)
-        return self._load_csv_by_header(reader, dataset, path)
-
-    def _load_csv_by_header(self, reader: Reader, dataset: Dataset, path: str) -> DataFrame:
-        """Spark applies a CSV schema by position, so read text in header order and type it by name."""
-        header = self.spark.read.csv(path, **CSV_DIALECT).schema
-        if absent := [name for name in dataset.required if name not in header.names]:
-            raise InvalidInput(f"{path} lacks the columns {', '.join(absent)}")
-        # With a null marker that no field can equal, an empty field is null and "" is empty text.
-        text = reader.csv(path, header, nullValue=uuid.uuid4().hex, enforceSchema=False, **CSV_DIALECT)
-        typed = {
-            field.name: strict_cast(field.name, field.dataType)
-            for field in StructType.fromDDL(dataset.schema)
-            if field.name in header.names and field.dataType != StringType()
-        }
-        return text.withColumns(typed)
-
-
-def list_files(spark: SparkSession, folder: StoragePath | str, as_stream: bool = False) -> DataFrame:
-    """All files below ``folder`` as ``path`` (relative), ``size_bytes``, ``modified_at`` and ``content``.
-
-    Executors list large trees in parallel, and a file is opened only if ``content`` is used, which
-    is null unless it is UTF-8. Spark leaves out names that begin with an underscore or a dot.
+    def _as_delivered(self, dataset: Dataset) -> Dataset:
+        source = self._sources.get(dataset.source)
+        return source.delivering(dataset) if source else dataset
+
+
+def list_files(
+    spark: SparkSession, folder: StoragePath | str, as_stream: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
+    """All files below a folder of zones as ``path`` (relative), ``size_bytes``, ``modified_at`` and ``content``.
+
+    The parts of a day's file that was landed as a folder all bear that file's path. Executors list large
+    trees in parallel, and a file is opened only if ``content`` is used, which is null unless it is UTF-8.
+    Spark leaves out names that begin with an underscore or a dot.
     """
     root = StoragePath(spark, folder).qualified()
-    reader = spark.readStream if as_stream else spark.read
+    reader = spark.readStream.options(**_batch_limit(files_per_batch)) if as_stream else spark.read
     files = reader.load(str(root), "binaryFile", BINARY_FILE_SCHEMA, recursiveFileLookup=True)
+    relative = F.substr("path", F.lit(len(f"{root}/") + 1))
     return files.select(
-        F.substr("path", F.lit(len(f"{root}/") + 1)).alias("path"),
+        F.regexp_replace(relative, r"\A((?:[^/]+/){6}[^/]+\.(?:csv|json))/[^/]+\z", "$1").alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
         F.try_validate_utf8(F.col("content").cast("string")).alias("content"),
     )
 
 
-def _widened(declared: DataType, found: DataType | None) -> DataType:
-    """The declared type with the fields, at any depth, that only the found one has."""
-    if isinstance(declared, ArrayType) and isinstance(found, ArrayType):
-        return ArrayType(_widened(declared.elementType, found.elementType))
-    if isinstance(declared, StructType) and isinstance(found, StructType):
-        types = {field.name: field.dataType for field in found}
-        known = [StructField(field.name, _widened(field.dataType, types.get(field.name))) for field in declared]
-        return StructType(known + [field for field in found if field.name not in declared.names])
-    return declared
+def _batch_limit(files_per_batch: int | None) -> dict[str, int]:
+    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -50,6 +50,10 @@ class StoragePath:
         """Milliseconds since the epoch, or 0 if nothing is there."""
         return self._file_system.getFileStatus(self._path).getModificationTime() if self.exists() else 0
 
+    def stamp(self) -> tuple[int, int]:
+        """When a file or folder was last changed, and how many bytes it holds."""
+        return self.modified_at(), self._file_system.getContentSummary(self._path).getLength()
+
     def folders(self) -> list[str]:
         """Sorted names of the folders directly inside, without those that Spark treats as hidden."""
         return self._names(of_folders=True)
@@ -71,6 +75,14 @@ class StoragePath:
         """Write an empty marker file, and the folders above it."""
         self._file_system.create(self._path).close()
 
+    def write_text(self, text: str) -> None:
+        with closing(self._file_system.create(self._path)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        with closing(self._file_system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
     def move_to(self, target: StoragePath) -> None:
         """Rename to a path that must not exist yet."""
         if target.exists():
@@ -80,6 +92,18 @@ class StoragePath:
             raise OSError(f"could not rename {self} to {target}")
 
 
+class OwnFolder:
+    """Proof that this run made a folder itself. Nothing else can be removed."""
+
+    def __init__(self, staged: StoragePath, target: StoragePath):
+        """Move a freshly written folder to ``target``, which must not exist."""
+        staged.move_to(target)
+        self._folder = target
+
+    def remove(self) -> None:
+        self._folder._file_system.delete(self._folder._path, True)
+
+
 def scratch_folder(spark: SparkSession, below: str | None = None) -> StoragePath:
     """A new folder that every executor can reach and that lasts until the application ends.
 

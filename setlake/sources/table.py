@@ -1,19 +1,25 @@
-"""Parquet catalog tables that can be replaced, appended to and partly rewritten safely."""
+"""Catalog tables of plain files that can be replaced, appended to and partly rewritten safely."""
 
 from __future__ import annotations
 
 import re
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from setlake.errors import AlreadyExists, InvalidInput, MissingInput, UnfinishedWrite, WriteConflict
 from setlake.session import no_rows
 from setlake.sources.catalog import CatalogEntry
-from setlake.sources.storage import StoragePath
+from setlake.sources.storage import OwnFolder, StoragePath
+
+# In a partitioned table, each write to a partition has a folder of its own, which this column names.
+WRITE_ID = "write_id"
 
 
 class Table:
@@ -22,18 +28,22 @@ class Table:
     Stock Spark cannot update a Parquet table, truncate an external one or overwrite one that the
     query reads. So each write goes to a hidden folder, which is renamed once it is whole, and a
     replacement then repoints the catalog with ``ALTER TABLE ... SET LOCATION``. A *segment* is a
-    named part of the contents, such as the rows that one load added. Nothing is ever deleted.
+    named part of the contents, such as the rows that one load added. Replaced files are kept.
     A table takes one writer at a time: a write fails if another finished while it was under way.
     """
 
-    def __init__(self, spark: SparkSession, name: str, location: StoragePath | str):
+    def __init__(self, spark: SparkSession, name: str, location: StoragePath | str, file_format: str = "parquet"):
         self.spark = spark
         self.name = name
         self.location = StoragePath(spark, location).qualified()
+        self.file_format = file_format
+        self._own_versions: dict[str, OwnFolder] = {}
         self._pending = self.location / "_pending"
         self._segments_changed = self.location / "_segments_changed"
-        self._entry = CatalogEntry(spark, name, str(self.location))
+        self._entry = CatalogEntry(spark, name, str(self.location), file_format)
         self._registered_revision: str | None = None
+        self._partitioned_by: list[str] = []
+        self._registering = threading.Lock()
 
     def versions(self) -> list[str]:
         """Folders of all whole versions, oldest first. Only the last one is read."""
@@ -47,11 +57,22 @@ class Table:
         versions = self.versions()
         return (self.location / versions[-1]).folders() if versions else []
 
+    def entries(self, segments: Iterable[str]) -> list[str]:
+        """The files and folders in some segments, each as ``<segment>/<name>``."""
+        folders = {name: self._contents() / name for name in segments}
+        return [f"{name}/{entry}" for name, folder in folders.items() for entry in folder.files() + folder.folders()]
+
     def leftovers(self) -> list[StoragePath]:
         """Folders that the present contents do not need. They may be expired while no job uses the table."""
         folders = (self.location / name for name in [*self.versions()[:-1], "_retired", "_staged"])
         return [folder for folder in folders if folder.folders()]
 
+    def remove_own_leftovers(self) -> None:
+        """Remove the replaced versions that this very object wrote. Those of other runs are left alone."""
+        for name in self.versions()[:-1]:
+            if name in self._own_versions:
+                self._own_versions.pop(name).remove()
+
     def revision(self) -> str:
         """A label that changes with every write."""
         if not (versions := self.versions()):
@@ -65,7 +86,19 @@ class Table:
             raise UnfinishedWrite(f"table {self.name} is being rewritten, or the job that did so must be restarted")
         if self.revision() != self._registered_revision:
             self._register()
-        return self.spark.table(self.name)
+        return self.spark.table(self.name).drop(WRITE_ID) if self._partitioned_by else self.spark.table(self.name)
+
+    def read_with_places(self, files: Iterable[str] | None = None) -> DataFrame:
+        """All rows, or those of some ``files``, each with its ``segment`` and its ``file`` as ``<segment>/<name>``."""
+        rows = self.read() if files is None else self.read_segments(files, self.read().schema.toDDL())
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        return rows.withColumns({"segment": F.substring_index(file, "/", 1), "file": file})
+
+    def read_without(self, segments: Collection[str]) -> DataFrame:
+        """The table as it would be without some segments."""
+        rows, present = self.read(), self.segments()
+        others = [name for name in present if name not in segments]
+        return rows if others == present else self.read_segments(others, rows.schema.toDDL())
 
     def read_segments(self, segments: Iterable[str], schema: str) -> DataFrame:
         """The rows of those of ``segments`` that exist. No other files are even listed."""
@@ -73,25 +106,26 @@ class Table:
         folders = [str(folder) for folder in (contents / name for name in segments) if folder.exists()]
         if not folders:
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        return self.spark.read.load(folders, self.file_format, schema, recursiveFileLookup=True)
 
-    def declare(self, schema: str) -> None:
-        """``CREATE TABLE IF NOT EXISTS``, without rows."""
+    def declare(self, schema: StructType, partitioned_by: str) -> None:
+        """``CREATE TABLE IF NOT EXISTS ... PARTITIONED BY`` the last column, whose segments are ``<column>=<value>``."""
         self._entry.check_is_ours()
         if not self.exists():
             (self.location / _next_version([])).make_folder()
-        self._register(StructType.fromDDL(schema))
+        self._partitioned_by = [partitioned_by, WRITE_ID]
+        self._register(StructType([*schema.toNullable().fields]).add(WRITE_ID, "string"))
 
-    def create(self, rows: DataFrame) -> None:
+    def create(self, rows: DataFrame, segment: str = "snapshot") -> None:
         """``CREATE TABLE ... AS SELECT``: refuses to touch a table that exists."""
         if self.exists():
             raise AlreadyExists(f"table {self.name} exists at {self.location}")
-        self.replace(rows)
+        self.replace(rows, segment)
 
     def replace(
         self,
         rows: DataFrame,
-        segment: str = "snapshot",
+        segment: str | None = "snapshot",
         *,
         new_schema: bool = False,
         before_switch: Callable[[], None] | None = None,
@@ -99,21 +133,29 @@ class Table:
         """Make ``rows`` the whole contents, creating the table if needed. They may derive from it.
 
         Readers see the old or the new rows, and queries that are under way keep their files.
-        Columns are matched by name, unless ``new_schema`` lets the rows redefine them.
+        Columns are matched by name, unless ``new_schema`` lets the rows redefine them. Without a
+        ``segment``, the rows name theirs in an extra column.
         ``before_switch`` runs when the files are written; if it raises, the table stays as it was.
         """
         versions = self.versions()
         if not versions:
             self._entry.check_is_ours()
         elif not new_schema:
-            rows = self._in_table_order(rows)
+            rows = self._in_table_order(rows, with_segment=segment is None)
         staged = self._staging_folder()
         with self._sole_writer():
-            rows.write.parquet(str(staged / segment))
+            if segment:
+                rows.write.save(str(staged / segment), self.file_format)
+            else:
+                rows.write.save(str(staged), self.file_format, partitionBy="segment")
+                for name, files in _staged_segments(staged).items():
+                    files.move_to(staged / name)
             if before_switch:
                 before_switch()
-        staged.move_to(self.location / _next_version(versions))
-        self._register(rows.schema)
+        version = _next_version(versions)
+        self._own_versions[version] = OwnFolder(staged, self.location / version)
+        self._partitioned_by = []
+        self._register((rows if segment else rows.drop("segment")).schema)
 
     def append(self, rows: DataFrame, segment: str) -> None:
         """Add ``rows`` by column name, creating the table if needed. Repeating a ``segment`` adds nothing."""
@@ -122,10 +164,18 @@ class Table:
         elif not (target := self._contents() / segment).exists():
             staged = self._staging_folder()
             with self._sole_writer():
-                self._in_table_order(rows).write.parquet(str(staged))
+                self._in_table_order(rows).write.save(str(staged), self.file_format)
             staged.move_to(target)
             self._register()
 
+    def put_segment(self, rows: DataFrame, segment: str) -> None:
+        """``append``, except that ``rows`` take the place of what the segment holds already."""
+        self.recover()
+        if segment in self.segments():
+            self.exchange(self.entries([segment]), rows.withColumn("segment", F.lit(segment)))
+        else:
+            self.append(rows, segment)
+
     def add_columns(self, columns: str) -> None:
         """Add those of ``columns`` (DDL) that the table lacks. Stored rows stay and read them as null."""
         present = self.read().columns
@@ -148,26 +198,37 @@ class Table:
         self._announce_segments()
 
     def overwrite_segments(self, rows: DataFrame) -> None:
-        """Replace the segments that the extra column ``segment`` names. The rows may derive from them.
+        """``exchange`` all that is in the segments that ``rows`` name: Spark's dynamic partition overwrite."""
+        staged = self._stage_segments(rows)
+        self._commit(staged, self.entries({name.partition("/")[0] for name in _staged_segments(staged)}))
+
+    def exchange(self, entries: Iterable[str], rows: DataFrame) -> None:
+        """Take out some ``entries`` and add ``rows``, which may derive from them, to the segments that they name.
 
-        This is Spark's dynamic partition overwrite, except that a stop midway loses nothing:
-        ``recover`` completes the write. A query that is reading those segments must be run again.
+        A stop midway loses nothing: ``recover`` completes the write, and until then the table refuses to be
+        read. A query that is reading those entries must be run again.
         """
-        self._stage_segments(rows).move_to(self._pending)
-        self.recover()
+        self._commit(self._stage_segments(self._in_table_order(rows, with_segment=True)), entries)
 
     def recover(self) -> None:
-        """Complete an ``overwrite_segments`` whose files are written. Only the table's writer may call this."""
+        """Complete an exchange whose files are written. Only the table's writer may call this."""
         if not self._pending.exists():
             return
         contents, retired = self._contents(), self.location / "_retired" / uuid.uuid4().hex
-        for name, files in _staged_segments(self._pending).items():
-            if (contents / name).exists():
-                (contents / name).move_to(retired / name)
-            files.move_to(contents / name)
+        for entry in (self._pending / "_outgoing").read_text().splitlines():
+            if (contents / entry).exists():
+                (contents / entry).move_to(retired / entry)
+        for name, folder in _staged_segments(self._pending).items():
+            for file in folder.files():
+                (folder / file).move_to(contents / name / file)
         self._announce_segments()
         self._pending.move_to(retired / "_pending")
 
+    def _commit(self, staged: StoragePath, outgoing: Iterable[str]) -> None:
+        (staged / "_outgoing").write_text("\n".join(outgoing))
+        staged.move_to(self._pending)
+        self.recover()
+
     def _contents(self) -> StoragePath:
         versions = self.versions()
         if not versions:
@@ -189,23 +250,30 @@ class Table:
         staged = self._staging_folder()
         with self._sole_writer():
             # Rebalancing gives a small segment one file and spreads a large one over many tasks.
-            rows.hint("rebalance", "segment").write.partitionBy("segment").parquet(str(staged))
+            rows.hint("rebalance", "segment").write.save(str(staged), self.file_format, partitionBy="segment")
         return staged
 
     def _announce_segments(self) -> None:
         self._segments_changed.touch()
         self._register()
 
-    def _in_table_order(self, rows: DataFrame) -> DataFrame:
-        schema = self.read().schema
+    def _in_table_order(self, rows: DataFrame, with_segment: bool = False) -> DataFrame:
+        schema = StructType([*self.read().schema.fields])
+        if with_segment:
+            schema.add("segment", "string")
         if sorted(rows.columns) != sorted(schema.names):
             raise InvalidInput(f"table {self.name} has columns {schema.names}, not {rows.columns}")
         return rows.to(schema)
 
     def _register(self, schema: StructType | None = None) -> None:
-        revision = self.revision()
-        self._entry.point_at(str(self._contents()), schema)
-        self._registered_revision = revision
+        """Jobs that run side by side may both be the first to read a table."""
+        with self._registering:
+            revision = self.revision()
+            if schema is None and self._registered_revision is None:
+                column, is_partition, _ = min(self.segments(), default="").partition("=")
+                self._partitioned_by = [column, WRITE_ID] if is_partition else []
+            self._entry.point_at(str(self._contents()), schema, self._partitioned_by)
+            self._registered_revision = revision
 
 
 def _next_version(versions: list[str]) -> str:
@@ -213,4 +281,4 @@ def _next_version(versions: list[str]) -> str:
 
 
 def _staged_segments(staged: StoragePath) -> dict[str, StoragePath]:
-    return {name.removeprefix("segment="): staged / name for name in staged.folders()}
+    return {unquote(name.removeprefix("segment=")): staged / name for name in staged.folders()}

@@ -88,7 +88,7 @@ def test_a_header_without_a_required_column_is_refused(zone):
 )
 def test_a_malformed_record_fails_the_read(zone, dataset, text):
     put_file(zone, dataset, jan(2), text)
-    with pytest.raises(Exception, match="expects bigint|FAILED_READ_FILE"):
+    with pytest.raises(Exception, match="expects bigint|3 fields instead of 2|FAILED_READ_FILE"):
         zone.read(dataset, jan(2)).collect()
 
 
