@@ -24,18 +24,22 @@ def build_parser() -> ArgumentParser:
             add_options(added)
         return added
 
-    add("curate", commands.curate_day, _landing, _lake, _day, _owners)
-    add("full-load", commands.full_load, _landing, _lake, _day, _owners)
-    add("daily-load", commands.daily_load, _landing, _lake, _day, _owners)
-    add("preview", commands.preview, _landing, _lake, _day)
-    add("backfill", commands.backfill, _landing, _lake, _period)
+    add("curate", commands.curate_day, _zone, _lake, _day, _owners, _quarantine)
+    add("full-load", commands.full_load, _zone, _lake, _day, _owners, _quarantine)
+    add("daily-load", commands.daily_load, _zone, _lake, _day, _owners, _quarantine)
+    add("preview", commands.preview, _zone, _lake, _day)
+    add("backfill", commands.backfill, _zone, _lake, _period, _quarantine)
+    add("refresh", commands.refresh, _zone, _lake, _day, _table_and_statement)
     add("load-all", commands.load_all, _landing, _lake)
+    add("first-stars", commands.first_stars, _landing, _lake)
+    add("evolve", commands.evolve, _landing, _lake)
+    add("erase", commands.erase, _lake, _erased, _output)
     add("apply-prices", commands.apply_prices, _lake).add_argument("entries", help="Parquet table of price entries")
     add("sync-disposals", commands.sync_disposals, _lake)
     add("publish", commands.publish_lake, _lake, _warehouse)
     add("publish-changes", commands.publish_changes, _lake, _warehouse).add_argument("table", choices=TABLE_KEYS)
-    add("nightly", commands.nightly, _landing, _lake, _day, _owners, _warehouse)
-    add("stream", commands.stream, _landing, _lake, _stream_job)
+    add("nightly", commands.nightly, _zone, _lake, _day, _owners, _quarantine, _warehouse)
+    add("stream", commands.stream, _zone, _lake, _stream_job)
     add("tables", commands.tables, _lake)
     add("sql", commands.sql, _lake, _sql_text, _output)
 
@@ -54,9 +58,20 @@ def _landing(parser: ArgumentParser) -> None:
     parser.add_argument("--landing", required=True, help="folder of the landing files")
 
 
+def _zone(parser: ArgumentParser) -> None:
+    _landing(parser)
+    parser.add_argument("--sources", type=Path, help="JSON file that describes further sources, or the standard ones anew")
+    parser.add_argument("--only-declared", action="store_true", help="save the pass that finds undeclared JSON fields")
+
+
+def _quarantine(parser: ArgumentParser) -> None:
+    parser.add_argument("--quarantine", action="store_true", help="set malformed records aside instead of failing")
+
+
 def _lake(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--lake", required=required, help="folder of the stored tables")
     parser.add_argument("--database", default="setlake", help="catalog database of the lake (default: setlake)")
+    parser.add_argument("--format", help="file format of a new lake's tables, such as orc (default: parquet)")
 
 
 def _day(parser: ArgumentParser) -> None:
@@ -82,6 +97,18 @@ def _warehouse(parser: ArgumentParser, required: bool = True) -> None:
 def _stream_job(parser: ArgumentParser) -> None:
     parser.add_argument("job", choices=commands.STREAM_JOBS)
     parser.add_argument("--every", help="keep running with a batch per interval, such as '5 minutes'")
+    parser.add_argument("--files-per-batch", type=int, help="work through a backlog in batches of so many files")
+    parser.add_argument("--buckets", type=int, default=8, help="for current_profiles; fixed for a lake (default: 8)")
+
+
+def _table_and_statement(parser: ArgumentParser) -> None:
+    parser.add_argument("table", help="the cleansed table to create or refill")
+    parser.add_argument("text", help="a query in Spark SQL")
+
+
+def _erased(parser: ArgumentParser) -> None:
+    parser.add_argument("accounts", help="Parquet table with the column user_id")
+    parser.add_argument("columns", nargs="+", metavar="TABLE.COLUMN", help="such as OwnedSets.Profile_ID")
 
 
 def _sql_text(parser: ArgumentParser) -> None:

@@ -9,21 +9,25 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from setlake.landing.evolution import EvolvingTables
 from setlake.plans import all_zones, publish
 from setlake.plans.backfill import run_backfill
 from setlake.plans.curate import curate
 from setlake.plans.daily import run_daily_load, run_daily_load_by_owner
+from setlake.plans.erasure import PersonalTable, erase_accounts
+from setlake.plans.first_stars import load_first_stars
 from setlake.plans.full import run_full_load
+from setlake.plans.journal import RunOptions
 from setlake.plans.preview import preview_daily_load
+from setlake.plans.sql_refresh import refresh_from_sql
 from setlake.sources import datasets
 from setlake.sources.bulk_load import BulkLoad
 from setlake.sources.lake import Lake
 from setlake.sources.landing_zone import LandingZone, list_files
+from setlake.sources.publication import Publication
 from setlake.sources.warehouse import Warehouse
 from setlake.star import facts, model
-from setlake.streaming import feeds, star
-
-REPORT_ROWS = 1000
+from setlake.streaming import daily, feeds, star
 
 # The datasets that each streaming job takes from a landing zone. Readiness watches the files themselves.
 STREAM_INPUTS = {
@@ -34,25 +38,25 @@ STREAM_INPUTS = {
     star.SetsDimension: [datasets.SETS],
     star.CurrentProfiles: [datasets.ACCOUNT_PROFILES],
     star.FactMerge: [datasets.OWNED_PAGES],
+    daily.DailyStar: datasets.DAILY_INPUTS,
 }
 STREAM_JOBS = {job.name: job for job in STREAM_INPUTS}
 
 
 def curate_day(spark: SparkSession, args: Namespace) -> None:
     """Copy a day's landing files to new curated tables."""
-    curate(_zone(spark, args), _lake(spark, args), args.date).show(REPORT_ROWS, truncate=False)
+    _summarize(curate(_zone(spark, args), _lake(spark, args), args.date, _options(args)))
 
 
 def full_load(spark: SparkSession, args: Namespace) -> None:
     """Build the curated tables and the star from one day."""
-    audit = run_full_load(_zone(spark, args), _lake(spark, args), args.date, by_owner=args.many_owners)
-    audit.show(REPORT_ROWS, truncate=False)
+    _summarize(run_full_load(_zone(spark, args), _lake(spark, args), args.date, _options(args), args.many_owners))
 
 
 def daily_load(spark: SparkSession, args: Namespace) -> None:
-    """Bring a loaded lake up to a later day."""
+    """Bring a loaded lake up to a later day, or load its last day again from corrected files."""
     load = run_daily_load_by_owner if args.many_owners else run_daily_load
-    load(_zone(spark, args), _lake(spark, args), args.date)
+    load(_zone(spark, args), _lake(spark, args), args.date, _options(args))
 
 
 def preview(spark: SparkSession, args: Namespace) -> None:
@@ -62,7 +66,7 @@ def preview(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load a range of days, skipping those with missing inputs."""
-    report = run_backfill(_zone(spark, args), _lake(spark, args), args.first, args.last)
+    report = run_backfill(_zone(spark, args), _lake(spark, args), args.first, args.last, _options(args))
     print(f"loaded {len(report.loaded)} days, skipped {len(report.skipped)}")
 
 
@@ -71,6 +75,28 @@ def load_all(spark: SparkSession, args: Namespace) -> None:
     all_zones.load_all_zones(list_files(spark, args.landing), _lake(spark, args))
 
 
+def first_stars(spark: SparkSession, args: Namespace) -> None:
+    """Build the first star of every landing zone below a folder, quarantining malformed records."""
+    load_first_stars(list_files(spark, args.landing), _lake(spark, args))
+
+
+def evolve(spark: SparkSession, args: Namespace) -> None:
+    """Add the new CSV files of all zones below a folder to tables whose columns and types grow with them."""
+    EvolvingTables(_lake(spark, args)).load(list_files(spark, args.landing))
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Fill a table by SQL over a day's views sets, themes, profiles, owned_sets and date."""
+    refresh_from_sql(_zone(spark, args), _lake(spark, args), args.date, args.table, args.text)
+
+
+def erase(spark: SparkSession, args: Namespace) -> None:
+    """Delete the rows of some accounts from cleansed tables, and give a receipt."""
+    lake, columns = _lake(spark, args), dict(each.split(".", 1) for each in args.columns)
+    personal = {name: PersonalTable(lake.cleansed(name), column) for name, column in columns.items()}
+    _deliver(erase_accounts(lake, spark.read.parquet(args.accounts), personal), args)
+
+
 def apply_prices(spark: SparkSession, args: Namespace) -> None:
     """Merge the purchase dates and prices that owners typed in into the fact."""
     lake, entries = _lake(spark, args), spark.read.parquet(args.entries)
@@ -90,26 +116,27 @@ def publish_lake(spark: SparkSession, args: Namespace) -> None:
 
 def publish_changes(spark: SparkSession, args: Namespace) -> None:
     """Send a SQL warehouse only the changed rows of one star table. The first run sends it whole."""
-    warehouse, rows = _warehouse(spark, args), _lake(spark, args).cleansed(args.table).read()
-    if publish.has_row_keys(warehouse, args.table):
-        sent = publish.publish_changes(warehouse, args.table, rows, split_on=model.TABLE_KEYS[args.table])
-        sent.groupBy("action").sum("n_rows").show()
+    lake = _lake(spark, args)
+    published, rows = Publication(lake, _warehouse(spark, args), args.table), lake.cleansed(args.table).read()
+    if published.takes_changes():
+        published.send_changes(rows).groupBy("action").sum("n_rows").show()
     else:
-        publish.publish_with_row_keys(warehouse, args.table, rows)
+        published.replace(rows)
 
 
 def nightly(spark: SparkSession, args: Namespace) -> None:
     """Run the daily load, publish, and check that warehouse and lake agree."""
     zone, lake, warehouse = _zone(spark, args), _lake(spark, args), _warehouse(spark, args)
-    publish.run_nightly(zone, lake, warehouse, args.date, by_owner=args.many_owners).show()
+    publish.run_nightly(zone, lake, warehouse, args.date, _options(args), args.many_owners).show()
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Let a streaming job take the files that it has not seen yet."""
     job = STREAM_JOBS[args.job]
-    streams = [_zone(spark, args).stream(dataset) for dataset in STREAM_INPUTS[job]]
-    streams = streams or [list_files(spark, args.landing, as_stream=True)]
-    job(_lake(spark, args)).start(*streams, every=args.every).awaitTermination()
+    streams = [_zone(spark, args).stream(dataset, args.files_per_batch) for dataset in STREAM_INPUTS[job]]
+    streams = streams or [list_files(spark, args.landing, as_stream=True, files_per_batch=args.files_per_batch)]
+    settings = {"buckets": args.buckets} if job is star.CurrentProfiles else {}
+    job(_lake(spark, args), **settings).start(*streams, every=args.every).awaitTermination()
 
 
 def tables(spark: SparkSession, args: Namespace) -> None:
@@ -147,13 +174,23 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show()
 
 
+def _summarize(audit: DataFrame) -> None:
+    """The audit itself, with a row per dataset, is the lake's table ``audit_Loads``."""
+    audit.groupBy("status").agg({"dataset": "count", "n_rows": "sum", "n_quarantined": "sum"}).show()
+
+
+def _options(args: Namespace) -> RunOptions:
+    return RunOptions(quarantine=args.quarantine)
+
+
 def _zone(spark: SparkSession, args: Namespace) -> LandingZone:
-    many = getattr(args, "many_owners", False)
-    return LandingZone(spark, args.landing, datasets.MANY_OWNER_DATASETS if many else datasets.ONE_OWNER_DATASETS)
+    known = datasets.MANY_OWNER_DATASETS if getattr(args, "many_owners", False) else datasets.ONE_OWNER_DATASETS
+    described = [datasets.Source(name, **settings) for name, settings in _settings(args.sources).items()]
+    return LandingZone(spark, args.landing, known, args.only_declared, [*datasets.SOURCES, *described])
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.lake, args.database)
+    return Lake(spark, args.lake, args.database, args.format)
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
@@ -161,6 +198,6 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse, _settings(args.properties), args.schema, bulk_load)
 
 
-def _settings(file: Path | None) -> dict[str, str]:
+def _settings(file: Path | None) -> dict:
     """Credentials come from files, because a command line is visible to other users of the machine."""
     return json.loads(file.read_text(encoding="utf-8")) if file else {}

@@ -1,27 +1,20 @@
-"""Inferring a schema for each landed file, where Spark's readers infer one for all files together.
-
-Each value is reduced to a bit mask of the types that can hold it. The masks of a column are
-combined with a bitwise AND, so every value counts, in any order, and tasks combine their own first.
-"""
+"""Inferring a schema for each landed file, where Spark's readers infer one for all files together."""
 
 from __future__ import annotations
 
 import json
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlake.functions.values import iso_date
+from setlake.functions.text_types import mask_of, narrowest, text_mask
 from setlake.landing.records import csv_records, files_ending_in, json_lines
 
-# Narrowest first. A column that fits none of them is a string.
-TYPES = ("int", "bigint", "double", "boolean", "date", "struct", "array")
-
 # The types that can hold each kind of JSON value.
 JSON_FITS = {
     "object": ["struct"],
@@ -44,9 +37,9 @@ def csv_column_types(files: DataFrame) -> DataFrame:
     cells = cells.select("path", (F.col("pos") + 1).alias("position"), "col.*").toDF(
         "path", "position", "column_name", "text"
     )
-    masks = cells.withColumn("mask", F.when(F.col("text") != "", _text_mask(F.col("text"))))
+    masks = cells.withColumn("mask", text_mask(F.col("text")))
     return masks.groupBy("path", "position", "column_name").agg(
-        _narrowest(F.bit_and("mask")).alias("inferred_type"), F.count("mask").alias("n_values")
+        narrowest(F.bit_and("mask")).alias("inferred_type"), F.count("mask").alias("n_values")
     )
 
 
@@ -56,45 +49,17 @@ def json_field_types(files: DataFrame) -> DataFrame:
     A path joins member names with dots, and ``[]`` stands for the elements of a list.
     """
     documents = json_lines(files_ending_in(files, ".json")).where("is_good").select("path", "line")
-    mask = F.coalesce(*(F.when(F.col("kind") == kind, _mask(fits)) for kind, fits in JSON_FITS.items()))
+    mask = F.coalesce(*(F.when(F.col("kind") == kind, mask_of(fits)) for kind, fits in JSON_FITS.items()))
     return (
         _json_value_kinds(documents)
         .groupBy("path", "field_path")
         .agg(
-            _narrowest(F.bit_and(mask)).alias("inferred_type"),
+            narrowest(F.bit_and(mask)).alias("inferred_type"),
             F.sum(F.when(F.col("kind").isNotNull(), F.col("n")).otherwise(0)).alias("n_values"),
         )
     )
 
 
-def _mask(types: Sequence[str]) -> int:
-    return sum(1 << TYPES.index(name) for name in types)
-
-
-def _narrowest(mask: Column) -> Column:
-    return F.coalesce(*(F.when(mask.bitwiseAND(_mask([name])) != 0, name) for name in TYPES), F.lit("string"))
-
-
-def _text_mask(text: Column) -> Column:
-    whole = (
-        F.when(text.try_cast("int").isNotNull(), _mask(["int", "bigint", "double"]))
-        .when(text.try_cast("bigint").isNotNull(), _mask(["bigint", "double"]))
-        .otherwise(_mask(["double"]))
-    )
-    number_or_date = (
-        F.when(text.rlike(r"\A-?[0-9]+\z"), whole)
-        .when(text.rlike(r"\A-?[0-9]+\.[0-9]+\z"), _mask(["double"]))
-        .when(iso_date(text).isNotNull(), _mask(["date"]))
-        .otherwise(0)
-    )
-    # Two cheap tests spare ordinary text the patterns: numbers and dates begin with a minus or a digit.
-    return (
-        F.when(text.between("-", ":"), number_or_date)
-        .when((F.octet_length(text) <= len("false")) & text.rlike(r"\A(?i:true|false)\z"), _mask(["boolean"]))
-        .otherwise(0)
-    )
-
-
 def _json_value_kinds(documents: DataFrame) -> DataFrame:
     """How many values of each ``kind`` (null for none) stand at each ``field_path`` of each file.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from setlake.functions import paths
 from setlake.functions.values import whole_number
 from setlake.landing.records import csv_records, json_lines
+from setlake.operators.materialize import cached
 from setlake.session import run_together
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
@@ -23,6 +24,7 @@ SET_COLUMNS = {
     "num_parts": "int",
     "img_url": "string",
 }
+THEME_COLUMNS = {"id": "bigint", "name": "string", "parent_id": "bigint"}
 OWNED_DOCUMENT = f"count bigint, results {datasets.OWNED_RESULTS}"
 PROFILE_DOCUMENT = "user_id bigint, username string"
 
@@ -30,29 +32,27 @@ PROFILE_DOCUMENT = "user_id bigint, username string"
 def ingest_set_catalogs(files: DataFrame, lake: Lake) -> Table:
     """Store the typed rows of every ``sets.csv`` with their paths, and quarantine malformed records."""
     records = csv_records(files.where(paths.is_file_of(F.col("path"), [datasets.SETS])))
-    rejected = records.where(~F.col("is_good")).select(
-        "path", "record", F.size("fields").alias("n_fields"), F.size("header").alias("n_expected")
-    )
-    return _store(lake, datasets.SETS, typed_rows(records, SET_COLUMNS), rejected)
+    fault = F.struct("record", F.size("fields").alias("n_fields"), F.size("header").alias("n_expected"))
+    return _store(lake, datasets.SETS, records, F.struct(*_typed_fields(SET_COLUMNS)), fault)
 
 
 def ingest_owned_documents(files: DataFrame, lake: Lake) -> Table:
     """Store the nested documents of every ``sets.json`` with their paths, and quarantine corrupt lines."""
     lines = json_lines(files.where(paths.is_file_of(F.col("path"), [datasets.OWNED_PAGES])))
-    return _store(lake, datasets.OWNED_PAGES, documents(lines, OWNED_DOCUMENT), corrupt_lines(lines))
+    return _store(lake, datasets.OWNED_PAGES, lines, F.from_json("line", OWNED_DOCUMENT), F.struct("line"))
 
 
-def typed_rows(records: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+def typed_rows(records: DataFrame, columns: Mapping[str, str], *carried: str) -> DataFrame:
     """The good CSV records as text and whole-number ``columns``, found by name in each file's header.
 
     A value is null if its column is absent, its field is empty or it does not fit its type.
     """
+    return records.where("is_good").select("path", *carried, *_typed_fields(columns))
 
-    def value(name: str, data_type: str) -> Column:
-        text = F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
-        return (text if data_type == "string" else whole_number(text, data_type)).alias(name)
 
-    return records.where("is_good").select("path", *(value(*column) for column in columns.items()))
+def field_named(name: Column | str) -> Column:
+    """The text of a record's first field of that name; null if it is absent or empty."""
+    return F.nullif(F.get("fields", F.array_position("header", name).cast("int") - 1), F.lit(""))
 
 
 def documents(lines: DataFrame, schema: str) -> DataFrame:
@@ -65,7 +65,18 @@ def corrupt_lines(lines: DataFrame) -> DataFrame:
     return lines.where(~F.col("is_good")).select("path", "line")
 
 
-def _store(lake: Lake, dataset: datasets.Dataset, good: DataFrame, rejected: DataFrame) -> Table:
-    curated, quarantine = lake.curated(dataset), lake.quarantine(str(dataset))
-    run_together(lake.spark, [lambda: curated.replace(good), lambda: quarantine.replace(rejected)])
+def _typed_fields(columns: Mapping[str, str]) -> list[Column]:
+    return [
+        (field_named(name) if data_type == "string" else whole_number(field_named(name), data_type)).alias(name)
+        for name, data_type in columns.items()
+    ]
+
+
+def _store(lake: Lake, dataset: datasets.Dataset, records: DataFrame, value: Column, fault: Column) -> Table:
+    """Parse each record once, into its ``value`` for the curated table or its ``fault`` for the quarantine."""
+    curated, quarantine, is_good = lake.curated(dataset), lake.quarantine(str(dataset)), F.col("is_good")
+    outcomes = F.when(is_good, value).alias("value"), F.when(~is_good, fault).alias("fault")
+    with cached(records.select("path", "is_good", *outcomes)) as parsed:
+        good, rejected = parsed.where(is_good).select("path", "value.*"), parsed.where(~is_good).select("path", "fault.*")
+        run_together(lake.spark, [lambda: curated.replace(good), lambda: quarantine.replace(rejected)])
     return curated

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from setlake.landing import drift, inference, ingest, manifest, records
+from setlake.functions import paths
+from setlake.landing import drift, evolution, inference, ingest, manifest, records
 from setlake.sources.archive import FIRST_DAY, Archive
 from setlake.sources.lake import Lake
 from setlake.star.pages import listed_elements
@@ -115,5 +116,19 @@ def json_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.json_field_types(_files(spark, data_dir))
 
 
+def curated_schema_evolution(
+    spark: SparkSession, data_dir: str, first_load_through: date = FIRST_DAY, lake: Lake | None = None
+) -> DataFrame:
+    """Load the first day's CSV files into typed tables, then all later ones, and describe the stored columns.
+
+    No schema is declared. A later file may add columns or hold values that widen a type, and nothing is
+    lost or refused for that.
+    """
+    files, tables = _files(spark, data_dir), evolution.EvolvingTables(lake or Lake.scratch(spark))
+    tables.load(files.where(paths.drop_date(files["path"]) <= first_load_through))
+    tables.load(files)
+    return tables.summary()
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return Archive(spark, data_dir).table("landing_files")

@@ -9,6 +9,7 @@ from setlake.landing import ingest
 from setlake.landing.manifest import daily_inputs
 from setlake.landing.records import files_ending_in, json_lines
 from setlake.operators.joins import skew_join
+from setlake.operators.materialize import cached
 from setlake.operators.merge import stack
 from setlake.session import run_together
 from setlake.sources import datasets
@@ -35,14 +36,13 @@ def load_all_zones(files: DataFrame, lake: Lake) -> Table:
         for dataset in (datasets.OWNED_PAGES, datasets.OWNER_PROFILE)
     )
     report, curated = lake.cleansed(REPORT_TABLE), lake.curated(datasets.OWNED_PAGES)
-    run_together(
-        lake.spark,
-        [
-            lambda: report.replace(day_report(inputs, ingest.documents(profiles, ingest.PROFILE_DOCUMENT))),
-            lambda: curated.replace(ingest.documents(owned, ingest.OWNED_DOCUMENT)),
-            lambda: lake.quarantine(QUARANTINE_TABLE).replace(ingest.corrupt_lines(lines)),
-        ],
-    )
+    jobs = [
+        lambda: report.replace(day_report(inputs, ingest.documents(profiles, ingest.PROFILE_DOCUMENT))),
+        lambda: curated.replace(ingest.documents(owned, ingest.OWNED_DOCUMENT)),
+        lambda: lake.quarantine(QUARANTINE_TABLE).replace(ingest.corrupt_lines(lines)),
+    ]
+    with cached(lines):
+        run_together(lake.spark, jobs)
     fact = lake.cleansed(FACT_TABLE)
     fact.replace(replayed_facts(curated.read(), report.read()))
     return fact

@@ -4,20 +4,27 @@ from __future__ import annotations
 
 import logging
 from datetime import date, timedelta
+from functools import partial
 from typing import NamedTuple
 
-from setlake.plans.daily import DAILY_LOAD, run_daily_load
+from pyspark.sql import functions as F
+
+from setlake.errors import InvalidInput
+from setlake.plans.daily import DAILY_LOAD, owner_on, run_daily_load
 from setlake.plans.full import FULL_LOAD, run_full_load
 from setlake.plans.journal import Run, RunOptions
+from setlake.session import few_rows, run_together
 from setlake.sources.datasets import DAILY_INPUTS
 from setlake.sources.lake import Lake
 from setlake.sources.landing_zone import LandingZone
 
 log = logging.getLogger(__name__)
 
+SKIPPED_TABLE = "SkippedDays"
+
 
 class BackfillReport(NamedTuple):
-    """The days that this call loaded, and those that it skipped with the inputs that each lacks."""
+    """The days that this call loaded, and those that it skipped with what each lacks."""
 
     loaded: list[date]
     skipped: dict[date, list[str]]
@@ -33,9 +40,10 @@ def run_backfill(
 ) -> BackfillReport:
     """Reach the state that a full load of ``first_day`` and a daily load of each later day would leave.
 
-    A day that lacks one of its four inputs is skipped whole. Up to ``days_per_load`` days share one
-    daily load, so the fact is scanned, and the dimensions are written, once for all of them.
-    Called again, the backfill goes on after the last day that it finished.
+    A day that a daily load would refuse, as it lacks an input or has several profiles, is skipped whole and
+    listed in the audit table ``SkippedDays``. Up to ``days_per_load`` days share one daily load, so the fact
+    is scanned, and the dimensions are written, once for all of them. With quarantine, which has to read
+    every file, each day is loaded alone. Called again, the backfill goes on after the last day that it finished.
     """
     loaded = []
     if not any(run.is_finished for run in Run.history(lake, FULL_LOAD)):
@@ -47,21 +55,39 @@ def run_backfill(
     started_through = max(date.fromisoformat(run.name) for run in runs)
 
     ready, skipped = [], {}
-    for day in days_of(max(first_day, finished_through + timedelta(days=1)), last_day):
-        if missing := zone.missing(DAILY_INPUTS, day):
-            skipped[day] = [str(dataset) for dataset in missing]
-            log.warning("skipping %s, which lacks %s", day, ", ".join(skipped[day]))
+    days = days_of(max(first_day, finished_through + timedelta(days=1)), last_day)
+    for day, lacks in zip(days, run_together(lake.spark, [partial(_lacks, zone, day, options) for day in days])):
+        if lacks:
+            skipped[day] = lacks
+            log.warning("skipping %s, which lacks %s", day, ", ".join(lacks))
         else:
             ready.append(day)
+    _store_skipped(lake, days, skipped)
 
     # A load that stopped may have stored its facts, so it is finished under its own last day.
     stopped = [day for day in ready if day <= started_through]
-    fresh = ready[len(stopped) :]
-    groups = [stopped] + [fresh[start : start + days_per_load] for start in range(0, len(fresh), days_per_load)]
+    fresh, size = ready[len(stopped) :], 1 if options.quarantine else days_per_load
+    groups = [stopped] + [fresh[start : start + size] for start in range(0, len(fresh), size)]
     for *earlier_days, day in filter(None, groups):
         run_daily_load(zone, lake, day, options, earlier_days)
     return BackfillReport(loaded + ready, skipped)
 
 
+def _lacks(zone: LandingZone, day: date, options: RunOptions) -> list[str]:
+    if missing := zone.missing(DAILY_INPUTS, day):
+        return [str(dataset) for dataset in missing]
+    try:
+        owner_on(zone, day, options)
+    except InvalidInput:
+        return ["a sole profile"]
+    return []
+
+
+def _store_skipped(lake: Lake, checked: list[date], skipped: dict[date, list[str]]) -> None:
+    table = lake.audit(SKIPPED_TABLE)
+    rows = few_rows(lake.spark, "load_date date, lacks string", [(day, ", ".join(each)) for day, each in skipped.items()])
+    table.replace(rows.union(table.read().where(~F.col("load_date").isin(checked))) if table.exists() else rows)
+
+
 def days_of(first_day: date, last_day: date) -> list[date]:
     return [first_day + timedelta(days=offset) for offset in range((last_day - first_day).days + 1)]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
-from datetime import date
+from datetime import date, datetime, time, timedelta, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,22 +17,34 @@ from pyspark.sql import functions as F
 
 from setlake.operators.materialize import materialize
 from setlake.operators.merge import stack
-from setlake.plans import publish
+from setlake.plans import erasure, publish
 from setlake.plans.all_zones import load_all_zones
 from setlake.plans.backfill import days_of, run_backfill
 from setlake.plans.curate import curate
 from setlake.plans.daily import run_daily_load, run_daily_load_by_owner
 from setlake.plans.drills import run_with_stops
+from setlake.plans.first_stars import load_first_stars
 from setlake.plans.full import run_full_load
 from setlake.plans.preview import preview_daily_load
-from setlake.plans.restore import restore_star, restored_eve, restored_zone, sets_on
-from setlake.session import run_together
+from setlake.plans.restore import restore_fact, restore_star, restored_eve, restored_zone, sets_on
+from setlake.plans.sql_refresh import refresh_from_sql
+from setlake.session import no_rows, run_together
 from setlake.sources import datasets
-from setlake.sources.archive import FIRST_DAY, Archive
+from setlake.sources.archive import FEED_TABLES, FIRST_DAY, Archive
 from setlake.sources.lake import Lake
+from setlake.sources.landing_zone import LandingZone
+from setlake.sources.publication import Publication
+from setlake.sources.storage import temporary_folder
 from setlake.sources.warehouse import Warehouse, in_process_warehouse
 from setlake.star import model
 
+LISTED_SETS = """
+    SELECT s.set_num AS SetNumber, s.name AS SetName, t.name AS Theme, coalesce(listed.n, 0) AS TimesListed
+    FROM sets s
+    LEFT JOIN themes t ON s.theme_id = t.id
+    LEFT JOIN (SELECT set_num, count(*) AS n FROM owned_sets GROUP BY set_num) listed ON listed.set_num = s.set_num
+"""
+
 
 def raw_to_curated(
     spark: SparkSession, data_dir: str, load_dates: Sequence[date] = (FIRST_DAY, date(2025, 1, 5))
@@ -43,7 +55,41 @@ def raw_to_curated(
     per day and dataset, ``loaded`` with its size or ``missing``.
     """
     with restored_zone(Archive(spark, data_dir), datasets.MANY_OWNER_DATASETS, load_dates) as zone:
-        return stack(run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in load_dates]))
+        audits = run_together(spark, [partial(curate, zone, Lake.scratch(spark), day) for day in load_dates])
+    return stack(audits).drop("n_quarantined")
+
+
+def configured_sources_load(
+    spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, table_format: str = "orc"
+) -> DataFrame:
+    """Curate two sources that only their description makes known, and return their tables, stacked.
+
+    A new feed needs no code. ``Stock`` lands CSV, one file under a name of its own, and ``Accounts`` lands
+    JSON documents that are spread over lines.
+    """
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark, table_format)
+    profiles = archive.drop("profile_drops", load_date).select("fetch_id", "user_id", "username", "home_region")
+    stock_schemas = {"InventoryParts": datasets.INVENTORY_PARTS.schema, "BundleContents": datasets.INVENTORY_SETS.schema}
+    sources = [
+        datasets.Source("Stock", "csv", file_names={"BundleContents": "bundles.csv"}, schemas=stock_schemas),
+        datasets.Source("Accounts", "json", multi_line=True, schemas={"Profile": profiles.schema.toDDL()}),
+    ]
+    feeds = {
+        sources[0].delivering(datasets.Dataset("Stock", "InventoryParts")): archive.table("inventory_parts"),
+        sources[0].delivering(datasets.Dataset("Stock", "BundleContents")): archive.table("inventory_sets"),
+        sources[1].delivering(datasets.Dataset("Accounts", "Profile")): profiles,
+    }
+    with temporary_folder(spark) as folder:
+        zone = LandingZone(spark, folder, only_declared=True, sources=sources)
+        run_together(spark, [partial(zone.land, dataset, load_date, rows) for dataset, rows in feeds.items()])
+        curate(zone, lake, load_date)
+
+    def stored(dataset: datasets.Dataset) -> DataFrame:
+        rows = lake.curated(dataset).read() if lake.curated(dataset).exists() else no_rows(spark, dataset.schema)
+        labels = {"source": dataset.source, "dataset": dataset.name, "file_name": dataset.file_name}
+        return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+
+    return stack(map(stored, feeds))
 
 
 def full_load(spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, lake: Lake | None = None) -> DataFrame:
@@ -122,6 +168,44 @@ def incremental_load_by_owner(
     return lake.cleansed(model.OWNED_SETS).read()
 
 
+def daily_load_redelivery(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 4)) -> DataFrame:
+    """Load a day from a faulty first delivery, then again from the corrected files; return Sets and the fact, stacked.
+
+    The first delivery has the catalog of the day before and only the pages that landed before noon UTC.
+    Elements without a set number match nothing, so both loads insert theirs.
+    """
+    archive, lake, eve = Archive(spark, data_dir), Lake.scratch(spark), load_date - timedelta(days=1)
+    corrected = {dataset: archive.drop(FEED_TABLES[dataset], load_date) for dataset in datasets.DAILY_INPUTS}
+    by_noon = F.col("landed_at") < datetime.combine(load_date, time(12), timezone.utc)
+    first = corrected | {
+        datasets.SETS: archive.drop("set_drops", eve),
+        datasets.THEMES: archive.drop("theme_drops", eve),
+        datasets.OWNED_PAGES: corrected[datasets.OWNED_PAGES].where(by_noon),
+    }
+    with temporary_folder(spark) as folder:
+        zone = LandingZone(spark, folder, only_declared=True)
+        restore_fact(archive, lake)
+        for delivery in (first, corrected):
+            run_together(spark, [partial(zone.land, each, load_date, delivery[each], correcting=True) for each in delivery])
+            run_daily_load(zone, lake, load_date)
+    return model.stacked({name: lake.cleansed(name).read() for name in (model.SETS, model.OWNED_SETS)})
+
+
+def sql_table_refresh(
+    spark: SparkSession, data_dir: str, load_dates: Sequence[date] = (date(2025, 1, 3), date(2025, 1, 8))
+) -> DataFrame:
+    """Fill the table ListedSets by SQL from one day's inputs, refresh it from each later day's, and return it.
+
+    A team adds a table of its own with nothing but a statement. This one gives each catalog row its theme
+    and the number of times that the day's pages list it.
+    """
+    lake = Lake.scratch(spark)
+    with restored_zone(Archive(spark, data_dir), datasets.DAILY_INPUTS, load_dates) as zone:
+        for day in load_dates:
+            refresh_from_sql(zone, lake, day, "ListedSets", LISTED_SETS)
+    return lake.cleansed("ListedSets").read()
+
+
 def daily_load_preview(spark: SparkSession, data_dir: str, load_date: date = date(2025, 1, 3)) -> DataFrame:
     """What the one-owner daily load would insert, update and delete in each star table, without running it.
 
@@ -138,10 +222,10 @@ def load_backfill(
     """Load every archived day from the first on into an empty lake, and return the fact.
 
     This rebuilds a lost lake. Days are taken by date, not by arrival, and one that lacks an input is
-    logged and skipped.
+    skipped, logged and listed in the lake's audit table ``SkippedDays``.
     """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
-    last_day = archive.table("owner_profile").select(F.max("drop_date")).first()[0] or first_day
+    last_day = archive.last_day(*map(FEED_TABLES.get, datasets.DAILY_INPUTS)) or first_day
     with restored_zone(archive, datasets.DAILY_INPUTS, days_of(first_day, last_day)) as zone:
         run_backfill(zone, lake, first_day, last_day)
     return lake.cleansed(model.OWNED_SETS).read()
@@ -156,6 +240,31 @@ def load_all_roots(spark: SparkSession, data_dir: str, lake: Lake | None = None)
     return load_all_zones(Archive(spark, data_dir).table("landing_files"), lake or Lake.scratch(spark)).read()
 
 
+def load_with_quarantine(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Build every landing zone's first star from its raw files, and return it, stacked, with the quarantined paths.
+
+    One bad record in one zone must not hold up thousands of others. It is set aside with its text and a
+    reason, and an audit counts both kinds for every file.
+    """
+    tables = load_first_stars(Archive(spark, data_dir).table("landing_files"), lake or Lake.scratch(spark))
+    rows = model.stacked({name: table.read() for name, table in tables.items()}).drop("record", "reason")
+    return rows.select("root", *rows.drop("root").columns)
+
+
+def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the accounts that the last three profile drops lack from stored copies of all personal tables.
+
+    The job is stopped once between two tables and started again. The receipt has each table's rows per
+    account before and after, counted from what is stored.
+    """
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    columns = {"profile_drops": "user_id", "owned_pages": "user_id", "price_entries": "user_id", "owned_facts": "profile_id"}
+    tables = {name: erasure.PersonalTable(lake.cleansed(name), column) for name, column in columns.items()}
+    run_together(spark, [partial(table.create, archive.table(name)) for name, (table, _) in tables.items()])
+    closed = erasure.closed_accounts(archive.table("profile_drops"))
+    return run_with_stops(partial(erasure.erase_accounts, lake, closed, tables), ["erase/owned_pages/* done"])
+
+
 def warehouse_publish(
     spark: SparkSession, data_dir: str, load_date: date = FIRST_DAY, warehouse: Warehouse | None = None
 ) -> DataFrame:
@@ -185,9 +294,9 @@ def warehouse_publish_changes(
     """
     archive = Archive(spark, data_dir)
     with _named_or_in_process(spark, warehouse) as target:
-        publish.publish_with_row_keys(target, model.SETS, sets_on(archive, older_date))
-        newer = sets_on(archive, newer_date)
-        return publish.publish_changes(target, model.SETS, newer, split_on=model.TABLE_KEYS[model.SETS])
+        published = Publication(Lake.scratch(spark), target, model.SETS)
+        published.replace(sets_on(archive, older_date))
+        return published.send_changes(sets_on(archive, newer_date))
 
 
 def daily_load_and_publish(

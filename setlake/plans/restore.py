@@ -74,5 +74,5 @@ def restore_star(
         model.PROFILE: dimensions.profile_dimension(archive.drop(FEED_TABLES[profiles], day)),
         model.DATE: dimensions.date_dimension(archive.spark, end=calendar_end),
     }
-    jobs = [partial(lake.cleansed(name).create, dimension) for name, dimension in rows.items()]
+    jobs = [partial(lake.cleansed(name).create, each, dimensions.drop_segment(day)) for name, each in rows.items()]
     run_together(archive.spark, [*jobs, partial(restore_fact, archive, lake)])

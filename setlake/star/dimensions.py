@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,16 @@ CALENDAR_START = date(2024, 12, 1)
 CALENDAR_END = date(2025, 12, 31)
 
 
-def sets_dimension(sets: DataFrame, themes: DataFrame) -> DataFrame:
-    """Every set row with its theme's name: null without a theme, one row for each of several."""
-    theme_names = themes.select(F.col("id").alias("theme_id"), F.col("name").alias("Theme"))
-    return skew_join(sets, theme_names, ["theme_id"], "left").select(
+def drop_segment(day: date | str) -> str:
+    """The segment name by which a stored dimension says which day's drop it holds."""
+    return f"drop-{day}"
+
+
+def sets_dimension(sets: DataFrame, themes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """Every set row with the name of its theme in the same ``scope``: null without one, a row for each of several."""
+    theme_names = themes.select(*scope, F.col("id").alias("theme_id"), F.col("name").alias("Theme"))
+    return skew_join(sets, theme_names, [*scope, "theme_id"], "left").select(
+        *scope,
         F.col("set_num").alias("SetNumber"),
         F.col("name").alias("SetName"),
         F.col("year").alias("CreationYear"),

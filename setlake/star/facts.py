@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import date
 
@@ -12,8 +13,8 @@ from setlake.errors import InvalidInput
 from setlake.functions.values import PRICE
 from setlake.operators.joins import new_keys, skew_join, without_keys
 from setlake.operators.materialize import materialized
-from setlake.operators.merge import upsert
 from setlake.operators.ranking import latest_per_key
+from setlake.sources.merging import merge_into
 from setlake.sources.table import Table
 from setlake.star.pages import holdings
 
@@ -55,10 +56,11 @@ def insert_new_sets(
     """Insert-only merge on ``set_num``: append every ``listed`` row whose number the fact lacks.
 
     As in SQL's ``MERGE``, repeats all enter and a null never matches. Only the key column of the
-    fact is read, and no stored row is rewritten.
+    fact is read, and no stored row is rewritten. What an earlier attempt stored as ``segment`` is replaced.
     """
-    unmatched = without_keys(listed, fact.read(), ["set_num"])
-    fact.append(unmatched.select(fact_columns(owner, day)), segment)
+    fact.recover()
+    unmatched = without_keys(listed, fact.read_without([segment]), ["set_num"])
+    fact.put_segment(unmatched.select(fact_columns(owner, day)), segment)
 
 
 def first_arrivals(listed: DataFrame, day: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +77,11 @@ def first_arrivals(listed: DataFrame, day: str, scope: Sequence[str] = ()) -> Da
 def insert_new_pairs(fact: Table, pairs: DataFrame, day: date, segment: str) -> None:
     """Append, once, each non-null ``user_id`` and ``set_num`` that the fact lacks."""
     candidates = pairs.select("user_id", "set_num").distinct().select(fact_columns(F.col("user_id"), day))
-    fact.append(new_keys(candidates, fact.read(), OWNER_AND_SET), segment)
+    fact.recover()
+    with materialized(candidates) as listed:
+        # Spark now knows the day's size, so the fact is only scanned, not shuffled, for a small one.
+        known = skew_join(fact.read_without([segment]), listed, OWNER_AND_SET, "left_semi")
+        fact.put_segment(new_keys(listed, known, OWNER_AND_SET), segment)
 
 
 def sole_owner(profile: DataFrame) -> int | None:
@@ -87,10 +93,10 @@ def sole_owner(profile: DataFrame) -> int | None:
 
 
 def credit_to(fact: Table, owner: int | None) -> None:
-    """Set ``Profile_ID`` in every row. The table is rewritten only if some row differs."""
+    """Set ``Profile_ID`` in every row. The table is rewritten only if some row differs, and keeps its segments."""
     rows, profile_id = fact.read(), F.lit(owner).cast("bigint")
     if not rows.where(~F.col("Profile_ID").eqNullSafe(profile_id)).isEmpty():
-        fact.replace(rows.withColumn("Profile_ID", profile_id))
+        fact.replace(fact.read_with_places().drop("file").withColumn("Profile_ID", profile_id), segment=None)
 
 
 def apply_price_entries(fact: Table, entries: DataFrame, quarantine: Table) -> None:
@@ -106,8 +112,8 @@ def apply_price_entries(fact: Table, entries: DataFrame, quarantine: Table) -> N
     valid = checked.where(F.col("reason").isNull())
     winners = latest_per_key(valid, ["user_id", "set_num"], ["entered_at", "entry_id"])
     changes = winners.select(fact_columns(F.col("user_id"), F.col("purchase_date"), F.col("price")))
-    with materialized(changes) as source:
-        fact.replace(upsert(fact.read(), source, OWNER_AND_SET))
+    typed_in = {name: F.coalesce(f"source.{name}", name) for name in ("Date", "Price")}
+    merge_into(fact, changes, OWNER_AND_SET, f"entries-{uuid.uuid4().hex}", update=typed_in)
 
 
 def sync_with_lists(fact: Table, pages: DataFrame) -> None:
@@ -116,8 +122,5 @@ def sync_with_lists(fact: Table, pages: DataFrame) -> None:
     Only complete pulls count: a lost page must not look like a disposal.
     """
     pairs = holdings(pages).select(*fact_columns(F.col("user_id"), F.col("first_seen")), "is_held")
-    with materialized(pairs) as listed:
-        rows = fact.read()
-        kept = skew_join(rows, listed.where(~F.col("is_held")), OWNER_AND_SET, "left_anti")
-        added = new_keys(listed.where("is_held").drop("is_held"), rows, OWNER_AND_SET)
-        fact.replace(kept.unionByName(added))
+    segment = f"lists-{uuid.uuid4().hex}"
+    merge_into(fact, pairs, OWNER_AND_SET, segment, delete=~F.col("source.is_held"), insert=F.col("is_held"))

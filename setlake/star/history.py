@@ -5,6 +5,7 @@ Every window here runs over one row per set and drop, so its size is bounded by
 
 from __future__ import annotations
 
+import hashlib
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
@@ -72,21 +73,23 @@ def extended_versions(versions: DataFrame, drop: DataFrame, day: date) -> DataFr
 
 
 def store_versions(table: Table, set_drops: DataFrame) -> None:
-    """Make ``table`` the type 2 history of ``set_drops``, whose rows are only ever added to.
+    """Make ``table`` the type 2 history of ``set_drops``.
 
-    If all that is new since the last call is one later drop, the stored history is extended by it.
-    Anything else, such as a drop that arrived out of order, has the history built anew.
+    A digest of each drop's content tells what the table was built from. If all that is new is one later
+    drop, the stored history is extended by it. Anything else, such as a drop that was corrected or arrived
+    out of order, has the history built anew.
     """
-    sizes = sorted(set_drops.groupBy("drop_date").count().collect())
+    line = F.to_json(F.struct("row_id", "set_num", *TRACKED_COLUMNS))
+    digests = sorted(set_drops.groupBy("drop_date").agg(F.sum(F.xxhash64(line).cast("decimal(38,0)"))).collect())
     stored = table.segments()
-    if stored == [_coverage(sizes)]:
+    if stored == [_coverage(digests)]:
         return
-    if stored == [_coverage(sizes[:-1])]:
-        newest = sizes[-1].drop_date
+    if stored == [_coverage(digests[:-1])]:
+        newest = digests[-1].drop_date
         versions = extended_versions(table.read(), set_drops.where(F.col("drop_date") == newest), newest)
     else:
         versions = catalog_versions(set_drops)
-    table.replace(versions, _coverage(sizes))
+    table.replace(versions, _coverage(digests))
 
 
 def sets_as_first_listed(pages: DataFrame, set_drops: DataFrame) -> DataFrame:
@@ -125,10 +128,9 @@ def _by_set() -> WindowSpec:
     return Window.partitionBy("set_num").orderBy("drop_date")
 
 
-def _coverage(drop_sizes: list[Row]) -> str:
-    """Names a stored history's segment after the last day and the number of rows that it covers."""
-    last_day = drop_sizes[-1].drop_date if drop_sizes else "none"
-    return f"through-{last_day}-rows-{sum(n_rows for _, n_rows in drop_sizes)}"
+def _coverage(drop_digests: list[Row]) -> str:
+    """Names a stored history's segment after the content of the drops that it covers."""
+    return f"drops-{hashlib.sha256(repr(list(map(tuple, drop_digests))).encode()).hexdigest()[:32]}"
 
 
 def _as_versions(runs: DataFrame) -> DataFrame:

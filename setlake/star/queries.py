@@ -7,13 +7,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from setlake.plans.restore import restore_fact, sets_on
+from setlake.session import run_together
 from setlake.sources.archive import FIRST_DAY, Archive
 from setlake.sources.lake import Lake
-from setlake.star import dimensions, facts, history, model, pages
+from setlake.star import accounts, dimensions, facts, history, keys, model, pages
 
 
 def dim_sets(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
@@ -24,7 +26,9 @@ def dim_sets(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> Da
     """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     sets = lake.cleansed(model.SETS)
-    sets.create(dimensions.sets_dimension(archive.latest_drop("set_drops"), archive.latest_drop("theme_drops")))
+    day = archive.last_day("set_drops") or FIRST_DAY
+    rows = dimensions.sets_dimension(archive.drop("set_drops", day), archive.latest_drop("theme_drops"))
+    sets.create(rows, dimensions.drop_segment(day))
     return sets.read()
 
 
@@ -42,8 +46,8 @@ def dim_sets_refresh(
     """
     archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
     sets = lake.cleansed(model.SETS)
-    sets.create(sets_on(archive, older_date))
-    sets.replace(sets_on(archive, newer_date))
+    sets.create(sets_on(archive, older_date), dimensions.drop_segment(older_date))
+    sets.replace(sets_on(archive, newer_date), dimensions.drop_segment(newer_date))
     return sets.read()
 
 
@@ -71,6 +75,36 @@ def dim_profile_refresh(spark: SparkSession, data_dir: str, lake: Lake | None =
     return profile.read()
 
 
+def dim_profile_history(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Store every version of each account's username and region with its period of validity.
+
+    This says where an owner lived when a set was bought. Days without a fetch end no version, and values
+    that come back after a change begin a new one.
+    """
+    versions = (lake or Lake.scratch(spark)).cleansed("ProfileHistory")
+    versions.replace(accounts.profile_versions(Archive(spark, data_dir).table("profile_drops")))
+    return versions.read()
+
+
+def star_surrogate_keys(spark: SparkSession, data_dir: str, lake: Lake | None = None) -> DataFrame:
+    """Give sets and accounts integer keys from the earliest drops, extend them by the later ones, and key the facts.
+
+    Keys outlast renames and absences. A fact whose set, owner or date is null or unknown gets -1, so an inner
+    join to a key table neither loses nor multiplies it.
+    """
+    archive, lake = Archive(spark, data_dir), lake or Lake.scratch(spark)
+    tables = {"set_drops": keys.KeyTable.of_sets(lake), "profile_drops": keys.KeyTable.of_accounts(lake)}
+
+    def give_keys(feed: str) -> None:
+        tables[feed].extend(archive.earliest_drop(feed))
+        tables[feed].extend(archive.table(feed))
+
+    run_together(spark, [partial(give_keys, feed) for feed in tables])
+    fact = lake.cleansed("KeyedOwnedSets")
+    fact.replace(keys.keyed_facts(archive.table("owned_facts"), *tables.values()))
+    return fact.read()
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar, wide enough for every fact date.
 

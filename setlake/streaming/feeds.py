@@ -24,13 +24,13 @@ class CuratedPages(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        self._pages = PartitionedTable(lake.curated_history(OWNED_PAGES), OWNED_PAGES.schema, F.col("drop_date"))
+        self._pages = PartitionedTable(lake.curated_history(OWNED_PAGES), OWNED_PAGES.schema, "drop_date")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self._pages.append_unseen(batch, "page_id", batch_id, self._pages.partitions_of(batch))
 
     def result(self) -> DataFrame:
-        return self._pages.table.read()
+        return self._pages.read_all()
 
     def daily_volume(self) -> DataFrame:
         """The stored pages, failed calls, elements and owners of each day."""
@@ -45,14 +45,14 @@ class HourlyFetches(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        day = utc_date("hour_start")
+        day = "fetch_date", utc_date("hour_start")
         self._calls = PartitionedTable(
-            lake.state("FetchedPages"), "page_id bigint, hour_start timestamp, n_elements int, is_late boolean", day
+            lake.state("FetchedPages"), "page_id bigint, hour_start timestamp, n_elements int, is_late boolean", *day
         )
         self._hours = PartitionedTable(
             lake.cleansed("HourlyFetches"),
             "hour_start timestamp, n_pages bigint, n_failed bigint, n_elements bigint, n_late bigint",
-            day,
+            *day,
         )
 
     def prepare(self, pages: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ class HourlyFetches(StreamJob):
         self._hours.overwrite(by_hour.agg(*_volume(), F.count_if("is_late").alias("n_late")))
 
     def result(self) -> DataFrame:
-        return self._hours.table.read()
+        return self._hours.read_all()
 
 
 class PagesWithProfiles(StreamJob):
@@ -84,7 +84,7 @@ class PagesWithProfiles(StreamJob):
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
-        shared, day = "user_id bigint, drop_date date", F.col("drop_date")
+        shared, day = "user_id bigint, drop_date date", "drop_date"
         self._pages = PartitionedTable(lake.state("SeenPages"), f"page_id bigint, {shared}, n_elements int", day)
         self._profiles = PartitionedTable(
             lake.state("SeenProfiles"), f"fetch_id bigint, {shared}, username string, batch_id bigint", day
@@ -121,7 +121,7 @@ class PagesWithProfiles(StreamJob):
         self._pairs.append(stack(skew_join(*sides, self._OWNER_DAY) for sides in meetings), batch_id)
 
     def result(self) -> DataFrame:
-        return self._pairs.table.read()
+        return self._pairs.read_all()
 
 
 class LandingReadiness(StreamJob):
@@ -136,7 +136,7 @@ class LandingReadiness(StreamJob):
         super().__init__(lake)
         arrivals = ", ".join(f"{column} timestamp" for column in self._ARRIVALS.values())
         self._days = PartitionedTable(
-            lake.cleansed("LandingArrivals"), f"root string, drop_date date, {arrivals}", F.col("drop_date")
+            lake.cleansed("LandingArrivals"), f"root string, drop_date date, {arrivals}", "drop_date"
         )
 
     def prepare(self, files: DataFrame) -> DataFrame:
@@ -152,7 +152,7 @@ class LandingReadiness(StreamJob):
     def result(self) -> DataFrame:
         columns = list(self._ARRIVALS.values())
         missing = (F.when(F.col(column).isNull(), name) for name, column in self._ARRIVALS.items())
-        return self._days.table.read().select(
+        return self._days.read_all().select(
             "root",
             "drop_date",
             F.size(F.array_compact(F.array(*columns))).alias("n_inputs"),

@@ -7,6 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from setlake.operators.materialize import cached
 from setlake.sources.lake import Lake
 
 
@@ -45,9 +46,5 @@ class StreamJob(ABC):
         """The stored table that the job keeps current."""
 
     def _apply_cached(self, batch: DataFrame, batch_id: int) -> None:
-        """The cache cuts no lineage: a block that is lost with its executor is read from its file again."""
-        batch.persist()
-        try:
+        with cached(batch):
             self.apply(batch, batch_id)
-        finally:
-            batch.unpersist()

@@ -2,43 +2,60 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from setlake.errors import InvalidInput
 from setlake.operators.ranking import one_per_key
-from setlake.sources.table import Table
+from setlake.session import no_rows
+from setlake.sources.table import WRITE_ID, Table
 
 
 class PartitionedTable:
-    """A lake table, created if absent, with one segment for each value of ``partition``.
+    """A lake table, created if absent, that the catalog knows as partitioned by the column ``by``.
 
-    ``partition`` must be a date or number with few values, such as days or buckets. Every write
-    is harmless to repeat, whole or after a stop midway, as Spark does with an unfinished batch.
+    That is a column of ``schema``, or a further one that ``derived`` gives. It must be a date or number with
+    few values, such as days or buckets. Every write is harmless to repeat, whole or after a stop midway, as
+    Spark does with an unfinished batch.
     """
 
-    def __init__(self, table: Table, schema: str, partition: Column):
+    def __init__(self, table: Table, schema: str, by: str, derived: Column | None = None):
         self.table = table
         self.schema = schema
-        self._partition = partition.cast("string")
-        table.declare(schema)
+        self.columns = StructType.fromDDL(schema).names
+        self._by = by
+        self._partition = F.col(by) if derived is None else derived
+        layout = no_rows(table.spark, schema).withColumn(by, self._partition)
+        table.declare(layout.select(*layout.drop(by).columns, by).schema, by)
+
+    def partitions(self) -> set[str]:
+        return {name.partition("=")[2] for name in self.table.segments()}
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
-        values = {row[0] for row in rows.select(self._partition).distinct().collect()}
+        values = {row[0] for row in rows.select(self._partition.cast("string")).distinct().collect()}
         if None in values:
             raise InvalidInput(f"rows for {self.table.name} lack the date or key that it is partitioned by")
         return values
 
+    def n_writes(self, partition: str) -> int:
+        return len(self.table.entries([f"{self._by}={partition}"]))
+
+    def read_all(self) -> DataFrame:
+        """The catalog table, which prunes partitions by a filter, with the columns of ``schema``."""
+        return self.table.read().select(*self.columns)
+
     def read(self, partitions: Collection[str]) -> DataFrame:
-        return self.table.read_segments(partitions, self.schema)
+        return self.table.read_segments([f"{self._by}={value}" for value in partitions], self.schema)
 
     def added_by(self, batch_id: int, partitions: Collection[str]) -> DataFrame:
-        return self.read([f"{value}/{_write_id(batch_id)}" for value in partitions])
+        return self.read([f"{value}/{WRITE_ID}=batch-{batch_id}" for value in partitions])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        self.table.extend_segments(self._with_segment(rows), _write_id(batch_id))
+        self.table.extend_segments(self._with_segment(rows), f"{WRITE_ID}=batch-{batch_id}")
 
     def append_unseen(self, rows: DataFrame, key: str, batch_id: int, partitions: Collection[str]) -> None:
         """Add one row for each ``key`` that ``partitions``, which hold all of ``rows``, lack so far."""
@@ -48,16 +65,13 @@ class PartitionedTable:
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` fall in."""
         self.table.recover()
-        self.table.overwrite_segments(self._with_segment(rows))
+        self.table.overwrite_segments(self._with_segment(rows, f"/{WRITE_ID}=whole-{uuid.uuid4().hex}"))
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Upsert ``rows``. ``combine`` reduces old and new rows to one per key, and must ignore copies."""
         self.table.recover()
         self.overwrite(combine(self.read(self.partitions_of(rows)).unionByName(rows)))
 
-    def _with_segment(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema)).withColumn("segment", self._partition)
-
-
-def _write_id(batch_id: int) -> str:
-    return f"batch-{batch_id}"
+    def _with_segment(self, rows: DataFrame, below: str = "") -> DataFrame:
+        segment = F.concat(F.lit(f"{self._by}="), self._partition.cast("string"), F.lit(below))
+        return rows.to(StructType.fromDDL(self.schema)).withColumn("segment", segment)

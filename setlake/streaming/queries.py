@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from setlake.plans.restore import restore_fact
 from setlake.sources.archive import Archive
 from setlake.sources.lake import Lake
+from setlake.star import model
 from setlake.star.pages import slimmed
+from setlake.streaming.daily import DailyStar
 from setlake.streaming.feeds import CuratedPages, HourlyFetches, LandingReadiness, PagesWithProfiles
 from setlake.streaming.replay import Feed, replay
 from setlake.streaming.star import CurrentProfiles, FactMerge, SetsDimension
@@ -80,3 +82,22 @@ def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
     restore_fact(archive, lake)
     return replay(FactMerge(lake), Feed(slimmed(archive.table("owned_pages"))))
+
+
+def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets and the archived facts, stacked, after all four feeds of the one-owner load streamed in.
+
+    No scheduler has to wait for a day's files: it is loaded when its last input arrives, even after
+    later days, and the star ends as loads in date order would leave it.
+    """
+    archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
+    restore_fact(archive, lake)
+    job = DailyStar(lake)
+    fact = replay(
+        job,
+        Feed(archive.table("set_drops")),
+        Feed(archive.table("theme_drops"), arrived_at="row_id"),
+        Feed(archive.table("owner_profile"), arrived_at="fetched_at"),
+        Feed(slimmed(archive.table("owned_pages"))),
+    )
+    return model.stacked({model.SETS: job.sets_dimension(), model.OWNED_SETS: fact})

@@ -7,11 +7,10 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from setlake.operators.joins import new_keys, skew_join
-from setlake.operators.materialize import materialized
 from setlake.session import no_rows, run_together
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
+from setlake.sources.merging import merge_into
 from setlake.star import dimensions, facts, model, pages
 from setlake.streaming.job import StreamJob
 from setlake.streaming.partitioned import PartitionedTable
@@ -38,10 +37,10 @@ class SetsDimension(StreamJob):
         newest = batch.select(F.max("drop_date")).first()[0]
         if newest is None:
             return
-        # Each segment's name begins with its drop's date, so the table itself says which drop it holds.
-        drop = f"drop-{newest}"
-        held = max((each[: len(drop)] for each in self._sets.segments() if each.startswith("drop-")), default="")
-        if drop >= held:
+        # Each segment's name begins with its drop's date, whichever job wrote it. A load's holds the whole drop.
+        drop, segments = dimensions.drop_segment(newest), self._sets.segments()
+        held = max((each[: len(drop)] for each in segments if each.startswith(dimensions.drop_segment(""))), default="")
+        if drop >= held and drop not in segments:
             write = self._sets.append if drop == held else self._sets.replace
             write(self._dimension(batch.where(F.col("drop_date") == newest)), f"{drop}-batch-{batch_id}")
 
@@ -56,50 +55,65 @@ class SetsDimension(StreamJob):
 
 
 class CurrentProfiles(StreamJob):
-    """Keeps one row per account with its most recent profile. ``buckets`` must stay the same for a lake."""
+    """Keeps each account's most recent profile, shown with one row per account as ``CurrentProfiles``.
+
+    A batch appends one row for each of its accounts to the table behind that view, so it costs what it
+    brings. Once a bucket of accounts has had over ``max_writes`` batches, it is compacted to one row per
+    account. ``buckets`` must stay the same for a lake.
+    """
 
     name = "current_profiles"
 
-    def __init__(self, lake: Lake, buckets: int = 8):
+    _MOST_RECENT = """
+        SELECT user_id, latest.username, latest.home_region, latest.fetched_at, first_seen, latest.last_seen,
+               latest.fetch_id
+        FROM (
+            SELECT user_id, min(first_seen) AS first_seen,
+                   max(struct(last_seen, fetched_at, fetch_id, username, home_region)) AS latest
+            FROM {changes} GROUP BY user_id
+        )
+    """
+
+    def __init__(self, lake: Lake, buckets: int = 8, max_writes: int = 16):
         super().__init__(lake)
-        self._accounts = PartitionedTable(
-            lake.cleansed("CurrentProfiles"),
+        self._max_writes = max_writes
+        self._changes = PartitionedTable(
+            lake.cleansed("ProfileChanges"),
             "user_id bigint, username string, home_region string, fetched_at timestamp,"
             " first_seen date, last_seen date, fetch_id bigint",
+            "bucket",
             F.pmod(F.hash("user_id"), F.lit(buckets)),
         )
-        self._quarantine = PartitionedTable(
-            lake.quarantine("Profiles"), datasets.ACCOUNT_PROFILES.schema, F.col("drop_date")
-        )
+        self._quarantine = PartitionedTable(lake.quarantine("Profiles"), datasets.ACCOUNT_PROFILES.schema, "drop_date")
+        lake.define_view("CurrentProfiles", self._MOST_RECENT.format(changes="ProfileChanges"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_owner = F.col("user_id").isNotNull()
-        seen = {"first_seen": F.col("drop_date"), "last_seen": F.col("drop_date")}
-        fetches = batch.where(has_owner).withColumns(seen).drop("drop_date", "landed_at")
+        fetches = batch.where(has_owner).withColumns({"first_seen": F.col("drop_date"), "last_seen": F.col("drop_date")})
+        self._changes.table.recover()
         run_together(
             self.lake.spark,
             [
-                lambda: self._accounts.merge(fetches, self._most_recent),
+                lambda: self._changes.append(self._most_recent(fetches), batch_id),
                 lambda: self._quarantine.append(batch.where(~has_owner), batch_id),
             ],
         )
+        if full := [bucket for bucket in self._changes.partitions() if self._changes.n_writes(bucket) > self._max_writes]:
+            self._changes.overwrite(self._most_recent(self._changes.read(full)))
 
     def result(self) -> DataFrame:
-        return self._accounts.table.read().drop("fetch_id")
+        return self.lake.spark.table(f"{self.lake.database}.CurrentProfiles").drop("fetch_id")
 
-    @staticmethod
-    def _most_recent(fetches: DataFrame) -> DataFrame:
-        latest = F.max(F.struct("last_seen", "fetched_at", "fetch_id", "username", "home_region"))
-        accounts = fetches.groupBy("user_id").agg(F.min("first_seen").alias("first_seen"), latest.alias("latest"))
-        return accounts.select("user_id", "first_seen", "latest.*")
+    def _most_recent(self, changes: DataFrame) -> DataFrame:
+        return changes.sparkSession.sql(self._MOST_RECENT, changes=changes)
 
 
 class FactMerge(StreamJob):
     """Inserts each owner's newly listed sets into the lake's OwnedSets.
 
     A new row is dated by the earliest page that shows it, even one that arrives last. Each batch
-    inserts a segment of its own, so such a page rewrites only the segments that it corrects, and
-    never rows that another job wrote.
+    appends a segment of its own. Such a page rewrites only the files that it corrects, and never
+    changes rows that another job wrote.
     """
 
     name = "fact_merge"
@@ -114,28 +128,15 @@ class FactMerge(StreamJob):
         return pages.owned_pairs(stream, "drop_date").withColumnRenamed("user_id", "Profile_ID")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self._fact.recover()
-        keys = facts.OWNER_AND_SET
-        with materialized(batch.groupBy(*keys).agg(F.min("drop_date").alias("listed_on"))) as listed:
-            # Spark now knows the batch's size, so the fact is only scanned, not shuffled, for a small one.
-            known = skew_join(self._fact.read(), listed, keys, "left_semi")
-            inserted = new_keys(listed, known, keys).select(
-                *facts.fact_columns(F.col("Profile_ID"), F.col("listed_on")),
-                F.lit(f"{self._SEGMENT_PREFIX}{uuid.uuid4().hex}").alias("segment"),
-            )
-            self._fact.overwrite_segments(inserted.unionByName(self._corrected(listed)))
+        listed = batch.groupBy(*facts.OWNER_AND_SET).agg(F.min("drop_date").alias("listed_on"))
+        is_streamed = F.col("segment").startswith(self._SEGMENT_PREFIX)
+        merge_into(
+            self._fact,
+            listed.select(facts.fact_columns(F.col("Profile_ID"), F.col("listed_on"))),
+            facts.OWNER_AND_SET,
+            f"{self._SEGMENT_PREFIX}{uuid.uuid4().hex}",
+            update={"Date": F.when(is_streamed, F.least("Date", "source.Date")).otherwise(F.col("Date"))},
+        )
 
     def result(self) -> DataFrame:
         return self._fact.read()
-
-    def _corrected(self, listed: DataFrame) -> DataFrame:
-        """All rows, with their right dates, of the streamed segments in which some row is dated too late."""
-        streamed = [name for name in self._fact.segments() if name.startswith(self._SEGMENT_PREFIX)]
-        too_late = self._rows_of(streamed).join(listed, facts.OWNER_AND_SET).where("listed_on < Date")
-        segments = [row.segment for row in too_late.select("segment").distinct().collect()]
-        rows = self._rows_of(segments).join(listed, facts.OWNER_AND_SET, "left")
-        return rows.withColumn("Date", F.least("Date", "listed_on")).drop("listed_on")
-
-    def _rows_of(self, segments: list[str]) -> DataFrame:
-        folder = F.element_at(F.split(F.input_file_name(), "/"), -2)
-        return self._fact.read_segments(segments, facts.COLUMNS).withColumn("segment", folder)

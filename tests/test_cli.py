@@ -109,3 +109,25 @@ def test_a_query_takes_its_parameters_as_options(messy_dir, lake, run):
     days = ["--load-dates", "2025-01-06", "2025-01-08"]
     assert run("query", "fact_merge_insert_only", "--archive", messy_dir, *days, landing=None) == 0
     assert lake.cleansed("OwnedSets").segments() == ["load-2025-01-06", "load-2025-01-08", "snapshot"]
+
+
+def test_a_described_source_is_curated_in_another_format_with_quarantine(spark, zone, lake, run, tmp_path):
+    sources, file = tmp_path / "sources.json", tmp_path / "landing/Shop/Prices/2025/01/02/list.csv"
+    sources.write_text(json.dumps({"Shop": {"file_format": "csv", "file_names": {"Prices": "list.csv"}}}))
+    file.parent.mkdir(parents=True)
+    file.write_text("cents,at\n5,2025-01-02T00:00:00Z\nshort\n")
+    assert run("curate", "--date", "2025-01-02", "--sources", str(sources), "--format", "orc", "--quarantine") == 0
+    assert_rows(spark.table(f"{lake.database}.curated_Shop_Prices"), [(5, at(2))])
+    assert_rows(spark.table(f"{lake.database}.audit_Loads").select("n_rows", "n_quarantined"), [(1, 1)])
+
+
+def test_jobs_for_many_zones_sql_refresh_and_erasure(spark, zone, lake, run, tmp_path, tmp_path_factory, capsys):
+    put_day(zone, jan(2))
+    assert run("first-stars", landing=tmp_path) == run("evolve", landing=tmp_path) == 0
+    assert run("refresh", "Owners", "SELECT * FROM profiles", "--date", "2025-01-02") == 0
+    assert_rows(lake.sql("SELECT SetName, name, user_id FROM SetsByRoot, history_Catalog_Themes, Owners"), [("Tram", "Town", 7)])
+
+    accounts = str(tmp_path_factory.mktemp("closed") / "accounts")
+    frame(spark, "user_id bigint", [(7,)]).write.parquet(accounts)
+    assert run("erase", accounts, "Owners.user_id", landing=None) == 1
+    assert lake.cleansed("Owners").read().isEmpty() and "Owners/v00000001" in capsys.readouterr().err

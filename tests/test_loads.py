@@ -3,17 +3,20 @@ from decimal import Decimal
 import pytest
 
 from setlake.errors import AlreadyExists, InvalidInput, MissingInput, OutOfOrder, SetlakeError
-from setlake.plans import all_zones
-from setlake.plans.backfill import run_backfill
-from setlake.plans.curate import curate
+from setlake.plans import all_zones, first_stars, queries
+from setlake.plans.backfill import SKIPPED_TABLE, run_backfill
+from setlake.plans.curate import AUDIT_TABLE, curate
 from setlake.plans.daily import run_daily_load, run_daily_load_by_owner
 from setlake.plans.drills import Stopped, run_with_stops, stop_at
 from setlake.plans.full import run_full_load
+from setlake.plans.journal import RunOptions
+from setlake.plans.sql_refresh import refresh_from_sql
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
-from setlake.sources.landing_zone import list_files
+from setlake.sources.landing_zone import LandingZone, list_files
 from setlake.star import model
 from tests.helpers import assert_rows, files_below, jan, local, put_day, put_file
+from tests.messy_archive import messy_tables, write_archive
 
 ZERO = Decimal("0.00")
 
@@ -221,3 +224,121 @@ def test_loading_all_zones_equals_loading_each_day_by_day(spark, history, lake,
 def test_a_drill_fails_if_its_stop_is_never_reached():
     with pytest.raises(SetlakeError, match="without reaching"):
         run_with_stops(lambda options: options.on_progress("one done"), ["other done"])
+
+
+@pytest.mark.parametrize("stop", ["insert facts done", "credit facts done"])
+def test_a_restart_on_corrected_files_equals_an_unbroken_run_on_them(zone, loaded, stop):
+    put_day(zone, jan(3), owned=["a", "b", "wrong", None])
+    with pytest.raises(Stopped):
+        run_daily_load(zone, loaded, jan(3), stop_at(stop))
+    put_day(zone, jan(3), owned=["a", "b", "c", None], owners=[8])
+    run_daily_load(zone, loaded, jan(3))
+    assert_rows(fact(loaded), [("a", 8, None, None), *((number, 8, jan(3), ZERO) for number in ("b", "c", None))])
+
+
+def test_a_many_owner_restart_on_corrected_files_equals_an_unbroken_run_on_them(zone, loaded):
+    put_day(zone, jan(3))
+    put_file(zone, datasets.OWNED_PAGES, jan(3), '{"user_id": 1, "results": [{"set": {"set_num": "wrong"}}, null]}')
+    with pytest.raises(Stopped):
+        run_daily_load_by_owner(zone, loaded, jan(3), stop_at("insert facts done"))
+    put_file(zone, datasets.OWNED_PAGES, jan(3), '{"user_id": 1, "results": [{"set": {"set_num": "b"}}]}')
+    run_daily_load_by_owner(zone, loaded, jan(3))
+    assert_rows(fact(loaded), [("a", None, None, None), ("b", 1, jan(3), ZERO)])
+    assert_rows(loaded.quarantine(model.OWNED_SETS).read(), [])
+
+
+def test_a_finished_day_is_loaded_again_only_after_a_new_delivery(zone, loaded):
+    for owned, name in ((["b", None], "Stale"), (["b", "c", None], "Mended")):
+        put_day(zone, jan(3), owned, set_name=name)
+        run_daily_load(zone, loaded, jan(3))
+        before = files_below(loaded.folder)
+        run_daily_load(zone, loaded, jan(3))
+        assert files_below(loaded.folder) == before
+    assert loaded.cleansed(model.SETS).read().first().SetName == "Mended"
+    assert_rows(fact(loaded).select("set_num"), [("a",), ("b",), ("c",), (None,), (None,)])
+
+
+def test_loads_can_quarantine_malformed_records_and_go_on(zone, lake):
+    for day, load in {2: run_full_load, 3: run_daily_load}.items():
+        put_day(zone, jan(day))
+        # Records corrupted on purpose, for the test.
+        put_file(zone, datasets.THEMES, jan(day), "id,name\n1,Town\nid,name\nten,Space\n3\n")
+        put_file(zone, datasets.OWNER_PROFILE, jan(day), '{"user_id": 7}\n{"user_id": "x"}\n{"user_id": 8}{}\n')
+        load(zone, lake, jan(day), RunOptions(quarantine=True))
+    assert_rows(fact(lake), [("a", 7, None, None)])
+    assert_rows(lake.curated(datasets.THEMES).read(), [(1, "Town")])
+    set_aside = lake.quarantine(f"malformed/{datasets.THEMES}").read().where("path LIKE '%/2025/01/03/themes.csv'")
+    assert_rows(set_aside.drop("path"), [("ten,Space", "column id expects bigint"), ("3", "1 fields instead of 2")])
+    audit = lake.audit(AUDIT_TABLE).read().where("n_quarantined > 0").select("load_date", "dataset", "n_rows", "n_quarantined")
+    assert_rows(audit, [(jan(day), name, 1, 2) for day in (2, 3) for name in ("Themes", "Profile")])
+
+
+@pytest.mark.parametrize("days_per_load", [1, 31])
+def test_a_backfill_skips_a_day_with_two_profiles_however_days_are_grouped(history, lake, days_per_load):
+    put_day(history, jan(5), owned=["skipped"], owners=[1, 2])
+    run_backfill(history, lake, jan(2), jan(6), days_per_load=days_per_load)
+    assert_rows(lake.audit(SKIPPED_TABLE).read(), [(jan(5), "a sole profile")])
+    assert_rows(fact(lake), HISTORY_FACTS)
+
+
+def test_days_after_the_last_profile_are_reported_as_skipped(spark, lake, tmp_path):
+    tables = messy_tables(seed=1)
+    tables["owner_profile"] = [{"drop_date": jan(2), "user_id": 1}]
+    queries.load_backfill(spark, write_archive(tmp_path, tables), lake=lake)
+    assert_rows(lake.audit(SKIPPED_TABLE).read().select("load_date"), [(jan(day),) for day in range(3, 10)])
+
+
+def test_loading_all_zones_takes_files_that_were_landed_in_parts(spark, zone, lake, tmp_path_factory):
+    put_day(zone, jan(2), owned=["a", "b"])
+    zones = tmp_path_factory.mktemp("zones")
+    for dataset in datasets.DAILY_INPUTS:
+        rows = zone.read(dataset, jan(2))
+        LandingZone(spark, zones / "parts").land(dataset, jan(2), rows.union(rows) if "Sets" in dataset.name else rows)
+    stored = all_zones.load_all_zones(list_files(spark, zones), lake)
+    assert_rows(stored.read().select("root", "set_num"), [("parts", "a"), ("parts", "b")] * 2)
+
+
+def test_first_stars_report_every_root_and_file(spark, history, lake, tmp_path):
+    put_file(history, datasets.THEMES, jan(2), "id,name\n1,Town\n2\n")
+    put_file(LandingZone(spark, tmp_path / "partial"), datasets.THEMES, jan(2), "id,name\n")
+    tables = first_stars.load_first_stars(list_files(spark, tmp_path), lake)
+    assert_rows(tables[model.SETS].read(), [("landing", "a", "Tram 2", 1999, 5, "Town", "u")])
+    assert_rows(tables[first_stars.QUARANTINE].read().select("record", "reason"), [("2", "1 fields instead of 2")])
+    assert_rows(lake.audit(first_stars.REPORT_TABLE).read(), [("landing", jan(2)), ("partial", None)])
+    assert_rows(lake.audit(first_stars.AUDIT_TABLE).read().drop("root", "path"), [(1, 0)] * 3 + [(1, 1)])
+
+
+def test_sources_file_names_json_layout_and_table_format_are_the_callers(spark, tmp_path):
+    users = datasets.Source("Users", "json", multi_line=True, file_names={"Profile": "me.json"})
+    shop = datasets.Source("Shop", "csv", schemas={"Prices": "code string, cents int"})
+    zone = LandingZone(spark, tmp_path, sources=[*datasets.SOURCES, users, shop])
+    put_day(zone, jan(2))
+    put_file(zone, datasets.OWNER_PROFILE, jan(2), '{\n  "user_id": 7\n}\n')
+    put_file(zone, datasets.Dataset("Shop", "Prices"), jan(2), "code,cents\n007,5\n")
+    assert (tmp_path / "Users/Profile/2025/01/02/me.json").exists()
+
+    lake = Lake.scratch(spark, "orc")
+    run_full_load(zone, lake, jan(2))
+    later = Lake(spark, lake.folder, f"{lake.database}_later")
+    stored = later.sql("SELECT * FROM curated_Shop_Prices, Profile, OwnedSets")
+    assert_rows(stored, [("007", 5, 7, "a", None, None, None)])
+    assert all(file.endswith(".orc") for file in stored.inputFiles())
+    with pytest.raises(InvalidInput):
+        Lake(spark, lake.folder, lake.database, "parquet")
+
+
+def test_a_table_is_refreshed_by_sql_over_the_days_views(spark, history, lake):
+    spark.range(1).createOrReplaceTempView("sets")
+    table = refresh_from_sql(history, lake, jan(3), "Listed", queries.LISTED_SETS)
+    assert_rows(table.read(), [("a", "Tram 3", "Town", 1)])
+    reordered = """
+        SELECT (SELECT count(*) FROM date) AS TimesListed, 'x' AS Theme, 'y' AS SetName, string(user_id) AS SetNumber
+        FROM profiles
+    """
+    refresh_from_sql(history, lake, jan(6), "Listed", reordered)
+    for day, statement in ((5, reordered), (6, "SELECT nonsense"), (6, reordered.replace("'x'", "string(1 DIV 0)"))):
+        with pytest.raises(Exception, match="lacks|UNRESOLVED_COLUMN|DIVIDE_BY_ZERO"):
+            refresh_from_sql(history, lake, jan(day), "Listed", statement)
+    assert_rows(table.read(), [("8", "y", "x", 31 + 6)])
+    assert_rows(spark.table("sets"), [(0,)])
+    assert spark.catalog.dropTempView("sets") and not spark.catalog.tableExists("themes")

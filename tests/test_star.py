@@ -138,3 +138,11 @@ def test_a_late_drop_as_large_as_the_newest_is_not_taken_for_it(spark, lake):
         lines = [{"row_id": day, "drop_date": jan(day), "set_num": "a", "year": day} for day in days]
         history.store_versions(table, frame(spark, SCHEMAS["set_drops"], lines))
     assert_rows(table.read().select("year", "valid_to"), [(2, jan(3)), (3, jan(4)), (4, None)])
+
+
+def test_a_corrected_drop_of_the_same_size_changes_the_history(spark, lake):
+    table = lake.cleansed("SetsHistory")
+    for name in ("old", "corrected"):
+        line = {"row_id": 1, "drop_date": jan(2), "set_num": "a", "name": name}
+        history.store_versions(table, frame(spark, SCHEMAS["set_drops"], [line]))
+    assert_rows(table.read().select("name"), [("corrected",)])

@@ -7,12 +7,16 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from setlake.errors import InvalidInput
+from setlake.plans.daily import run_daily_load
+from setlake.plans.full import run_full_load
 from setlake.plans.restore import restore_fact
 from setlake.query_index import equivalent_sql
 from setlake.sources import datasets
 from setlake.sources.archive import SCHEMAS, Archive
+from setlake.sources.lake import Lake
+from setlake.sources.table import Table
 from setlake.star import facts, model
-from setlake.streaming import feeds, queries, star
+from setlake.streaming import daily, feeds, queries, star
 from setlake.streaming.partitioned import PartitionedTable
 from tests.helpers import (
     PowerCut,
@@ -36,6 +40,7 @@ JOBS = {
     queries.stream_dim_sets: (star.SetsDimension, ["set_drops"]),
     queries.stream_profile_upsert: (star.CurrentProfiles, ["profile_drops"]),
     queries.stream_fact_merge: (star.FactMerge, ["owned_pages"]),
+    queries.stream_daily_load: (daily.DailyStar, ["set_drops", "theme_drops", "owner_profile", "owned_pages"]),
 }
 
 
@@ -58,6 +63,8 @@ def test_any_batching_stop_and_repeat_give_the_same_result(spark, lake, messy_di
             with mishap, suppress(PowerCut):
                 job.apply(job.prepare(*inputs), batch_id)
     result = job.daily_volume() if job_class is feeds.CuratedPages else job.result()
+    if job_class is daily.DailyStar:
+        result = model.stacked({model.SETS: job.sets_dimension(), model.OWNED_SETS: result})
     assert_matches_sql(result, messy_dir, equivalent_sql(query))
 
 
@@ -113,11 +120,11 @@ def test_profiles_without_an_account_are_quarantined_once(spark, lake):
     batch = frame(spark, SCHEMAS["profile_drops"], [{"fetch_id": 1, "drop_date": jan(2)}])
     for _ in range(2):
         star.CurrentProfiles(lake).apply(batch, 0)
-    assert_rows(lake.quarantine("Profiles").read(), batch)
+    assert_rows(lake.quarantine("Profiles").read().select(*batch.columns), batch)
 
 
 def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake):
-    peaks = PartitionedTable(lake.cleansed("Peaks"), "day date, n bigint", F.col("day"))
+    peaks = PartitionedTable(lake.cleansed("Peaks"), "day date, n bigint", "day")
 
     def highest(rows):
         return rows.groupBy("day").agg(F.max("n").alias("n"))
@@ -128,7 +135,7 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, lake):
     peaks.merge(frame(spark, peaks.schema, [(jan(1), 1), (jan(2), 1), (jan(3), 9)]), highest)
     untouched = files_of_first_day()
     peaks.merge(frame(spark, peaks.schema, [(jan(2), 5), (jan(3), 5)]), highest)
-    assert_rows(lake.sql("SELECT * FROM Peaks"), [(jan(1), 1), (jan(2), 5), (jan(3), 9)])
+    assert_rows(lake.sql("SELECT day, n FROM Peaks"), [(jan(1), 1), (jan(2), 5), (jan(3), 9)])
     assert files_of_first_day() == untouched != {}
 
 
@@ -147,3 +154,66 @@ def test_batches_run_with_adaptive_execution_which_splits_hot_keys(zone, lake, m
     put_file(zone, datasets.OWNED_PAGES, jan(2), page_line(1, 2))
     feeds.CuratedPages(lake).start(zone.stream(datasets.OWNED_PAGES)).awaitTermination()
     assert "AQEShuffleRead" in plans[0]
+
+
+def test_a_streamed_drop_neither_replaces_a_newer_loaded_one_nor_doubles_it(zone, lake):
+    for day, load in {2: run_full_load, 3: run_daily_load}.items():
+        put_day(zone, jan(day), set_name=f"Tram {day}")
+        load(zone, lake, jan(day))
+    job = star.SetsDimension(lake)
+    query = job.start(zone.stream(datasets.SETS, files_per_batch=1))
+    query.awaitTermination()
+    assert len(query.recentProgress) == 2
+    assert_rows(job.result().select("SetName"), [("Tram 3",)])
+
+
+def test_a_filter_on_the_day_prunes_partitions_in_any_catalog(spark, lake):
+    pages = [{"page_id": day, "drop_date": jan(day)} for day in (2, 3)]
+    feeds.CuratedPages(lake).apply(frame(spark, SCHEMAS["owned_pages"], pages), 0)
+    for opened in (lake, Lake(spark, lake.folder, f"{lake.database}_later")):
+        one_day = opened.sql("SELECT page_id FROM history_Users_Sets WHERE drop_date = '2025-01-03'")
+        assert "PartitionFilters: [isnotnull(drop_date" in final_plan(one_day)
+        assert_rows(one_day, [(3,)])
+
+
+def test_a_batch_that_only_inserts_never_makes_the_fact_unreadable(spark, lake, monkeypatch):
+    lake.cleansed(model.OWNED_SETS).create(frame(spark, facts.COLUMNS, []))
+    monkeypatch.delattr(Table, "exchange")
+    job = star.FactMerge(lake)
+    for batch_id, listed in enumerate(["a", "ab"]):
+        page = {"drop_date": jan(2 + batch_id), "user_id": 1, "results": listing(*listed)}
+        job.apply(job.prepare(frame(spark, SCHEMAS["owned_pages"], [page])), batch_id)
+    assert_rows(job.result().select("set_num", "Date"), [("a", jan(2)), ("b", jan(3))])
+
+
+def test_small_profile_batches_leave_stored_files_alone_until_their_bucket_is_compacted(spark, lake):
+    job, stored = star.CurrentProfiles(lake, max_writes=2), lake.cleansed("ProfileChanges")
+
+    def fetch(batch_id, accounts):
+        calls = [{"fetch_id": batch_id, "drop_date": jan(2), "user_id": n, "username": f"v{batch_id}"} for n in accounts]
+        job.apply(frame(spark, SCHEMAS["profile_drops"], calls), batch_id)
+        return set(stored.read().inputFiles())
+
+    first, second, third = fetch(0, range(200)), fetch(1, range(30)), fetch(2, [0])
+    assert first < second and len(first - third) == 1
+    later = Lake(spark, lake.folder, f"{lake.database}_later")
+    assert_rows(later.sql("SELECT username, count(*) FROM CurrentProfiles GROUP BY 1"), [("v0", 170), ("v1", 29), ("v2", 1)])
+
+
+def test_a_day_waits_for_its_inputs_and_then_takes_its_place_before_later_days(spark, zone, lake):
+    lake.cleansed(model.OWNED_SETS).create(frame(spark, facts.COLUMNS, []))
+
+    def run():
+        job = daily.DailyStar(lake)
+        job.start(*map(zone.stream, datasets.DAILY_INPUTS)).awaitTermination()
+        return job.result().drop("Price")
+
+    put_day(zone, jan(4), owned=["a", "b", None], owners=[8], set_name="Tram 4")
+    put_file(zone, datasets.OWNED_PAGES, jan(3), '{"results": [{"set": {"set_num": "a"}}, null]}')
+    assert_rows(run(), [("a", 8, jan(4)), ("b", 8, jan(4)), (None, 8, jan(4))])
+    assert_rows(lake.audit(daily.WAITING_TABLE).read(), [(jan(3), "Catalog/Sets, Catalog/Themes, Users/Profile")])
+
+    put_day(zone, jan(3), owned=["a", None], owners=[7], set_name="Tram 3")
+    assert_rows(run(), [("a", 8, jan(3)), (None, 8, jan(3)), ("b", 8, jan(4)), (None, 8, jan(4))])
+    assert_rows(lake.audit(daily.WAITING_TABLE).read(), [])
+    assert_rows(lake.sql("SELECT SetName, user_id, (SELECT max(Date) FROM Date) FROM Sets, Profile"), [("Tram 4", 8, jan(4))])
