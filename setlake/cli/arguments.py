@@ -60,7 +60,7 @@ def _landing(parser: ArgumentParser) -> None:
 
 def _zone(parser: ArgumentParser) -> None:
     _landing(parser)
-    parser.add_argument("--sources", type=Path, help="JSON file that describes further sources, or the standard ones anew")
+    parser.add_argument("--sources", type=Path, help="JSON file that describes further or changed sources")
     parser.add_argument("--only-declared", action="store_true", help="save the pass that finds undeclared JSON fields")
 
 

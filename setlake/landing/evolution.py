@@ -48,7 +48,8 @@ class EvolvingTables:
         if self._records.exists():
             new = without_keys(new, self._records.read(), ["path"])
         if not (self._records.exists() and new.isEmpty()):
-            records = csv_records(new, "dataset", *ORIGIN).withColumn("record", F.when(~F.col("is_good"), F.col("record")))
+            records = csv_records(new, "dataset", *ORIGIN)
+            records = records.withColumn("record", F.when(~F.col("is_good"), F.col("record")))
             self._records.append(records.sortWithinPartitions("dataset"), f"load-{len(self._records.segments()):06d}")
 
         for load in self._records.segments():
@@ -64,7 +65,10 @@ class EvolvingTables:
         def of_table(table: Table, columns: dict[str, Row]) -> DataFrame:
             types = dict(table.read().dtypes)
             described = (
-                F.struct(*map(F.lit, (each.dataset, each.column_name, types[name], each.first_date)), F.count("*"), F.count(name))
+                F.struct(
+                    *map(F.lit, (each.dataset, each.column_name, types[name], each.first_date)),
+                    *(F.count(counted) for counted in ("*", name)),
+                )
                 for name, each in columns.items()
             )
             return table.read().agg(F.array(*described).alias("columns")).select(F.inline("columns"))
@@ -75,8 +79,8 @@ class EvolvingTables:
     def _layouts(self) -> dict[Table, dict[str, Row]]:
         """Each table's columns by their stored names. Only this metadata reaches the submitting process."""
         columns = self._columns.read().groupBy("dataset", "column_name")
-        found = columns.agg(narrowest(F.bit_and("mask")).alias("type"), F.min("first_date").alias("first_date")).collect()
-        by_dataset = {dataset: list(rows) for dataset, rows in groupby(sorted(found), attrgetter("dataset"))}
+        found = columns.agg(narrowest(F.bit_and("mask")).alias("type"), F.min("first_date").alias("first_date"))
+        by_dataset = {dataset: list(rows) for dataset, rows in groupby(sorted(found.collect()), attrgetter("dataset"))}
         return {
             self.lake.curated_history(Dataset(CATALOG, table_name)): dict(
                 zip(_storable([row.column_name for row in rows], ORIGIN), rows)
@@ -114,7 +118,7 @@ def _column_evidence(records: DataFrame) -> DataFrame:
 
 
 def _storable(names: Sequence[str], reserved: Collection[str] = ()) -> list[str]:
-    """Names that a catalog accepts and tells apart. One that is odd, or differs from another only in case, gains a hash."""
+    """Names that a catalog accepts and tells apart. Odd ones, and those that differ only in case, gain a hash."""
     uses = Counter(name.lower() for name in [*names, *reserved])
 
     def storable(name: str) -> str:

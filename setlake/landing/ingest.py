@@ -77,6 +77,7 @@ def _store(lake: Lake, dataset: datasets.Dataset, records: DataFrame, value: Col
     curated, quarantine, is_good = lake.curated(dataset), lake.quarantine(str(dataset)), F.col("is_good")
     outcomes = F.when(is_good, value).alias("value"), F.when(~is_good, fault).alias("fault")
     with cached(records.select("path", "is_good", *outcomes)) as parsed:
-        good, rejected = parsed.where(is_good).select("path", "value.*"), parsed.where(~is_good).select("path", "fault.*")
+        good = parsed.where(is_good).select("path", "value.*")
+        rejected = parsed.where(~is_good).select("path", "fault.*")
         run_together(lake.spark, [lambda: curated.replace(good), lambda: quarantine.replace(rejected)])
     return curated

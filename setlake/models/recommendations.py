@@ -79,10 +79,11 @@ class Recommender:
     def _learn(self) -> DataFrame:
         held = skew_join(self._owned, self._members, ["profile_id"]).groupBy("cue", "set_num").count()
         groups = self._members.groupBy("cue").agg(F.count("*").alias("n_members"))
-        rules = skew_join(skew_join(held.where(F.col("count") >= MIN_SHARED_OWNERS), groups, ["cue"]), self._sets, ["set_num"])
+        common = skew_join(held.where(F.col("count") >= MIN_SHARED_OWNERS), groups, ["cue"])
         popularity = F.col("n_holders") / self._n_owners
         score = (F.col("count") + PRIOR_OWNERS * popularity) / (F.col("n_members") + PRIOR_OWNERS)
-        return rules.select("cue", "set_num", score.alias("score")).union(self._sets.select(_cue(None), "set_num", popularity))
+        rules = skew_join(common, self._sets, ["set_num"]).select("cue", "set_num", score.alias("score"))
+        return rules.union(self._sets.select(_cue(None), "set_num", popularity))
 
     def _best(self, cues: DataFrame, count: int) -> DataFrame:
         """The exact top ``count`` without pairing a large group's many members with all of its many rules.

@@ -27,7 +27,7 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Let the jobs of one block share the work of computing ``rows``. A part lost with its executor is computed again."""
+    """Let the jobs of one block share the work of computing ``rows``. A part that is lost is computed again."""
     rows.persist()
     try:
         yield rows

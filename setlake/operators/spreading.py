@@ -42,8 +42,8 @@ def multiplying_join(
     blocks meet on their own. The number of tasks follows the number of pairs. Both sides are read twice.
     """
     n_left, n_right = F.col("_n_left"), F.col("_n_right")
-    counts = (rows.groupBy(key).agg(F.count("*").alias(name)) for rows, name in ((left, "_n_left"), (right, "_n_right")))
-    sizes = materialize(next(counts).join(next(counts), key))
+    left_sizes, right_sizes = (rows.groupBy(key).count() for rows in (left, right))
+    sizes = materialize(left_sizes.toDF(key, "_n_left").join(right_sizes.toDF(key, "_n_right"), key))
     n_pairs = sizes.select(F.sum(n_left.cast("double") * n_right)).first()[0] or 0
     width = max(shuffle_width(left.sparkSession), math.ceil(n_pairs / pairs_per_task))
 

@@ -85,7 +85,8 @@ def _lacks(zone: LandingZone, day: date, options: RunOptions) -> list[str]:
 
 def _store_skipped(lake: Lake, checked: list[date], skipped: dict[date, list[str]]) -> None:
     table = lake.audit(SKIPPED_TABLE)
-    rows = few_rows(lake.spark, "load_date date, lacks string", [(day, ", ".join(each)) for day, each in skipped.items()])
+    listed = [(day, ", ".join(lacks)) for day, lacks in skipped.items()]
+    rows = few_rows(lake.spark, "load_date date, lacks string", listed)
     table.replace(rows.union(table.read().where(~F.col("load_date").isin(checked))) if table.exists() else rows)
 
 

@@ -69,7 +69,10 @@ def configured_sources_load(
     """
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark, table_format)
     profiles = archive.drop("profile_drops", load_date).select("fetch_id", "user_id", "username", "home_region")
-    stock_schemas = {"InventoryParts": datasets.INVENTORY_PARTS.schema, "BundleContents": datasets.INVENTORY_SETS.schema}
+    stock_schemas = {
+        "InventoryParts": datasets.INVENTORY_PARTS.schema,
+        "BundleContents": datasets.INVENTORY_SETS.schema,
+    }
     sources = [
         datasets.Source("Stock", "csv", file_names={"BundleContents": "bundles.csv"}, schemas=stock_schemas),
         datasets.Source("Accounts", "json", multi_line=True, schemas={"Profile": profiles.schema.toDDL()}),
@@ -186,7 +189,8 @@ def daily_load_redelivery(spark: SparkSession, data_dir: str, load_date: date =
         zone = LandingZone(spark, folder, only_declared=True)
         restore_fact(archive, lake)
         for delivery in (first, corrected):
-            run_together(spark, [partial(zone.land, each, load_date, delivery[each], correcting=True) for each in delivery])
+            land = partial(zone.land, correcting=True)
+            run_together(spark, [partial(land, dataset, load_date, rows) for dataset, rows in delivery.items()])
             run_daily_load(zone, lake, load_date)
     return model.stacked({name: lake.cleansed(name).read() for name in (model.SETS, model.OWNED_SETS)})
 
@@ -258,7 +262,8 @@ def closed_account_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     account before and after, counted from what is stored.
     """
     archive, lake = Archive(spark, data_dir), Lake.scratch(spark)
-    columns = {"profile_drops": "user_id", "owned_pages": "user_id", "price_entries": "user_id", "owned_facts": "profile_id"}
+    columns = dict.fromkeys(("profile_drops", "owned_pages", "price_entries"), "user_id")
+    columns["owned_facts"] = "profile_id"
     tables = {name: erasure.PersonalTable(lake.cleansed(name), column) for name, column in columns.items()}
     run_together(spark, [partial(table.create, archive.table(name)) for name, (table, _) in tables.items()])
     closed = erasure.closed_accounts(archive.table("profile_drops"))

@@ -70,6 +70,6 @@ def implausible_prices(facts: DataFrame, factor: int) -> DataFrame:
 
 
 def _at_place(counted: DataFrame, order: str) -> DataFrame:
-    """Of a set's rows, which stand for ``n`` prices each, that with the price number ``place``, and its place within."""
+    """Each row stands for ``n`` prices of a set. Keep that with the price number ``place``, counted anew within it."""
     earlier = F.sum("n").over(Window.partitionBy("set_num").orderBy(order)) - F.col("n")
     return counted.withColumn("place", F.col("place") - earlier).where(F.col("place").between(1, F.col("n"))).drop("n")

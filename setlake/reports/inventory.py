@@ -33,7 +33,7 @@ def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> D
 
 
 def buildable(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
-    """For each owner who can build sets that they do not own from their pieces, in any colors: how many, and the largest.
+    """For each owner whose pieces, in any colors, suffice for sets that they do not own: how many, and the largest.
 
     This is a containment join, made without pairing all owners with all sets. A set is offered only to those
     who have enough of its rarest piece. A bit pattern of the pieces on both sides rules out most of these on
@@ -55,7 +55,7 @@ def buildable(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> Dat
 
     holders = stock.groupBy("part_num").agg(F.count("*").alias("n_holders"))
     rarest = top_k(skew_join(needs, holders, ["part_num"], "left"), ["inventory_id"], ["n_holders", "part_num"], 1)
-    offers = rarest.select("inventory_id", "part_num", "needed").join(sets.select("inventory_id", "wants"), "inventory_id")
+    offers = rarest.join(sets, "inventory_id").select("inventory_id", "part_num", "needed", "wants")
     signed = skew_join(stock, stock.groupBy("profile_id").agg(_signature().alias("has")), ["profile_id"])
     met = multiplying_join(materialize(signed), materialize(offers), "part_num").where("quantity >= needed")
     for word in range(SIGNATURE_WORDS):
@@ -78,13 +78,15 @@ def version_changes(versions: DataFrame, parts: DataFrame, packed_sets: DataFram
 
     ``versions`` has all inventories. A null color is a color; a null quantity is none of a piece but one of a set.
     """
-    succession = with_neighbor(versions.dropna(subset="set_num"), ["set_num"], ["version_no", "id"], F.col("id"), "previous_id")
+    of_sets = versions.dropna(subset="set_num")
+    succession = with_neighbor(of_sets, ["set_num"], ["version_no", "id"], F.col("id"), "previous_id")
     sides = succession.dropna(subset="previous_id").select(
         "set_num", "id", "previous_id", F.explode(F.array("id", "previous_id")).alias("inventory_id")
     )
-    pieces = parts.withColumn("kind", F.when(F.col("is_spare"), "spare").otherwise("part"))
-    whole_sets = packed_sets.withColumn("kind", F.lit("set")).fillna({"quantity": 1})
-    items = stack([pieces.withColumnRenamed("part_num", "item_num"), whole_sets.withColumnRenamed("set_num", "item_num")])
+    kind = F.when(F.col("is_spare"), "spare").otherwise("part")
+    pieces = parts.withColumnRenamed("part_num", "item_num").withColumn("kind", kind)
+    whole_sets = packed_sets.withColumnRenamed("set_num", "item_num").withColumn("kind", F.lit("set"))
+    items = stack([pieces, whole_sets.fillna({"quantity": 1})])
     is_new = F.col("inventory_id") == F.col("id")
     return (
         skew_join(items.dropna(subset="item_num"), sides, ["inventory_id"])
@@ -128,7 +130,8 @@ def _counted(parts: DataFrame) -> DataFrame:
 
 
 def _owned_inventories(facts: DataFrame, inventories: DataFrame) -> DataFrame:
-    copies = facts.where(all_present("profile_id", "set_num")).groupBy("profile_id", "set_num").agg(F.count("*").alias("copies"))
+    owned = facts.where(all_present("profile_id", "set_num"))
+    copies = owned.groupBy("profile_id", "set_num").agg(F.count("*").alias("copies"))
     return materialize(skew_join(copies, inventories, ["set_num"]).drop("set_num"))
 
 
@@ -142,4 +145,5 @@ def _signature() -> Column:
     """An aggregate in which each ``part_num`` sets one bit. A stock that covers a set has all of the set's bits."""
     bit = F.pmod(F.hash("part_num"), F.lit(64 * SIGNATURE_WORDS))
     mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    return F.array(*(F.bit_or(F.when(F.shiftright(bit, 6) == word, mask).otherwise(0)) for word in range(SIGNATURE_WORDS)))
+    in_word = (F.when(F.shiftright(bit, 6) == word, mask).otherwise(0) for word in range(SIGNATURE_WORDS))
+    return F.array(*map(F.bit_or, in_word))

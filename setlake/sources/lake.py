@@ -86,7 +86,8 @@ class Lake:
         for file in (views := self.folder / "views").files():
             # A view of a table that has no files yet cannot be made, and must not stop other queries.
             with suppress(AnalysisException):
-                self._in_database(f"CREATE VIEW IF NOT EXISTS {file.removesuffix('.sql')} AS {(views / file).read_text()}")
+                name, text = file.removesuffix(".sql"), (views / file).read_text()
+                self._in_database(f"CREATE VIEW IF NOT EXISTS {name} AS {text}")
         return self._in_database(query)
 
     def _settled_format(self, wanted: str | None) -> str:
@@ -115,7 +116,8 @@ class Lake:
         """The catalog name follows the path: ``curated_Catalog_Sets``, but plain ``Sets`` in the star."""
         if path not in self._tables:
             identifier = re.sub(r"\W", "_", path.removeprefix("cleansed/"), flags=re.ASCII)
-            self._tables[path] = Table(self.spark, f"{self.database}.{identifier}", self.folder / path, self.table_format)
+            name = f"{self.database}.{identifier}"
+            self._tables[path] = Table(self.spark, name, self.folder / path, self.table_format)
         return self._tables[path]
 
 

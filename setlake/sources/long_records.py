@@ -110,7 +110,8 @@ def _rejoined(pieces: DataFrame) -> DataFrame:
     beginning = "max(CASE WHEN place > 0 THEN struct(start, place) END) OVER (PARTITION BY file ORDER BY start, place)"
     in_order = F.sort_array(F.collect_list(F.struct("start", F.col("record").cast("string").alias("text")))).text
     joined = pieces.withColumn("beginning", F.expr(beginning)).groupBy("file", "beginning")
-    return joined.agg(F.array_join(in_order, "\n").cast("binary").alias("record")).select("file", "beginning.*", "record")
+    records = joined.agg(F.array_join(in_order, "\n").cast("binary").alias("record"))
+    return records.select("file", "beginning.*", "record")
 
 
 def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
@@ -151,8 +152,9 @@ def _pieces(batches: Iterator[pa.RecordBatch], dialect: Dialect, states: dict, w
         if whole or any(states[split]):
             for place, texts, is_whole in _cut(runs, dialect, states[split][0]):
                 if is_whole == whole:
-                    columns = [*(np.full(len(texts), value) for value in split[:2]), place + np.arange(len(texts)), texts]
-                    yield pa.record_batch(columns, ["file", "start", "place", "record"])
+                    file, start = (np.full(len(texts), value) for value in split[:2])
+                    places = place + np.arange(len(texts))
+                    yield pa.record_batch({"file": file, "start": start, "place": places, "record": texts})
 
 
 def _cut(runs: Iterator[pa.Array], dialect: Dialect, state: int) -> Iterator[tuple[int, pa.Array, bool]]:

@@ -40,12 +40,14 @@ def merge_into(
     differs = reduce(or_, (~value.eqNullSafe(F.col(name)) for name, value in update.items()), is_deleted)
     with materialized(source) as source:
         offered = source.select(*on, F.struct("*").alias("source"))
-        matches = skew_join(table.read_with_places(), offered, on).select(*on, F.when(differs, F.col("file")).alias("file"))
+        changed_file = F.when(differs, F.col("file")).alias("file")
+        matches = skew_join(table.read_with_places(), offered, on).select(*on, changed_file)
         with materialized(matches) as matches:
             inserted = new_keys(source.where(F.lit(insert)), matches, on).select(*columns)
             if files := [row.file for row in matches.select("file").dropna().distinct().collect()]:
                 rows = skew_join(table.read_with_places(files), offered, on, "left").where(~is_deleted)
-                rows = rows.withColumns({name: F.when(is_matched, new).otherwise(F.col(name)) for name, new in update.items()})
-                table.exchange(files, rows.select(*columns, "segment").union(inserted.withColumn("segment", F.lit(segment))))
+                updated = {name: F.when(is_matched, new).otherwise(F.col(name)) for name, new in update.items()}
+                rewritten = rows.withColumns(updated).select(*columns, "segment")
+                table.exchange(files, rewritten.union(inserted.withColumn("segment", F.lit(segment))))
             elif not inserted.isEmpty():
                 table.append(inserted, segment)

@@ -109,7 +109,7 @@ class Table:
         return self.spark.read.load(folders, self.file_format, schema, recursiveFileLookup=True)
 
     def declare(self, schema: StructType, partitioned_by: str) -> None:
-        """``CREATE TABLE IF NOT EXISTS ... PARTITIONED BY`` the last column, whose segments are ``<column>=<value>``."""
+        """``CREATE TABLE IF NOT EXISTS ... PARTITIONED BY`` the last column. Segments are ``<column>=<value>``."""
         self._entry.check_is_ours()
         if not self.exists():
             (self.location / _next_version([])).make_folder()

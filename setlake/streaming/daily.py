@@ -55,7 +55,10 @@ class DailyStar(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         touched = self._feeds[datasets.SETS].partitions_of(batch)
-        appends = [partial(kept.append, batch.where(F.col("feed") == str(feed)), batch_id) for feed, kept in self._feeds.items()]
+        appends = [
+            partial(arrived.append, batch.where(F.col("feed") == str(dataset)), batch_id)
+            for dataset, arrived in self._feeds.items()
+        ]
         run_together(self.lake.spark, appends)
 
         days = {dataset: arrived.partitions() for dataset, arrived in self._feeds.items()}
@@ -77,11 +80,14 @@ class DailyStar(StreamJob):
     def _load_facts(self, days: list[str]) -> None:
         owner = facts.sole_owner(self._feeds[datasets.OWNER_PROFILE].read(days[-1:]))
         segments = [f"day-{day}" for day in days]
-        listed = self._feeds[datasets.OWNED_PAGES].read(days).select("drop_date", F.explode("set_numbers").alias("set_num"))
+        pages = self._feeds[datasets.OWNED_PAGES].read(days)
+        listed = facts.first_arrivals(pages.select("drop_date", F.explode("set_numbers").alias("set_num")), "drop_date")
         self._fact.recover()
-        inserted = without_keys(facts.first_arrivals(listed, "drop_date"), self._fact.read_without(segments), ["set_num"])
-        segment = F.concat(F.lit("day-"), F.col("drop_date").cast("string")).alias("segment")
-        self._fact.exchange(self._fact.entries(segments), inserted.select(*facts.fact_columns(owner, F.col("drop_date")), segment))
+        inserted = without_keys(listed, self._fact.read_without(segments), ["set_num"]).select(
+            *facts.fact_columns(owner, F.col("drop_date")),
+            F.concat(F.lit("day-"), F.col("drop_date").cast("string")).alias("segment"),
+        )
+        self._fact.exchange(self._fact.entries(segments), inserted)
         facts.credit_to(self._fact, owner)
 
     def _dimensions(self, latest: list[str]) -> dict[str, DataFrame]:

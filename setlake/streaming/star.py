@@ -89,7 +89,7 @@ class CurrentProfiles(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         has_owner = F.col("user_id").isNotNull()
-        fetches = batch.where(has_owner).withColumns({"first_seen": F.col("drop_date"), "last_seen": F.col("drop_date")})
+        fetches = batch.where(has_owner).withColumns(dict.fromkeys(("first_seen", "last_seen"), F.col("drop_date")))
         self._changes.table.recover()
         run_together(
             self.lake.spark,
@@ -98,7 +98,8 @@ class CurrentProfiles(StreamJob):
                 lambda: self._quarantine.append(batch.where(~has_owner), batch_id),
             ],
         )
-        if full := [bucket for bucket in self._changes.partitions() if self._changes.n_writes(bucket) > self._max_writes]:
+        buckets = self._changes.partitions()
+        if full := [bucket for bucket in buckets if self._changes.n_writes(bucket) > self._max_writes]:
             self._changes.overwrite(self._most_recent(self._changes.read(full)))
 
     def result(self) -> DataFrame:

@@ -96,7 +96,7 @@ def test_every_streaming_job_takes_its_files_from_a_landing_zone(zone, lake, run
     put_file(zone, datasets.ACCOUNT_PROFILES, jan(2), json.dumps({"fetch_id": 1, **call}))
     for name, job in STREAM_JOBS.items():
         assert run("stream", name, landing=tmp_path if name == "landing_readiness" else zone.folder) == 0
-        assert job(lake).result().count() == (2 if name == "fact_merge" else 1), name
+        assert job(lake).result().count() == (2 if name in ("fact_merge", "daily_star") else 1), name
 
 
 def test_a_query_writes_its_result(spark, messy_dir, tmp_path):
@@ -125,7 +125,8 @@ def test_jobs_for_many_zones_sql_refresh_and_erasure(spark, zone, lake, run, tmp
     put_day(zone, jan(2))
     assert run("first-stars", landing=tmp_path) == run("evolve", landing=tmp_path) == 0
     assert run("refresh", "Owners", "SELECT * FROM profiles", "--date", "2025-01-02") == 0
-    assert_rows(lake.sql("SELECT SetName, name, user_id FROM SetsByRoot, history_Catalog_Themes, Owners"), [("Tram", "Town", 7)])
+    stored = lake.sql("SELECT SetName, name, user_id FROM SetsByRoot, history_Catalog_Themes, Owners")
+    assert_rows(stored, [("Tram", "Town", 7)])
 
     accounts = str(tmp_path_factory.mktemp("closed") / "accounts")
     frame(spark, "user_id bigint", [(7,)]).write.parquet(accounts)

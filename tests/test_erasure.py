@@ -27,7 +27,8 @@ def test_no_file_keeps_an_erased_row_and_erasing_again_changes_nothing(spark, la
     assert_rows(receipt, [(name, *counts) for name in tables for counts in ((1, 2, 0), (2, 1, 1), (None, 1, 1))])
 
     files = files_below(lake.folder / "cleansed")
-    assert_rows(spark.read.parquet(*(str(file) for file in files if file.suffix == ".parquet")), [("b", 2), ("c", None)] * 2)
+    in_any_file = spark.read.parquet(*(str(file) for file in files if file.suffix == ".parquet"))
+    assert_rows(in_any_file, [("b", 2), ("c", None)] * 2)
     erase_accounts(lake, closed, tables)
     assert files_below(lake.folder / "cleansed") == files
 

@@ -8,7 +8,8 @@ FILES = {2: "code,size\n007,1\n", 3: "size,Shade,code\n2,red,8\n3\n", 4: "code,s
 
 
 def files(spark, days):
-    return frame(spark, "path string, content string", [(f"r/Catalog/Colors/2025/01/0{n}/c.csv", FILES[n]) for n in days])
+    landed = [(f"r/Catalog/Colors/2025/01/0{day}/c.csv", FILES[day]) for day in days]
+    return frame(spark, "path string, content string", landed)
 
 
 def test_new_columns_are_appended_without_rewriting(spark, lake):

@@ -269,7 +269,7 @@ def test_loads_can_quarantine_malformed_records_and_go_on(zone, lake):
     assert_rows(lake.curated(datasets.THEMES).read(), [(1, "Town")])
     set_aside = lake.quarantine(f"malformed/{datasets.THEMES}").read().where("path LIKE '%/2025/01/03/themes.csv'")
     assert_rows(set_aside.drop("path"), [("ten,Space", "column id expects bigint"), ("3", "1 fields instead of 2")])
-    audit = lake.audit(AUDIT_TABLE).read().where("n_quarantined > 0").select("load_date", "dataset", "n_rows", "n_quarantined")
+    audit = lake.audit(AUDIT_TABLE).read().where("n_quarantined > 0").drop("source", "file_name", "status")
     assert_rows(audit, [(jan(day), name, 1, 2) for day in (2, 3) for name in ("Themes", "Profile")])
 
 

@@ -14,7 +14,8 @@ from tests.messy_archive import write_archive
 NOVEMBER, DECEMBER = date(2024, 11, 1), date(2024, 12, 1)
 NONE, FIVE, TEN, FIFTEEN = (Decimal(f"{amount}.00") for amount in (0, 5, 10, 15))
 
-SETS = [(2, "z", 1990, 1), (3, "a", 2000, 2), (3, "a", 2000, 1), (3, "b", 2010, 1), (3, "c", 2005, 1), (3, "d", None, 9)]
+SETS = [(2, "z", 1990, 1), (3, "a", 2000, 2)]
+SETS += [(3, "a", 2000, 1), (3, "b", 2010, 1), (3, "c", 2005, 1), (3, "d", None, 9)]
 FETCHES = [(1, 2, 2, "ann"), (2, 3, 1, "bo"), (3, 3, 2, "anne"), (4, 3, 2, "ann"), (5, 4, 2, None), (6, 4, 1, "bo")]
 TABLES = {
     "set_drops": [

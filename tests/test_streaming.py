@@ -190,14 +190,16 @@ def test_small_profile_batches_leave_stored_files_alone_until_their_bucket_is_co
     job, stored = star.CurrentProfiles(lake, max_writes=2), lake.cleansed("ProfileChanges")
 
     def fetch(batch_id, accounts):
-        calls = [{"fetch_id": batch_id, "drop_date": jan(2), "user_id": n, "username": f"v{batch_id}"} for n in accounts]
+        call = {"fetch_id": batch_id, "drop_date": jan(2), "username": f"v{batch_id}"}
+        calls = [call | {"user_id": account} for account in accounts]
         job.apply(frame(spark, SCHEMAS["profile_drops"], calls), batch_id)
         return set(stored.read().inputFiles())
 
     first, second, third = fetch(0, range(200)), fetch(1, range(30)), fetch(2, [0])
     assert first < second and len(first - third) == 1
     later = Lake(spark, lake.folder, f"{lake.database}_later")
-    assert_rows(later.sql("SELECT username, count(*) FROM CurrentProfiles GROUP BY 1"), [("v0", 170), ("v1", 29), ("v2", 1)])
+    current = later.sql("SELECT username, count(*) FROM CurrentProfiles GROUP BY username")
+    assert_rows(current, [("v0", 170), ("v1", 29), ("v2", 1)])
 
 
 def test_a_day_waits_for_its_inputs_and_then_takes_its_place_before_later_days(spark, zone, lake):
@@ -216,4 +218,5 @@ def test_a_day_waits_for_its_inputs_and_then_takes_its_place_before_later_days(s
     put_day(zone, jan(3), owned=["a", None], owners=[7], set_name="Tram 3")
     assert_rows(run(), [("a", 8, jan(3)), (None, 8, jan(3)), ("b", 8, jan(4)), (None, 8, jan(4))])
     assert_rows(lake.audit(daily.WAITING_TABLE).read(), [])
-    assert_rows(lake.sql("SELECT SetName, user_id, (SELECT max(Date) FROM Date) FROM Sets, Profile"), [("Tram 4", 8, jan(4))])
+    latest = lake.sql("SELECT SetName, user_id, (SELECT max(Date) FROM Date) FROM Sets, Profile")
+    assert_rows(latest, [("Tram 4", 8, jan(4))])
