@@ -6,13 +6,13 @@ once, and only the lists of the pairs next to them are updated. Nothing is shuff
 
 Results equal those of the ``tokenizers`` library without added special tokens. A special string in
 a text becomes its own id. Null texts and null lists count as empty, and texts are never cut short.
-Both operators are column functions, so other columns and repeated rows do not concern them.
+These are column functions, so other columns and repeated rows do not concern them.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -33,10 +33,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     _require_reversible(vocabulary)
 
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        kinds = words.character_kinds()
-        cut = (_cut(texts, kinds, vocabulary) for texts in text_portions(batches, words.PORTION_BYTES))
-        for ids, first_words in words.per_distinct_word(cut, lambda *distinct: _encode_words(*distinct, vocabulary)):
-            yield lists(ids.values, ids.offsets.to_numpy()[first_words])
+        yield from _encoded(batches, vocabulary)
 
     return F.arrow_udf(token_ids, "array<int>")(text)
 
@@ -44,21 +41,50 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The text of some token ids, special ones included. Unknown and null ids are skipped; broken UTF-8 is U+FFFD."""
     _require_reversible(vocabulary)
-    token_bytes = [*vocabulary.token_bytes, b""]
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens, unknown = pa.array(token_bytes, pa.binary()), len(token_bytes) - 1
+        decoded = _decoder(vocabulary)
         for batch in batches:
-            lengths = pc.list_value_length(batch).fill_null(0).to_numpy()
-            for portion in portions(lengths, _PORTION_IDS):
-                numbers = batch[portion].flatten().fill_null(-1).to_numpy()
-                pieces = tokens.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
-                joined = pc.binary_join(lists(pieces, offsets_of(lengths[portion])), b"")
-                yield pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+            for portion in portions(pc.list_value_length(batch).fill_null(0).to_numpy(), _PORTION_IDS):
+                yield decoded(batch[portion])
 
     return F.arrow_udf(texts, "string")(ids)
 
 
+def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
+    """A struct of a text's ``token_ids`` and what they are ``decoded`` to.
+
+    Spark would give ``encode`` and ``decode`` a Python process each, and queue all ids between the two.
+    """
+    _require_reversible(vocabulary)
+
+    def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoded = _decoder(vocabulary)
+        for ids in _encoded(batches, vocabulary):
+            yield pa.StructArray.from_arrays([ids, decoded(ids)], ["token_ids", "decoded"])
+
+    return F.arrow_udf(both_ways, "token_ids array<int>, decoded string")(text)
+
+
+def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:
+    kinds = words.character_kinds()
+    cut = (_cut(texts, kinds, vocabulary) for texts in text_portions(batches, words.PORTION_BYTES))
+    for ids, first_words in words.per_distinct_word(cut, lambda *distinct: _encode_words(*distinct, vocabulary)):
+        yield lists(ids.values, ids.offsets.to_numpy()[first_words])
+
+
+def _decoder(vocabulary: Vocabulary) -> Callable[[pa.ListArray], pa.Array]:
+    tokens, unknown = pa.array([*vocabulary.token_bytes, b""], pa.binary()), len(vocabulary.token_bytes)
+
+    def decoded(ids: pa.ListArray) -> pa.Array:
+        numbers = ids.flatten().fill_null(-1).to_numpy()
+        pieces = tokens.take(np.where((numbers < 0) | (numbers > unknown), unknown, numbers))
+        joined = pc.binary_join(lists(pieces, offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())), b"")
+        return pa.array([text.decode(errors="replace") for text in joined.to_pylist()], pa.string())
+
+    return decoded
+
+
 def _require_reversible(vocabulary: Vocabulary) -> None:
     if vocabulary.marks_word_ends:
         raise ValueError("this vocabulary drops case and white space; encoding needs one that keeps every byte")

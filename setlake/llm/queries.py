@@ -66,11 +66,12 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """``token_ids`` for each row, with their number and the digests by which two runs can be compared."""
     vocabulary = load_vocabulary(ENCODING_TOKENIZER, tokenizer_dir)
-    return docs.select("doc_id", bpe.encode("text", vocabulary).alias("token_ids")).select(
+    encoded = docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("tokens")).select("doc_id", "tokens.*")
+    return encoded.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
