@@ -49,6 +49,16 @@ def task_count(spark: SparkSession, n_rows: int, least: int, most: int) -> int:
     return max(1, math.ceil(n_rows / most), min(shuffle_width(spark), math.ceil(n_rows / least)))
 
 
+def shard_count(rows: DataFrame, bytes_per_shard: int) -> int:
+    """Into how many groups to deal what is derived from ``rows``, by the optimizer's estimate of their size.
+
+    A size that it does not know counts as huge, which only makes the groups smaller.
+    """
+    n_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(8 * n_partitions, n_bytes // bytes_per_shard), 1 << 40)
+
+
 def in_ranges(rows: DataFrame, n_tasks: int, *order: Column | str) -> DataFrame:
     """``rows`` cut into ranges of about equal size, however their values are distributed."""
     return rows.repartitionByRange(n_tasks, *order) if n_tasks > 1 else rows.coalesce(1)

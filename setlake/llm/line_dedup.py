@@ -15,21 +15,26 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from setlake.llm import minhash
-from setlake.llm.batches import code_points, run_bounds, text_portions, whole_groups
+from setlake.llm.batches import code_points, offsets_of, portions, run_bounds, text_portions, whole_groups
 from setlake.llm.bloom import BloomFilter
 from setlake.llm.components import LINKS, connected_components, roots_of, spanning_links
-from setlake.llm.frames import document_key, let, packed, settle
+from setlake.llm.frames import document_key, let, packed, settle, shard_count
 from setlake.operators.joins import skew_join
 
+_BLANKS = " \t\r"
 _PORTION_BYTES = 1 << 18
+_INPUT_BYTES_PER_SHARD = 2 << 20
 _LEAST_LINE_WEIGHT = 512
 _TILE = ["pivot", "block", "round"]
 
@@ -77,8 +82,10 @@ def dedup_lines(docs: DataFrame, matching: LineMatching = LineMatching()) -> Dat
     return joined.select(row.alias("row")).select("row.*")
 
 
-def _trimmed(line: Column | str) -> Column:
-    return F.btrim(line, F.lit(" \t\r"))
+def _trimmed(line: Column) -> Column:
+    """``btrim`` walks through a whole line, so it is kept for those that need it."""
+    padded = reduce(or_, (line.startswith(blank) | line.endswith(blank) for blank in _BLANKS))
+    return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
 def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
@@ -86,12 +93,12 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     lines = (
         docs.select(document_key().alias("key"), "text")
         .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", _trimmed("line"))
+        .withColumn("line", _trimmed(F.col("line")))
         .where(F.col("line") != "")
     )
     # A handle only leads to candidates, so two lines that share one do no harm. Identity rests on the digest.
     handle = F.xxhash64("line")
-    candidates = _candidates(lines.select(handle.alias("handle"), "line"), matching)
+    candidates = _candidates(lines.select(handle.alias("handle"), "line"), matching, shard_count(docs, _INPUT_BYTES_PER_SHARD))
     occurrences = settle(
         BloomFilter.of_members(candidates, F.col("handle"))
         .probe(lines, handle)
@@ -113,62 +120,63 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     return firsts.select("place.*").union(distinct.where(F.col("line").isNull()).select("place.*"))
 
 
-def _candidates(lines: DataFrame, matching: LineMatching) -> DataFrame:
+def _candidates(lines: DataFrame, matching: LineMatching, n_shards: int) -> DataFrame:
     """Each ``handle`` that shares a band with another, with that bucket's smallest handle as its ``pivot``.
 
-    Buckets with one pivot are merged, so two lines that agree in all bands are compared once.
+    Most buckets hold one line. To find the others, entries of bucket and handle are dealt into shards by
+    bucket and shuffled in bulk, which is far cheaper than a row for each. Buckets with one pivot are merged,
+    so two lines that agree in all bands are compared once.
     """
-    entries = lines.mapInArrow(lambda batches: _band_entries(batches, matching), "bucket bigint, handle bigint, salt int")
-    shared = settle(
-        entries.repartition("bucket", "salt")
-        .drop("salt")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(_in_shared_buckets, "bucket bigint, handle bigint")
-    )
+    entries = lines.mapInArrow(lambda batches: _band_entries(batches, matching, n_shards), "shard bigint, entries binary")
+    in_shards = entries.repartition("shard").sortWithinPartitions("shard")
+    shared = settle(in_shards.mapInArrow(_in_shared_buckets, "bucket bigint, handle bigint"))
     pivots = shared.groupBy("bucket").agg(F.min("handle").alias("pivot"))
     return settle(skew_join(shared, pivots, ["bucket"]).select("pivot", "handle").distinct())
 
 
-def _band_entries(batches: Iterator[pa.RecordBatch], matching: LineMatching) -> Iterator[pa.RecordBatch]:
-    """The buckets of a batch's distinct lines.
+def _band_entries(batches: Iterator[pa.RecordBatch], matching: LineMatching, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """The entries of a batch's distinct lines, packed by shard.
 
-    Where several lines of the batch share a bucket, one goes to the bucket's own task as a witness and all
-    go to another by a salt. So a bucket costs its task one row per batch, however crowded it is.
+    Where several lines of the batch share a bucket, one goes to the bucket's own shard as a witness, and all
+    go to another by a salt. So a bucket costs its shard one entry per batch, however crowded it is.
     """
     for batch in batches:
-        batch = batch.take(np.unique(batch["handle"].to_numpy(), return_index=True)[1])
-        keys, handles, done = [], [], 0
-        for texts in text_portions([batch["line"]], _PORTION_BYTES):
-            codes, offsets = code_points(texts)
-            long_enough = np.diff(offsets) >= matching.shingle_chars
-            if long_enough.any():
-                codes, offsets = _select_lines(codes, offsets, long_enough)
-                rows = minhash.signatures(codes, offsets, matching.shingle_chars, matching.n_bands * matching.band_rows)
-                keys.append(minhash.band_keys(rows, matching.n_bands).ravel())
-                handles.append(batch["handle"].to_numpy()[done : done + len(texts)][long_enough])
-            done += len(texts)
-        if keys:
-            buckets, handles = np.concatenate(keys), np.concatenate(handles).repeat(matching.n_bands)
-            order = np.argsort(buckets)
-            bounds = run_bounds(buckets[order])
-            witnesses, sizes = order[bounds[:-1]], np.diff(bounds)
-            crowded = order[(sizes > 1).repeat(sizes)]
-            salts = handles[witnesses[sizes > 1]].repeat(sizes[sizes > 1]) ^ handles.sum()
-            sent = np.concatenate([witnesses, crowded])
-            salts = np.concatenate([np.zeros(len(witnesses), np.int32), salts.astype(np.int32)])
-            yield pa.record_batch([buckets[sent], handles[sent], salts], ["bucket", "handle", "salt"])
-
-
-def _select_lines(codes: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    lengths = np.diff(offsets)
-    return codes[wanted.repeat(lengths)], np.append(0, np.cumsum(lengths[wanted]))
+        entries = _bands_of(batch.take(np.unique(batch["handle"].to_numpy(), return_index=True)[1]), matching)
+        entries = entries[np.argsort(entries[:, 0])]
+        bounds = run_bounds(entries[:, 0])
+        witnesses, crowded = entries[bounds[:-1]], entries[(np.diff(bounds) > 1).repeat(np.diff(bounds))]
+        shards = np.concatenate([witnesses[:, 0], crowded[:, 0] ^ entries[:, 0].sum()]) % n_shards
+        order = np.argsort(shards)
+        bounds = run_bounds(shards[order])
+        buffers = [None, *map(pa.py_buffer, (16 * bounds.astype(np.int32), np.concatenate([witnesses, crowded])[order]))]
+        packs = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
+        yield pa.record_batch([shards[order[bounds[:-1]]], packs], ["shard", "entries"])
+
+
+def _bands_of(lines: pa.RecordBatch, matching: LineMatching) -> np.ndarray:
+    """A row of bucket and handle for each band of each line that has a shingle."""
+    entries, done = [np.empty((0, 2), np.int64)], 0
+    for texts in text_portions([lines["line"]], _PORTION_BYTES):
+        codes, offsets = code_points(texts)
+        handles, done = lines["handle"].to_numpy()[done : done + len(texts)], done + len(texts)
+        lengths = np.diff(offsets)
+        if (usable := lengths >= matching.shingle_chars).any():
+            codes, offsets = codes[usable.repeat(lengths)], offsets_of(lengths[usable])
+            rows = minhash.signatures(codes, offsets, matching.shingle_chars, matching.n_bands * matching.band_rows)
+            buckets = minhash.band_keys(rows, matching.n_bands).ravel()
+            entries.append(np.stack([buckets, handles[usable].repeat(matching.n_bands)], axis=1))
+    return np.concatenate(entries)
 
 
 def _in_shared_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows, bounds in whole_groups(batches, ["bucket"]):
-        handles = rows["handle"].to_numpy()
-        shared = np.minimum.reduceat(handles, bounds[:-1]) != np.maximum.reduceat(handles, bounds[:-1])
-        yield rows.filter(shared.repeat(np.diff(bounds)))
+    for rows, shards in whole_groups(batches, ["shard"]):
+        for start, end in pairwise(shards.tolist()):
+            entries = np.frombuffer(b"".join(rows["entries"][start:end].to_pylist()), np.int64).reshape(-1, 2)
+            buckets, handles = entries[np.argsort(entries[:, 0])].T
+            bounds = run_bounds(buckets)
+            is_shared = np.minimum.reduceat(handles, bounds[:-1]) != np.maximum.reduceat(handles, bounds[:-1])
+            shared = is_shared.repeat(np.diff(bounds))
+            yield pa.record_batch([buckets[shared], handles[shared]], ["bucket", "handle"])
 
 
 def _components(suspects: DataFrame, candidates: DataFrame, matching: LineMatching) -> DataFrame:
@@ -219,10 +227,21 @@ def _components(suspects: DataFrame, candidates: DataFrame, matching: LineMatchi
 
 def _verify(batches: Iterator[pa.RecordBatch], matching: LineMatching) -> Iterator[pa.RecordBatch]:
     for rows, bounds in whole_groups(batches, _TILE):
-        nodes, asks = rows["node"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False)
-        lines, roots = rows["line"].cast(pa.binary()).to_numpy(zero_copy_only=False), nodes.copy()
-        for start, end in pairwise(bounds.tolist()):
-            asking = np.flatnonzero(asks[start:end])
-            pairs = minhash.similar_pairs(*code_points(lines[start:end]), asking, matching.shingle_chars, matching.threshold)
-            roots[start:end] = nodes[start + roots_of(end - start, *pairs)]
-        yield spanning_links(nodes, roots)
+        sizes = np.add.reduceat(pc.binary_length(rows["line"]).to_numpy(), bounds[:-1])
+        for tiles in portions(sizes, _PORTION_BYTES):
+            start, end = bounds[tiles.start], bounds[tiles.stop]
+            yield _tile_links(rows[start:end], bounds[tiles.start : tiles.stop + 1] - start, matching)
+
+
+def _tile_links(rows: pa.RecordBatch, bounds: np.ndarray, matching: LineMatching) -> pa.RecordBatch:
+    """Links that connect the similar lines within each of some tiles."""
+    nodes, asks = rows["node"].to_numpy(), rows["asks"].to_numpy(zero_copy_only=False)
+    codes, offsets = code_points(rows["line"].cast(pa.binary()).to_numpy(zero_copy_only=False))
+    in_tile = np.arange(len(nodes)) - bounds[:-1].repeat(np.diff(bounds))
+    line_bits = int(in_tile.max()).bit_length()
+    entries = minhash.shingle_entries(codes, offsets, matching.shingle_chars, in_tile, line_bits)
+    pairs = []
+    for start, end in pairwise(bounds.tolist()):
+        of_tile, asking = entries[offsets[start] : offsets[end]], np.flatnonzero(asks[start:end])
+        pairs.append(np.add(minhash.similar_pairs(of_tile, line_bits, asking, matching.threshold), start))
+    return spanning_links(nodes, nodes[roots_of(len(nodes), *np.concatenate(pairs, axis=1))])

@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from setlake.llm.batches import run_bounds, scramble
 
@@ -58,31 +57,47 @@ def band_keys(rows: np.ndarray, n_bands: int) -> np.ndarray:
     return scramble(keys).view(np.int64)
 
 
-def similar_pairs(
-    codes: np.ndarray, offsets: np.ndarray, asking: np.ndarray, shingle_chars: int, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
+def shingle_entries(codes: np.ndarray, offsets: np.ndarray, shingle_chars: int, lines: np.ndarray, line_bits: int) -> np.ndarray:
+    """For each character, the shingle that starts there and the number in ``lines`` of its line, as one integer.
+
+    A shingle is spelled out in the alphabet of these lines, not hashed, so equal integers mean equal text.
+    Where too few characters are left for a shingle, the line's last one is repeated.
+    """
+    present = np.bincount(codes) > 0
+    letters, n_letters = (np.cumsum(present) - 1)[codes], int(present.sum())
+    digits = [(letters[start:], n_letters) for start in range(1, shingle_chars)]
+    entries, n_values = letters.copy(), n_letters
+    for digit, base in [*digits, (lines.repeat(np.diff(offsets)), 1 << line_bits)]:
+        if n_values * base >= 1 << 63:
+            renumbered = pa.array(entries).dictionary_encode()
+            entries, n_values = renumbered.indices.to_numpy().astype(np.int64), len(renumbered.dictionary)
+        entries *= base
+        entries[: len(digit)] += digit
+        n_values *= base
+    entries[offsets[1:, None] - np.arange(1, shingle_chars)] = entries[offsets[1:, None] - shingle_chars]
+    return entries
+
+
+def similar_pairs(entries: np.ndarray, line_bits: int, asking: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
     """Pairs of a line in ``asking`` and any line whose sets of shingles have a Jaccard similarity of ``threshold``.
 
-    Shingles are compared by their characters, not by hashes. Intersections are products of a matrix that
-    has a column for each shingle that several lines hold.
+    ``entries`` are the ``shingle_entries`` of lines numbered from zero. Intersections are products of a matrix
+    that has a column for each shingle that several lines hold.
     """
-    n_lines = len(offsets) - 1
-    windows = np.ascontiguousarray(sliding_window_view(codes, shingle_chars))
-    shingles = pa.Array.from_buffers(pa.binary(4 * shingle_chars), len(windows), [None, pa.py_buffer(windows)])
-    entries = np.arange(n_lines).repeat(np.diff(offsets))
-    entries[: len(windows)] += shingles.dictionary_encode().indices.to_numpy().astype(np.int64) << 32
-    entries = np.sort(np.delete(entries, offsets[1:, None] - np.arange(1, shingle_chars)))
+    entries = np.sort(entries)
     entries = entries[run_bounds(entries)[:-1]]
-
-    lines, holders = entries & 0xFFFFFFFF, np.diff(run_bounds(entries >> 32))
-    sizes = np.bincount(lines, minlength=n_lines)
-    lines, holders = lines[(holders > 1).repeat(holders)], holders[holders > 1]
-    columns = np.arange(len(holders)).repeat(holders)
-    common = np.zeros((len(asking), n_lines))
-    for first in range(0, len(holders), _COLUMNS_PER_STEP):
-        step = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_STEP]))
-        matrix = np.zeros((n_lines, min(_COLUMNS_PER_STEP, len(holders) - first)), np.float32)
-        matrix[lines[step], columns[step] - first] = 1
+    lines, shingles = entries & (1 << line_bits) - 1, entries >> line_bits
+    sizes = np.bincount(lines)
+    # An entry that the next one repeats marks both lines as holders of a shared shingle.
+    shared = np.flatnonzero(shingles[1:] == shingles[:-1])
+    columns = np.zeros(len(shared), np.int64)
+    np.cumsum(shared[1:] - shared[:-1] > 1, out=columns[1:])
+    common = np.zeros((len(asking), len(sizes)))
+    for first in range(0, columns[-1] + 1 if len(shared) else 0, _COLUMNS_PER_STEP):
+        step = slice(*columns.searchsorted((first, first + _COLUMNS_PER_STEP)))
+        at, column = shared[step], columns[step] - first
+        matrix = np.zeros((len(sizes), column[-1] + 1), np.float32)
+        matrix[lines[at], column] = matrix[lines[at + 1], column] = 1
         common += matrix[asking] @ matrix.T
     a, b = np.nonzero(common / (sizes[asking, None] + sizes - common) >= threshold)
     return asking[a], b
