@@ -92,6 +92,7 @@ def _warehouse(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--properties", type=Path, help="JSON file of JDBC properties, such as credentials")
     parser.add_argument("--schema", default="dbo", help="schema of the published tables (default: dbo)")
     parser.add_argument("--bulk-load", type=Path, help="JSON file with statement, staging and file_format")
+    parser.add_argument("--no-index", action="store_true", help="the warehouse has no indexes")
 
 
 def _stream_job(parser: ArgumentParser) -> None:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import inspect
 import json
 from argparse import Namespace
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -195,7 +196,8 @@ def _lake(spark: SparkSession, args: Namespace) -> Lake:
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     bulk_load = BulkLoad(**_settings(args.bulk_load)) if args.bulk_load else None
-    return Warehouse(spark, args.warehouse, _settings(args.properties), args.schema, bulk_load)
+    warehouse = Warehouse(spark, args.warehouse, _settings(args.properties), args.schema, bulk_load)
+    return replace(warehouse, index_statement=None) if args.no_index else warehouse
 
 
 def _settings(file: Path | None) -> dict:

@@ -74,7 +74,7 @@ class LongRecords:
             "CAST(value AS binary) AS line",
         )
         reports = self._lines.mapInArrow(
-            lambda batches: _survey(batches, dialect, with_first),
+            lambda batches: _reports(batches, dialect, with_first),
             "file bigint, start bigint, length bigint, from_zero bigint, from_one bigint, first binary",
         )
         self._states, firsts = {}, {}
@@ -131,7 +131,7 @@ def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator
     return ((split, map(itemgetter(1), run)) for split, run in groupby(runs(), itemgetter(0)))
 
 
-def _survey(batches: Iterator[pa.RecordBatch], dialect: Dialect, with_first: bool) -> Iterator[pa.RecordBatch]:
+def _reports(batches: Iterator[pa.RecordBatch], dialect: Dialect, with_first: bool) -> Iterator[pa.RecordBatch]:
     for split, runs in _splits(batches):
         ends, first = [0, 1], None
         for number, lines in enumerate(runs):

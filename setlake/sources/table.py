@@ -148,6 +148,7 @@ class Table:
                 rows.write.save(str(staged / segment), self.file_format)
             else:
                 rows.write.save(str(staged), self.file_format, partitionBy="segment")
+                self._keep_schema(staged, rows)
                 for name, files in _staged_segments(staged).items():
                     files.move_to(staged / name)
             if before_switch:
@@ -208,7 +209,10 @@ class Table:
         A stop midway loses nothing: ``recover`` completes the write, and until then the table refuses to be
         read. A query that is reading those entries must be run again.
         """
-        self._commit(self._stage_segments(self._in_table_order(rows, with_segment=True)), entries)
+        rows = self._in_table_order(rows, with_segment=True)
+        staged = self._stage_segments(rows)
+        self._keep_schema(staged, rows)
+        self._commit(staged, entries)
 
     def recover(self) -> None:
         """Complete an exchange whose files are written. Only the table's writer may call this."""
@@ -253,6 +257,11 @@ class Table:
             rows.hint("rebalance", "segment").write.save(str(staged), self.file_format, partitionBy="segment")
         return staged
 
+    def _keep_schema(self, staged: StoragePath, rows: DataFrame) -> None:
+        """No rows make no segment, but a table that loses all its files must still tell its columns."""
+        if not staged.folders():
+            rows.drop("segment").limit(0).write.save(str(staged / "segment=snapshot"), self.file_format)
+
     def _announce_segments(self) -> None:
         self._segments_changed.touch()
         self._register()

@@ -87,7 +87,10 @@ class DailyStar(StreamJob):
             *facts.fact_columns(owner, F.col("drop_date")),
             F.concat(F.lit("day-"), F.col("drop_date").cast("string")).alias("segment"),
         )
-        self._fact.exchange(self._fact.entries(segments), inserted)
+        if len(segments) == 1:
+            self._fact.put_segment(inserted.drop("segment"), *segments)
+        else:
+            self._fact.exchange(self._fact.entries(segments), inserted)
         facts.credit_to(self._fact, owner)
 
     def _dimensions(self, latest: list[str]) -> dict[str, DataFrame]:

@@ -141,6 +141,12 @@ def test_extending_segments_again_adds_only_what_a_stop_left_out(spark, table):
     assert_rows(table.read_segments(["odd", "absent"], "id int, name string"), [(3, "c")])
 
 
+def test_a_table_that_loses_all_its_rows_keeps_its_columns_for_other_catalogs(spark, lake, table):
+    table.exchange(table.entries(table.segments()), table.read_with_places().drop("file").where("id < 0"))
+    assert reopened(spark, lake).read().dtypes == [("id", "int"), ("name", "string")]
+    assert_rows(table.read(), [])
+
+
 def test_leftovers_are_all_folders_that_the_contents_do_not_need(spark, table):
     assert table.leftovers() == []
     table.replace(table.read())
