@@ -35,7 +35,7 @@ _SMALL_TILE = 128
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_size: int = 1024
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_size: int = 512
 ) -> DataFrame:
     """Per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
@@ -44,11 +44,14 @@ def near_duplicate_vectors(
     """
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    rows = vectors.select("vec_id", F.when(finite & F.exists(embedding, lambda x: x != 0), embedding).alias("embedding"))
-    usable = rows.where(embedding.isNotNull())
+    # Equal vectors are recognized by a 128-bit digest, so that the vectors themselves are never sorted.
+    digest = F.struct(F.xxhash64(embedding).alias("first"), F.xxhash64(F.size(embedding), embedding).alias("second"))
+    is_usable = finite & F.exists(embedding, lambda x: x != 0)
+    rows = vectors.select("vec_id", embedding, F.when(is_usable, digest).alias("digest"))
     nodes = settle(
-        usable.groupBy("embedding")
-        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
+        rows.groupBy("digest")
+        .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.any_value(embedding).alias("embedding"))
+        .where(F.col("digest").isNotNull())
         .withColumn("node", F.monotonically_increasing_id())
     )
     n_nodes = nodes.count()
@@ -66,11 +69,16 @@ def near_duplicate_vectors(
     labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counted = labelled.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = skew_join(usable, skew_join(counted, firsts, ["component"]), ["embedding"]).select(
-        "vec_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+    described = skew_join(counted, firsts, ["component"])
+    return (
+        skew_join(rows.drop("embedding"), described, ["digest"], "left")
+        .select(
+            "vec_id",
+            (F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+            F.coalesce("component_id", "vec_id").alias("component_id"),
+        )
+        .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
     )
-    unusable = rows.where(embedding.isNull()).select("vec_id", F.lit(0), "vec_id")
-    return linked.union(unusable).withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
 def _tiles(nodes: DataFrame, tables: LatticeTables, block_size: int) -> DataFrame:
