@@ -6,6 +6,9 @@ of blocks is a *tile* of its own, so no task holds a whole group. A pair that sh
 only in the one with the smallest key. Tiles therefore hand on just a count and one link per vector,
 never the pairs, and distributed union-find joins the links.
 
+A large group of near copies takes linear time. Vectors within half the threshold's angle of one center
+form a *core*: they are all linked to each other, so they are counted instead of compared.
+
 No link is below the threshold. A pair just at it is found with the probability ``recall``, and closer
 ones more surely. Vectors that are null, empty or zero, or hold a null or non-finite component, link with
 nothing, and vectors link only with those of their own length. Repeated rows are copies of each other.
@@ -14,6 +17,7 @@ An empty table gives an empty result. Other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -28,10 +32,13 @@ from setlake.llm.components import connected_components, roots_of
 from setlake.llm.frames import settle, task_count
 from setlake.llm.lattice import LatticeTables
 from setlake.operators.joins import skew_join
+from setlake.operators.ranking import top_k
 
 _ROWS_PER_TASK = 200_000
 _NUMBERS_PER_STEP = 1 << 21
 _SMALL_TILE = 128
+_VECTORS_PER_CENTER = 31
+_ROUNDING_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
@@ -57,10 +64,16 @@ def near_duplicate_vectors(
     n_nodes = nodes.count()
     tables = LatticeTables.for_corpus(n_nodes, threshold, recall)
     n_tasks = task_count(nodes.sparkSession, n_nodes * tables.n_tables * tables.n_cells, block_size, _ROWS_PER_TASK)
-    tiles = _tiles(nodes, tables, block_size).repartition(n_tasks, "cell", "low", "high")
+    hashed = settle(nodes.select("node", "copies", "embedding", _sorted_cells("embedding", tables).alias("cells")))
+    sizes = hashed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    crowded = settle(sizes.where(F.col("count") > block_size))
+    cores = settle(_cores(hashed, crowded, threshold))
+    tiles = _tiles(hashed.join(cores.drop("copies"), "node", "left"), crowded, block_size)
     found = settle(
-        tiles.sortWithinPartitions("cell", "low", "high", "block")
+        tiles.repartition(n_tasks, "cell", "low", "high")
+        .sortWithinPartitions("cell", "low", "high", "block")
         .mapInArrow(lambda batches: _compare(batches, threshold), "node bigint, root bigint, n_links bigint")
+        .union(_links_within(cores))
         .groupBy("node", "root")
         .agg(F.sum("n_links").alias("n_links"))
     )
@@ -81,15 +94,65 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(nodes: DataFrame, tables: LatticeTables, block_size: int) -> DataFrame:
-    """Each vector in each of its cells, with its ``smaller`` cells, once for each block that its ``block`` meets."""
-    hashed = settle(nodes.select("node", "copies", "embedding", _sorted_cells("embedding", tables).alias("cells")))
+def _cores(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame:
+    """The vectors that lie close to the center of their most crowded cell, which names their ``core``.
+
+    A center is the median of a few of the cell's vectors. Any center gives right links; a good one saves more work.
+    """
+    members = skew_join(hashed.select("node", F.explode("cells").alias("cell")), crowded, ["cell"])
+    chosen = members.groupBy("node").agg(F.max(F.struct("count", "cell")).cell.alias("core"))
+    chosen = settle(hashed.drop("cells").join(chosen, "node"))
+    few = top_k(chosen, ["core"], [F.xxhash64("node"), "node"], _VECTORS_PER_CENTER)
+    centers = few.groupBy("core").agg(F.arrow_udf(_centers, "array<double>")(F.collect_list("embedding")).alias("center"))
+    cosine = F.arrow_udf(_cosines, "double")("embedding", "center")
+    close = skew_join(chosen, centers, ["core"]).where(cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
+    return close.select("node", "copies", "core")
+
+
+def _centers(groups: pa.Array) -> pa.Array:
+    def center(vectors: pa.Array) -> np.ndarray:
+        units = _units(vectors.flatten().to_numpy(), len(vectors))
+        median = np.median(units, axis=0)
+        return median if median.any() else units[0]
+
+    return pa.array([center(group.values) for group in groups], pa.list_(pa.float64()))
+
+
+def _cosines(first: pa.Array, second: pa.Array) -> pa.Array:
+    cosines = np.empty(len(first))
+    for (alike, a), (_, b) in zip(_by_length(first), _by_length(second)):
+        cosines[alike] = np.einsum("ij,ij->i", a, b)
+    return pa.array(cosines)
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows"))
+    return skew_join(cores, totals, ["core"]).select("node", "root", F.col("n_rows") - F.col("copies"))
+
+
+def _tiles(hashed: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """Each vector in each of its cells, with its ``smaller`` cells, once for each block that its ``block`` meets.
+
+    In a crowded cell, the largest core fills the last blocks, which meet only the *open* blocks of the other
+    vectors. Elsewhere a core counts as one more of the smaller cells.
+    """
     placed = hashed.select("*", F.posexplode("cells").alias("place", "cell"))
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count("*") / block_size).cast("int").alias("n_blocks"))
-    dealt = skew_join(placed, settle(sizes.where(F.col("n_blocks") > 1)), ["cell"], "left").fillna({"n_blocks": 1})
+    shares = skew_join(placed.select("cell", "core"), crowded, ["cell"], "left_semi").groupBy("cell", "core").count()
+    largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
+    in_largest = F.coalesce(largest["count"], F.lit(0))
+    layouts = shares.groupBy("cell").agg(
+        largest.core.alias("largest"),
+        F.ceil(in_largest / block_size).cast("int").alias("n_closed"),
+        F.ceil((F.sum("count") - in_largest) / block_size).cast("int").alias("n_open"),
+    )
+    dealt = skew_join(placed, settle(layouts), ["cell"], "left").fillna({"n_closed": 0, "n_open": 1})
+    is_closed, n_open, n_closed = F.col("core") == F.col("largest"), F.col("n_open"), F.col("n_closed")
+    block = F.when(is_closed, n_open + F.pmod(F.hash("node"), n_closed)).otherwise(F.pmod(F.hash("node"), n_open))
+    n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed)
+    core_as_cell = F.when(F.col("core").isNotNull(), F.array(F.bitwise_not("core"))).otherwise(F.array())
     return (
-        dealt.withColumn("block", F.pmod(F.hash("node"), "n_blocks"))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        dealt.withColumn("block", block)
+        .withColumn("partner", F.explode(F.when(n_partners > 0, F.sequence(F.lit(0), n_partners - 1))))
         .select(
             "cell",
             F.least("block", "partner").alias("low"),
@@ -98,7 +161,7 @@ def _tiles(nodes: DataFrame, tables: LatticeTables, block_size: int) -> DataFram
             "node",
             "copies",
             "embedding",
-            F.slice("cells", 1, F.col("place")).alias("smaller"),
+            F.concat(F.slice("cells", 1, F.col("place")), core_as_cell).alias("smaller"),
         )
     )
 
@@ -111,14 +174,21 @@ def _sorted_cells(embedding: str, tables: LatticeTables) -> Column:
             lengths = pc.list_value_length(batch).to_numpy()
             for portion in portions(lengths + 240 * tables.n_tables * tables.n_blocks, _NUMBERS_PER_STEP):
                 keys = np.empty((len(lengths[portion]), width), np.int64)
-                for length in np.unique(lengths[portion]):
-                    alike = lengths[portion] == length
-                    keys[alike] = tables.cells(_units(batch[portion].filter(alike).flatten().to_numpy(), alike.sum()))
+                for alike, units in _by_length(batch[portion]):
+                    keys[alike] = tables.cells(units)
                 yield lists(np.sort(keys, axis=1).ravel(), np.arange(len(keys) + 1) * width)
 
     return F.arrow_udf(cells, "array<bigint>")(embedding)
 
 
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length that occurs, which vectors have it, and these as ``_units``."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        alike = lengths == length
+        yield alike, _units(vectors.filter(alike).flatten().to_numpy(), alike.sum())
+
+
 def _units(components: np.ndarray, n_vectors: int) -> np.ndarray:
     """Vectors of length one. Doubles are scaled first, since their squares could overflow or vanish."""
     vectors = components.reshape(n_vectors, -1).astype(np.float64)

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from setlake.llm import queries
+from setlake.llm import embedding_dedup, queries
 from setlake.llm.embedding_dedup import near_duplicate_vectors
 from setlake.llm.lattice import ROOTS, LatticeTables, nearest_points
 from tests.helpers import assert_rows, frame
@@ -58,6 +58,17 @@ def test_each_pair_that_shares_a_cell_is_verified_and_counted_once(spark, block_
     assert_rows(near_duplicate_vectors(table, block_size=block_size), rows_for(met))
 
 
+def test_a_third_of_all_vectors_in_one_group_are_counted_without_meeting_each_other(spark, monkeypatch):
+    rng, n_sent, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+    others = units(rng.normal(size=(20_000, 48)))
+    vectors = np.concatenate([at_cosine(rng, others[[0] * 10_000], 0.995), others[1:]])
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: n_sent.append(tiles(*given).count()) or tiles(*given))
+    found = near_duplicate_vectors(frame(spark, VECTORS, enumerate(vectors.tolist())))
+    assert_rows(found, [(n, 9_999, 0, n == 0) if n < 10_000 else (n, 0, n, True) for n in range(len(vectors))])
+    tables = LatticeTables.for_corpus(len(vectors), 0.9, 0.99)
+    assert n_sent[0] <= 1.5 * len(vectors) * tables.n_tables * tables.n_cells
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0]]
