@@ -45,9 +45,9 @@ cells AS (
 )
 SELECT dataset, column_name,
        CASE WHEN bool_and(regexp_full_match(text, '-?[0-9]+')
-                          AND try_cast(text AS INT) IS NOT NULL) THEN 'int'
+                          AND try_cast(text AS INT) IS NOT NULL) FILTER (text IS NOT NULL) THEN 'int'
             WHEN bool_and(regexp_full_match(text, '-?[0-9]+')
-                          AND try_cast(text AS BIGINT) IS NOT NULL) THEN 'bigint'
+                          AND try_cast(text AS BIGINT) IS NOT NULL) FILTER (text IS NOT NULL) THEN 'bigint'
             WHEN bool_and(regexp_full_match(text, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'
             WHEN bool_and(lower(text) IN ('true', 'false')) THEN 'boolean'
             WHEN bool_and(regexp_full_match(text, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
