@@ -19,10 +19,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from setlake.llm import words
 from setlake.llm.batches import code_points, codes_of, lists, offsets_of, portions, run_bounds, text_portions
+from setlake.llm.frames import arrow_function
 from setlake.llm.vocabulary import FILLER, Vocabulary
 
 _PORTION_IDS = 1 << 19
@@ -35,7 +35,7 @@ def encode(text: Column | str, vocabulary: Vocabulary) -> Column:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from _encoded(batches, vocabulary)
 
-    return F.arrow_udf(token_ids, "array<int>")(text)
+    return arrow_function(token_ids, "array<int>", text)
 
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
@@ -48,7 +48,7 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
             for portion in portions(pc.list_value_length(batch).fill_null(0).to_numpy(), _PORTION_IDS):
                 yield decoded(batch[portion])
 
-    return F.arrow_udf(texts, "string")(ids)
+    return arrow_function(texts, "string", ids)
 
 
 def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
@@ -63,7 +63,7 @@ def round_trip(text: Column | str, vocabulary: Vocabulary) -> Column:
         for ids in _encoded(batches, vocabulary):
             yield pa.StructArray.from_arrays([ids, decoded(ids)], ["token_ids", "decoded"])
 
-    return F.arrow_udf(both_ways, "token_ids array<int>, decoded string")(text)
+    return arrow_function(both_ways, "token_ids array<int>, decoded string", text)
 
 
 def _encoded(batches: Iterator[pa.Array], vocabulary: Vocabulary) -> Iterator[pa.ListArray]:

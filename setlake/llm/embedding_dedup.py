@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from setlake.llm.batches import lists, portions, whole_groups
 from setlake.llm.components import connected_components, roots_of
-from setlake.llm.frames import settle, task_count
+from setlake.llm.frames import arrow_function, settle, task_count
 from setlake.llm.lattice import LatticeTables
 from setlake.operators.joins import skew_join
 from setlake.operators.ranking import top_k
@@ -103,8 +103,8 @@ def _cores(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame
     chosen = members.groupBy("node").agg(F.max(F.struct("count", "cell")).cell.alias("core"))
     chosen = settle(hashed.drop("cells").join(chosen, "node"))
     few = top_k(chosen, ["core"], [F.xxhash64("node"), "node"], _VECTORS_PER_CENTER)
-    centers = few.groupBy("core").agg(F.arrow_udf(_centers, "array<double>")(F.collect_list("embedding")).alias("center"))
-    cosine = F.arrow_udf(_cosines, "double")("embedding", "center")
+    centers = few.groupBy("core").agg(arrow_function(_centers, "array<double>", F.collect_list("embedding")).alias("center"))
+    cosine = arrow_function(_cosines, "double", "embedding", "center")
     close = skew_join(chosen, centers, ["core"]).where(cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
     return close.select("node", "copies", "core")
 
@@ -178,7 +178,7 @@ def _sorted_cells(embedding: str, tables: LatticeTables) -> Column:
                     keys[alike] = tables.cells(units)
                 yield lists(np.sort(keys, axis=1).ravel(), np.arange(len(keys) + 1) * width)
 
-    return F.arrow_udf(cells, "array<bigint>")(embedding)
+    return arrow_function(cells, "array<bigint>", embedding)
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -7,10 +7,12 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from setlake.operators.materialize import materialize
 from setlake.session import shuffle_width
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,6 +27,21 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(_FREE_SHUFFLE_FILES, before)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Bound the Arrow batches that tasks hand to Python, unless the session has a bound of its own.
+
+    Spark's default of 64 MB is held twice per task outside the heap, and allocators do not give it back.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
+def arrow_function(function: Callable, result_type: DataType | str, *columns: Column | str) -> Column:
+    """A Python function of Arrow arrays, or of iterators of them, applied to columns in small batches."""
+    keep_batches_small(SparkSession.active())
+    return F.arrow_udf(function, result_type)(*columns)
+
+
 def packed(rows: DataFrame) -> DataFrame:
     """All columns inside one struct named ``row``, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from setlake.llm.batches import offsets_of, run_bounds, scramble, text_portions
 from setlake.llm.bloom import BloomFilter
-from setlake.llm.frames import document_key, packed, settle
+from setlake.llm.frames import arrow_function, document_key, keep_batches_small, packed, settle
 from setlake.operators.joins import without_keys
 from setlake.operators.ranking import rank_all
 
@@ -53,6 +53,7 @@ def fit_log_ratios(
     broadcast. One scan does both, and only counts per bucket leave a task. The target model is smoothed
     towards the raw one by ``prior_count``, so n-grams too rare to judge count neither way.
     """
+    keep_batches_small(docs.sparkSession)
     ids = target_ids.select(F.col("doc_id").alias("target_id")).dropna().distinct()
     sample = ids.orderBy(F.xxhash64("target_id"), "target_id").limit(max_target_docs)
     flagged = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("target_id"), "left")
@@ -77,7 +78,7 @@ def importance(text: Column | str, log_ratios: np.ndarray) -> Column:
             means = np.bincount(owners, log_ratios[buckets], len(texts)) / np.maximum(n_ngrams, 1)
             yield pa.StructArray.from_arrays([n_ngrams, means], ["n_ngrams", "mean_log_ratio"])
 
-    return F.arrow_udf(weigh, "n_ngrams bigint, mean_log_ratio double")(text)
+    return arrow_function(weigh, "n_ngrams bigint, mean_log_ratio double", text)
 
 
 def resample(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from setlake.llm.batches import text_portions
 from setlake.llm.bloom import BloomFilter
 from setlake.llm.components import connected_components
-from setlake.llm.frames import document_key, packed, settle
+from setlake.llm.frames import arrow_function, document_key, packed, settle
 from setlake.llm.gray_index import PAGE_SIZE, hamming_links
 from setlake.operators.joins import skew_join
 from setlake.operators.ranking import top_k
@@ -37,7 +37,7 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         for texts in text_portions(batches, _PORTION_BYTES):
             yield pa.array(np.concatenate([_simhash(text, shingle_words) for text in texts]))
 
-    return F.arrow_udf(fingerprints, "bigint")(text)
+    return arrow_function(fingerprints, "bigint", text)
 
 
 def _simhash(text: bytes, shingle_words: int) -> np.ndarray:

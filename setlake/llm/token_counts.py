@@ -26,7 +26,7 @@ from tokenizers import normalizers
 
 from setlake.llm import words
 from setlake.llm.batches import code_points, codes_of, lists, offsets_of, string_of, text_portions
-from setlake.llm.frames import let, text_or_empty
+from setlake.llm.frames import arrow_function, let, text_or_empty
 from setlake.llm.vocabulary import FILLER, FIRST_MERGE, WORD_END, Vocabulary
 
 # Marks and Hangul vowels and finals: the characters that normalization may join to the one before.
@@ -45,7 +45,7 @@ def prefix_token_counts(text: Column | str, vocabulary: Vocabulary) -> Column:
         for counts, offsets in _tables(batches, vocabulary):
             yield lists(counts, offsets)
 
-    return F.arrow_udf(prefix_counts, "array<int>")(text)
+    return arrow_function(prefix_counts, "array<int>", text)
 
 
 def tokens_in_prefix(counts: Column, n_characters: Column) -> Column:
@@ -76,7 +76,7 @@ def fit_to_budget(text: Column | str, vocabulary: Vocabulary, budget: int) -> Co
             fields = {"n_tokens": table[bounds[1:] - 1], "fit_chars": longest - bounds[:-1], "fit_tokens": table[longest]}
             yield pa.StructArray.from_arrays([values.astype(np.int64) for values in fields.values()], list(fields))
 
-    return F.arrow_udf(answers, "n_tokens bigint, fit_chars bigint, fit_tokens bigint")(text)
+    return arrow_function(answers, "n_tokens bigint, fit_chars bigint, fit_tokens bigint", text)
 
 
 def _require_word_ends(vocabulary: Vocabulary) -> None:

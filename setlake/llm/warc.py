@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from setlake.llm.batches import portions
-from setlake.llm.frames import let
+from setlake.llm.frames import arrow_function, let
 from setlake.llm.web_text import read_response
 
 _PORTION_BYTES = 4 << 20
@@ -183,7 +183,7 @@ def _read_responses(block: str, url: str) -> Column:
             for portion in portions(pc.binary_length(blocks).to_numpy(), _PORTION_BYTES):
                 yield pa.array(map(read_response, blocks[portion].to_pylist(), urls[portion].to_pylist()), arrow_type)
 
-    return F.arrow_udf(responses, schema)(block, url)
+    return arrow_function(responses, schema, block, url)
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:

@@ -124,9 +124,11 @@ def per_distinct_word(
     for distinct, numbered in _blocks(portions):
         _, offsets, codes = distinct.buffers()
         offsets = np.frombuffer(offsets, np.int64, len(distinct) + 1) // 4
+        pa.default_memory_pool().release_unused()
         solutions = solve(np.frombuffer(codes or b"", np.int32, offsets[-1]), offsets)
         for numbers, layout in numbered:
             yield solutions.take(numbers), layout
+        pa.default_memory_pool().release_unused()
 
 
 def _blocks(portions: Iterable[tuple[pa.Array, Layout]]) -> Iterator[tuple[pa.Array, list[tuple[pa.Array, Layout]]]]:
