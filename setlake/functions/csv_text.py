@@ -39,6 +39,11 @@ def value_or_null(field: Column) -> Column:
     return F.when(field != "", _unquoted(field))
 
 
+def ends_in_quotes(record: Column) -> Column:
+    """Whether a quoted field is never closed, as in a file that was cut short."""
+    return record.contains('"') & record.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+(?!{_QUOTED})"')
+
+
 def as_record(*values: Column) -> Column:
     """One record with every value quoted, so that only a null leaves its field empty."""
     doubled = (F.replace(value.cast("string"), F.lit('"'), F.lit('""')) for value in values)

@@ -3,7 +3,8 @@
 Spark's own readers give such a file to one task, since a task cannot know whether its split begins
 inside a record. Here a first pass has each split report how it changes that state, and the reports
 are chained to find the state in which each split begins. The second pass then cuts every split into
-records where it lies. Only the pieces of records that cross a split's border are shuffled.
+records where it lies. Only the pieces of records that cross a split's border are shuffled. If the
+first pass met no record that spans lines, the lines are the records, and the second needs no Python.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ _LEFT_OPEN = f'(?:(?:"{_IN_QUOTES}")?{_UNQUOTED},)*"{_IN_QUOTES}'
 
 def open_quotes(lines: pa.Array, state: int) -> np.ndarray:
     """CSV: one after each line that ends inside a quoted field."""
+    if not pc.any(pc.match_substring(lines, '"')).as_py():
+        return np.full(len(lines), state)
     opens = _matches(lines, _LEFT_OPEN)
     if not state and not opens.any():
         return np.zeros(len(lines), int)
@@ -75,23 +78,25 @@ class LongRecords:
         )
         reports = self._lines.mapInArrow(
             lambda batches: _reports(batches, dialect, with_first),
-            "file bigint, start bigint, length bigint, from_zero bigint, from_one bigint, first binary",
+            "file bigint, start bigint, length bigint, from_zero bigint, from_one bigint, spans boolean, first binary",
         )
-        self._states, firsts = {}, {}
+        self._states, self._spans_lines, firsts = {}, False, {}
         for file, splits in groupby(sorted(reports.collect()), itemgetter(0)):
             state = 0
-            for *split, from_zero, from_one, first in splits:
+            for *split, from_zero, from_one, spans, first in splits:
+                self._spans_lines |= spans
                 after = from_zero + state * (from_one - from_zero)
                 self._states[tuple(split)], state = (state, after), after
                 firsts.setdefault(file, first and first.decode(errors="replace"))
         if with_first and None in firsts.values():
             earliest = F.min_by("record", F.struct("start", "place"))
-            firsts = dict(self._numbered().groupBy("file").agg(earliest).collect())
+            firsts = dict(_as_text(self._numbered()).groupBy("file").agg(earliest).collect())
         self.first_records = [first for first in firsts.values() if first]
 
     def read(self) -> DataFrame:
         """One row per ``record``. Empty lines are none; a record that its file leaves open runs to the file's end."""
-        return self._numbered().select("record")
+        records = self._numbered() if self._spans_lines else self._lines.withColumnRenamed("line", "record")
+        return _as_text(records).select("record")
 
     def _numbered(self) -> DataFrame:
         dialect, states = self._dialect, self._states
@@ -100,9 +105,13 @@ class LongRecords:
         if any(map(any, states.values())):
             pieces = self._lines.mapInArrow(lambda batches: _pieces(batches, dialect, states, whole=False), schema)
             records = records.union(_rejoined(pieces))
-        record = F.col("record").cast("string")
-        record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
-        return records.where(~F.col("record").isin(b"", b"\r")).withColumn("record", record)
+        return records
+
+
+def _as_text(records: DataFrame) -> DataFrame:
+    record = F.col("record").cast("string")
+    record = F.when(record.endswith("\r"), F.left(record, F.length(record) - 1)).otherwise(record)
+    return records.where(~F.col("record").isin(b"", b"\r")).withColumn("record", record)
 
 
 def _rejoined(pieces: DataFrame) -> DataFrame:
@@ -133,15 +142,16 @@ def _splits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, Iterator
 
 def _reports(batches: Iterator[pa.RecordBatch], dialect: Dialect, with_first: bool) -> Iterator[pa.RecordBatch]:
     for split, runs in _splits(batches):
-        ends, first = [0, 1], None
+        ends, spans, first = [0, 1], False, None
         for number, lines in enumerate(runs):
             after = {state: dialect(lines, state) for state in set(ends)}
             if with_first and number == split[1] == 0:
                 leading = _joined(lines, np.flatnonzero(after[0] == 0)[:1]).to_pylist()
                 first = leading[0].removesuffix(b"\r") or None if leading else None
+            spans |= bool(after[ends[0]].any())
             ends = [int(after[state][-1]) for state in ends]
-        columns = [*([value] for value in (*split, *ends)), pa.array([first], pa.binary())]
-        yield pa.record_batch(columns, [*_SPLIT, "from_zero", "from_one", "first"])
+        columns = [*([value] for value in (*split, *ends, spans)), pa.array([first], pa.binary())]
+        yield pa.record_batch(columns, [*_SPLIT, "from_zero", "from_one", "spans", "first"])
 
 
 def _pieces(batches: Iterator[pa.RecordBatch], dialect: Dialect, states: dict, whole: bool) -> Iterator[pa.RecordBatch]:

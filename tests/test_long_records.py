@@ -37,19 +37,29 @@ def test_one_csv_file_with_mixed_line_ends_is_read_value_for_value(spark, zone,
         assert read.select(F.spark_partition_id()).distinct().count() > 2
 
 
-def test_nothing_is_shuffled_if_no_record_crosses_a_border(spark, zone):
+def test_records_of_one_line_need_no_shuffle_and_no_python(spark, zone):
     put_file(zone, NOTES, jan(2), "first,n,last\n" + '"a,b",1,c\r\n' * 500)
     with splits_of(spark, 1000):
-        assert "Exchange" not in final_plan(zone.read(NOTES, jan(2)))
+        read = zone.read(NOTES, jan(2))
+        assert_rows(read, [("a,b", 1, "c")] * 500)
+        assert "Exchange" not in final_plan(read) and "Arrow" not in final_plan(read)
 
 
 def test_a_header_may_follow_empty_lines_span_splits_and_repeat(spark, zone):
     header = 'n,"two\nlines"\n'
-    put_file(zone, NOTES, jan(2), "\r\n" * 5 + header + "1,a\n" + header + '2,"open\nend')
+    put_file(zone, NOTES, jan(2), "\r\n" * 5 + header + "1,a\n" + header + "2,b")
     with splits_of(spark, 7):
         read = zone.read(NOTES, jan(2))
         assert read.columns == ["n", "two\nlines"]
-        assert_rows(read, [(1, "a"), (2, '"open\nend')])
+        assert_rows(read, [(1, "a"), (2, "b")])
+
+
+def test_a_quote_that_is_never_closed_does_not_swallow_records_unnoticed(spark, zone):
+    # A file with a lost quote, made up for the test.
+    put_file(zone, NOTES, jan(2), 'n,last\n1,a\n2,"open\nmore\nend')
+    with splits_of(spark, 7):
+        read = zone.read(NOTES, jan(2), checked=True).select("n", "_malformed.record", "_malformed.reason")
+        assert_rows(read, [(1, None, None), (2, '2,"open\nmore\nend', "a quote is never closed")])
 
 
 def test_parts_with_different_headers_are_refused(zone):
