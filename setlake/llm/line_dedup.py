@@ -104,7 +104,7 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .probe(lines, handle)
         .select(
             F.struct("key", "line_no").alias("place"),
-            F.unhex(F.md5("line")).alias("digest"),
+            F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
             F.when(F.col("possible"), F.col("line")).alias("line"),
         )
     )

@@ -30,6 +30,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\n]*)?\r?\n")
@@ -135,11 +136,16 @@ def read_page(page: str, url: str) -> dict:
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): html.unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(source))}
 
 
 def _plain(pieces: list[str]) -> str:
-    return " ".join(html.unescape("".join(pieces)).split())
+    return " ".join(_unescaped("".join(pieces)).split())
+
+
+def _unescaped(text: str) -> str:
+    """Python refuses to read a number of thousands of digits, which names no character anyway."""
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _absolute(base: str, target: str) -> str:

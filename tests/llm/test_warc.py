@@ -129,6 +129,10 @@ def test_unclosed_markup_takes_linear_time(opening):
     assert read_page("text" + opening * 200_000, "http://host.example/")["text"].startswith("text")
 
 
+def test_an_absurd_character_reference_is_replaced():
+    assert read_page(f"a&#{'9' * 5000};b", "")["text"] == "a\N{REPLACEMENT CHARACTER}b"
+
+
 def test_record_ids_are_name_based_uuids(spark):
     made = spark.range(1).select(warc.record_id(F.lit("a"), F.lit("é"))).first()[0]
     assert made == f"<{uuid.uuid5(uuid.NAMESPACE_URL, 'a é').urn}>"
