@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from setlake.llm import bpe, mixing, pii, quality
+from setlake.llm import bpe, mixing, pii, quality, warc
 from setlake.llm.embedding_dedup import near_duplicate_vectors
 from setlake.llm.exact_dedup import copy_groups
 from setlake.llm.frames import text_or_empty
@@ -92,6 +92,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
+def archive_derivatives(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The metadata and text records of all responses in a folder of web archive files."""
+    return warc.derive(warc.read_records(spark, archive_dir))
+
+
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's importance weight against the documents labelled good, and whether resampling keeps it."""
     return resampled_like_labels(read_table(spark, data_dir, "documents"), data_dir).drop("text_hash")

@@ -11,6 +11,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from setlake.llm import warc
+from setlake.llm.__main__ import main
 from setlake.llm.web_text import read_page
 from tests.helpers import assert_rows, frame
 
@@ -148,11 +149,14 @@ def test_files_round_trip_every_byte(spark, tmp_path, compression):
     assert_rows(warc.read_records(spark, str(tmp_path / "out")).drop("path"), records)
 
 
-def test_files_packed_record_by_record_are_read_and_cut_ones_are_named(spark, tmp_path):
+def test_files_packed_record_by_record_are_read_and_cut_ones_are_named(spark, tmp_path, tmp_path_factory):
     rows = [response("one", b"1"), response("two", b"2")]
     content = b"".join(gzip.compress(header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n") for header, block in rows)
     (tmp_path / "whole.warc.gz").write_bytes(content)
     assert_rows(warc.read_records(spark, str(tmp_path)).drop("path"), rows)
+    output = str(tmp_path_factory.mktemp("derived") / "records")
+    main(["archive_derivatives", "--tables", str(tmp_path), "--output", output])
+    assert_rows(spark.read.parquet(output).select("refers_to"), [("<urn:test:one>",), ("<urn:test:two>",)])
     (tmp_path / "cut.warc.gz").write_bytes(content[:-30])
     with pytest.raises(PythonException, match="cut.warc.gz"):
         warc.read_records(spark, str(tmp_path)).collect()
