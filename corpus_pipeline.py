@@ -7,10 +7,13 @@ part of one stage. Nulls, ties, repeated rows and empty tables are treated as ea
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from setlake.llm import exact_dedup, mixing, quality, queries, simhash_dedup
 from setlake.llm.frames import settle
+from setlake.session import build_session
 
 
 def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,3 +62,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="From raw documents to token ids in training order.")
+    parser.add_argument("tables", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result as Parquet")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
