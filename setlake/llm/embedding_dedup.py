@@ -103,7 +103,8 @@ def _cores(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame
     chosen = members.groupBy("node").agg(F.max(F.struct("count", "cell")).cell.alias("core"))
     chosen = settle(hashed.drop("cells").join(chosen, "node"))
     few = top_k(chosen, ["core"], [F.xxhash64("node"), "node"], _VECTORS_PER_CENTER)
-    centers = few.groupBy("core").agg(arrow_function(_centers, "array<double>", F.collect_list("embedding")).alias("center"))
+    center = arrow_function(_centers, "array<double>", F.collect_list("embedding"))
+    centers = few.groupBy("core").agg(center.alias("center"))
     cosine = arrow_function(_cosines, "double", "embedding", "center")
     close = skew_join(chosen, centers, ["core"]).where(cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
     return close.select("node", "copies", "core")
@@ -201,7 +202,8 @@ def _units(components: np.ndarray, n_vectors: int) -> np.ndarray:
 def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     """For each vector that a tile links: the tile's root for it, and the number of rows linked to it there."""
     for rows, bounds in whole_groups(batches, ["cell", "low", "high"]):
-        nodes, copies, blocks, low, high = (rows[name].to_numpy() for name in ("node", "copies", "block", "low", "high"))
+        nodes, copies, blocks = (rows[name].to_numpy() for name in ("node", "copies", "block"))
+        low, high = rows["low"].to_numpy(), rows["high"].to_numpy()
         components, offsets = rows["embedding"].values.to_numpy(), rows["embedding"].offsets.to_numpy()
         found = []
         for start, end in pairwise(bounds.tolist()):
@@ -215,7 +217,8 @@ def _compare(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa
                 ends, others = np.concatenate([a, b]), np.concatenate([b, a])
                 n_links = np.bincount(ends, copies[start + others], end - start).astype(np.int64)
                 linked = np.flatnonzero(n_links)
-                found.append((nodes[start + linked], nodes[start + roots_of(end - start, a, b)[linked]], n_links[linked]))
+                roots = roots_of(end - start, a, b)[linked]
+                found.append((nodes[start + linked], nodes[start + roots], n_links[linked]))
         if found:
             yield pa.record_batch([np.concatenate(column) for column in zip(*found)], ["node", "root", "n_links"])
 

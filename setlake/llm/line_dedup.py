@@ -35,8 +35,9 @@ from setlake.operators.joins import skew_join
 _BLANKS = " \t\r"
 _PORTION_BYTES = 1 << 18
 _INPUT_BYTES_PER_SHARD = 2 << 20
+_ENTRY_BYTES = 16
 _LEAST_LINE_WEIGHT = 512
-_TILE = ["pivot", "block", "round"]
+_TILE = ["pivot", "block", "turn"]
 
 
 @dataclass(frozen=True)
@@ -98,7 +99,8 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
     # A handle only leads to candidates, so two lines that share one do no harm. Identity rests on the digest.
     handle = F.xxhash64("line")
-    candidates = _candidates(lines.select(handle.alias("handle"), "line"), matching, shard_count(docs, _INPUT_BYTES_PER_SHARD))
+    n_shards = shard_count(docs, _INPUT_BYTES_PER_SHARD)
+    candidates = _candidates(lines.select(handle.alias("handle"), "line"), matching, n_shards)
     occurrences = settle(
         BloomFilter.of_members(candidates, F.col("handle"))
         .probe(lines, handle)
@@ -116,7 +118,8 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     )
     suspects = distinct.where(F.col("line").isNotNull())
     labels = _components(suspects.select("node", handle.alias("handle"), "line"), candidates, matching)
-    firsts = suspects.join(labels, "node", "left").groupBy(F.coalesce("component", "node")).agg(F.min("place").alias("place"))
+    components = suspects.join(labels, "node", "left").groupBy(F.coalesce("component", "node"))
+    firsts = components.agg(F.min("place").alias("place"))
     return firsts.select("place.*").union(distinct.where(F.col("line").isNull()).select("place.*"))
 
 
@@ -127,7 +130,7 @@ def _candidates(lines: DataFrame, matching: LineMatching, n_shards: int) -> Data
     bucket and shuffled in bulk, which is far cheaper than a row for each. Buckets with one pivot are merged,
     so two lines that agree in all bands are compared once.
     """
-    entries = lines.mapInArrow(lambda batches: _band_entries(batches, matching, n_shards), "shard bigint, entries binary")
+    entries = lines.mapInArrow(lambda rows: _band_entries(rows, matching, n_shards), "shard bigint, entries binary")
     in_shards = entries.repartition("shard").sortWithinPartitions("shard")
     shared = settle(in_shards.mapInArrow(_in_shared_buckets, "bucket bigint, handle bigint"))
     pivots = shared.groupBy("bucket").agg(F.min("handle").alias("pivot"))
@@ -148,7 +151,8 @@ def _band_entries(batches: Iterator[pa.RecordBatch], matching: LineMatching, n_s
         shards = np.concatenate([witnesses[:, 0], crowded[:, 0] ^ entries[:, 0].sum()]) % n_shards
         order = np.argsort(shards)
         bounds = run_bounds(shards[order])
-        buffers = [None, *map(pa.py_buffer, (16 * bounds.astype(np.int32), np.concatenate([witnesses, crowded])[order]))]
+        in_order = np.concatenate([witnesses, crowded])[order]
+        buffers = [None, pa.py_buffer(bounds.astype(np.int32) * _ENTRY_BYTES), pa.py_buffer(in_order)]
         packs = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
         yield pa.record_batch([shards[order[bounds[:-1]]], packs], ["shard", "entries"])
 
@@ -186,9 +190,10 @@ def _components(suspects: DataFrame, candidates: DataFrame, matching: LineMatchi
     their block. For a true group of near copies that connects them, in linear time. Only the strays that
     are left outside the largest component around their pivot are then compared with the other blocks.
     """
-    weight = F.greatest(F.length("line"), F.lit(_LEAST_LINE_WEIGHT)).alias("weight")
+    # A least weight bounds the lines of a block, and a greatest one keeps blocks from outnumbering lines.
+    weight = F.least(F.greatest(F.length("line"), F.lit(_LEAST_LINE_WEIGHT)), F.lit(matching.block_chars))
     usable = suspects.where(F.length("line") >= matching.shingle_chars)
-    members = settle(skew_join(candidates, usable.select("handle", "node", weight), ["handle"]))
+    members = settle(skew_join(candidates, usable.select("handle", "node", weight.alias("weight")), ["handle"]))
     n_blocks = F.ceil(F.sum("weight") / matching.block_chars).cast("int")
     dealt = skew_join(members, members.groupBy("pivot").agg(n_blocks.alias("n_blocks")), ["pivot"])
 
@@ -204,7 +209,7 @@ def _components(suspects: DataFrame, candidates: DataFrame, matching: LineMatchi
         return in_order.mapInArrow(lambda batches: _verify(batches, matching), LINKS)
 
     blocks = F.when(F.col("handle") == F.col("pivot"), every("n_blocks")).otherwise(F.array(lot("n_blocks")))
-    own_blocks = dealt.withColumn("block", F.explode(blocks)).withColumns({"round": F.lit(0), "asks": F.lit(True)})
+    own_blocks = dealt.withColumn("block", F.explode(blocks)).withColumns({"turn": F.lit(0), "asks": F.lit(True)})
     labels = settle(connected_components(links_in(own_blocks)))
 
     crowded = skew_join(dealt.where(F.col("n_blocks") > 1), labels, ["node"], "left")
@@ -212,14 +217,14 @@ def _components(suspects: DataFrame, candidates: DataFrame, matching: LineMatchi
     shares = crowded.groupBy("pivot", "component").agg(F.sum("weight").alias("weight"))
     largest = shares.groupBy("pivot").agg(
         F.max(F.struct("weight", "component")).component.alias("largest"),
-        F.ceil((F.sum("weight") - F.max("weight")) / matching.block_chars).cast("int").alias("n_rounds"),
+        F.ceil((F.sum("weight") - F.max("weight")) / matching.block_chars).cast("int").alias("n_turns"),
     )
-    unsettled = settle(skew_join(crowded, largest.where(F.col("n_rounds") > 0), ["pivot"]))
+    unsettled = settle(skew_join(crowded, largest.where(F.col("n_turns") > 0), ["pivot"]))
     if unsettled.isEmpty():
         return labels
     strays = unsettled.where(F.col("component") != F.col("largest")).withColumn("block", F.explode(every("n_blocks")))
-    hosts = unsettled.withColumn("round", F.explode(every("n_rounds")))
-    visits = strays.withColumns({"round": lot("n_rounds"), "asks": F.lit(True)}).unionByName(
+    hosts = unsettled.withColumn("turn", F.explode(every("n_turns")))
+    visits = strays.withColumns({"turn": lot("n_turns"), "asks": F.lit(True)}).unionByName(
         hosts.withColumns({"block": lot("n_blocks"), "asks": F.lit(False)})
     )
     return connected_components(links_in(visits).union(labels.select("component", "node")))

@@ -57,7 +57,9 @@ def band_keys(rows: np.ndarray, n_bands: int) -> np.ndarray:
     return scramble(keys).view(np.int64)
 
 
-def shingle_entries(codes: np.ndarray, offsets: np.ndarray, shingle_chars: int, lines: np.ndarray, line_bits: int) -> np.ndarray:
+def shingle_entries(
+    codes: np.ndarray, offsets: np.ndarray, shingle_chars: int, lines: np.ndarray, line_bits: int
+) -> np.ndarray:
     """For each character, the shingle that starts there and the number in ``lines`` of its line, as one integer.
 
     A shingle is spelled out in the alphabet of these lines, not hashed, so equal integers mean equal text.

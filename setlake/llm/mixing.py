@@ -59,7 +59,7 @@ def word_count(text: Column | str) -> Column:
 
 
 def plan_mix(docs: DataFrame, schedule_of: ScheduleRule, budget: float, max_epochs: float, seed: int = 0) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``row_hash``, ``source``, ``size``, ``source_size``, ``target`` and ``positions``.
+    """Per row: ``doc_id``, ``row_hash``, ``source``, ``size``, ``source_size``, ``target`` and ``positions``.
 
     ``schedule_of`` gets a source's name and its number from zero. The sources share ``budget`` times
     the words of the corpus. No target exceeds ``max_epochs`` times its source's size; the excess goes
@@ -84,7 +84,8 @@ def plan_mix(docs: DataFrame, schedule_of: ScheduleRule, budget: float, max_epoc
 
     epochs = F.sequence(F.lit(0), F.floor(F.try_divide("target", "source_size")))
     middles = F.filter(F.transform(epochs, middle), lambda words: words < F.col("target"))
-    positions = F.transform(middles, lambda words: _position_at(F.col("schedule"), words / F.col("target") * F.col("weight")))
+    integrals = F.transform(middles, lambda words: words / F.col("target") * F.col("weight"))
+    positions = F.transform(integrals, lambda integral: _position_at(F.col("schedule"), integral))
     return queued.select(
         "doc_id",
         "row_hash",
@@ -137,7 +138,7 @@ def _area(piece: Column) -> Column:
 
 
 def _position_at(pieces: Column, integral: Column) -> Column:
-    """Where the integral of a schedule reaches a positive value. Within a straight piece that is a quadratic equation."""
+    """Where the integral of a schedule reaches a positive value: within a straight piece, a quadratic equation."""
 
     def advance(state: Column, piece: Column) -> Column:
         slope = (piece.last_weight - piece.first_weight) / (piece.end - piece.start)

@@ -176,7 +176,7 @@ def describe_spans(spans: Column) -> Column:
 
 
 def redact(text: Column | str, spans: Column) -> Column:
-    """The text with ``<KIND>`` in place of each span. Spans that overlap vanish together, under the first one's kind."""
+    """The text with ``<KIND>`` in place of each span. Spans that overlap are masked as one, of the first one's kind."""
 
     def masked(characters: Column, in_order: Column) -> Column:
         def stretch(start: Column, end: Column) -> Column:
@@ -193,7 +193,7 @@ def redact(text: Column | str, spans: Column) -> Column:
         return let(_running(in_order.getField("end"), F.greatest), between)
 
     whole = text_or_empty(text)
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(*(s[name].alias(name) for name in ("start", "end", "kind")))))
+    by_start = F.array_sort(spans, lambda a, b: a.start - b.start)
     redacted = let(F.split(whole, ""), lambda characters: let(by_start, lambda in_order: masked(characters, in_order)))
     return F.when(F.size(spans) > 0, redacted).otherwise(whole)
 

@@ -86,14 +86,14 @@ def resample(
     log_ratios: np.ndarray,
     k: int | None = None,
     min_ratio: float = 0.5,
-    reference_ngrams: int = 256,
+    passage_ngrams: int = 256,
     seed: int = 0,
 ) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, ``text_hash``, ``n_ngrams``, ``mean_log_ratio``, ``log_weight``,
     ``gumbel_key``, and ``kept``, which holds for the ``k`` largest keys.
 
     Likelihoods of different lengths do not compare, so every text is weighed as an average passage of
-    ``reference_ngrams`` of its own. By default ``k`` is the number of target-like documents: those whose
+    ``passage_ngrams`` of its own. By default ``k`` is the number of target-like documents: those whose
     average n-gram is at least ``min_ratio`` times as likely in target as in raw text. The sample is then
     as large as the good part of the corpus, be that all of it or little.
     """
@@ -101,7 +101,7 @@ def resample(
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 12) + 0.5) / 2.0**52
     drawn = settle(
         weighed.select("key.*", "importance.*")
-        .withColumn("log_weight", F.col("mean_log_ratio") * reference_ngrams)
+        .withColumn("log_weight", F.col("mean_log_ratio") * passage_ngrams)
         .withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform)))
     )
     if k is None:

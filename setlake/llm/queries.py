@@ -83,7 +83,7 @@ def simhash_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each vector, how many others have a cosine of 0.9 or more to it, its group, and whether it is the one kept."""
+    """For each vector, how many others have a cosine of 0.9 or more to it, its group, and whether it is kept."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
 
 
@@ -125,7 +125,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the curriculum takes and when, in the order of first use; unused ones come last."""
+    """How many words of each document the curriculum takes and when, in the order of first use."""
     plan = curriculum_plan(read_table(spark, data_dir, "documents"))
     return plan.select(
         "doc_id",

@@ -14,7 +14,8 @@ rows do not concern them, and nothing is shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -73,8 +74,8 @@ def fit_to_budget(text: Column | str, vocabulary: Vocabulary, budget: int) -> Co
             table, bounds = np.insert(counts, offsets[:-1], 0), offsets + np.arange(len(offsets))
             fitting = np.flatnonzero(table <= budget)
             longest = fitting[np.searchsorted(fitting, bounds[1:]) - 1]
-            fields = {"n_tokens": table[bounds[1:] - 1], "fit_chars": longest - bounds[:-1], "fit_tokens": table[longest]}
-            yield pa.StructArray.from_arrays([values.astype(np.int64) for values in fields.values()], list(fields))
+            fields = np.array([table[bounds[1:] - 1], longest - bounds[:-1], table[longest]], np.int64)
+            yield pa.StructArray.from_arrays(list(fields), ["n_tokens", "fit_chars", "fit_tokens"])
 
     return arrow_function(answers, "n_tokens bigint, fit_chars bigint, fit_tokens bigint", text)
 
@@ -175,7 +176,8 @@ class _PrefixSolver:
             totals[start : start + len(at)] = count[at - self.vocabulary.n_bytes[closing]] + 1
         # Cut after two characters, 're, 've and 'll are no contractions but two words of one byte.
         triples = firsts[n_letters == 3]
-        totals[triples[(letters[triples] == words.APOSTROPHE) & (self.kinds[letters[triples + 1]] == words.LETTER)] + 1] = 2
+        triples = triples[letters[triples] == words.APOSTROPHE]
+        totals[triples[self.kinds[letters[triples + 1]] == words.LETTER] + 1] = 2
 
         changes, firsts = np.diff(totals, prepend=np.int32(0)), firsts[n_letters > 0]
         changes[firsts] = totals[firsts]
@@ -191,7 +193,7 @@ class _PrefixSolver:
             at, stops = at[unfinished] + 1, stops[unfinished]
             last[at] = self._last_tokens(symbols[at], at, last)
             count[at] = count[at - self.vocabulary.n_bytes[last[at]]] + 1
-        self._finish([p for done, stop in zip(at.tolist(), stops.tolist()) for p in range(done + 1, stop + 1)], last, count)
+        self._finish(chain.from_iterable(map(range, (at + 1).tolist(), (stops + 1).tolist())), last, count)
         return last, count
 
     def _last_tokens(self, tokens: np.ndarray, at: np.ndarray, last: np.ndarray) -> np.ndarray:
@@ -216,7 +218,7 @@ class _PrefixSolver:
             growing = growing[tokens[growing] != before]
         return tokens
 
-    def _finish(self, positions: list[int], last: np.ndarray, count: np.ndarray) -> None:
+    def _finish(self, positions: Iterable[int], last: np.ndarray, count: np.ndarray) -> None:
         """The recurrence of ``_last_tokens``, for one position after another."""
         vocabulary = self.vocabulary
         last, count, right, n_bytes = map(memoryview, (last, count, vocabulary.right, vocabulary.n_bytes))

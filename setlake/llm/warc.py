@@ -130,8 +130,9 @@ def derive(records: DataFrame) -> DataFrame:
             "Content-Length": F.length("block"),
         }
     )
+    about_source = ["refers_to", "target_uri", "date", "source_block_digest", "source_payload_digest"]
     return (
-        identified.select("refers_to", "target_uri", "date", "source_block_digest", "source_payload_digest", F.inline(both))
+        identified.select(*about_source, F.inline(both))
         .where(F.col("record_id").isNotNull())
         .withColumn("block_digest", digest("block"))
         .select(
@@ -152,7 +153,8 @@ def _envelope() -> Column:
     def verified(part: str) -> Column:
         """Null where the response states no digest, or one of another algorithm or spelling."""
         stated = F.upper(field("header", f"WARC-{part}-Digest"))
-        return F.when(stated.rlike("^SHA1:[A-Z2-7]{32}$"), stated == F.upper(f"{part}_digest")).alias(f"{part}_verified")
+        agrees = F.when(stated.rlike("^SHA1:[A-Z2-7]{32}$"), stated == F.upper(f"{part}_digest"))
+        return agrees.alias(f"{part}_verified")
 
     def pair(line: Column) -> Column:
         name = F.substring_index(line, ":", 1)
@@ -229,7 +231,7 @@ def _split_records(content: pa.Buffer) -> Iterator[tuple[str, bytes]]:
 
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip", records_per_file: int = 50_000) -> None:
-    """Write records to archive files in a new folder, in parallel. Spark's text writer passes bytes through unchanged."""
+    """Write records to archive files in a new folder. Spark's text writer passes bytes through unchanged."""
     whole = F.concat(F.concat("header", F.lit("\r\n\r\n")).cast("binary"), F.coalesce("block", F.lit(b"")))
     writer = records.where(F.col("header").isNotNull()).select(whole.cast("string")).write
     writer.option("maxRecordsPerFile", records_per_file).text(path, compression=compression, lineSep="\r\n\r\n")

@@ -30,7 +30,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OVERLONG_ENTITY = re.compile(r"&#[0-9]{100,};?")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _HEAD_END = re.compile(rb"\r?\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9A-Fa-f]{1,8})[ \t]*(?:;[^\n]*)?\r?\n")
@@ -113,7 +113,8 @@ def read_page(page: str, url: str) -> dict:
             if element == "base":
                 url = _absolute(url, values.get("href", ""))
             elif element == "meta" and "content" in values:
-                metas.append((values.get("name") or values.get("property") or values.get("http-equiv"), values["content"]))
+                label = values.get("name") or values.get("property") or values.get("http-equiv")
+                metas.append((label, values["content"]))
             elif target := values.get(_LINK_ATTRIBUTES.get(element)):
                 links.append((element, _absolute(url, target), []))
                 anchor = links[-1][2] if element == "a" else anchor
@@ -145,7 +146,7 @@ def _plain(pieces: list[str]) -> str:
 
 def _unescaped(text: str) -> str:
     """Python refuses to read a number of thousands of digits, which names no character anyway."""
-    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return html.unescape(_OVERLONG_ENTITY.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _absolute(base: str, target: str) -> str:

@@ -74,7 +74,8 @@ def test_odd_rows(spark):
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0]]
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [1e200, 1e199]), (22, [1e-200, -0.0]), (None, [2.0, 0.0])]
     others = [(30, [1.0, 0.0, 0.0]), (31, [-1.0, 0.0]), (None, [0.0, 1.0])]
-    table = frame(spark, VECTORS, [*enumerate(unusable), *usable, *others]).selectExpr("*", "1 AS node", "'x' AS n_links")
+    table = frame(spark, VECTORS, [*enumerate(unusable), *usable, *others])
+    table = table.selectExpr("*", "1 AS node", "'x' AS n_links", "2 AS digest")
     assert_rows(
         near_duplicate_vectors(table),
         [(n, 0, n, True) for n in (*range(len(unusable)), 30, 31, None)] + [(n, 4, 20, n == 20) for n, _ in usable],
@@ -88,5 +89,6 @@ def test_an_empty_table(spark):
 def test_the_sample(spark, sample_dir):
     table = queries.read_table(spark, sample_dir, "embeddings").orderBy("vec_id").collect()
     vectors = units(np.array([row.embedding for row in table]))
-    expected = [(table[n].vec_id, links, table[first].vec_id, kept) for n, links, first, kept in rows_for(vectors @ vectors.T >= 0.9)]
+    ids = [row.vec_id for row in table]
+    expected = [(ids[n], links, ids[first], kept) for n, links, first, kept in rows_for(vectors @ vectors.T >= 0.9)]
     assert_rows(queries.embedding_near_copies(spark, sample_dir), expected)

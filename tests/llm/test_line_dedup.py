@@ -7,7 +7,14 @@ from setlake.llm import minhash, queries
 from setlake.llm.batches import code_points
 from setlake.llm.line_dedup import LineMatching, dedup_lines
 from tests.helpers import assert_rows
-from tests.llm.corpora import assert_columns_survive, documents, edited, prose, smallest_reachable, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_survive,
+    documents,
+    edited,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 
 
 def shingles(line: str) -> set:

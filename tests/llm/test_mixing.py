@@ -41,7 +41,7 @@ def assert_targets_are_met(rows, taken):
 def test_the_sample(spark, sample_dir, sample_texts):
     mix = queries.source_mix(spark, sample_dir)
     rows = mix.collect()
-    assert sorted((row.doc_id, row.size) for row in rows) == sorted((n, size_of(text)) for n, text in sample_texts.items())
+    assert_rows(mix.select("doc_id", "size"), [(doc_id, size_of(text)) for doc_id, text in sample_texts.items()])
     assert_targets_are_met(rows, lambda row: row.taken)
     positions = [row.first_position for row in rows if row.taken]
     assert positions == sorted(positions)
@@ -98,7 +98,9 @@ def test_a_corpus_without_words(spark, texts):
     assert mixing.in_training_order(docs, plan).isEmpty()
 
 
-@pytest.mark.parametrize("knots", [(), ((0, 1),), ((0, 1), (0.5, 1)), ((0, -1), (1, 1)), ((0, 1), (0.6, 1), (0.4, 1), (1, 1))])
+@pytest.mark.parametrize(
+    "knots", [(), ((0, 1),), ((0, 1), (0.5, 1)), ((0, -1), (1, 1)), ((0, 1), (0.6, 1), (0.4, 1), (1, 1))]
+)
 def test_malformed_schedules_are_refused(spark, knots):
     with pytest.raises(ValueError):
         mixing.schedule(*knots)

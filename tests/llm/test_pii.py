@@ -44,7 +44,8 @@ def spans_by_text(spark, texts, **options) -> dict:
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
-    pieces = [*"a_%.@@+- ()\n😀é", "b.c", "x@y.z", "1", "25", "255", "256", "007", "1.2", ".3.4", CARD, "+1 555", "0134 567"]
+    pieces = [*"a_%.@@+- ()\n😀é", "b.c", "x@y.z", "1", "25", "255", "256", "007", "1.2", ".3.4"]
+    pieces += [CARD, "+1 555", "0134 567"]
     texts = [None, "", "a@b.c_d@e.f", *("".join(rng.choices(pieces, k=rng.randint(1, 25))) for _ in range(5000))]
     for text, spans in spans_by_text(spark, texts).items():
         assert [span[:3] for span in spans if span.kind in PLAIN_RULES] == plain_spans(text), repr(text)
@@ -52,7 +53,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 def test_long_runs_and_many_spans(spark):
     many = "😀 a@b.cc " * 30_000
-    texts = ["1" * 1_000_000, "a" * 1_000_000 + " @", "1-" * 300_000, "+1" + " " * 500_000, "x@" + "a." * 200_000 + "b", many]
+    texts = ["1" * 1_000_000, "a" * 1_000_000 + " @", "1-" * 300_000, "+1" + " " * 500_000]
+    texts += ["x@" + "a." * 200_000 + "b", many]
     found = spans_by_text(spark, texts)
     assert [len(found[text]) for text in texts] == [0, 0, 0, 0, 1, 30_000]
     assert [span[:3] for span in found[many]] == plain_spans(many)
@@ -90,7 +92,8 @@ def test_context_words_adjust_the_score(spark):
 
 
 def test_redaction(spark):
-    masked = {None: "", "clean": "clean", "😀 a@b.cc, é 10.0.0.1": "😀 <EMAIL>, é <IP>", "to x@10.0.0.1.org!": "to <EMAIL>!"}
+    masked = {None: "", "clean": "clean", "😀 a@b.cc, é 10.0.0.1": "😀 <EMAIL>, é <IP>"}
+    masked["to x@10.0.0.1.org!"] = "to <EMAIL>!"
     assert dict(documents(spark, masked).select("text", pii.redact("text", pii.find_spans("text"))).collect()) == masked
 
 
@@ -105,5 +108,5 @@ def test_the_sample(spark, sample_dir, sample_texts):
     for row in found.collect():
         spans = plain_spans(sample_texts[row.doc_id])
         described = ",".join(":".join(map(str, span)) for span in spans)
-        assert [row[f"n_{kind}"] for kind in PLAIN_RULES] == [sum(span[0] == kind for span in spans) for kind in PLAIN_RULES]
+        assert all(row[f"n_{kind}"] == sum(span[0] == kind for span in spans) for kind in PLAIN_RULES)
         assert row.base_sha256 == hashlib.sha256(described.encode()).hexdigest() and row.spans.startswith(described)

@@ -18,6 +18,10 @@ def stage_results(spark, docs, folder) -> list:
     return results
 
 
+def ids_in(result) -> Counter:
+    return Counter(row.doc_id for row in result.select("doc_id").collect())
+
+
 @pytest.fixture
 def labelled_folder(spark, tmp_path) -> str:
     labels = [(number, 1) for number in range(20)] + [(None, 1), (3, None), (4, 1)]
@@ -29,7 +33,7 @@ def test_each_stage_takes_effect_on_the_sample(spark, sample_dir, sample_texts):
     docs = queries.read_table(spark, sample_dir, "documents")
     results = stage_results(spark, docs, sample_dir)
     assert all(result.dtypes == docs.dtypes and result.exceptAll(docs.union(docs)).isEmpty() for result in results[:-1])
-    good, distinct, apart, mixed, encoded = (Counter(row.doc_id for row in each.select("doc_id").collect()) for each in results)
+    good, distinct, apart, mixed, encoded = map(ids_in, results)
 
     labels = dict(queries.read_table(spark, sample_dir, "labels").select("doc_id", "quality").collect())
     assert sum((doc_id in good) == bool(label) for doc_id, label in labels.items()) >= 0.98 * len(labels)
@@ -39,7 +43,7 @@ def test_each_stage_takes_effect_on_the_sample(spark, sample_dir, sample_texts):
     assert mixed.keys() <= apart.keys() and set(mixed.values()) == {1, 2}
     n_words = {doc_id: len(sample_texts[doc_id].split()) for doc_id in apart}
     assert sum(n_words[n] for n in mixed.elements()) == pytest.approx(1.5 * sum(n_words.values()), rel=0.02)
-    assert encoded == mixed == Counter(row.doc_id for row in corpus_pipeline.run(spark, sample_dir).select("doc_id").collect())
+    assert encoded == mixed == ids_in(corpus_pipeline.run(spark, sample_dir))
 
 
 @pytest.mark.parametrize("place", range(len(corpus_pipeline.STAGES)))

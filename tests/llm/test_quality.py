@@ -32,7 +32,7 @@ def test_the_query_judges_every_document(spark, sample_dir, sample_texts):
 def test_weights_are_the_ratio_of_the_two_models(spark):
     docs = documents(spark, ["a b", "a c", "a c"])
     ratios = quality.fit_log_ratios(docs, ids(spark, [0, 0, None, 99]), prior_count=1.0)
-    sample = quality.resample(docs, ratios, reference_ngrams=3)
+    sample = quality.resample(docs, ratios, passage_ngrams=3)
     weights = {row.doc_id: (row.n_ngrams, row.log_weight) for row in sample.collect()}
     assert weights[0] == (3, pytest.approx(2 * math.log(2 / (1 / 3 + 1))))
     assert weights[1] == (3, pytest.approx(2 * math.log(1 / (2 / 3 + 1))))
@@ -41,7 +41,7 @@ def test_weights_are_the_ratio_of_the_two_models(spark):
 def test_top_k_draws_in_proportion_to_the_weights_and_repeatably(spark):
     docs = documents(spark, ["heavy" if number % 2 else "" for number in range(40_000)])
     ratios = np.full(16, math.log(3))
-    samples = (quality.resample(rows, ratios, k=1000, reference_ngrams=1) for rows in (docs, docs.repartition(5)))
+    samples = (quality.resample(rows, ratios, k=1000, passage_ngrams=1) for rows in (docs, docs.repartition(5)))
     drawn = [{row.doc_id for row in sample.where("kept").collect()} for sample in samples]
     assert drawn[0] == drawn[1] and len(drawn[0]) == 1000
     assert np.mean([number % 2 for number in drawn[0]]) == pytest.approx(0.75, abs=0.04)

@@ -10,7 +10,14 @@ from setlake.llm import queries
 from setlake.llm.gray_index import gray_rank, hamming_links
 from setlake.llm.simhash_dedup import drop_near_copies, near_copy_groups
 from tests.helpers import assert_rows, frame
-from tests.llm.corpora import assert_columns_survive, documents, edited, prose, smallest_reachable, with_clashing_columns
+from tests.llm.corpora import (
+    assert_columns_survive,
+    documents,
+    edited,
+    prose,
+    smallest_reachable,
+    with_clashing_columns,
+)
 
 
 def signed(value: int) -> int:
@@ -25,7 +32,8 @@ def plain_simhash(text) -> int:
 
 
 def plain_groups(prints: dict) -> dict:
-    return smallest_reachable(prints, (p for p in combinations(prints, 2) if (prints[p[0]] ^ prints[p[1]]).bit_count() <= 2))
+    near = ((a, b) for a, b in combinations(prints, 2) if (prints[a] ^ prints[b]).bit_count() <= 2)
+    return smallest_reachable(prints, near)
 
 
 def test_gray_rank_inverts_the_gray_code(spark):
@@ -59,7 +67,8 @@ def test_odd_texts_and_a_group_of_near_copies(spark):
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
-    rows = [(2, "a b c"), (2, "a b c"), (3, "A  b c"), (None, "a b c"), (None, "alone"), (5, None), (4, ""), (2, "other")]
+    rows = [(2, "a b c"), (2, "a b c"), (3, "A  b c"), (None, "a b c")]
+    rows += [(None, "alone"), (5, None), (4, ""), (2, "other")]
     docs = with_clashing_columns(documents(spark, rows))
     kept = drop_near_copies(docs)
     assert_rows(kept.select("doc_id", "text"), [(2, "a b c"), (None, "alone"), (4, ""), (2, "other")])

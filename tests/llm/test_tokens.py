@@ -24,7 +24,11 @@ PIECES = [
 ]
 # Characters in several code points, which normalization joins or reorders.
 E_ACUTE = "e\N{COMBINING ACUTE ACCENT}"
-COMPOSING = [E_ACUTE, "\N{COMBINING DOT ABOVE}\N{COMBINING DOT BELOW}", "\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}"]
+COMPOSING = [
+    E_ACUTE,
+    "\N{COMBINING DOT ABOVE}\N{COMBINING DOT BELOW}",
+    "\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}",
+]
 LONG_TEXTS = ["a" * 100_001, "ab" * 30_000 + " " + "=" * 5_000, prose(random.Random(0), 400_000)]
 
 
@@ -105,7 +109,7 @@ def test_a_stored_table_answers_other_budgets_without_encoding_again(spark, word
     )
     assert "Python" not in final_plan(answers)
     for text, limit, truncated, n_tokens in answers.fillna("").collect():
-        assert truncated == max((text[:end] for end in range(len(text) + 1) if len(ids_of(text[:end])) <= limit), key=len)
+        assert truncated == text[: max(end for end in range(len(text) + 1) if len(ids_of(text[:end])) <= limit)]
         assert n_tokens == len(ids_of(text[:limit]))
 
 
@@ -138,7 +142,8 @@ def test_token_counts_of_the_sample(spark, sample_dir, sample_texts, word_ends):
 def test_round_trip_of_the_sample(spark, sample_dir, sample_texts, byte_level):
     def expected(doc_id, text):
         ids = byte_level[2](text)
-        return doc_id, len(ids), *(hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        digests = (hashlib.sha256(each.encode()).hexdigest() for each in (",".join(map(str, ids)), text))
+        return doc_id, len(ids), *digests
 
     rows = queries.bpe_round_trip(spark, sample_dir).collect()
     assert sorted(map(tuple, rows)) == sorted(expected(*document) for document in sample_texts.items())

@@ -72,7 +72,8 @@ def test_a_response_gives_two_linked_records(spark):
         }.items()
 
     envelope = json.loads(metadata.block)
-    assert {each["name"]: each["value"] for each in envelope["warc"]["headers"]} == fields_of(header.replace("\r\n  ", " "))
+    source_fields = fields_of(header.replace("\r\n  ", " "))
+    assert {each["name"]: each["value"] for each in envelope["warc"]["headers"]} == source_fields
     assert [each["value"] for each in envelope["http"]["headers"]] == ["text/html", "a=1", "b=2"]
     assert envelope["digests"]["block_verified"] and envelope["digests"]["payload_verified"]
     assert envelope["page"] == {
@@ -92,7 +93,7 @@ def test_encodings_are_undone(spark):
     records = derived(
         spark,
         [
-            response("a", chunked, f"{html}; charset=ISO-8859-1", "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
+            response("a", chunked, f"{html}; charset=latin1", "Transfer-Encoding: chunked", "Content-Encoding: gzip"),
             response("b", '<meta charset="cp1252">grüß'.encode("cp1252"), f"{html}; charset=nonsense"),
             response("c", "grüß".encode("utf-16"), "content-type: TEXT/PLAIN"),
             response("d", b"<p>gr\xff", html),
@@ -130,7 +131,7 @@ def test_unclosed_markup_takes_linear_time(opening):
     assert read_page("text" + opening * 200_000, "http://host.example/")["text"].startswith("text")
 
 
-def test_an_absurd_character_reference_is_replaced():
+def test_an_absurd_entity_is_replaced():
     assert read_page(f"a&#{'9' * 5000};b", "")["text"] == "a\N{REPLACEMENT CHARACTER}b"
 
 
