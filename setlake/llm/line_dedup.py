@@ -36,7 +36,7 @@ _BLANKS = " \t\r"
 _PORTION_BYTES = 1 << 18
 _INPUT_BYTES_PER_SHARD = 2 << 20
 _ENTRY_BYTES = 16
-_LEAST_LINE_WEIGHT = 512
+_LEAST_LINE_WEIGHT = 2048
 _TILE = ["pivot", "block", "turn"]
 
 
