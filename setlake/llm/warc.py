@@ -12,7 +12,10 @@ import gzip
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,10 +25,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from setlake.llm.batches import portions
-from setlake.llm.frames import arrow_function, let
+from setlake.llm.frames import arrow_function, keep_batches_small, let
 from setlake.llm.web_text import read_response
 
 _PORTION_BYTES = 4 << 20
+_BLANK_LINE = "\r\n\r\n"
+_FILE_RECORDS = "path string, header string, block binary"
 _PAIRS = "array<struct<name: string, value: string>>"
 _RESPONSE = (
     f"head_length int, status_line string, status int, headers {_PAIRS}, media_type string, charset string,"
@@ -191,33 +196,51 @@ def _read_responses(block: str, url: str) -> Column:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """``path``, ``header`` and ``block`` of the records in plain or gzipped archive files.
 
-    A task holds one packed file, which must be below 2 GB, and unpacks it record by record. A file that
-    is broken or cut short fails the read and is named.
+    Spark unpacks a file named ``*.gz`` as a stream, so it may be of any size, and its task holds only a few
+    records at a time. Any other file is held whole and must be below 2 GB. A file that is broken or cut short
+    fails the read and is named.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    return files.select("path", "content").mapInArrow(_records_of_files, "path string, header string, block binary")
+    keep_batches_small(spark)
+    file, is_streamed = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_name").endswith(".gz")
+    pieces = spark.read.text(path, lineSep=_BLANK_LINE, recursiveFileLookup=True).where(is_streamed)
+    others = spark.read.load(path, "binaryFile", recursiveFileLookup=True).where(~is_streamed)
+    in_order = pieces.select(file, F.col("value").cast("binary").alias("piece")).union(others.select(file, "content"))
+    return in_order.mapInArrow(_records_of_files, _FILE_RECORDS)
+
+
+class _Rejoined(io.RawIOBase):
+    """The bytes of a file that arrives cut at its blank lines."""
+
+    def __init__(self, pieces: Iterator[bytes]):
+        self._pieces, self._current = pieces, io.BytesIO(next(pieces))
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        while not (n_read := self._current.readinto(buffer)) and (piece := next(self._pieces, None)) is not None:
+            self._current = io.BytesIO(_BLANK_LINE.encode() + piece)
+        return n_read
 
 
 def _records_of_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            found, size = [], 0
-            try:
-                for header, block in _split_records(content.as_buffer()):
-                    found.append({"path": path, "header": header, "block": block})
-                    if (size := size + len(header) + len(block)) > _PORTION_BYTES:
-                        yield pa.RecordBatch.from_pylist(found)
-                        found, size = [], 0
-            except (ValueError, EOFError, OSError) as error:
-                raise ValueError(f"{path} is no whole web archive: {error}") from error
-            if found:
-                yield pa.RecordBatch.from_pylist(found)
-
-
-def _split_records(content: pa.Buffer) -> Iterator[tuple[str, bytes]]:
-    stream = io.BufferedReader(pa.BufferReader(content))
-    if stream.peek(2).startswith(b"\x1f\x8b"):
-        stream = gzip.GzipFile(fileobj=stream)
+    rows = chain.from_iterable(zip(batch["path"].to_pylist(), batch["piece"].to_pylist()) for batch in batches)
+    for path, of_file in groupby(rows, itemgetter(0)):
+        found, size = [], 0
+        try:
+            for header, block in _split_records(io.BufferedReader(_Rejoined(map(itemgetter(1), of_file)))):
+                found.append({"path": path, "header": header, "block": block})
+                if (size := size + len(header) + len(block)) > _PORTION_BYTES:
+                    yield pa.RecordBatch.from_pylist(found)
+                    found, size = [], 0
+        except (ValueError, EOFError, OSError, zlib.error) as error:
+            raise ValueError(f"{path} is no whole web archive: {error}") from error
+        if found:
+            yield pa.RecordBatch.from_pylist(found)
+
+
+def _split_records(file: io.BufferedReader) -> Iterator[tuple[str, bytes]]:
+    stream = gzip.GzipFile(fileobj=file) if file.peek(2).startswith(b"\x1f\x8b") else file
     for version in filter(bytes.strip, stream):
         lines = [version]
         while (line := stream.readline()).rstrip(b"\r\n"):
@@ -232,6 +255,6 @@ def _split_records(content: pa.Buffer) -> Iterator[tuple[str, bytes]]:
 
 def write_records(records: DataFrame, path: str, compression: str = "gzip", records_per_file: int = 50_000) -> None:
     """Write records to archive files in a new folder. Spark's text writer passes bytes through unchanged."""
-    whole = F.concat(F.concat("header", F.lit("\r\n\r\n")).cast("binary"), F.coalesce("block", F.lit(b"")))
+    whole = F.concat(F.concat("header", F.lit(_BLANK_LINE)).cast("binary"), F.coalesce("block", F.lit(b"")))
     writer = records.where(F.col("header").isNotNull()).select(whole.cast("string")).write
-    writer.option("maxRecordsPerFile", records_per_file).text(path, compression=compression, lineSep="\r\n\r\n")
+    writer.option("maxRecordsPerFile", records_per_file).text(path, compression=compression, lineSep=_BLANK_LINE)

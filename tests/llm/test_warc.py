@@ -4,9 +4,11 @@ import base64
 import gzip
 import hashlib
 import json
+import random
 import uuid
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -159,5 +161,40 @@ def test_files_packed_record_by_record_are_read_and_cut_ones_are_named(spark, tm
     main(["archive_derivatives", "--tables", str(tmp_path), "--output", output])
     assert_rows(spark.read.parquet(output).select("refers_to"), [("<urn:test:one>",), ("<urn:test:two>",)])
     (tmp_path / "cut.warc.gz").write_bytes(content[:-30])
-    with pytest.raises(PythonException, match="cut.warc.gz"):
+    with pytest.raises(Py4JJavaError, match="cut.warc.gz"):
         warc.read_records(spark, str(tmp_path)).collect()
+
+
+def as_file(rows) -> bytes:
+    return b"".join(header.encode() + b"\r\n\r\n" + block + b"\r\n\r\n" for header, block in rows)
+
+
+@pytest.mark.parametrize(
+    "name, damage",
+    [
+        ("cut.warc", lambda content: content[:-5]),
+        ("cut-before-packing.warc.gz", lambda content: gzip.compress(content[:-5])),
+        ("cut-after-packing", lambda content: gzip.compress(content)[:-30]),
+        ("garbled", lambda content: gzip.compress(content)[:10] + b"\xff" * 50),
+    ],
+)
+def test_a_damaged_file_is_named(spark, tmp_path, name, damage):
+    (tmp_path / name).write_bytes(damage(as_file([response("one", b"1"), response("two", b"2")])))
+    with pytest.raises(PythonException, match=f"{name} is no whole web archive"):
+        warc.read_records(spark, str(tmp_path)).collect()
+
+
+def test_packed_files_are_streamed_whatever_line_ends_their_blocks_hold(spark, tmp_path):
+    rng, limit = random.Random(0), "spark.sql.sources.binaryFile.maxLength"
+    bodies = (b"".join(rng.choices([b"\r", b"\n", b"\r\n", b"\r\n", b"\xff"], k=n)) for n in range(600))
+    rows = [response(str(number), body) for number, body in enumerate(bodies)]
+    (tmp_path / "by-record.warc.gz").write_bytes(b"".join(gzip.compress(as_file([row])) for row in rows[20:]))
+    (tmp_path / "empty.warc.gz").write_bytes(gzip.compress(b""))
+    (tmp_path / "plain.warc").write_bytes(as_file(rows[:1]))
+    for number, row in enumerate(rows[1:20]):
+        (tmp_path / f"{number}.warc.gz").write_bytes(gzip.compress(as_file([row])))
+    spark.conf.set(limit, "1000")
+    try:
+        assert_rows(warc.read_records(spark, str(tmp_path)).drop("path"), rows)
+    finally:
+        spark.conf.unset(limit)
