@@ -6,6 +6,9 @@ of blocks is a *tile* of its own, so no task holds a whole group. A pair that sh
 only in the one with the smallest key. Tiles therefore hand on just a count and one link per vector,
 never the pairs, and distributed union-find joins the links.
 
+A larger corpus needs more tables, and a vector is shuffled once for each of its cells. The cells are therefore
+worked through in passes, so that the disks hold only a few copies of the vectors, however many tables there are.
+
 A large group of near copies takes linear time. Vectors within half the threshold's angle of one center
 form a *core*: they are all linked to each other, so they are counted instead of compared.
 
@@ -29,11 +32,13 @@ from pyspark.sql import functions as F
 
 from setlake.llm.batches import lists, portions, whole_groups
 from setlake.llm.components import connected_components, roots_of
-from setlake.llm.frames import arrow_function, settle, task_count
+from setlake.llm.frames import arrow_function, settle, settled, task_count
 from setlake.llm.lattice import LatticeTables
 from setlake.operators.joins import skew_join
+from setlake.operators.merge import stack
 from setlake.operators.ranking import top_k
 
+_FOUND = "node bigint, root bigint, n_links bigint"
 _ROWS_PER_TASK = 200_000
 _NUMBERS_PER_STEP = 1 << 21
 _SMALL_TILE = 128
@@ -42,12 +47,13 @@ _ROUNDING_MARGIN = 1e-9
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_size: int = 512
+    vectors: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_size: int = 512, cells_per_pass: int = 2
 ) -> DataFrame:
     """Per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     ``n_links`` counts the other rows linked directly, and ``component_id`` is the smallest id that links
     reach. A row is kept if that is its own id; one with a null id only if its component has no other.
+    A pass shuffles a vector ``cells_per_pass`` times on average; more take more disk and fewer scans.
     """
     embedding = F.col("embedding")
     finite = F.forall(embedding, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
@@ -55,30 +61,27 @@ def near_duplicate_vectors(
     digest = F.struct(F.xxhash64(embedding).alias("first"), F.xxhash64(F.size(embedding), embedding).alias("second"))
     is_usable = finite & F.exists(embedding, lambda x: x != 0)
     rows = vectors.select("vec_id", embedding, F.when(is_usable, digest).alias("digest"))
-    nodes = settle(
+    distinct = (
         rows.groupBy("digest")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.any_value(embedding).alias("embedding"))
         .where(F.col("digest").isNotNull())
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    n_nodes = nodes.count()
+    n_nodes = distinct.count()
     tables = LatticeTables.for_corpus(n_nodes, threshold, recall)
-    n_tasks = task_count(nodes.sparkSession, n_nodes * tables.n_tables * tables.n_cells, block_size, _ROWS_PER_TASK)
-    hashed = settle(nodes.select("node", "copies", "embedding", _sorted_cells("embedding", tables).alias("cells")))
-    sizes = hashed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-    crowded = settle(sizes.where(F.col("count") > block_size))
-    cores = settle(_cores(hashed, crowded, threshold))
-    tiles = _tiles(hashed.join(cores.drop("copies"), "node", "left"), crowded, block_size)
-    found = settle(
-        tiles.repartition(n_tasks, "cell", "low", "high")
-        .sortWithinPartitions("cell", "low", "high", "block")
-        .mapInArrow(lambda batches: _compare(batches, threshold), "node bigint, root bigint, n_links bigint")
-        .union(_links_within(cores))
-        .groupBy("node", "root")
-        .agg(F.sum("n_links").alias("n_links"))
-    )
-
-    labels = connected_components(found.where("node != root").selectExpr("root AS a", "node AS b"))
+    hashing = {"node": F.monotonically_increasing_id(), "cells": _sorted_cells("embedding", tables)}
+    with settled(distinct.withColumns(hashing)) as hashed:
+        sizes = hashed.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+        crowded = settle(sizes.where(F.col("count") > block_size))
+        cores = _cores(hashed, crowded, threshold)
+        nodes = settle(hashed.join(cores.drop("copies"), "node", "left"))
+    tiles = _tiles(nodes, crowded, block_size)
+    cells_per_node = tables.n_tables * tables.n_cells
+    n_passes = math.ceil(cells_per_node / cells_per_pass)
+    n_tasks = task_count(vectors.sparkSession, n_nodes * cells_per_node // n_passes, block_size, _ROWS_PER_TASK)
+    passes = (tiles.where(F.pmod(F.xxhash64("cell"), n_passes) == number) for number in range(n_passes))
+    found = stack([*(_links_in(some, n_tasks, threshold) for some in passes), _links_within(cores)])
+
+    labels = connected_components(found.where("node != root").selectExpr("root AS a", "node AS b").distinct())
     labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
     counted = labelled.join(found.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
     firsts = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
@@ -101,13 +104,13 @@ def _cores(hashed: DataFrame, crowded: DataFrame, threshold: float) -> DataFrame
     """
     members = skew_join(hashed.select("node", F.explode("cells").alias("cell")), crowded, ["cell"])
     chosen = members.groupBy("node").agg(F.max(F.struct("count", "cell")).cell.alias("core"))
-    chosen = settle(hashed.drop("cells").join(chosen, "node"))
-    few = top_k(chosen, ["core"], [F.xxhash64("node"), "node"], _VECTORS_PER_CENTER)
     center = arrow_function(_centers, "array<double>", F.collect_list("embedding"))
-    centers = few.groupBy("core").agg(center.alias("center"))
     cosine = arrow_function(_cosines, "double", "embedding", "center")
-    close = skew_join(chosen, centers, ["core"]).where(cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN)
-    return close.select("node", "copies", "core")
+    is_close = cosine >= math.sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+    with settled(hashed.select("node", "copies", "embedding").join(chosen, "node")) as in_crowds:
+        few = top_k(in_crowds, ["core"], [F.xxhash64("node"), "node"], _VECTORS_PER_CENTER)
+        centers = few.groupBy("core").agg(center.alias("center"))
+        return settle(skew_join(in_crowds, centers, ["core"]).where(is_close).select("node", "copies", "core"))
 
 
 def _centers(groups: pa.Array) -> pa.Array:
@@ -128,7 +131,13 @@ def _cosines(first: pa.Array, second: pa.Array) -> pa.Array:
 
 def _links_within(cores: DataFrame) -> DataFrame:
     totals = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("n_rows"))
-    return skew_join(cores, totals, ["core"]).select("node", "root", F.col("n_rows") - F.col("copies"))
+    return skew_join(cores, totals, ["core"]).selectExpr("node", "root", "n_rows - copies AS n_links")
+
+
+def _links_in(tiles: DataFrame, n_tasks: int, threshold: float) -> DataFrame:
+    """One pass. Its result is written, so its shuffle files are freed and a lost executor repeats no earlier pass."""
+    in_order = tiles.repartition(n_tasks, "cell", "low", "high").sortWithinPartitions("cell", "low", "high", "block")
+    return settle(in_order.mapInArrow(lambda batches: _compare(batches, threshold), _FOUND))
 
 
 def _tiles(hashed: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from setlake.operators.materialize import materialize
+from setlake.operators.materialize import materialize, materialized
 from setlake.session import shuffle_width
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -18,13 +19,27 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def settle(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch space, and let Spark free the shuffle files that led to them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with _freeing_shuffle_files(rows.sparkSession):
         return materialize(rows)
+
+
+@contextmanager
+def settled(rows: DataFrame) -> Iterator[DataFrame]:
+    """``settle`` for bulky rows that only one block needs: their copy is removed at its end."""
+    with ExitStack() as block:
+        with _freeing_shuffle_files(rows.sparkSession):
+            copy = block.enter_context(materialized(rows))
+        yield copy
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
     finally:
-        settings.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def keep_batches_small(spark: SparkSession) -> None:

@@ -69,6 +69,22 @@ def test_a_third_of_all_vectors_in_one_group_are_counted_without_meeting_each_ot
     assert n_sent[0] <= 1.5 * len(vectors) * tables.n_tables * tables.n_cells
 
 
+def test_passes_bound_what_is_shuffled_at_once_and_change_no_link(spark, monkeypatch):
+    rng, n_sent, links_in = np.random.default_rng(4), [], embedding_dedup._links_in
+    centers = units(rng.normal(size=(1500, 24)))
+    table = frame(spark, VECTORS, enumerate(np.concatenate([centers, at_cosine(rng, centers, 0.93)]).tolist()))
+    at_once = near_duplicate_vectors(table, cells_per_pass=1000)
+    assert at_once.where("NOT kept").count() >= 1480
+
+    def counting(tiles, *given):
+        n_sent.append(tiles.count())
+        return links_in(tiles, *given)
+
+    monkeypatch.setattr(embedding_dedup, "_links_in", counting)
+    assert_rows(near_duplicate_vectors(table, cells_per_pass=2), at_once)
+    assert sum(n_sent) >= 8 * table.count() and max(n_sent) <= 3 * table.count()
+
+
 def test_odd_rows(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [1.0, nan], [1.0, nan], [inf, 1.0]]
