@@ -75,9 +75,10 @@ def near_duplicate_vectors(
         cores = _cores(hashed, crowded, threshold)
         nodes = settle(hashed.join(cores.drop("copies"), "node", "left"))
     tiles = _tiles(nodes, crowded, block_size)
-    cells_per_node = tables.n_tables * tables.n_cells
-    n_passes = math.ceil(cells_per_node / cells_per_pass)
-    n_tasks = task_count(vectors.sparkSession, n_nodes * cells_per_node // n_passes, block_size, _ROWS_PER_TASK)
+    n_placed = n_nodes * tables.n_tables * tables.n_cells
+    # A pass of fewer rows than one task can take would save no disk worth a job, and has too few tiles to deal evenly.
+    n_passes = math.ceil(n_placed / max(n_nodes * cells_per_pass, _ROWS_PER_TASK)) or 1
+    n_tasks = task_count(vectors.sparkSession, n_placed // n_passes, block_size, _ROWS_PER_TASK)
     passes = (tiles.where(F.pmod(F.xxhash64("cell"), n_passes) == number) for number in range(n_passes))
     found = stack([*(_links_in(some, n_tasks, threshold) for some in passes), _links_within(cores)])
 

@@ -81,6 +81,7 @@ def test_passes_bound_what_is_shuffled_at_once_and_change_no_link(spark, monkeyp
         return links_in(tiles, *given)
 
     monkeypatch.setattr(embedding_dedup, "_links_in", counting)
+    monkeypatch.setattr(embedding_dedup, "_ROWS_PER_TASK", 2000)
     assert_rows(near_duplicate_vectors(table, cells_per_pass=2), at_once)
     assert sum(n_sent) >= 8 * table.count() and max(n_sent) <= 3 * table.count()
 
