@@ -43,8 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each row and decode it again: its token ids, their number and both digests. A null text is empty."""
-    return queries.tokenized(docs)
+    """Encode each row and decode it again: its token ids, their number and both digests. A null text is empty.
+
+    ``training_row`` is the row's place in the order in which the stage before stored it.
+    """
+    return queries.tokenized(mixing.numbered_as_stored(docs), carried=["training_row"])
 
 
 STAGES = [

@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from itertools import pairwise
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,6 +105,24 @@ def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     return one_per_key(rows, ["key"]).join(taken, "key").orderBy("position", "key").select("row.*")
 
 
+def numbered_as_stored(docs: DataFrame, name: str = "training_row") -> DataFrame:
+    """Number the rows of a Parquet table from zero, in the order in which they were written, as the column ``name``.
+
+    A scan deals files to tasks by their size, so a table that was stored in training order is not read in it.
+    The order lives on in the files' names and the rows' places, and one offset per file recovers it without a
+    sort. Rows that are not read straight from Parquet have no stored order, and get null.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        placed = docs.select(F.struct("*"), origin.file_path, origin.row_index).toDF("row", "path", "place")
+    except AnalysisException:
+        return docs.withColumn(name, F.lit(None).cast("bigint"))
+    file, offset = F.xxhash64("path").alias("file"), F.sum("count").over(Window.orderBy("path")) - F.col("count")
+    offsets = settle(placed.groupBy("path").count().select(file, offset.alias("offset")))
+    numbered = F.col("row").withField(name, F.col("offset") + F.col("place")).alias("row")
+    return placed.select("row", "place", file).join(offsets, "file", "left").select(numbered).select("row.*")
+
+
 def _row_hash(docs: DataFrame) -> Column:
     """Equal only for rows that agree in every column. Maps cannot be hashed, but their JSON can."""
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]

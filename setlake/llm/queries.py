@@ -6,6 +6,8 @@ The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id, quali
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,16 +65,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     return tokenized(docs, tokenizer_dir).drop("token_ids")
 
 
-def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenized(docs: DataFrame, tokenizer_dir: str | None = None, carried: Sequence[str] = ()) -> DataFrame:
     """``token_ids`` for each row, with their number and the digests by which two runs can be compared."""
     vocabulary = load_vocabulary(ENCODING_TOKENIZER, tokenizer_dir)
-    encoded = docs.select("doc_id", bpe.round_trip("text", vocabulary).alias("tokens")).select("doc_id", "tokens.*")
-    return encoded.select(
+    encoded = docs.select("doc_id", *carried, bpe.round_trip("text", vocabulary).alias("tokens"))
+    return encoded.select("doc_id", *carried, "tokens.*").select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
+        *carried,
     )
 
 

@@ -4,9 +4,9 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from setlake.llm import queries
+from setlake.llm import mixing, queries
 from setlake.llm.frames import settle
-from tests.helpers import frame
+from tests.helpers import final_plan, frame
 from tests.llm.corpora import assert_columns_survive, documents, prose, with_clashing_columns
 from tests.llm.test_simhash import plain_groups, plain_simhash
 
@@ -67,5 +67,26 @@ def test_planted_junk_and_copies_go_at_their_stages(spark, labelled_folder):
     assert gone == [{20}, {20, 1}, *[{20, 1, 22}] * 3]
 
 
+def test_the_curriculum_reaches_the_encoded_rows(spark, labelled_folder):
+    rng = random.Random(0)
+    docs = documents(spark, [(number, prose(rng, 20 + number), "abc"[number % 3]) for number in range(90)])
+    plan = queries.curriculum_plan(docs).collect()
+    due = sorted((position, row.doc_id) for row in plan for position in row.positions)
+    mixed = settle(corpus_pipeline.mix_sources(spark, docs, labelled_folder))
+    encoded = corpus_pipeline.tokenize(spark, mixed, labelled_folder).select("training_row", "doc_id").collect()
+    assert sorted(map(tuple, encoded)) == list(enumerate(doc_id for _, doc_id in due))
+
+
+def test_stored_order_is_recovered_although_a_scan_begins_with_the_largest_file(spark):
+    rng = random.Random(0)
+    docs = with_clashing_columns(documents(spark, [prose(rng, 20 * number) for number in range(60)]))
+    stored = settle(docs.repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id"))
+    assert [row.doc_id for row in stored.collect()] != list(range(60))
+    numbered = mixing.numbered_as_stored(stored)
+    assert sorted((row.training_row, row.doc_id) for row in numbered.collect()) == [(n, n) for n in range(60)]
+    assert "Exchange hashpartitioning" not in final_plan(numbered)
+    assert_columns_survive(numbered, docs)
+
+
 def test_an_empty_corpus(spark, labelled_folder):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), labelled_folder))
