@@ -74,13 +74,13 @@ def near_duplicate_vectors(
         crowded = settle(sizes.where(F.col("count") > block_size))
         cores = _cores(hashed, crowded, threshold)
         nodes = settle(hashed.join(cores.drop("copies"), "node", "left"))
-    tiles = _tiles(nodes, crowded, block_size)
+    layouts = _layouts(nodes, crowded, block_size)
     n_placed = n_nodes * tables.n_tables * tables.n_cells
     # A pass of fewer rows than one task can take would save no disk worth a job, and has too few tiles to deal evenly.
     n_passes = math.ceil(n_placed / max(n_nodes * cells_per_pass, _ROWS_PER_TASK)) or 1
     n_tasks = task_count(vectors.sparkSession, n_placed // n_passes, block_size, _ROWS_PER_TASK)
-    passes = (tiles.where(F.pmod(F.xxhash64("cell"), n_passes) == number) for number in range(n_passes))
-    found = stack([*(_links_in(some, n_tasks, threshold) for some in passes), _links_within(cores)])
+    passes = (_tiles(nodes, layouts, number, n_passes) for number in range(n_passes))
+    found = stack([*(_links_in(tiles, n_tasks, threshold) for tiles in passes), _links_within(cores)])
 
     labels = connected_components(found.where("node != root").selectExpr("root AS a", "node AS b").distinct())
     labelled = nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -141,14 +141,10 @@ def _links_in(tiles: DataFrame, n_tasks: int, threshold: float) -> DataFrame:
     return settle(in_order.mapInArrow(lambda batches: _compare(batches, threshold), _FOUND))
 
 
-def _tiles(hashed: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in each of its cells, with its ``smaller`` cells, once for each block that its ``block`` meets.
-
-    In a crowded cell, the largest core fills the last blocks, which meet only the *open* blocks of the other
-    vectors. Elsewhere a core counts as one more of the smaller cells.
-    """
-    placed = hashed.select("*", F.posexplode("cells").alias("place", "cell"))
-    shares = skew_join(placed.select("cell", "core"), crowded, ["cell"], "left_semi").groupBy("cell", "core").count()
+def _layouts(nodes: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
+    """For each crowded cell: its ``largest`` core, the ``n_closed`` blocks that this fills, and ``n_open`` others."""
+    placed = nodes.select(F.explode("cells").alias("cell"), "core")
+    shares = skew_join(placed, crowded, ["cell"], "left_semi").groupBy("cell", "core").count()
     largest = F.max(F.when(F.col("core").isNotNull(), F.struct("count", "core")))
     in_largest = F.coalesce(largest["count"], F.lit(0))
     layouts = shares.groupBy("cell").agg(
@@ -156,7 +152,19 @@ def _tiles(hashed: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
         F.ceil(in_largest / block_size).cast("int").alias("n_closed"),
         F.ceil((F.sum("count") - in_largest) / block_size).cast("int").alias("n_open"),
     )
-    dealt = skew_join(placed, settle(layouts), ["cell"], "left").fillna({"n_closed": 0, "n_open": 1})
+    return settle(layouts)
+
+
+def _tiles(nodes: DataFrame, layouts: DataFrame, number: int, n_passes: int) -> DataFrame:
+    """Each vector in its cells of one pass, with its ``smaller`` cells, once for each block that its ``block`` meets.
+
+    In a crowded cell, the largest core fills the last blocks, which meet only the *open* blocks of the other
+    vectors. Elsewhere a core counts as one more of the smaller cells.
+    """
+    of_pass = F.filter("cells", lambda cell: F.pmod(F.xxhash64(cell), n_passes) == number)
+    placed = nodes.withColumn("cell", F.explode(of_pass))
+    placed = placed.withColumn("smaller", F.slice("cells", 1, F.array_position("cells", F.col("cell")) - 1))
+    dealt = skew_join(placed, layouts, ["cell"], "left").fillna({"n_closed": 0, "n_open": 1})
     is_closed, n_open, n_closed = F.col("core") == F.col("largest"), F.col("n_open"), F.col("n_closed")
     block = F.when(is_closed, n_open + F.pmod(F.hash("node"), n_closed)).otherwise(F.pmod(F.hash("node"), n_open))
     n_partners = F.when(is_closed, n_open).otherwise(n_open + n_closed)
@@ -172,7 +180,7 @@ def _tiles(hashed: DataFrame, crowded: DataFrame, block_size: int) -> DataFrame:
             "node",
             "copies",
             "embedding",
-            F.concat(F.slice("cells", 1, F.col("place")), core_as_cell).alias("smaller"),
+            F.concat("smaller", core_as_cell).alias("smaller"),
         )
     )
 

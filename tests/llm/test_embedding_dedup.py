@@ -66,7 +66,7 @@ def test_a_third_of_all_vectors_in_one_group_are_counted_without_meeting_each_ot
     found = near_duplicate_vectors(frame(spark, VECTORS, enumerate(vectors.tolist())))
     assert_rows(found, [(n, 9_999, 0, n == 0) if n < 10_000 else (n, 0, n, True) for n in range(len(vectors))])
     tables = LatticeTables.for_corpus(len(vectors), 0.9, 0.99)
-    assert n_sent[0] <= 1.5 * len(vectors) * tables.n_tables * tables.n_cells
+    assert sum(n_sent) <= 1.5 * len(vectors) * tables.n_tables * tables.n_cells
 
 
 def test_passes_bound_what_is_shuffled_at_once_and_change_no_link(spark, monkeypatch):
