@@ -117,12 +117,19 @@ def numbered_as_stored(docs: DataFrame, name: str = "training_row") -> DataFrame
         placed = docs.select(F.struct("*"), origin.file_path, origin.row_index).toDF("row", "path", "place")
     except AnalysisException:
         return docs.withColumn(name, F.lit(None).cast("bigint"))
-    file, offset = F.xxhash64("path").alias("file"), F.sum("count").over(Window.orderBy("path")) - F.col("count")
+    file = F.xxhash64("path").alias("file")
+    offset = F.sum("count").over(Window.orderBy(*_writing_order("path"))) - F.col("count")
     offsets = settle(placed.groupBy("path").count().select(file, offset.alias("offset")))
     numbered = F.col("row").withField(name, F.col("offset") + F.col("place")).alias("row")
     return placed.select("row", "place", file).join(offsets, "file", "left").select(numbered).select("row.*")
 
 
+def _writing_order(path: str) -> list[Column]:
+    """Spark numbers files by task and within it. Both numbers can outgrow their padding, so names do not sort right."""
+    numbers = (F.regexp_extract(path, r"/part-([0-9]+)-[^/]*[-.]c([0-9]+)\.[^/]*$", group) for group in (1, 2))
+    return [F.regexp_replace(path, "[^/]*$", ""), *(number.try_cast("bigint") for number in numbers), F.col(path)]
+
+
 def _row_hash(docs: DataFrame) -> Column:
     """Equal only for rows that agree in every column. Maps cannot be hashed, but their JSON can."""
     columns = [F.col("`" + name.replace("`", "``") + "`") for name in docs.columns if name != "text"]

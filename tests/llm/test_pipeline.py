@@ -1,6 +1,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -88,5 +90,15 @@ def test_stored_order_is_recovered_although_a_scan_begins_with_the_largest_file(
     assert_columns_survive(numbered, docs)
 
 
+def test_stored_order_holds_where_file_numbers_outgrow_their_padding(spark, tmp_path):
+    # Made-up names, as a write by very many tasks, or of very many files per task, gives them.
+    numbers = [(7, 999), (7, 1000), (8, 0), (99_999, 0), (100_000, 0)]
+    for doc_id, (task, within) in enumerate(numbers):
+        name = f"part-{task:05}-0c123456-c999-4abc-8def-c01234567890-c{within:03}.snappy.parquet"
+        pq.write_table(pa.table({"doc_id": [doc_id]}), tmp_path / name)
+    numbered = mixing.numbered_as_stored(spark.read.parquet(str(tmp_path)))
+    assert sorted(map(tuple, numbered.collect())) == [(n, n) for n in range(len(numbers))]
+
+
 def test_an_empty_corpus(spark, labelled_folder):
     assert all(result.isEmpty() for result in stage_results(spark, documents(spark, []), labelled_folder))
