@@ -89,21 +89,23 @@ def _trimmed(line: Column) -> Column:
     return F.when(padded, F.btrim(line, F.lit(_BLANKS))).otherwise(line)
 
 
+def _lines_of(texts: DataFrame) -> DataFrame:
+    lines = texts.select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.withColumn("line", _trimmed(F.col("line"))).where(F.col("line") != "")
+
+
+def _handle() -> Column:
+    """A handle only leads to candidates, so two lines that share one do no harm. Identity rests on a digest."""
+    return F.xxhash64("line")
+
+
 def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
     """``key`` and ``line_no`` of the first line of each component."""
-    lines = (
-        docs.select(document_key().alias("key"), "text")
-        .select("key", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-        .withColumn("line", _trimmed(F.col("line")))
-        .where(F.col("line") != "")
-    )
-    # A handle only leads to candidates, so two lines that share one do no harm. Identity rests on the digest.
-    handle = F.xxhash64("line")
-    n_shards = shard_count(docs, _INPUT_BYTES_PER_SHARD)
-    candidates = _candidates(lines.select(handle.alias("handle"), "line"), matching, n_shards)
+    texts = docs.select(document_key().alias("key"), "text")
+    candidates = _candidates(_sharded_entries(texts, matching, shard_count(docs, _INPUT_BYTES_PER_SHARD)))
     occurrences = settle(
         BloomFilter.of_members(candidates, F.col("handle"))
-        .probe(lines, handle)
+        .probe(_lines_of(texts), _handle())
         .select(
             F.struct("key", "line_no").alias("place"),
             F.substring(F.unhex(F.sha2("line", 256)), 1, 16).alias("digest"),
@@ -117,26 +119,35 @@ def _first_lines(docs: DataFrame, matching: LineMatching) -> DataFrame:
         .drop("digest")
     )
     suspects = distinct.where(F.col("line").isNotNull())
-    labels = _components(suspects.select("node", handle.alias("handle"), "line"), candidates, matching)
+    labels = _components(suspects.select("node", _handle().alias("handle"), "line"), candidates, matching)
     components = suspects.join(labels, "node", "left").groupBy(F.coalesce("component", "node"))
     firsts = components.agg(F.min("place").alias("place"))
     return firsts.select("place.*").union(distinct.where(F.col("line").isNull()).select("place.*"))
 
 
-def _candidates(lines: DataFrame, matching: LineMatching, n_shards: int) -> DataFrame:
+def _candidates(entries: DataFrame) -> DataFrame:
     """Each ``handle`` that shares a band with another, with that bucket's smallest handle as its ``pivot``.
 
     Most buckets hold one line. To find the others, entries of bucket and handle are dealt into shards by
     bucket and shuffled in bulk, which is far cheaper than a row for each. Buckets with one pivot are merged,
     so two lines that agree in all bands are compared once.
     """
-    entries = lines.mapInArrow(lambda rows: _band_entries(rows, matching, n_shards), "shard bigint, entries binary")
     in_shards = entries.repartition("shard").sortWithinPartitions("shard")
     shared = settle(in_shards.mapInArrow(_in_shared_buckets, "bucket bigint, handle bigint"))
     pivots = shared.groupBy("bucket").agg(F.min("handle").alias("pivot"))
     return settle(skew_join(shared, pivots, ["bucket"]).select("pivot", "handle").distinct())
 
 
+def _sharded_entries(texts: DataFrame, matching: LineMatching, n_shards: int) -> DataFrame:
+    """The entries of all lines. Their shards depend on their batches, so each task sorts its texts first.
+
+    A task that is run again may get its rows in another order. If it then dealt them differently, the shards
+    that were finished before its executor was lost would miss entries.
+    """
+    lines = _lines_of(texts.sortWithinPartitions("key.text_hash")).select(_handle().alias("handle"), "line")
+    return lines.mapInArrow(lambda rows: _band_entries(rows, matching, n_shards), "shard bigint, entries binary")
+
+
 def _band_entries(batches: Iterator[pa.RecordBatch], matching: LineMatching, n_shards: int) -> Iterator[pa.RecordBatch]:
     """The entries of a batch's distinct lines, packed by shard.
 

@@ -5,8 +5,9 @@ import pytest
 
 from setlake.llm import minhash, queries
 from setlake.llm.batches import code_points
-from setlake.llm.line_dedup import LineMatching, dedup_lines
-from tests.helpers import assert_rows
+from setlake.llm.frames import document_key
+from setlake.llm.line_dedup import LineMatching, _sharded_entries, dedup_lines
+from tests.helpers import assert_rows, frame, settings
 from tests.llm.corpora import (
     assert_columns_survive,
     documents,
@@ -88,3 +89,16 @@ def test_the_sample(spark, data_root):
     folder = str(data_root / "sf0.001")
     texts = dict(queries.read_table(spark, folder, "documents").select("doc_id", "text").collect())
     assert_rows(queries.deduplicated_lines(spark, folder), by_brute_force(texts))
+
+
+def test_a_task_that_gets_its_rows_in_another_order_deals_them_alike(spark):
+    rng = random.Random(0)
+    originals = [prose(rng, 40) for _ in range(10)]
+    rows = [(number, edited(rng, rng.choice(originals), 1)) for number in range(100)]
+
+    def dealt(arrival: list) -> list:
+        texts = frame(spark, "doc_id bigint, text string", arrival).coalesce(1).withColumn("key", document_key())
+        return sorted(_sharded_entries(texts, LineMatching(), n_shards=64).collect())
+
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        assert dealt(rows) == dealt(rng.sample(rows, len(rows))) != []
