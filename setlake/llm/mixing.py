@@ -100,8 +100,14 @@ def plan_mix(docs: DataFrame, schedule_of: ScheduleRule, budget: float, max_epoc
 
 def in_training_order(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """The rows of ``docs`` with all their columns, each as often as ``plan`` takes it, range-sorted by position."""
-    taken = plan.select(F.struct("doc_id", "row_hash").alias("key"), F.explode("positions").alias("position"))
-    rows = docs.select(F.struct("doc_id", _row_hash(docs).alias("row_hash")).alias("key"), F.struct("*").alias("row"))
+    # If the two keys differed even in nullability, the join would cast one and shuffle all texts once more.
+    key_type = plan.select("doc_id", "row_hash").schema.toNullable()
+
+    def key(row_hash: Column) -> Column:
+        return F.struct("doc_id", row_hash).cast(key_type).alias("key")
+
+    taken = plan.select(key(F.col("row_hash")), F.explode("positions").alias("position"))
+    rows = docs.select(key(_row_hash(docs)), F.struct("*").alias("row"))
     return one_per_key(rows, ["key"]).join(taken, "key").orderBy("position", "key").select("row.*")
 
 

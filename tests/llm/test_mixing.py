@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from setlake.llm import mixing, queries
-from tests.helpers import assert_rows, settings
+from tests.helpers import assert_rows, final_plan, settings
 from tests.llm.corpora import assert_columns_survive, assert_native, documents, prose, with_clashing_columns
 
 STEADY = ((0, 1), (1, 1))
@@ -90,6 +90,14 @@ def test_documents_come_in_training_order_with_all_their_columns(spark):
     assert_native(ordered)
 
 
+def test_texts_are_shuffled_once_to_meet_their_positions(spark, sample_dir):
+    docs = queries.read_table(spark, sample_dir, "documents")
+    plan = queries.curriculum_plan(docs)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        executed = final_plan(mixing.in_training_order(docs, plan))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\bkey#", executed)) == 2
+
+
 @pytest.mark.parametrize("texts", [[], [None, ""]])
 def test_a_corpus_without_words(spark, texts):
     docs = documents(spark, texts)
