@@ -2,19 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlake.functions.values import all_present, total
+from setlake.operators import containment
 from setlake.operators.graph import path_totals, reachable
 from setlake.operators.joins import skew_join
-from setlake.operators.materialize import materialize
+from setlake.operators.materialize import materialize, materialized
 from setlake.operators.merge import stack
-from setlake.operators.ranking import top_k, with_neighbor
+from setlake.operators.ranking import rank_all, with_neighbor
 from setlake.operators.spreading import multiplying_join
+from setlake.session import session_settings, shuffle_width
+
+# Owners are dealt by hash, so blocks are planned a little short of two pages.
+OWNERS_PER_BLOCK = 2 * containment.OWNERS_PER_PAGE * 31 // 32
+
+# Up to so many distinct part numbers go to every task, which saves a shuffle of all inventory lines.
+MAX_BROADCAST_PARTS = 500_000
 
-# The length, in 64-bit words, of the bit pattern that stands for the pieces of a stock or a set.
-SIGNATURE_WORDS = 8
+# Shuffle files go when their step ends, not at some later garbage collection. Blocks reach Python one pair at a time.
+BLOCK_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
@@ -32,45 +45,44 @@ def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> D
     )
 
 
-def buildable(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
+def buildable(
+    facts: DataFrame, inventories: DataFrame, parts: DataFrame, lines_per_block: int = 2_000_000
+) -> DataFrame:
     """For each owner whose pieces, in any colors, suffice for sets that they do not own: how many, and the largest.
 
-    This is a containment join, made without pairing all owners with all sets. A set is offered only to those
-    who have enough of its rarest piece. A bit pattern of the pieces on both sides rules out most of these on
-    the spot, and the pairs that are left are checked piece by piece.
+    This is a containment join. Its pairs can grow with owners times sets, so they are counted where they are
+    found and never stored. Stocks, too, are larger than the tables that they come from, so the owners are worked
+    through in passes that each move about as many lines as the catalog has.
     """
-
-    def by_piece(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("inventory_id", "part_num").agg(F.sum("quantity").alias(name))
-
-    owned = _owned_inventories(facts, inventories)
-    stock = materialize(_stock(owned, by_piece(_counted(parts), "quantity"), "part_num"))
-    essential = by_piece(_counted(parts).where(~F.col("is_spare").eqNullSafe(True)), "needed")
-    needs = materialize(skew_join(essential, inventories, ["inventory_id"]))
-    sets = materialize(
-        needs.groupBy("inventory_id", "set_num").agg(
-            F.count("*").alias("n_needs"), F.sum("needed").alias("n_pieces"), _signature().alias("wants")
-        )
-    )
-
-    holders = stock.groupBy("part_num").agg(F.count("*").alias("n_holders"))
-    rarest = top_k(skew_join(needs, holders, ["part_num"], "left"), ["inventory_id"], ["n_holders", "part_num"], 1)
-    offers = rarest.join(sets, "inventory_id").select("inventory_id", "part_num", "needed", "wants")
-    signed = skew_join(stock, stock.groupBy("profile_id").agg(_signature().alias("has")), ["profile_id"])
-    met = multiplying_join(materialize(signed), materialize(offers), "part_num").where("quantity >= needed")
-    for word in range(SIGNATURE_WORDS):
-        met = met.where(F.col("wants")[word].bitwiseAND(F.bitwise_not(F.col("has")[word])) == 0)
-    candidates = met.select("profile_id", "inventory_id").join(owned, ["profile_id", "inventory_id"], "left_anti")
-
-    asked = multiplying_join(materialize(candidates), needs.drop("set_num"), "inventory_id")
-    covered = skew_join(asked, stock, ["profile_id", "part_num"]).where("quantity >= needed")
-    counts = covered.groupBy("profile_id", "inventory_id").agg(F.count("*").alias("n_covered"))
-    whole = skew_join(counts, sets.drop("wants"), ["inventory_id"]).where("n_covered = n_needs")
-    return whole.groupBy("profile_id").agg(
-        F.count("*").alias("n_buildable"),
-        F.min_by("set_num", F.struct(-F.col("n_pieces"), "set_num")).alias("best_set_num"),
-        F.max("n_pieces").alias("best_pieces"),
-    )
+    spark = facts.sparkSession
+    with session_settings(spark, BLOCK_SETTINGS):
+        sets = materialize(_inventory_lines(parts).join(inventories, "inventory_id"))
+        owned = _owned_inventories(facts, sets.select("set_num", "inventory_id", "n_lines"))
+        owners = materialize(owned.groupBy("profile_id").agg(F.sum("n_lines").alias("n_lines")))
+        n_owners, n_owned_lines = owners.select(F.count("*"), total("n_lines")).first()
+        n_catalog_blocks = max(1, math.ceil(sets.select(total("n_lines")).first()[0] / lines_per_block))
+        n_owner_blocks = math.ceil(max(1, n_owned_lines / lines_per_block, n_owners / OWNERS_PER_BLOCK))
+        n_passes = math.ceil(n_owner_blocks / max(n_catalog_blocks, 2 * shuffle_width(spark)))
+
+        needs = materialize(containment.need_blocks(sets.where("n_pieces > 0"), n_catalog_blocks))
+        lines = sets.select("inventory_id", "lines")
+        large = owners.where(F.col("n_lines") > lines_per_block // 32)
+        large = materialize(large.select("profile_id", F.lit(True).alias("is_large")))
+        summed = materialize(_summed_holdings(skew_join(owned, large, ["profile_id"], "left_semi"), lines))
+
+        results = []
+        for turn in range(n_passes):
+            in_turn = F.pmod(F.hash("profile_id", F.lit(n_passes)), F.lit(n_passes)) == turn
+            marked = skew_join(owned.where(in_turn), large, ["profile_id"], "left")
+            holdings = skew_join(marked, lines, ["inventory_id"]).select(
+                "profile_id", "inventory_id", "copies", F.when(F.isnull("is_large"), F.col("lines")).alias("lines")
+            )
+            blocks = containment.stock_blocks(
+                stack([holdings, summed.where(in_turn)]), math.ceil(n_owner_blocks / n_passes)
+            )
+            with materialized(blocks) as stocks:
+                results.append(materialize(_per_owner(containment.covered_sets(stocks, needs))))
+    return stack(results)
 
 
 def version_changes(versions: DataFrame, parts: DataFrame, packed_sets: DataFrame) -> DataFrame:
@@ -141,9 +153,38 @@ def _stock(owned: DataFrame, contents: DataFrame, *kind: str) -> DataFrame:
     return pieces.groupBy("profile_id", *kind).agg(F.sum(F.col("copies") * F.col("quantity")).alias("quantity"))
 
 
-def _signature() -> Column:
-    """An aggregate in which each ``part_num`` sets one bit. A stock that covers a set has all of the set's bits."""
-    bit = F.pmod(F.hash("part_num"), F.lit(64 * SIGNATURE_WORDS))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
-    in_word = (F.when(F.shiftright(bit, 6) == word, mask).otherwise(0) for word in range(SIGNATURE_WORDS))
-    return F.array(*map(F.bit_or, in_word))
+def _inventory_lines(parts: DataFrame) -> DataFrame:
+    """One row per inventory, with its ``lines`` and the ``n_pieces`` that it needs. Parts are numbered rarest first."""
+    counted = _counted(parts)
+    usage = counted.groupBy("part_num").agg(F.count("*").alias("n_uses"), F.lit(0).alias("catalog"))
+    ranked = rank_all(usage, ["catalog"], ["n_uses", "part_num"])
+    numbers = materialize(ranked.select("part_num", F.col("rank").cast("int").alias("part")))
+    if numbers.count() <= MAX_BROADCAST_PARTS:
+        numbers = F.broadcast(numbers)
+    is_spare = F.col("is_spare").eqNullSafe(True)
+    return (
+        skew_join(counted, numbers, ["part_num"])
+        .groupBy("inventory_id")
+        .agg(
+            F.collect_list(containment.as_line(F.col("part"), F.col("quantity"), is_spare)).alias("lines"),
+            F.count("*").alias("n_lines"),
+            total(F.when(~is_spare, F.col("quantity"))).alias("n_pieces"),
+        )
+    )
+
+
+def _summed_holdings(owned: DataFrame, lines: DataFrame) -> DataFrame:
+    """Each owner's stock as so many ``copies`` of single pieces. A dealer's is added up by many tasks."""
+    part, quantity = containment.part_and_quantity(F.col("line"))
+    pieces = skew_join(owned, lines, ["inventory_id"]).select("profile_id", "copies", F.explode("lines").alias("line"))
+    stock = pieces.groupBy("profile_id", part.alias("part")).agg(F.sum(F.col("copies") * quantity).alias("copies"))
+    one_piece = containment.as_line(F.col("part"), F.lit(1), F.lit(False))
+    return stock.select("profile_id", "copies", F.array(one_piece).alias("lines"))
+
+
+def _per_owner(covered: DataFrame) -> DataFrame:
+    return covered.groupBy("profile_id").agg(
+        F.sum("n_covered").alias("n_buildable"),
+        F.min_by("set_num", F.struct(-F.col("n_pieces"), "set_num")).alias("best_set_num"),
+        F.max("n_pieces").alias("best_pieces"),
+    )
