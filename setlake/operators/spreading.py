owner_piece_stock: shuffle the lines of owned sets once, by owner

Symptom: 22 MB of input caused 649 MB of shuffle written and 649 MB read.
Evidence: the joined owner and line rows were shuffled by kind (234 MB), by part (210 MB) and by owner (26 MB), after a 67 MB shuffle that removed only 5 % of the catalog's lines.
Fix: shuffle the joined rows once by owner, into as many tasks as their count needs, and take all totals there; very large owners are still added up in steps by many tasks.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1128 -> 786 s, shuffle 6.57 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.48 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 671 -> 206 MB; at 6 GB of input CPU 5372 -> 2950 s, shuffle 46.91 -> 18.49 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 2.87 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 738 -> 478 MB; with hot keys, at 1 GB of input CPU 861 -> 672 s, shuffle 4.26 -> 2.25 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.48 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 705 -> 191 MB.

@@ -33,17 +33,26 @@ def expand_range(rows: DataFrame, first: Column, last: Column, name: str, chunk:
 
 
 def multiplying_join(
-    left: DataFrame, right: DataFrame, key: str, block_size: int = 256, pairs_per_task: int = 5_000_000
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    block_size: int = 256,
+    pairs_per_task: int = 5_000_000,
+    n_partners: str | None = None,
 ) -> DataFrame:
     """An inner join whose output is spread evenly, even if one key has many rows on both sides.
 
     Adaptive execution splits a join by the bytes that go in, and cannot see the fan-out. Here each side of
     a key is dealt into blocks, so that two blocks make about ``block_size`` squared pairs, and every two
-    blocks meet on their own. The number of tasks follows the number of pairs. Both sides are read twice.
+    blocks meet on their own. The number of tasks follows the number of pairs. Both sides are read twice, but
+    ``right`` only once if ``n_partners`` names a column of ``left`` with its key's number of rows in ``right``.
     """
     n_left, n_right = F.col("_n_left"), F.col("_n_right")
-    left_sizes, right_sizes = (rows.groupBy(key).count() for rows in (left, right))
-    sizes = materialize(left_sizes.toDF(key, "_n_left").join(right_sizes.toDF(key, "_n_right"), key))
+    if n_partners:
+        sizes = materialize(left.groupBy(key).agg(F.count("*").alias("_n_left"), F.max(n_partners).alias("_n_right")))
+    else:
+        left_sizes, right_sizes = (rows.groupBy(key).count() for rows in (left, right))
+        sizes = materialize(left_sizes.toDF(key, "_n_left").join(right_sizes.toDF(key, "_n_right"), key))
     n_pairs = sizes.select(F.sum(n_left.cast("double") * n_right)).first()[0] or 0
     width = max(shuffle_width(left.sparkSession), math.ceil(n_pairs / pairs_per_task))
 

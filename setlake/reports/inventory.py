@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from setlake.functions.values import all_present, total
@@ -30,19 +30,23 @@ BLOCK_SETTINGS = {
 }
 
 
-def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame) -> DataFrame:
-    """The pieces, kinds of piece and commonest piece that each owner's sets hold, spares included."""
-    contents = _counted(parts).groupBy("inventory_id", "part_num", "color_id").agg(F.sum("quantity").alias("quantity"))
-    per_kind = _stock(_owned_inventories(facts, inventories), contents, "part_num", "color_id")
-    per_part = per_kind.groupBy("profile_id", "part_num").agg(
-        F.sum("quantity").alias("quantity"), F.count("*").alias("n_colors")
-    )
-    return per_part.groupBy("profile_id").agg(
-        F.sum("quantity").alias("n_pieces"),
-        F.sum("n_colors").alias("n_kinds"),
-        F.min_by("part_num", F.struct(-F.col("quantity"), "part_num")).alias("top_part_num"),
-        F.max("quantity").alias("top_quantity"),
+def piece_stock(facts: DataFrame, inventories: DataFrame, parts: DataFrame, lines_per_task: int = 250_000) -> DataFrame:
+    """The pieces, kinds of piece and commonest piece that each owner's sets hold, spares included.
+
+    The lines of all owners' sets far outnumber the input, so they are shuffled once, by owner, and added up where
+    they land. Only owners too large for that, such as a dealer, are added up in steps by many tasks.
+    """
+    lines = _counted(parts).select("inventory_id", "part_num", "color_id", "quantity")
+    sizes = lines.groupBy("inventory_id").agg(F.count("*").alias("n_lines"))
+    owned = _owned_inventories(facts, inventories.join(sizes, "inventory_id"))
+    large, totals = _large_owners(owned, lines_per_task // 4)
+    marked = skew_join(owned, large, ["profile_id"], "left")
+    pieces = multiplying_join(marked, lines, "inventory_id", n_partners="n_lines").select(
+        "profile_id", "is_large", "part_num", "color_id", (F.col("copies") * F.col("quantity")).alias("quantity")
     )
+    n_tasks = max(shuffle_width(facts.sparkSession), math.ceil(totals["n_lines"] / lines_per_task))
+    by_owner = pieces.where(F.isnull("is_large")).repartition(n_tasks, "profile_id")
+    return stack([_stock(by_owner), _stock(pieces.where("is_large"))])
 
 
 def buildable(
@@ -147,10 +151,26 @@ def _owned_inventories(facts: DataFrame, inventories: DataFrame) -> DataFrame:
     return materialize(skew_join(copies, inventories, ["set_num"]).drop("set_num"))
 
 
-def _stock(owned: DataFrame, contents: DataFrame, *kind: str) -> DataFrame:
-    """Each owner's ``quantity`` of each kind of piece. A best seller's owners and pieces meet in many tasks."""
-    pieces = multiplying_join(owned, materialize(contents), "inventory_id")
-    return pieces.groupBy("profile_id", *kind).agg(F.sum(F.col("copies") * F.col("quantity")).alias("quantity"))
+def _large_owners(owned: DataFrame, max_lines: int) -> tuple[DataFrame, dict[str, int]]:
+    """The owners whose sets have more than ``max_lines`` lines, and totals over all owners from the same scan."""
+    totals = Observation()
+    owners = owned.groupBy("profile_id").agg(F.sum("n_lines").alias("n_lines"))
+    large = owners.observe(totals, total("n_lines").alias("n_lines")).where(F.col("n_lines") > max_lines)
+    return materialize(large.select("profile_id", F.lit(True).alias("is_large"))), totals.get
+
+
+def _stock(pieces: DataFrame) -> DataFrame:
+    """Add up ``pieces`` by kind, by part and by owner. Rows that are partitioned by owner need no shuffle for it."""
+    per_kind = pieces.groupBy("profile_id", "part_num", "color_id").agg(F.sum("quantity").alias("quantity"))
+    per_part = per_kind.groupBy("profile_id", "part_num").agg(
+        F.sum("quantity").alias("quantity"), F.count("*").alias("n_colors")
+    )
+    return per_part.groupBy("profile_id").agg(
+        F.sum("quantity").alias("n_pieces"),
+        F.sum("n_colors").alias("n_kinds"),
+        F.min_by("part_num", F.struct(-F.col("quantity"), "part_num")).alias("top_part_num"),
+        F.max("quantity").alias("top_quantity"),
+    )
 
 
 def _inventory_lines(parts: DataFrame) -> DataFrame:
