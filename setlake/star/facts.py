@@ -6,11 +6,11 @@ import uuid
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from setlake.errors import InvalidInput
-from setlake.functions.values import PRICE
+from setlake.functions.values import PRICE, all_present
 from setlake.operators.joins import new_keys, skew_join, without_keys
 from setlake.operators.materialize import materialized
 from setlake.operators.ranking import latest_per_key
@@ -63,14 +63,18 @@ def insert_new_sets(
     fact.put_segment(unmatched.select(fact_columns(owner, day)), segment)
 
 
-def first_arrivals(listed: DataFrame, day: str, scope: Sequence[str] = ()) -> DataFrame:
+def first_arrivals(listed: DataFrame, day: str, scope: Sequence[str] = (), one_per_day: bool = False) -> DataFrame:
     """The rows that merging ``listed`` one day after another would insert, found in a single pass.
 
-    These are the rows of each set number's first day within ``scope``, and all without a number.
+    These are the rows of each set number's first day within ``scope``, and all without a number. ``listed``
+    is read twice, unless a number's rows are at most ``one_per_day``, which is few enough for a window.
     """
     keys = [*scope, "set_num"]
-    first_days = listed.groupBy(*keys).agg(F.min(day).alias("_first_day"))
-    dated = skew_join(listed, first_days, keys, "left")
+    if one_per_day:
+        dated = listed.withColumn("_first_day", F.when(all_present(*keys), F.min(day).over(Window.partitionBy(*keys))))
+    else:
+        first_days = listed.groupBy(*keys).agg(F.min(day).alias("_first_day"))
+        dated = skew_join(listed, first_days, keys, "left")
     return dated.where(F.col("_first_day").isNull() | (F.col(day) == F.col("_first_day"))).drop("_first_day")
 
 

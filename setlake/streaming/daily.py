@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from setlake.operators.joins import without_keys
+from setlake.operators.materialize import materialize
 from setlake.operators.merge import stack
+from setlake.operators.spreading import expand_range
 from setlake.session import few_rows, run_together
 from setlake.sources import datasets
 from setlake.sources.lake import Lake
@@ -19,6 +21,9 @@ from setlake.streaming.partitioned import PartitionedTable
 
 WAITING_TABLE = "WaitingDays"
 
+# The fact's segments that this job writes are named by this prefix and their day.
+_DAY_PREFIX = "day-"
+
 # What is kept of each feed, beside its ``drop_date``.
 _KEPT = {
     datasets.SETS: "set_num string, name string, year int, theme_id bigint, num_parts int, img_url string",
@@ -45,6 +50,8 @@ class DailyStar(StreamJob):
             dataset: PartitionedTable(lake.state(f"Arrived/{dataset}"), f"drop_date date, {columns}", "drop_date")
             for dataset, columns in _KEPT.items()
         }
+        self._starting_numbers: DataFrame | None = None
+        self._fact_left_at: str | None = None
 
     def prepare(self, sets: DataFrame, themes: DataFrame, profiles: DataFrame, pages: DataFrame) -> DataFrame:
         streams = (sets, themes, profiles, pages.withColumn("set_numbers", F.col("results.set.set_num")))
@@ -79,19 +86,37 @@ class DailyStar(StreamJob):
 
     def _load_facts(self, days: list[str]) -> None:
         owner = facts.sole_owner(self._feeds[datasets.OWNER_PROFILE].read(days[-1:]))
-        segments = [f"day-{day}" for day in days]
+        segments = [_DAY_PREFIX + day for day in days]
         pages = self._feeds[datasets.OWNED_PAGES].read(days)
-        listed = facts.first_arrivals(pages.select("drop_date", F.explode("set_numbers").alias("set_num")), "drop_date")
+        listed = pages.select("drop_date", F.explode("set_numbers").alias("set_num"))
+        counted = listed.groupBy("set_num", "drop_date").agg(F.count("*").alias("copies"))
         self._fact.recover()
-        inserted = without_keys(listed, self._fact.read_without(segments), ["set_num"]).select(
+        unknown = without_keys(counted, self._numbers_outside(segments), ["set_num"])
+        arrivals = facts.first_arrivals(unknown, "drop_date", one_per_day=True)
+        inserted = expand_range(arrivals, F.lit(1), F.col("copies"), "copy").select(
             *facts.fact_columns(owner, F.col("drop_date")),
-            F.concat(F.lit("day-"), F.col("drop_date").cast("string")).alias("segment"),
+            F.concat(F.lit(_DAY_PREFIX), F.col("drop_date").cast("string")).alias("segment"),
         )
         if len(segments) == 1:
-            self._fact.put_segment(inserted.drop("segment"), *segments)
+            self._fact.put_segment(inserted.drop("segment").hint("rebalance"), *segments)
         else:
             self._fact.exchange(self._fact.entries(segments), inserted)
         facts.credit_to(self._fact, owner)
+        self._fact_left_at = self._fact.revision()
+
+    def _numbers_outside(self, day_segments: list[str]) -> DataFrame:
+        """The set numbers that the fact has without some of its days.
+
+        No batch alters those of the rows that the job started from, so they are reduced to distinct numbers once
+        a run, and again only if the fact is no longer as the last batch left it.
+        """
+        present = self._fact.segments()
+        starting = [name for name in present if not name.startswith(_DAY_PREFIX)]
+        if self._fact.revision() != self._fact_left_at:
+            rows = self._fact.read_without(set(present).difference(starting))
+            self._starting_numbers = materialize(rows.select("set_num").distinct())
+        other_days = self._fact.read_without([*starting, *day_segments])
+        return stack([self._starting_numbers, other_days.select("set_num")])
 
     def _dimensions(self, latest: list[str]) -> dict[str, DataFrame]:
         """The dimensions of the one day in ``latest``; without a day they are empty."""

@@ -146,3 +146,12 @@ def test_a_corrected_drop_of_the_same_size_changes_the_history(spark, lake):
         line = {"row_id": 1, "drop_date": jan(2), "set_num": "a", "name": name}
         history.store_versions(table, frame(spark, SCHEMAS["set_drops"], [line]))
     assert_rows(table.read().select("name"), [("corrected",)])
+
+
+@pytest.mark.parametrize("one_per_day", [False, True])
+def test_first_arrivals_keep_all_rows_with_a_null_key(spark, one_per_day):
+    first = [("x", "a", jan(2)), ("y", "a", jan(3)), ("x", "", jan(3)), ("x", "undated", None)]
+    first += [("x", None, jan(2)), ("x", None, jan(3)), ("x", None, None), (None, "a", jan(2)), (None, "a", jan(3))]
+    later = [("x", "a", jan(3)), ("x", "a", None), ("y", "a", jan(4)), ("x", "", jan(4))]
+    listed = frame(spark, "root string, set_num string, day date", first + later)
+    assert_rows(facts.first_arrivals(listed, "day", ["root"], one_per_day), first)

@@ -30,6 +30,7 @@ from tests.helpers import (
     power_cut_after,
     put_day,
     put_file,
+    settings,
 )
 
 JOBS = {
@@ -220,3 +221,60 @@ def test_a_day_waits_for_its_inputs_and_then_takes_its_place_before_later_days(s
     assert_rows(lake.audit(daily.WAITING_TABLE).read(), [])
     latest = lake.sql("SELECT SetName, user_id, (SELECT max(Date) FROM Date) FROM Sets, Profile")
     assert_rows(latest, [("Tram 4", 8, jan(4))])
+
+
+def stream_day(job, batch_id: int, day: int, listed: list, owner: int | None = 7) -> None:
+    """Apply a batch with all four inputs of one day."""
+    rows = {
+        "set_drops": {},
+        "theme_drops": {},
+        "owner_profile": {"user_id": owner},
+        "owned_pages": {"results": listing(*listed)},
+    }
+    inputs = [frame(job.lake.spark, SCHEMAS[name], [{"drop_date": jan(day)} | row]) for name, row in rows.items()]
+    job.apply(job.prepare(*inputs), batch_id)
+
+
+def fact_of(spark, *set_numbers):
+    return frame(spark, facts.COLUMNS, [{"set_num": number, "Profile_ID": 1} for number in set_numbers])
+
+
+def test_a_later_batch_reads_its_pages_once_and_not_the_starting_facts_numbers(spark, lake, monkeypatch):
+    lake.cleansed(model.OWNED_SETS).create(fact_of(spark, "a", "a"), "starting")
+    job = daily.DailyStar(lake)
+    stream_day(job, 0, 2, ["a", "b"])
+
+    reads, put_segment = [], Table.put_segment
+
+    def note_plan(table, rows, segment):
+        reads.append((final_plan(rows), rows.inputFiles()))
+        put_segment(table, rows, segment)
+
+    monkeypatch.setattr(Table, "put_segment", note_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        stream_day(job, 1, 3, ["a", "b", "c"])
+    ((plan, files),) = reads
+    assert plan.count(f"/Arrived/{datasets.OWNED_PAGES}/") == 1
+    assert not [file for file in files if "/starting/" in file]
+    assert_rows(job.result().select("set_num", "Date"), [("a", None), ("a", None), ("b", jan(2)), ("c", jan(3))])
+
+
+def test_nulls_enter_daily_and_repeats_stay_when_a_running_job_gets_an_earlier_day(spark, lake):
+    lake.cleansed(model.OWNED_SETS).create(fact_of(spark, "a", None))
+    job, best_seller = daily.DailyStar(lake), ["c"] * 25_000
+    stream_day(job, 0, 4, ["a", "b", *best_seller, None])
+    stream_day(job, 1, 3, ["b", "b", "", None, None])
+    stream_day(job, 2, 5, [], owner=None)
+    by_day = {None: ["a", None], jan(3): ["b", "b", "", None, None], jan(4): [*best_seller, None]}
+    assert_rows(job.result().drop("Price"), [(number, None, day) for day in by_day for number in by_day[day]])
+
+
+@pytest.mark.parametrize("write", ["replace", "put_segment"])
+def test_a_running_job_sees_what_another_wrote_to_the_fact_between_batches(spark, lake, write):
+    lake.cleansed(model.OWNED_SETS).create(fact_of(spark, "a"), "starting")
+    job = daily.DailyStar(lake)
+    stream_day(job, 0, 2, ["a"])
+    elsewhere = Lake(spark, lake.folder, f"{lake.database}_other").cleansed(model.OWNED_SETS)
+    getattr(elsewhere, write)(fact_of(spark, "b"), "starting")
+    stream_day(job, 1, 3, ["a", "b"])
+    assert_rows(job.result().select("set_num", "Date"), [("a", jan(3)), ("b", None)])
