@@ -18,6 +18,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _copy(rows, scratch_folder(rows.sparkSession))
 
 
+def materialize_by(rows: DataFrame, *columns: str) -> DataFrame:
+    """``materialize`` with a folder for each value of ``columns``, so that a filter on them reads no other rows."""
+    path = str(scratch_folder(rows.sparkSession) / "rows")
+    rows.write.partitionBy(*columns).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """``materialize`` for rows that only one block needs: their copy is removed at its end."""

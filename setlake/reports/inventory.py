@@ -11,7 +11,7 @@ from setlake.functions.values import all_present, total
 from setlake.operators import containment
 from setlake.operators.graph import path_totals, reachable
 from setlake.operators.joins import skew_join
-from setlake.operators.materialize import materialize, materialized
+from setlake.operators.materialize import materialize, materialize_by, materialized
 from setlake.operators.merge import stack
 from setlake.operators.ranking import rank_all, with_neighbor
 from setlake.operators.spreading import multiplying_join
@@ -24,9 +24,11 @@ OWNERS_PER_BLOCK = 2 * containment.OWNERS_PER_PAGE * 31 // 32
 MAX_BROADCAST_PARTS = 500_000
 
 # Shuffle files go when their step ends, not at some later garbage collection. Blocks reach Python one pair at a time.
+# A task writes the folders of several passes side by side, instead of sorting its rows first.
 BLOCK_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
 }
 
 
@@ -60,29 +62,28 @@ def buildable(
     """
     spark = facts.sparkSession
     with session_settings(spark, BLOCK_SETTINGS):
-        sets = materialize(_inventory_lines(parts).join(inventories, "inventory_id"))
+        catalog = Observation()
+        sets = _inventory_lines(parts).join(inventories, "inventory_id")
+        sets = materialize(sets.observe(catalog, total("n_lines").alias("n_lines")))
         owned = _owned_inventories(facts, sets.select("set_num", "inventory_id", "n_lines"))
-        owners = materialize(owned.groupBy("profile_id").agg(F.sum("n_lines").alias("n_lines")))
-        n_owners, n_owned_lines = owners.select(F.count("*"), total("n_lines")).first()
-        n_catalog_blocks = max(1, math.ceil(sets.select(total("n_lines")).first()[0] / lines_per_block))
-        n_owner_blocks = math.ceil(max(1, n_owned_lines / lines_per_block, n_owners / OWNERS_PER_BLOCK))
+        large, totals = _large_owners(owned, lines_per_block // 32)
+        n_catalog_blocks = max(1, math.ceil(catalog.get["n_lines"] / lines_per_block))
+        n_owner_blocks = math.ceil(max(1, totals["n_lines"] / lines_per_block, totals["n_owners"] / OWNERS_PER_BLOCK))
         n_passes = math.ceil(n_owner_blocks / max(n_catalog_blocks, 2 * shuffle_width(spark)))
 
         needs = materialize(containment.need_blocks(sets.where("n_pieces > 0"), n_catalog_blocks))
         lines = sets.select("inventory_id", "lines")
-        large = owners.where(F.col("n_lines") > lines_per_block // 32)
-        large = materialize(large.select("profile_id", F.lit(True).alias("is_large")))
-        summed = materialize(_summed_holdings(skew_join(owned, large, ["profile_id"], "left_semi"), lines))
+        marked = _in_turns(skew_join(owned.drop("n_lines"), large, ["profile_id"], "left"), n_passes, "is_large")
+        summed = _in_turns(_summed_holdings(marked.where("is_large"), lines), n_passes)
 
         results = []
         for turn in range(n_passes):
-            in_turn = F.pmod(F.hash("profile_id", F.lit(n_passes)), F.lit(n_passes)) == turn
-            marked = skew_join(owned.where(in_turn), large, ["profile_id"], "left")
-            holdings = skew_join(marked, lines, ["inventory_id"]).select(
+            in_turn = F.col("turn") == turn
+            holdings = skew_join(marked.where(in_turn), lines, ["inventory_id"]).select(
                 "profile_id", "inventory_id", "copies", F.when(F.isnull("is_large"), F.col("lines")).alias("lines")
             )
             blocks = containment.stock_blocks(
-                stack([holdings, summed.where(in_turn)]), math.ceil(n_owner_blocks / n_passes)
+                stack([holdings, summed.where(in_turn).drop("turn")]), math.ceil(n_owner_blocks / n_passes)
             )
             with materialized(blocks) as stocks:
                 results.append(materialize(_per_owner(containment.covered_sets(stocks, needs))))
@@ -155,10 +156,17 @@ def _large_owners(owned: DataFrame, max_lines: int) -> tuple[DataFrame, dict[str
     """The owners whose sets have more than ``max_lines`` lines, and totals over all owners from the same scan."""
     totals = Observation()
     owners = owned.groupBy("profile_id").agg(F.sum("n_lines").alias("n_lines"))
-    large = owners.observe(totals, total("n_lines").alias("n_lines")).where(F.col("n_lines") > max_lines)
+    owners = owners.observe(totals, F.count("*").alias("n_owners"), total("n_lines").alias("n_lines"))
+    large = owners.where(F.col("n_lines") > max_lines)
     return materialize(large.select("profile_id", F.lit(True).alias("is_large"))), totals.get
 
 
+def _in_turns(rows: DataFrame, n_passes: int, *also_by: str) -> DataFrame:
+    """Give each owner's rows their ``turn``. For several passes they are stored by it, so each reads only its own."""
+    dealt = rows.withColumn("turn", F.pmod(F.hash("profile_id", F.lit(n_passes)), F.lit(n_passes)))
+    return materialize_by(dealt, "turn", *also_by) if n_passes > 1 else dealt
+
+
 def _stock(pieces: DataFrame) -> DataFrame:
     """Add up ``pieces`` by kind, by part and by owner. Rows that are partitioned by owner need no shuffle for it."""
     per_kind = pieces.groupBy("profile_id", "part_num", "color_id").agg(F.sum("quantity").alias("quantity"))
@@ -177,9 +185,10 @@ def _inventory_lines(parts: DataFrame) -> DataFrame:
     """One row per inventory, with its ``lines`` and the ``n_pieces`` that it needs. Parts are numbered rarest first."""
     counted = _counted(parts)
     usage = counted.groupBy("part_num").agg(F.count("*").alias("n_uses"), F.lit(0).alias("catalog"))
-    ranked = rank_all(usage, ["catalog"], ["n_uses", "part_num"])
+    totals = Observation()
+    ranked = rank_all(usage, ["catalog"], ["n_uses", "part_num"]).observe(totals, F.count("*").alias("n_parts"))
     numbers = materialize(ranked.select("part_num", F.col("rank").cast("int").alias("part")))
-    if numbers.count() <= MAX_BROADCAST_PARTS:
+    if totals.get["n_parts"] <= MAX_BROADCAST_PARTS:
         numbers = F.broadcast(numbers)
     is_spare = F.col("is_spare").eqNullSafe(True)
     return (
@@ -196,7 +205,8 @@ def _inventory_lines(parts: DataFrame) -> DataFrame:
 def _summed_holdings(owned: DataFrame, lines: DataFrame) -> DataFrame:
     """Each owner's stock as so many ``copies`` of single pieces. A dealer's is added up by many tasks."""
     part, quantity = containment.part_and_quantity(F.col("line"))
-    pieces = skew_join(owned, lines, ["inventory_id"]).select("profile_id", "copies", F.explode("lines").alias("line"))
+    # No list is empty. A plain explode would still filter ``lines``, whose shuffle no other join could then share.
+    pieces = skew_join(owned, lines, ["inventory_id"]).withColumn("line", F.explode_outer("lines"))
     stock = pieces.groupBy("profile_id", part.alias("part")).agg(F.sum(F.col("copies") * quantity).alias("copies"))
     one_piece = containment.as_line(F.col("part"), F.lit(1), F.lit(False))
     return stock.select("profile_id", "copies", F.array(one_piece).alias("lines"))

@@ -1,16 +1,18 @@
 """Which sets owners can build: exact however the work is cut, and without storing a row per owner and set."""
 
 import random
+import re
 
+import pyarrow.parquet as pq
 import pytest
 
-from setlake.operators import materialize
+from setlake.operators import containment, materialize
 from setlake.query_index import equivalent_sql
 from setlake.reports import inventory
 from setlake.reports.queries import buildable_sets
 from setlake.sources.archive import Archive
 from setlake.star.current import current_inventories
-from tests.helpers import assert_matches_sql, assert_rows
+from tests.helpers import assert_matches_sql, assert_rows, final_plan, local, settings
 from tests.messy_archive import write_archive
 
 
@@ -78,3 +80,50 @@ def test_huge_quantities_spares_and_ties_across_blocks(spark, tmp_path):
 
 def test_no_owners_and_no_sets_give_no_rows(spark, empty_dir):
     assert_matches_sql(buildable_sets(spark, empty_dir), empty_dir, equivalent_sql(buildable_sets))
+
+
+def odd_tables(spark, folder) -> tuple:
+    """Null keys and repeats. Owners 0 to 59 can build a wall, and owner 99, who has many lines, also a tub."""
+    sets = {
+        "tub": [("brick", 1, None), ("brick", 1, None), (None, 9, False), ("brick", None, False)],
+        "wall": [("brick", 1, False), ("door", 0, False)],
+        "crate": [("brick", 1, True)] * 8,
+        None: [("brick", 1, False)],
+    }
+    owned = [(owner, "tub") for owner in range(60)] + [(99, "crate")] * 2 + [(None, "tub"), (98, None)]
+    archive = Archive(spark, archive_of(folder, sets, owned))
+    return archive.table("owned_facts"), current_inventories(archive), archive.table("inventory_parts")
+
+
+ODD_RESULT = [(owner, 1, "wall", 1) for owner in range(60)] + [(99, 2, "tub", 2)]
+
+
+def noted_holdings(monkeypatch, describe) -> list:
+    """A list that gains ``describe`` of the holdings of each pass."""
+    notes, stock_blocks = [], containment.stock_blocks
+
+    def noting(holdings, n_blocks):
+        notes.append(describe(holdings))
+        return stock_blocks(holdings, n_blocks)
+
+    monkeypatch.setattr(containment, "stock_blocks", noting)
+    return notes
+
+
+def test_a_single_pass_scans_the_catalogs_lines_once_for_dealers_and_others(spark, tmp_path, monkeypatch):
+    plans = noted_holdings(monkeypatch, final_plan)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(inventory.buildable(*odd_tables(spark, tmp_path), lines_per_block=128), ODD_RESULT)
+    (plan,) = plans
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\blines#", plan)) == 1
+    assert re.search(r"ReusedExchange \[[^\]]*\blines#", plan)
+
+
+def test_no_pass_reads_the_owners_of_another(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(inventory, "shuffle_width", lambda spark: 1)
+    monkeypatch.setattr(inventory, "OWNERS_PER_BLOCK", 16)
+    files = noted_holdings(monkeypatch, lambda holdings: set(holdings.inputFiles()))
+    assert_rows(inventory.buildable(*odd_tables(spark, tmp_path), lines_per_block=128), ODD_RESULT)
+    assert len(files) == 2
+    with_owners = [file for file in set.union(*files) if "profile_id" in pq.read_schema(local(file)).names]
+    assert with_owners and all("/turn=" in file for file in with_owners)
